@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -74,6 +74,22 @@ def sound(datasets: Iterable[Dataset]) -> list[Dataset]:
     return [dataset for dataset in datasets if dataset.flaw is None]
 
 
+def across_feeds(datasets: Iterable[Dataset]) -> list[Dataset]:
+    """One dataset per name, with the folders of all its feeds. They always have the same layout."""
+    merged: dict[str, Dataset] = {}
+    for dataset in datasets:
+        if other := merged.get(dataset.name):
+            dataset = replace(
+                other,
+                feed=f"{other.feed}+{dataset.feed}",
+                folders=other.folders + dataset.folders,
+                nested_folders=other.nested_folders + dataset.nested_folders,
+                n_files=other.n_files + dataset.n_files,
+            )
+        merged[dataset.name] = dataset
+    return list(merged.values())
+
+
 def layout_of(rows: DataFrame) -> Layout:
     """A DataFrame's columns, with their lengths if it was read from a table that declares them."""
     return tuple(

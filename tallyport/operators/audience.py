@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-import string
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyport.functions.measures import month_start, sum_or_zero
+from tallyport.functions.text import ascii_lower
 from tallyport.operators.merging import latest_rows
 
 
-def ascii_lower(text: Column | str) -> Column:
-    """Text with A to Z lower-cased and every other character left as it is."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def mix_drift(traffic: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """How far each topic's mix of a dimension moved since the calendar month before, from 0 to 1.
 

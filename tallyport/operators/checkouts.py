@@ -52,10 +52,14 @@ def checkout_totals(hits: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     return sum_by_dimensions(hits.where(matches_any(rules)), ["udate", *AUDIENCE], "uniqueguids")
 
 
+def in_hit_layout(totals: DataFrame, site: str) -> DataFrame:
+    """Totals per day and audience with the columns of the hits, so that both are queried alike."""
+    return conform_projection(totals, HIT_LAYOUT, {"domainname": site, **_COLLAPSED})
+
+
 def clean_checkouts(hits: DataFrame, rules: Sequence[UrlRule], site: str) -> DataFrame:
-    """``checkout_totals`` in the layout of the hits, so that both tables are queried alike."""
-    constants = {"domainname": site, **_COLLAPSED}
-    return conform_projection(checkout_totals(hits, rules), HIT_LAYOUT, constants)
+    """A site's finished checkouts as they are published. A total beyond 32 bits fails the job."""
+    return in_hit_layout(checkout_totals(hits, rules), site)
 
 
 def audience_cube(hits: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:

@@ -30,20 +30,26 @@ def calendar_gaps(days: DataFrame, rows: DataFrame, day: str) -> DataFrame:
     return days.join(distinct_values(rows, day).toDF("days"), "days", "left_anti")
 
 
-def fill_calendar(daily: DataFrame, day: str, series: Sequence[str], window: CheckWindow) -> DataFrame:
-    """One row per series of ``daily`` and day of the window, with nulls where ``daily`` has none."""
-    values = [name for name in daily.columns if name not in (*series, day)]
-    every_day = F.explode(days_between(window.first_day, window.last_day)).alias(day)
+def fill_calendar(
+    daily: DataFrame, day: str, series: Sequence[str], window: CheckWindow
+) -> DataFrame:
+    """One row per series of ``daily`` and day of the window, with nulls where ``daily`` has none.
+
+    Each row brings the absent days before it along, and a series' last row also those after it.
+    """
+    by_day, (first, last) = Window.partitionBy(*series).orderBy(day), map(F.lit, window.span)
+    since = F.greatest(F.date_add(F.lag(day).over(by_day), 1), first)
+    is_last = F.lead(F.lit(False), 1, True).over(by_day)
+    until = F.when(is_last | (F.col(day) > last), last).otherwise(F.col(day))
+    values = [
+        F.when(F.col(day) == F.col("filled_day"), F.col(name)).alias(name)
+        for name in daily.columns
+        if name not in (*series, day)
+    ]
     return (
-        daily.select(*series)
-        .distinct()
-        .select(*series, every_day)
-        .unionByName(daily, allowMissingColumns=True)
-        .groupBy(*series, day)
-        .agg(F.max(day).alias("seen"), *(F.max(name).alias(name) for name in values))
-        # Filtering on an aggregate keeps the two uses of daily alike, so it is computed once.
-        .where(F.col("seen").between(window.first_day, window.last_day))
-        .drop("seen")
+        daily.withColumn("stretch", days_between(since, until))
+        .withColumn("filled_day", F.explode("stretch"))
+        .select(*series, F.col("filled_day").alias(day), *values)
     )
 
 
@@ -87,7 +93,7 @@ def segment_outages(traffic: DataFrame, segment: str, window: CheckWindow) -> Da
     ``coverage`` is the share of the topic's days that the segment has: near 1, a gap is unusual.
     """
     present = (
-        date_between(traffic, "date", window.first_day, window.last_day)
+        date_between(traffic, "date", *window.span)
         .groupBy("topic", segment, "date")
         .agg(F.bool_or(F.isnotnull(segment)).alias("is_named"))
     )

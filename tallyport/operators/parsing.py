@@ -14,6 +14,8 @@ from tallyport.functions.quoting import identifier, literal
 from tallyport.layout import Dataset, Field, Layout, day_column, key_columns, spare_name
 from tallyport.settings import TextFormat
 
+SOURCE_LAYOUT = (Field("feed", "string"), Field("object_key", "string"))
+
 REJECT_LAYOUT = (
     Field("feed", "string"),
     Field("table_name", "string"),
@@ -29,6 +31,12 @@ def _with_fields(lines: DataFrame, text_format: TextFormat) -> DataFrame:
     return lines.withColumn("fields", once(F.expr(fields.split_line("line", text_format))))
 
 
+def parsed_layout(dataset: Dataset, keep: Sequence[str] = ()) -> Layout:
+    """The columns kept from a line's source, renamed if the supplier uses the name, then its own."""
+    kept = tuple(Field(spare_name(name, dataset.column_names), "string") for name in keep)
+    return kept + (() if dataset.flaw else dataset.layout)
+
+
 class ParsedLines:
     """A dataset's lines, read by position against its layout. Each is either a row or a reject.
 
@@ -44,8 +52,7 @@ class ParsedLines:
     ):
         self.dataset = dataset
         layout = () if dataset.flaw else dataset.layout
-        kept = tuple(Field(spare_name(name, dataset.column_names), "string") for name in keep)
-        self.layout: Layout = kept + layout
+        self.layout = parsed_layout(dataset, keep)
         self._sources = [*keep, *(f"value_{index}" for index in range(len(layout)))]
 
         values, faults = [], [f"WHEN size(fields) != {len(layout)} THEN -1"]

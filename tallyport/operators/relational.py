@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyport.functions.change import is_beyond
 from tallyport.functions.quoting import identifier
-from tallyport.layout import Layout, key_columns
+from tallyport.layout import Field, Layout, key_columns
 from tallyport.settings import MEASURES, SWING_THRESHOLD, CheckWindow
 
 
@@ -56,6 +56,31 @@ def conform_projection(
     return rows.select(*columns)
 
 
+def within_lengths(rows: DataFrame, layout: Layout) -> DataFrame:
+    """The columns of ``layout``. A text that is longer than its column allows fails the job."""
+
+    def checked(field: Field) -> Column:
+        value = F.col(identifier(field.name))
+        if field.max_length is None:
+            return value
+        error = F.raise_error(f"a value of {field.name} doesn't fit {field.sql_type}")
+        return F.when(F.length(value) > field.max_length, error).otherwise(value).alias(field.name)
+
+    return rows.select(*map(checked, layout))
+
+
+def pick_columns(rows: DataFrame, layout: Layout) -> DataFrame:
+    """The columns of ``layout``, found by their exact names; null for those that ``rows`` lacks."""
+    absent = {field.name for field in layout} - set(rows.columns)
+    return conform_projection(rows, layout, dict.fromkeys(absent))
+
+
+def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key doesn't occur in ``others``. Nulls equal each other."""
+    taken = others.select(F.struct(*key).alias("taken key"))
+    return rows.join(taken, F.struct(*key) == F.col("taken key"), "left_anti")
+
+
 def distinct_values(rows: DataFrame, column: str) -> DataFrame:
     return rows.select(column).distinct()
 

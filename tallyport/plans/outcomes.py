@@ -32,10 +32,25 @@ class Outcome(NamedTuple):
     n_lines: int | None = None
     n_invalid: int | None = None
 
+    @property
+    def n_staged(self) -> int | None:
+        """The rows that a successful load left in its staging table."""
+        is_loaded = self.stage == "load" and self.status == OK
+        return self.n_lines - self.n_invalid if is_loaded else None
+
     def failed(self, error: str) -> Outcome:
         return self._replace(status=FAILED, error=error)
 
 
+class StageFailed(RuntimeError):
+    """A table failed at a stage that the job can't do without."""
+
+
+def raise_failures(outcomes: Iterable[Outcome]) -> None:
+    if failures := [outcome for outcome in outcomes if outcome.status != OK]:
+        raise StageFailed("; ".join(f"{o.stage} of {o.table_name}: {o.error}" for o in failures))
+
+
 def outcome_frame(spark: SparkSession, outcomes: Iterable[Outcome]) -> DataFrame:
     return local_frame(spark, outcomes, OUTCOME_SCHEMA)
 

@@ -7,15 +7,20 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyport.layout import Layout
+from tallyport.functions.measures import day_value, measure_total
+from tallyport.functions.url_rules import UrlRule
+from tallyport.layout import Layout, layout_of
+from tallyport.operators.checkouts import clean_checkouts
 from tallyport.operators.merging import union_feeds
-from tallyport.plans.outcomes import FAILED, SKIPPED, Outcome
+from tallyport.plans.outcomes import FAILED, SKIPPED, Outcome, raise_failures
 from tallyport.plans.staging import Staging
-from tallyport.runtime import concurrently, error_text, unique_token
+from tallyport.runtime import concurrently, error_text, stack, unique_token, written_out
 from tallyport.settings import FEEDS
 from tallyport.sinks.target import Target
+from tallyport.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -80,3 +85,41 @@ def merge_feeds(
 
     concurrently(staging.spark, prepare, names)
     return left_out + write_to_targets(publications, targets, "merge")
+
+
+def publish_clean_checkouts(
+    source: str,
+    hits: DataFrame,
+    rules: Sequence[UrlRule],
+    targets: Mapping[str, Target],
+    run_date: date,
+) -> list[Outcome]:
+    """Compute ``SOURCE_clean`` once from the hits of ``source`` and put it on every target.
+
+    Unlike a merge, this raises if any write fails.
+    """
+    clean = clean_checkouts(hits, rules, site=source.split("$")[0])
+    declared = {column.name: column for column in layout_of(hits)}
+    layout = tuple(declared.get(column.name, column) for column in layout_of(clean))
+    table = Publication(f"{source}_clean", written_out(clean), layout, published_on=run_date)
+    outcomes = write_to_targets([table], targets, "cleanse")
+    raise_failures(outcomes)
+    return outcomes
+
+
+def published_days(spark: SparkSession, targets: Mapping[str, Warehouse]) -> DataFrame:
+    """The rows and the total of all measures that each target holds, per table and day."""
+
+    def facts(table: tuple[str, str]) -> DataFrame:
+        target, name = table
+        rows = targets[target].read(name)
+        columns = rows.columns
+        return rows.select(F.lit(target), F.lit(name), day_value(columns), measure_total(columns))
+
+    tables = [(target, name) for target in targets for name in targets[target].tables()]
+    schema = "target string, table_name string, data_day date, total bigint"
+    return (
+        stack(spark, concurrently(spark, facts, tables), schema)
+        .groupBy("target", "table_name", "data_day")
+        .agg(F.count("*").alias("n_rows"), F.sum("total").alias("measure_total"))
+    )

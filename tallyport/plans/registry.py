@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
 
 from tallyport.functions.fields import SHAPES
-from tallyport.layout import Dataset, Field
+from tallyport.layout import Dataset, Field, Layout
 from tallyport.operators.discovery import select_tables
 from tallyport.operators.schemas import resolve_schemas
 from tallyport.runtime import collect_bounded
-from tallyport.settings import Selection
+from tallyport.settings import FALLBACK_TYPE, Selection
 from tallyport.sources.bucket import Bucket
 
 
@@ -38,6 +39,13 @@ def chosen(datasets: list[Dataset]) -> list[Dataset]:
     return [dataset for dataset in datasets if dataset.exclusion is None]
 
 
+def declared_layout(names: Sequence[str], column_types: DataFrame) -> Layout:
+    """The layout of a table with these columns, each typed by the dictionary."""
+    entries = collect_bounded(column_types, "column types")
+    types = {entry.column_name: entry.sql_type for entry in entries}
+    return tuple(Field(name, types.get(name, FALLBACK_TYPE)) for name in names)
+
+
 def _dataset(columns: list[Row], all_folders: list[str]) -> Dataset:
     first = columns[0]
     layout = tuple(

@@ -45,13 +45,18 @@ def unique_token() -> str:
     return uuid.uuid4().hex[:16]
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by the cluster."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyport-"))
     return context.getCheckpointDir()
@@ -98,6 +103,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda these, those: these.unionByName(those), frames)
 
 
+def stack(spark: SparkSession, frames: Iterable[DataFrame], schema: str) -> DataFrame:
+    """All rows of any number of DataFrames, whose columns are those of ``schema`` by position."""
+    return reduce(lambda these, those: these.union(those), frames, local_frame(spark, [], schema))
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -73,6 +73,10 @@ class CheckWindow:
         """The latest day whose rows are due."""
         return self.run_date - timedelta(days=self.lag_days)
 
+    @property
+    def span(self) -> tuple[date, date]:
+        return self.first_day, self.last_day
+
     @property
     def n_days(self) -> int:
         return max((self.last_day - self.first_day).days + 1, 0)

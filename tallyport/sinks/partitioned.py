@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +11,24 @@ from pyspark.sql import functions as F
 from tallyport import storage
 from tallyport.functions.quoting import string_literal
 from tallyport.layout import Field, Layout, layout_of, spare_name
+from tallyport.operators.relational import without_keys
 from tallyport.runtime import collect_bounded
 from tallyport.sinks.warehouse import Warehouse
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 UNDATED = "undated"
 
+_BYTES_PER_PERIOD = 128 * 2**20
+
+
+def grain_for(bytes_per_year: int) -> str:
+    """The shortest period that still fills a file, and at most a month."""
+    for grain, per_year in (("day", 365), ("week", 52)):
+        if bytes_per_year >= per_year * _BYTES_PER_PERIOD:
+            return grain
+    return "month"
+
 
 class _PartitionedTable:
     """A table whose last column labels its partitions and is hidden from ``read``."""
@@ -100,15 +113,31 @@ class PeriodTable(_PartitionedTable):
     def periods_of(self, rows: DataFrame) -> list[str]:
         return [row[0] for row in collect_bounded(rows.select(self.period()).distinct(), "periods")]
 
-    def overwrite(self, rows: DataFrame, periods: Collection[str] | None = None) -> None:
-        """Make ``rows`` the content of their own periods and of ``periods``, by default all."""
+    def sibling(self, suffix: str) -> PeriodTable:
+        """A table beside this one that has the same periods."""
+        return PeriodTable(self.warehouse, f"{self.name}_{suffix}", self.day, self.grain)
+
+    def overwrite(self, rows: DataFrame, periods: Collection[str] | None = None) -> list[str]:
+        """Make ``rows`` the content of their own periods and of ``periods``, by default all.
+
+        This and the methods built on it return the periods that they have changed.
+        """
         self._create(layout_of(rows), "period")
-        emptied = dict.fromkeys(self.labels() if periods is None else periods)
-        labelled = rows.withColumn("period", self.period())
-        folder = self.warehouse.write_folder(self.name, labelled, partition_by=["period"])
-        written = {
-            unquote(path.rpartition("/period=")[2]): path
-            for path in storage.children(self.warehouse.spark, folder.path)
-            if path.rpartition("/")[2].startswith("period=")
-        }
-        self._point(emptied | written)
+        folders = dict.fromkeys(self.labels() if periods is None else periods)
+        labelled = rows.withColumn("period", self.period()).hint("rebalance", "period")
+        written = self.warehouse.write_folder(self.name, labelled, partition_by=["period"])
+        for path in storage.children(self.warehouse.spark, written.path):
+            if path.rpartition("/")[2].startswith("period="):
+                folders[unquote(path.rpartition("/period=")[2])] = path
+        self._point(folders)
+        return list(folders)
+
+    def merge(self, rows: DataFrame, combine: Combine) -> list[str]:
+        """Replace the periods that ``rows`` touch by ``combine(their stored rows, rows)``."""
+        self._create(layout_of(rows), "period")
+        periods = self.periods_of(rows) if self.labels() else []
+        return self.overwrite(combine(self.read(periods), rows), periods)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> list[str]:
+        """Store ``rows`` in place of those with the same key, which must include the day."""
+        return self.merge(rows, lambda stored, new: without_keys(stored, new, key).unionByName(new))

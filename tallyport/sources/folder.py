@@ -98,6 +98,15 @@ class FolderBucket:
             parts.append(self.hidden_lines(self.objects.where(keys.belongs_to(dataset))))
         return union_all(parts).where(~keys.is_below(dataset.nested_folders))
 
+    def line_stream(self, folders: Sequence[str]) -> DataFrame:
+        """The lines of the data files that Spark can see below these folders, as they arrive.
+
+        The folders need not exist yet, and a file is taken however old it claims to be.
+        """
+        pattern = f"{glob_literal(self.root)}/{{{','.join(map(glob_literal, _outermost(folders)))}}}"
+        text = self.spark.readStream.options(**TEXT_OPTIONS, maxFileAge="36500d").text(pattern)
+        return self.visible_lines(text).where(~is_hidden_from_spark())
+
     @cached_property
     def _folders_with_hidden_data(self) -> tuple[str, ...]:
         hidden = self.objects.where((keys.kind() == keys.DATA) & is_hidden_from_spark())

@@ -54,6 +54,18 @@ class SnapshotBucket:
         """The bucket as it was just before that moment."""
         return self.where(F.col("modified_at") < moment(cutoff))
 
+    def below(self, folders: Sequence[str]) -> SnapshotBucket:
+        """The part of the bucket inside these folders. Lines outside them aren't even scanned."""
+        inside = keys.is_below(folders)
+        return replace(self.where(inside), all_lines=self.all_lines.where(inside))
+
+    def without_content(self) -> SnapshotBucket:
+        """The same objects, all empty."""
+        nothing = F.lit(False)
+        return SnapshotBucket(
+            self.objects, self.sidecars.where(nothing), self.all_lines.where(nothing)
+        )
+
     def with_bodies(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.sidecars, "object_key", "left").fillna({"body": ""})
 
@@ -62,8 +74,7 @@ class SnapshotBucket:
         return self.objects.where(keys.is_file_path() & (keys.kind() == keys.DATA))
 
     def lines(self, dataset: Dataset) -> DataFrame:
-        in_folder = replace(self, all_lines=self.all_lines.where(keys.is_below(dataset.folders)))
-        return in_folder._numbered_lines([dataset]).drop("dataset_no")
+        return self.below(dataset.folders)._numbered_lines([dataset]).drop("dataset_no")
 
     def mixed_lines(self, datasets: Sequence[Dataset]) -> MixedLines:
         """The lines of all these datasets, from one scan."""

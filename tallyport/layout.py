@@ -52,6 +52,7 @@ class Dataset:
     nested_folders: tuple[str, ...] = ()
     origin: str = "sidecar"
     n_files: int = 0
+    n_bytes: int = 0
     exclusion: str | None = None
 
     @property
@@ -61,6 +62,8 @@ class Dataset:
     @property
     def flaw(self) -> str | None:
         """Why no table can have this layout, or None if it is sound."""
+        if not self.layout:
+            return "the layout has no columns"
         if "" in self.column_names:
             return f"column {self.column_names.index('') + 1} of the layout has no name"
         for name, count in Counter(name.lower() for name in self.column_names).items():
@@ -85,6 +88,7 @@ def across_feeds(datasets: Iterable[Dataset]) -> list[Dataset]:
                 folders=other.folders + dataset.folders,
                 nested_folders=other.nested_folders + dataset.nested_folders,
                 n_files=other.n_files + dataset.n_files,
+                n_bytes=other.n_bytes + dataset.n_bytes,
             )
         merged[dataset.name] = dataset
     return list(merged.values())

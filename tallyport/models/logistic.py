@@ -1,4 +1,4 @@
-"""Logistic regression on hashed text features, which copes with values that it has never seen."""
+"""Logistic regression on hashed terms, which copes with values that it has never seen."""
 
 from __future__ import annotations
 
@@ -10,46 +10,54 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.runtime import local_frame, written_out
+from tallyport.runtime import local_frame, scratch_folder, written_out
 
-# Half an example of each outcome, without features, lets a fit succeed on one outcome or on none.
+_EXAMPLE_SCHEMA = "terms array<string>, label double, weight double"
+
+# Half an example of each outcome, without terms, lets a fit succeed on one outcome or on none.
 _PRIOR = [([], 0.0, 0.5), ([], 1.0, 0.5)]
 
 _LEAST_CHANCE = 1e-6
 
 
+def _with_features(rows: DataFrame, n_buckets: int) -> DataFrame:
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_buckets, binary=True)
+    return hasher.transform(rows)
+
+
 @dataclass(frozen=True)
 class ChanceModel:
-    """The chance of an outcome, given an array of texts that ``features`` derives from a row."""
+    """The chance of an outcome, given the array of texts that ``terms`` derives from a row."""
 
-    features: Column
-    hasher: HashingTF
+    terms: Column
     regression: LogisticRegressionModel
 
     @classmethod
     def fit(
         cls,
-        examples: DataFrame,
-        features: Column,
+        rows: DataFrame,
+        terms: Column,
         outcome: Column,
         weight: Column,
         n_buckets: int,
-        penalty: float = 1e-4,
+        penalty: float = 1e-3,
         max_passes: int = 30,
     ) -> ChanceModel:
-        """Learn from weighted examples. Those that look alike are merged before the first pass."""
-        merged = examples.groupBy(features.alias("terms"), outcome.cast("double").alias("label")).agg(
-            F.sum(weight).cast("double").alias("weight")
-        )
-        prior = local_frame(examples.sparkSession, _PRIOR, "terms array<string>, label double, weight double")
-        hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_buckets, binary=True)
-        learner = LogisticRegression(
-            weightCol="weight", regParam=penalty, maxIter=max_passes, tol=1e-4
-        )
-        return cls(features, hasher, learner.fit(hasher.transform(written_out(merged.union(prior).hint("rebalance")))))
+        """Learn from weighted rows. Those with the same terms and outcome count as one example.
+
+        The model is saved to the shared folder and used from there. A freshly fitted one holds on
+        to its training data and session, and can't always be sent to executors.
+        """
+        spark = rows.sparkSession
+        merged = rows.groupBy(terms, outcome.cast("double")).agg(F.sum(weight).cast("double"))
+        examples = local_frame(spark, _PRIOR, _EXAMPLE_SCHEMA).union(merged).hint("rebalance")
+        learner = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=max_passes, tol=1e-4)
+        folder = scratch_folder(spark)
+        learner.fit(_with_features(written_out(examples), n_buckets)).save(folder)
+        return cls(terms, LogisticRegressionModel.load(folder))
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the chance under this name. It is strictly between 0 and 1."""
-        scored = self.regression.transform(self.hasher.transform(rows.withColumn("terms", self.features)))
+        features = _with_features(rows.withColumn("terms", self.terms), self.regression.numFeatures)
         chance = vector_to_array("probability")[1] * (1 - 2 * _LEAST_CHANCE) + _LEAST_CHANCE
-        return scored.select(*rows.columns, chance.alias(name))
+        return self.regression.transform(features).select(*rows.columns, chance.alias(name))

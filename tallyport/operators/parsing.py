@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tallyport.functions import fields
 from tallyport.functions import object_keys as keys
 from tallyport.functions.barrier import once
-from tallyport.functions.quoting import identifier, literal
-from tallyport.layout import Dataset, Field, Layout, day_column, key_columns, spare_name
+from tallyport.functions.quoting import literal
+from tallyport.layout import Dataset, Field, Layout, day_column, key_columns, layout_of, spare_name
+from tallyport.operators.relational import pick_columns
 from tallyport.settings import TextFormat
 
-SOURCE_LAYOUT = (Field("feed", "string"), Field("object_key", "string"))
+SOURCE_COLUMNS = ("feed", "object_key")
 
 REJECT_LAYOUT = (
     Field("feed", "string"),
@@ -37,6 +38,12 @@ def parsed_layout(dataset: Dataset, keep: Sequence[str] = ()) -> Layout:
     return kept + (() if dataset.flaw else dataset.layout)
 
 
+def pick_with_source(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Of rows that have kept ``SOURCE_COLUMNS``, those two and then the columns of ``layout``."""
+    kept = layout_of(rows)[: len(SOURCE_COLUMNS)]
+    return pick_columns(rows, kept + layout).toDF(*SOURCE_COLUMNS, *(f.name for f in layout))
+
+
 class ParsedLines:
     """A dataset's lines, read by position against its layout. Each is either a row or a reject.
 
@@ -71,9 +78,7 @@ class ParsedLines:
         if tally is not None:
             counts = ("count(*) AS n_lines", "count(fault) AS n_invalid", "min(fault) AS fault")
             parsed = parsed.observe(tally, *map(F.expr, counts))
-        return parsed.where("fault IS NULL").selectExpr(
-            *(f"{old} AS {identifier(new.name)}" for old, new in zip(self._sources, self.layout))
-        )
+        return parsed.where("fault IS NULL").drop("fault").toDF(*(f.name for f in self.layout))
 
     def rejects(self) -> DataFrame:
         """The invalid lines in ``REJECT_LAYOUT``.

@@ -59,6 +59,7 @@ def dataset_layouts(bucket: Bucket) -> DataFrame:
         .agg(
             F.sort_array(F.collect_list("source_prefix")).alias("folders"),
             F.sum("n_files").alias("n_files"),
+            F.sum("total_bytes").alias("n_bytes"),
         )
     )
     no_sidecar = F.isnull("object_key")
@@ -67,6 +68,7 @@ def dataset_layouts(bucket: Bucket) -> DataFrame:
         "table_name",
         "folders",
         "n_files",
+        "n_bytes",
         F.when(no_sidecar, "default")
         .when(is_history, "sidecar")
         .otherwise("inherited")

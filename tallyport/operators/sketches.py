@@ -100,17 +100,19 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], one_in: int = 1000)
     """
     counters, n_best = 16 * one_in, 2 * one_in
     values = rows.select(*columns)
-    return (
-        values.select(
-            F.to_json(F.struct(*columns)).alias("item"),
-            (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"),
-        )
+    merge_group = F.spark_partition_id() % _MERGE_GROUPS
+    partial = (
+        values.select(F.to_json(F.struct(*columns)).alias("item"), merge_group.alias("merge_group"))
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(item, {counters}) sketch"), F.expr("count(*) n_rows"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) sketch"), F.expr("sum(n_rows) n_rows"))
-        .where("n_rows > 0")
-        .selectExpr("n_rows", f"inline(approx_top_k_estimate(sketch, {n_best}))")
-        .where(F.col("count") * (4 * one_in) >= F.col("n_rows") * 3)
+        .agg(F.expr(f"approx_top_k_accumulate(item, {counters}) sketch"), F.expr("count(*) total"))
+    )
+    # Grouping by a constant leaves no row for an empty input, where the merge would fail.
+    merged = partial.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) sketch"), F.expr("sum(total) total")
+    )
+    return (
+        merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {n_best}))")
+        .where(f"count * {4 * one_in} >= total * 3")
         .select(F.from_json("item", values.schema).alias("item"), "count")
         .selectExpr("item.*", "count AS approx_rows")
     )

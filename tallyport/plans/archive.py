@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tallyport.functions.measures import day_value, month_start
 from tallyport.layout import Dataset, Field, across_feeds, sound, spare_name
-from tallyport.operators.parsing import ParsedLines
+from tallyport.operators.parsing import SOURCE_COLUMNS, ParsedLines
 from tallyport.runtime import concurrently, session_settings, union_all
 from tallyport.settings import TextFormat
 from tallyport.sinks.warehouse import Warehouse
@@ -30,7 +30,7 @@ def archive_deliveries(
     """
 
     def write(dataset: Dataset, lines: DataFrame) -> None:
-        parsed = ParsedLines(lines, dataset, text_format, keep=("feed", "object_key"))
+        parsed = ParsedLines(lines, dataset, text_format, keep=SOURCE_COLUMNS)
         rows = parsed.rows()
         month = Field(spare_name("month_start", rows.columns), "date")
         by_month = rows.withColumn(month.name, month_start(day_value(rows.columns)))

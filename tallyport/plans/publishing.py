@@ -17,13 +17,15 @@ from tallyport.operators.checkouts import clean_checkouts
 from tallyport.operators.merging import union_feeds
 from tallyport.plans.outcomes import FAILED, SKIPPED, Outcome, raise_failures
 from tallyport.plans.staging import Staging
-from tallyport.runtime import concurrently, error_text, stack, unique_token, written_out
+from tallyport.runtime import concurrently, error_text, persisted, stack, unique_token
 from tallyport.settings import FEEDS
 from tallyport.sinks.target import Target
 from tallyport.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_MIN_ROWS_PER_FILE = 100_000
+
 
 @dataclass(frozen=True)
 class Publication:
@@ -66,7 +68,7 @@ def merge_feeds(
     edition of a merged table is the pair of loads behind it, so repeating a merge that was cut
     short writes only what is missing.
     """
-    loads = {feed: staging.load_ids(feed) for feed in FEEDS}
+    loads = {feed: staging.loads(feed) for feed in FEEDS}
     names = sorted(set.intersection(*map(set, loads.values())))[:limit]
     publications, left_out = [], []
 
@@ -80,7 +82,9 @@ def merge_feeds(
             rows = union_feeds(*(staging.read(feed, name) for feed in FEEDS))
         except Exception as error:
             return leave_out(name, FAILED, error_text(error))
-        edition = "+".join(loads[feed][name] for feed in FEEDS)
+        edition = "+".join(loads[feed][name].load_id for feed in FEEDS)
+        n_lines = sum(loads[feed][name].n_lines for feed in FEEDS)
+        rows = rows.coalesce(n_lines // _MIN_ROWS_PER_FILE + 1)
         publications.append(Publication(name, rows, edition=edition, published_on=run_date))
 
     concurrently(staging.spark, prepare, names)
@@ -101,8 +105,9 @@ def publish_clean_checkouts(
     clean = clean_checkouts(hits, rules, site=source.split("$")[0])
     declared = {column.name: column for column in layout_of(hits)}
     layout = tuple(declared.get(column.name, column) for column in layout_of(clean))
-    table = Publication(f"{source}_clean", written_out(clean), layout, published_on=run_date)
-    outcomes = write_to_targets([table], targets, "cleanse")
+    with persisted(clean):
+        table = Publication(f"{source}_clean", clean, layout, published_on=run_date)
+        outcomes = write_to_targets([table], targets, "cleanse")
     raise_failures(outcomes)
     return outcomes
 

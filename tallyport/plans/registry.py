@@ -64,5 +64,6 @@ def _dataset(columns: list[Row], all_folders: list[str]) -> Dataset:
         nested_folders=nested,
         origin=first.origin,
         n_files=first.n_files,
+        n_bytes=first.n_bytes,
         exclusion=first.exclusion,
     )

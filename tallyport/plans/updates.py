@@ -15,7 +15,7 @@ from tallyport.functions.url_rules import UrlRule, matches_any
 from tallyport.operators.checkouts import checkout_totals
 from tallyport.operators.merging import latest_rows
 from tallyport.operators.relational import distinct_values, without_keys
-from tallyport.runtime import collect_bounded, written_out
+from tallyport.runtime import collect_bounded, persisted
 from tallyport.sinks.partitioned import PeriodTable
 
 
@@ -61,4 +61,5 @@ def refresh_checkouts(
         tests.append(f"udate IN ({', '.join(dated)})")
     if tests:
         totals = checkout_totals(hits.where(" OR ".join(tests)), rules)
-        table.upsert(written_out(totals.withColumn("refreshed", F.lit(True))), ["udate"])
+        with persisted(totals.withColumn("refreshed", F.lit(True))) as redone:
+            table.upsert(redone, ["udate"])

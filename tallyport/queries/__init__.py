@@ -4,3 +4,27 @@ A job that writes does so to new tables in the cluster's shared folder and retur
 back. Beside most jobs stands a DuckDB statement that says the same thing in the plainest way, over
 views named after the tables; the tests hold each job to its statement.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_SUPPORT_MODULES = ("defaults", "terms")
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All jobs: the public functions of this package's modules."""
+    modules = [
+        importlib.import_module(f"{__name__}.{found.name}")
+        for found in pkgutil.iter_modules(__path__)
+        if found.name not in _SUPPORT_MODULES
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

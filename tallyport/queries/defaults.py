@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyport import storage
 from tallyport.functions.url_rules import UrlRule
-from tallyport.layout import Dataset
+from tallyport.layout import Dataset, across_feeds
 from tallyport.plans.daily import DailyRun, RunOptions
 from tallyport.plans.registry import chosen, find_datasets
 from tallyport.runtime import scratch_folder
-from tallyport.settings import FEEDS, CheckWindow
+from tallyport.settings import FEEDS, HISTORY_FEED, CheckWindow
 from tallyport.sinks.partitioned import PeriodTable, grain_for
 from tallyport.sinks.warehouse import Warehouse
 from tallyport.sources.bucket import Bucket
@@ -69,16 +69,25 @@ def restored_bucket(spark: SparkSession, folder: str) -> FolderBucket:
     return SnapshotBucket.read(spark, folder).restore(scratch_folder(spark))
 
 
+def _folders_of(name: str) -> tuple[str, ...]:
+    return tuple(f"{feed}/{name.replace('$', '/')}/" for feed in FEEDS)
+
+
 def dataset_snapshot(spark: SparkSession, folder: str, name: str) -> SnapshotBucket:
     """What the folder's snapshot holds below one dataset's folder in either feed."""
-    folders = [f"{feed}/{name.replace('$', '/')}/" for feed in FEEDS]
-    return SnapshotBucket.read(spark, folder).below(folders)
+    return SnapshotBucket.read(spark, folder).below(_folders_of(name))
 
 
-def all_datasets(bucket: Bucket, folder: str) -> list[Dataset]:
+def _all_datasets(bucket: Bucket, folder: str) -> list[Dataset]:
     settings = SettingTables(bucket.objects.sparkSession, folder)
     return find_datasets(bucket, settings.column_types, settings.allowlist)
 
 
 def admitted_datasets(bucket: Bucket, folder: str) -> list[Dataset]:
-    return chosen(all_datasets(bucket, folder))
+    return chosen(_all_datasets(bucket, folder))
+
+
+def named_dataset(bucket: Bucket, folder: str, name: str) -> Dataset:
+    """A dataset with the folders of both feeds. One that neither has gets no folders or columns."""
+    found = across_feeds(each for each in _all_datasets(bucket, folder) if each.name == name)
+    return found[0] if found else Dataset(HISTORY_FEED, name, folders=(), layout=())

@@ -91,6 +91,14 @@ def create_staging_tables(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# All of that but the wording of the errors.
+CREATE_OUTCOMES_SQL = f"""{LAYOUTS_SQL}
+SELECT feed, table_name, origin, if(broken, 'failed', 'created') AS status,
+    string_agg(column_name || ' ' || sql_type, ', ' ORDER BY ordinal) FILTER (NOT broken)
+        AS column_list
+FROM layout_columns WHERE admitted GROUP BY ALL"""
+
+
 def catalog_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The stored columns of all staging tables, with the role that each plays in the checks."""
     run = scratch_run(spark, folder, targets=())

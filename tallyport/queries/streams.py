@@ -11,13 +11,12 @@ from tallyport.functions import object_keys as keys
 from tallyport.functions.dates import delivered_before, moment
 from tallyport.functions.measures import is_recurring, measure_total, sum_or_zero
 from tallyport.operators.checkouts import HIT_LAYOUT
-from tallyport.operators.parsing import SOURCE_LAYOUT
-from tallyport.operators.relational import pick_columns
+from tallyport.operators.parsing import SOURCE_COLUMNS, pick_with_source
 from tallyport.queries.defaults import (
     WINDOW,
     admitted_datasets,
-    all_datasets,
     dataset_snapshot,
+    named_dataset,
     scratch_period_table,
 )
 from tallyport.queries.swings import OUTSIDE_BAND_SQL
@@ -60,14 +59,13 @@ def ingest_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """The marketplace's checkout rows, taken in from real files that arrive in two deliveries."""
     name, root = "market$checkouts", scratch_folder(spark)
     snapshot = dataset_snapshot(spark, folder, name)
-    datasets = [dataset for dataset in all_datasets(snapshot, folder) if dataset.name == name]
-    outputs = LineTables(Warehouse.scratch(spark, "ingest"), datasets, ("feed", "object_key"))
+    dataset = named_dataset(snapshot, folder, name)
+    outputs = LineTables(Warehouse.scratch(spark, "ingest"), [dataset], SOURCE_COLUMNS)
     is_early = F.col("modified_at") < moment(RESTART_ON)
     for delivery in (is_early, ~is_early):
         bucket = snapshot.where(delivery).restore(f"{root}/bucket")
         ingest_new_files(bucket, outputs, f"{root}/progress")
-    rows = outputs.tables[name].read() if outputs.tables else spark.range(0)
-    return pick_columns(rows, SOURCE_LAYOUT + HIT_LAYOUT)
+    return pick_with_source(outputs.tables[name].read(), HIT_LAYOUT)
 
 
 INGEST_INCREMENTAL_SQL = f"""{LINES_SQL}
@@ -230,9 +228,11 @@ def stream_feed_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STREAM_FEED_CONFLICTS_SQL = f"""
-WITH reports AS (SELECT feed, struct_pack({TV_KEY}) AS row_key, uniqueguids FROM tv_streaming)
-SELECT DISTINCT unnest(history.row_key), history.uniqueguids AS batch_guids,
-    upload.uniqueguids AS upload_guids
-FROM reports history JOIN reports upload ON history.row_key IS NOT DISTINCT FROM upload.row_key
-WHERE history.feed = 'batch' AND upload.feed = 'auto_upload'
-    AND batch_guids IS DISTINCT FROM upload_guids"""
+WITH reports AS (
+    SELECT {TV_KEY}, list(DISTINCT uniqueguids) FILTER (feed = 'batch') AS in_history,
+        list(DISTINCT uniqueguids) FILTER (feed = 'auto_upload') AS in_uploads
+    FROM tv_streaming GROUP BY ALL
+)
+SELECT {TV_KEY}, batch_guids, upload_guids
+FROM reports, unnest(in_history) history(batch_guids), unnest(in_uploads) uploads(upload_guids)
+WHERE batch_guids IS DISTINCT FROM upload_guids"""

@@ -78,6 +78,19 @@ def written_out(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. Lost parts are computed again."""
+    # Without this, a cached plan keeps all its shuffle partitions however few rows they hold.
+    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with session_settings(rows.sparkSession, coalescing):
+        rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Share rows out among all cores, ahead of work that costs far more than their size suggests."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)

@@ -7,12 +7,12 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyport.layout import Layout, day_column, layout_of
-from tallyport.operators.relational import within_lengths
+from tallyport.layout import Field, Layout, day_column, layout_of
+from tallyport.operators.relational import conform_projection, within_lengths
 from tallyport.runtime import is_local, unique_token
+from tallyport.settings import FALLBACK_TYPE
 from tallyport.sinks.warehouse import physical_name
 
 log = logging.getLogger(__name__)
@@ -36,7 +36,7 @@ class Database:
         self.options = _DEFAULT_OPTIONS | options
 
     @classmethod
-    def configured(cls, spark: SparkSession) -> Database:
+    def configured(cls, spark: SparkSession, **overrides: str) -> Database:
         """The database that the session's settings name.
 
         Without such settings, a local session gets a new embedded database that lasts as long as
@@ -46,7 +46,7 @@ class Database:
             key.removeprefix(SETTINGS_PREFIX): value
             for key, value in spark.conf.getAll.items()
             if key.startswith(SETTINGS_PREFIX)
-        }
+        } | overrides
         if "url" in options:
             return cls(spark, **options)
         if not is_local(spark):
@@ -92,21 +92,20 @@ class Database:
         Tasks fill a landing table that no reader knows of. One that is lost just after it commits
         writes its rows again, so a landing table is published only if its count is right.
         """
-        layout = layout or layout_of(rows)
+        layout = tuple(
+            Field(name, FALLBACK_TYPE if sql_type == "string" else sql_type)
+            for name, sql_type in layout or layout_of(rows)
+        )
+        n_rows = rows.count()
+        checked = within_lengths(conform_projection(rows, layout), layout)
         for _ in range(_LOAD_ATTEMPTS):
             with self._landing_table() as landing:
-                n_rows = self._fill(landing, within_lengths(rows, layout))
+                checked.write.jdbc(self.url, _quoted(landing), properties=self.options)
                 if self._swap(physical_name(name), layout, landing, n_rows):
                     return
             log.warning("the landing table of %s doesn't hold the %d rows sent", name, n_rows)
         raise RuntimeError(f"{_LOAD_ATTEMPTS} loads of {name} ended with a wrong number of rows")
 
-    def _fill(self, landing: str, rows: DataFrame) -> int:
-        tally = Observation()
-        counted = rows.observe(tally, F.count("*").alias("n_rows"))
-        counted.write.jdbc(self.url, _quoted(landing), properties=self.options)
-        return tally.get["n_rows"]
-
     def _swap(self, table: str, layout: Layout, landing: str, n_rows: int) -> bool:
         columns = ", ".join(f"{_quoted(field.name)} {field.sql_type}" for field in layout)
         with self._transaction() as sql:

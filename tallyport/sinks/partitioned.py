@@ -78,6 +78,9 @@ class BatchTable(_PartitionedTable):
     """An append-only table in which every append has a label and is made at most once."""
 
     def create(self, layout: Layout) -> BatchTable:
+        """Create the table unless it exists. Appending under another layout is an error."""
+        if self.exists() and layout_of(self.read()) != layout:
+            raise ValueError(f"{self.name} exists with other columns; load it into a new table")
         self._create(layout, "batch")
         return self
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import threading
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyport import storage
 from tallyport.functions.quoting import string_literal
 from tallyport.layout import Layout, column_ddl, layout_of
-from tallyport.runtime import concurrently, scratch_folder, unique_token
+from tallyport.runtime import concurrently, scratch_folder, session_settings, unique_token
 from tallyport.storage import OwnFolder
 
 _PROPERTY_PREFIX = "tallyport."
+_SUBSTITUTION_LOCK = threading.Lock()
 
 
 def physical_name(name: str) -> str:
@@ -39,6 +41,15 @@ def _properties_sql(properties: Mapping[str, object]) -> str:
     return f"TBLPROPERTIES ({', '.join(pairs)})"
 
 
+def _run_verbatim(spark: SparkSession, statement: str) -> None:
+    """Run SQL that holds a supplier's column names, in which ``${env:X}`` must not be expanded."""
+    if "${" not in statement:
+        spark.sql(statement)
+        return
+    with _SUBSTITUTION_LOCK, session_settings(spark, {"spark.sql.variable.substitute": "false"}):
+        spark.sql(statement)
+
+
 class Warehouse:
     """One catalog database and the folder that holds its tables' files."""
 
@@ -144,6 +155,22 @@ class Warehouse:
         for outdated in versions[:-1]:
             self.spark.sql(f"DROP TABLE {outdated}")
 
+    def unused_folders(self) -> list[str]:
+        """The written folders that no table reads any more, for a retention job to expire.
+
+        Call it between runs: a folder that is still being written isn't in use yet either.
+        """
+        files = concurrently(
+            self.spark, lambda name: self.spark.table(name).inputFiles(), self._listed(self.database)
+        )
+        used = {segment for of_table in files for file in of_table for segment in file.split("/")}
+        return [
+            folder
+            for table in storage.children(self.spark, self.location)
+            for folder in storage.children(self.spark, table)
+            if re.fullmatch("[0-9a-f]{16}", token := folder.rpartition("/")[2]) and token not in used
+        ]
+
     def _create_table(
         self,
         sql_name: str,
@@ -153,9 +180,10 @@ class Warehouse:
         properties: Mapping[str, object],
     ) -> None:
         levels = f"PARTITIONED BY ({column_ddl(partitioned_by)})" if partitioned_by else ""
-        self.spark.sql(
+        _run_verbatim(
+            self.spark,
             f"CREATE TABLE IF NOT EXISTS {sql_name} ({column_ddl(layout)}) USING parquet {levels} "
-            f"LOCATION {string_literal(folder)} {_properties_sql(properties)}"
+            f"LOCATION {string_literal(folder)} {_properties_sql(properties)}",
         )
 
     def _versions(self, name: str) -> list[str]:

@@ -14,7 +14,14 @@ from tallyport import storage
 from tallyport.functions import object_keys as keys
 from tallyport.functions.quoting import glob_literal
 from tallyport.layout import Dataset
-from tallyport.runtime import collect_bounded, local_frame, session_settings, spread, union_all, written_out
+from tallyport.runtime import (
+    collect_bounded,
+    local_frame,
+    session_settings,
+    spread,
+    stack,
+    written_out,
+)
 from tallyport.settings import FEEDS
 from tallyport.sources import file_tasks
 from tallyport.sources.bucket import LINE_SCHEMA, LineReader
@@ -25,6 +32,9 @@ _SKIPPED_PARTS = ("/.", "/_", ":")
 # Endings that make Spark's text source skip a file or take it for compressed. Only .gz is.
 _MISREAD_ENDINGS = ("._COPYING_", ".bz2", ".deflate", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
 
+# Spark gives even a tiny dataset a task per core, and each would write a file of its own.
+_MIN_BYTES_PER_TASK = 2**20
+
 TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 
@@ -96,7 +106,8 @@ class FolderBucket:
         if any(folder.startswith(with_hidden_data) for folder in dataset.folders):
             parts = [part.where(~is_hidden_from_spark()) for part in parts]
             parts.append(self.hidden_lines(self.objects.where(keys.belongs_to(dataset))))
-        return union_all(parts).where(~keys.is_below(dataset.nested_folders))
+        lines = stack(self.spark, parts, LINE_SCHEMA).where(~keys.is_below(dataset.nested_folders))
+        return lines.coalesce(dataset.n_bytes // _MIN_BYTES_PER_TASK + 1)
 
     def line_stream(self, folders: Sequence[str]) -> DataFrame:
         """The lines of the data files that Spark can see below these folders, as they arrive.

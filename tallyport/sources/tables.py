@@ -9,7 +9,34 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyport import storage
-from tallyport.functions.url_rules import UrlRule, read_rules
+from tallyport.functions.url_rules import CONDITIONS, UrlRule, read_rules
+from tallyport.sources.bucket import LINE_SCHEMA
+
+_DELIVERY = "feed string, delivered_at timestamp_ntz"
+
+# Stating the columns spares a job that samples the files, and fails a read if a type has changed.
+SCHEMAS = {
+    "feed_objects": "object_key string, size_bytes bigint, modified_at timestamp_ntz",
+    "feed_sidecars": "object_key string, body string",
+    "feed_lines": LINE_SCHEMA,
+    "column_types": "column_name string, sql_type string",
+    "upload_allowlist": "table_name string",
+    "checkout_rules": ", ".join(["rule_id bigint", *(f"{name} string" for name in CONDITIONS)]),
+    "video_stream": f"""{_DELIVERY}, udate date, countrycode string, city string, platform string,
+        gender string, age string, episodeid string, uniquevisitors int, pageviews int""",
+    "tv_streaming": f"""{_DELIVERY}, date date, udate date, countrycode string, city string,
+        platform string, browsertype string, gender string, age string, episodeid string,
+        uniqueguids int, pageviews int""",
+    "checkout_hits": f"""{_DELIVERY}, udate date, domainname string, countrycode string,
+        platform string, browsertype string, gender string, age string, domain string,
+        path string, params string, uniqueguids int, pageviews int""",
+    "site_traffic": f"""{_DELIVERY}, topic string, date date, domain string, countrycode string,
+        platform string, browsertype string, gender string, age string, uniquevisitors int,
+        pageviews int""",
+    "loan_applications": f"""{_DELIVERY}, topic string, udate date, province string, city string,
+        loanamount int, loanpurpose string, creditscore string, approved string,
+        uniqueguids int""",
+}
 
 _FEW_FILES = 8
 _SMALL_BYTES_PER_CORE = 4 * 2**20
@@ -20,7 +47,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def is_small(scan: DataFrame) -> bool:

@@ -13,7 +13,7 @@ from tallyport.layout import key_columns
 from tallyport.operators.gaps import fill_calendar
 from tallyport.operators.relational import daily_totals, outside_band
 from tallyport.operators.swings import with_changes
-from tallyport.runtime import written_out
+from tallyport.runtime import persisted
 from tallyport.settings import SWING_THRESHOLD, CheckWindow
 from tallyport.sinks.partitioned import PeriodTable
 from tallyport.sinks.target import Target
@@ -34,7 +34,8 @@ def watch_duplicates(rows: DataFrame, findings: PeriodTable) -> StreamJob:
     )
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        periods = repeats.upsert(written_out(changed), key)
+        with persisted(changed):
+            periods = repeats.upsert(changed, key)
         days = (
             repeats.read(periods)
             .groupBy(findings.day)

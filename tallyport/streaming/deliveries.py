@@ -42,22 +42,18 @@ class LineTables:
         self.tables = {
             dataset.name: BatchTable(warehouse, dataset.name).create(parsed_layout(dataset, keep))
             for dataset in self.datasets
-            if dataset.flaw is None
         }
 
     def append(self, dataset: Dataset, lines: DataFrame, batch_id: int) -> None:
         """Store one dataset's share of a batch. Lines are read again only if some are invalid."""
-        label = f"{batch_id:010d}.{physical_name(dataset.name)}"
-        parsed = ParsedLines(lines, dataset, self.text_format, self.keep)
-        table = self.tables.get(dataset.name)
-        if table is None:
+        table, label = self.tables[dataset.name], f"{batch_id:010d}.{physical_name(dataset.name)}"
+        if label in table.labels():
+            return
+        parsed, tally = ParsedLines(lines, dataset, self.text_format, self.keep), Observation()
+        folder = table.warehouse.write_folder(table.name, parsed.rows(tally))
+        if tally.get["n_invalid"]:
             self.quarantine.append(label, parsed.rejects())
-        elif label not in table.labels():
-            tally = Observation()
-            folder = table.warehouse.write_folder(table.name, parsed.rows(tally))
-            if tally.get["n_invalid"]:
-                self.quarantine.append(label, parsed.rejects())
-            table.commit(label, folder.path)
+        table.commit(label, folder.path)
 
 
 def route_lines(lines: DataFrame, bucket: SnapshotBucket, outputs: LineTables) -> StreamJob:

@@ -16,7 +16,7 @@ from tallyport.functions.dates import delivery_lag
 from tallyport.functions.measures import is_recurring, sum_or_zero
 from tallyport.functions.url_rules import UrlRule, matches_any
 from tallyport.plans.updates import upsert_latest
-from tallyport.runtime import written_out
+from tallyport.runtime import persisted
 from tallyport.settings import AUDIENCE, DELIVERY_COLUMNS, LAG_DAYS
 from tallyport.sinks.partitioned import PeriodTable
 from tallyport.sinks.target import Target
@@ -38,7 +38,8 @@ def keep_checkout_totals(hits: DataFrame, rules: Sequence[UrlRule], table: Perio
     )
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(written_out(changed), key)
+        with persisted(changed):
+            table.upsert(changed, key)
 
     return {"totals": totals.writeStream.outputMode("update").foreachBatch(store)}
 

@@ -6,7 +6,6 @@ expression. Spark's own casts are too forgiving for a load: they take ``'2014'``
 """
 
 from tallyport.functions.quoting import string_literal
-from tallyport.layout import Field
 from tallyport.settings import TextFormat
 
 # What a field of each type other than text must look like.
@@ -16,6 +15,10 @@ SHAPES = {
 }
 
 
+def _marker(text_format: TextFormat) -> str:
+    return string_literal(text_format.null_marker)
+
+
 def _regex_literal(text: str) -> str:
     return "".join(char if char.isalnum() else "\\" + char for char in text)
 
@@ -41,31 +44,24 @@ def split_line(line: str, text_format: TextFormat) -> str:
 
 def typed_value(field: str, sql_type: str, text_format: TextFormat) -> str:
     """A field's value; null if it is the null marker or isn't the date or int it should be."""
-    marker = string_literal(text_format.null_marker)
+    marker = _marker(text_format)
     if sql_type not in SHAPES:
         return f"if({field} = {marker}, NULL, {field})"
     has_shape = f"{field} != {marker} AND {field} RLIKE {string_literal(SHAPES[sql_type])}"
     return f"if({has_shape}, try_cast({field} AS {sql_type}), NULL)"
 
 
-def is_misfit(field: str, column: Field, text_format: TextFormat) -> str:
-    """Whether a field can't be stored in that column. Null fits every type."""
-    marker = string_literal(text_format.null_marker)
-    value = typed_value(field, column.sql_type, text_format)
-    if column.max_length is None:
+def is_misfit(field: str, spark_type: str, max_length: int | str, text_format: TextFormat) -> str:
+    """True if a field can't be stored in such a column, else false or null. Null fits any type."""
+    value, marker = typed_value(field, spark_type, text_format), _marker(text_format)
+    if spark_type in SHAPES:
         return f"({value} IS NULL AND {field} NOT IN ('', {marker}))"
-    return f"length({value}) > {column.max_length}"
+    return f"length({value}) > {max_length}"
 
 
-def canonical_spelling(field: str, spark_type: str, max_length: str, text_format: TextFormat) -> str:
-    """One text per typed value, and null for a misfit, where the type varies from row to row.
-
-    So ``+7`` and ``007`` are both spelled ``7``, and an empty date like the null marker.
-    """
-    marker = string_literal(text_format.null_marker)
-    typed = " ".join(
-        f"WHEN {spark_type} = '{name}' THEN string({typed_value(field, name, text_format)})"
-        for name in SHAPES
-    )
-    return f"""CASE WHEN length({field}) <= {max_length} OR {field} = {marker} THEN {field}
-                    WHEN {field} = '' THEN {marker} {typed} END"""
+def canonical_text(field: str, spark_type: str, text_format: TextFormat) -> str:
+    """One spelling per value of a field that fits: ``+7`` and ``007`` both become ``7``."""
+    if spark_type not in SHAPES:
+        return field
+    text = f"string(try_cast({field} AS int))" if spark_type == "int" else f"nullif({field}, '')"
+    return f"coalesce({text}, {_marker(text_format)})"

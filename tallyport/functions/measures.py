@@ -38,6 +38,7 @@ def in_both_feeds() -> Column:
     return F.bool_or(is_recurring()) & ~F.bool_and(is_recurring())
 
 
-def disagree(name: str) -> Column:
-    """Aggregate: whether the group holds more than one value of a column, null being a value."""
-    return F.expr(f"count({name}) > 0 AND (count({name}) < count(*) OR min({name}) < max({name}))")
+def disagree(names: Sequence[str]) -> Column:
+    """Aggregate: whether the rows differ in any of these int columns, null being a value."""
+    with_null = (f"coalesce({name}, {2**31})" for name in names)
+    return F.expr(" OR ".join(f"min({value}) < max({value})" for value in with_null))

@@ -50,7 +50,7 @@ def score_new_addresses(hits: DataFrame, rules: Sequence[UrlRule], cutoff: date)
         .withColumn("matched", is_matched(rules))
     )
     known = addresses.where("is_known")
-    model = ChanceModel.fit(known, _features(), F.col("matched"), F.lit(1), 2**16)
+    model = ChanceModel.fit(known, _features(), F.col("matched"), F.lit(1))
     return model.score(addresses.where("NOT is_known").drop("is_known"), "score")
 
 
@@ -69,6 +69,7 @@ def suggest_rules(hits: DataFrame, rules: Sequence[UrlRule], min_days: int = 2)
     in_params = word_in(F.col("params"), CONFIRMING_WORDS)
     is_denied = word_in(F.concat_ws(" ", "path", "params"), DENYING_WORDS).isNotNull()
     pattern = ["domain_like", "path_like", "params_equals", "evidence"]
+    support = ["n_rows", "uniqueguids", "n_days", "first_seen", "last_seen"]
     days = written_out(
         hits.withColumn("evidence", F.coalesce(in_params, word_in(F.col("path"), CONFIRMING_WORDS)))
         .where("evidence IS NOT NULL")
@@ -103,5 +104,5 @@ def suggest_rules(hits: DataFrame, rules: Sequence[UrlRule], min_days: int = 2)
         )
         .where(~F.col("is_denied") & (F.col("n_days") >= min_days))
         .join(F.broadcast(confidences), "evidence")
-        .select(*pattern, "confidence", "n_rows", "uniqueguids", "n_days", "first_seen", "last_seen")
+        .select(*pattern, "confidence", *support)
     )

@@ -45,7 +45,6 @@ def approval_chances(applications: DataFrame, cutoff: date) -> DataFrame:
     decided = profiles.where("is_known").selectExpr(
         *PROFILE, "stack(2, true, n_yes, false, n_no) AS (approved, n_rows)"
     )
-    model = ChanceModel.fit(
-        decided.where("n_rows > 0"), _features(), F.col("approved"), F.col("n_rows"), 2**14
-    )
+    examples = decided.where("n_rows > 0")
+    model = ChanceModel.fit(examples, _features(), F.col("approved"), F.col("n_rows"))
     return model.score(profiles.where("NOT is_known").drop("is_known"), "p_approved")

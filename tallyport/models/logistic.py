@@ -39,9 +39,9 @@ class ChanceModel:
         terms: Column,
         outcome: Column,
         weight: Column,
-        n_buckets: int,
+        n_buckets: int = 2**14,
         penalty: float = 1e-3,
-        max_passes: int = 30,
+        max_passes: int = 15,
     ) -> ChanceModel:
         """Learn from weighted rows. Those with the same terms and outcome count as one example.
 
@@ -51,7 +51,7 @@ class ChanceModel:
         spark = rows.sparkSession
         merged = rows.groupBy(terms, outcome.cast("double")).agg(F.sum(weight).cast("double"))
         examples = local_frame(spark, _PRIOR, _EXAMPLE_SCHEMA).union(merged).hint("rebalance")
-        learner = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=max_passes, tol=1e-4)
+        learner = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=max_passes)
         folder = scratch_folder(spark)
         learner.fit(_with_features(written_out(examples), n_buckets)).save(folder)
         return cls(terms, LogisticRegressionModel.load(folder))

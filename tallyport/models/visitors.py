@@ -56,9 +56,13 @@ def fitted_baseline(traffic: DataFrame, window: CheckWindow, min_days: int = 14)
 
 
 def forecast(
-    traffic: DataFrame, first_day: date, n_days: int = 28, trend_weeks: int = 12, recent_days: int = 56
+    traffic: DataFrame,
+    first_day: date,
+    n_days: int = 28,
+    trend_weeks: int = 12,
+    recent_days: int = 56,
 ) -> DataFrame:
-    """Each topic's visitors from ``first_day`` on, predicted from the days before, and as they came.
+    """Each topic's visitors from ``first_day`` on, as earlier days predict them and as they came.
 
     On a logarithmic scale the forecast is a trend, a weekly rhythm and the shift of the recent
     days from both. All three are medians, so doubled and half-delivered days don't move them. No
@@ -72,6 +76,7 @@ def forecast(
         return value - F.lag(value, trend_weeks).over(of_weekday.orderBy("date"))
 
     is_recent = day > F.max(F.when(level.isNotNull(), day)).over(of_topic) - recent_days
+    weekday_rhythms = (F.expr(f"max(rhythm) FILTER (WHERE weekday = {each})") for each in range(7))
     models = (
         daily_totals(traffic.where(F.col("date") < first_day), "date", ["topic"])
         .repartition("topic")
@@ -82,7 +87,7 @@ def forecast(
         .withColumn("rhythm", F.median("detrended").over(of_weekday))
         .groupBy("topic", "slope")
         .agg(
-            F.array(*(F.expr(f"max(rhythm) FILTER (WHERE weekday = {d})") for d in range(7))).alias("week"),
+            F.array(*weekday_rhythms).alias("week"),
             F.median("detrended").alias("any_weekday"),
             F.expr("median(detrended - rhythm) FILTER (WHERE is_recent) AS shift"),
             (F.max(level) + math.log(2)).alias("ceiling"),
@@ -124,7 +129,8 @@ def alert_bands(traffic: DataFrame, series: Sequence[str], deviations: float = 3
         previous_value(positive, "date", "visitors", series)
         .where("datediff(date, prev_date) = 1")
         .groupBy(*series)
-        .agg(F.expr("count(*) n_changes"), F.expr("collect_list(ln(visitors / prev_visitors)) changes"))
+        .agg(F.expr("collect_list(ln(visitors / prev_visitors)) AS changes"))
+        .withColumn("n_changes", F.size("changes").cast("bigint"))
         .where("n_changes >= 2")
         .withColumn("band", band("changes"))
         .select(*series, "n_changes", "band.*")

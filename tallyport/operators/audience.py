@@ -37,7 +37,8 @@ def mix_drift(traffic: DataFrame, dimensions: Sequence[str]) -> DataFrame:
             .agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
         )
 
-    values = used.unpivot(["topic", "month_start", "uniquevisitors"], list(dimensions), "dimension", "value")
+    kept = ["topic", "month_start", "uniquevisitors"]
+    values = used.unpivot(kept, list(dimensions), "dimension", "value")
     totals = (
         beside_month_before(used)
         .where("now > 0 AND before > 0")
@@ -80,7 +81,8 @@ def top_episodes_weekly(viewing: DataFrame, places: int = 10) -> DataFrame:
     """Each week's most watched episodes per country, counting only a row key's latest row."""
     chart = Window.partitionBy("week_start", "countrycode").orderBy(F.desc("visitors"), "episodeid")
     return (
-        latest_rows(viewing.where("udate IS NOT NULL AND episodeid IS NOT NULL"), ["uniquevisitors"])
+        viewing.where("udate IS NOT NULL AND episodeid IS NOT NULL")
+        .transform(latest_rows, ["uniquevisitors"])
         .groupBy(F.trunc("udate", "week").alias("week_start"), "countrycode", "episodeid")
         .agg(sum_or_zero("uniquevisitors").alias("visitors"))
         .withColumn("place", F.row_number().over(chart))

@@ -13,25 +13,27 @@ from pyspark.sql import functions as F
 
 from tallyport.functions.change import is_beyond
 from tallyport.functions.dates import days_between
+from tallyport.functions.fingerprint import FINGERPRINT
 from tallyport.functions.measures import month_start, sum_or_zero
-from tallyport.layout import Dataset, day_column, key_columns
+from tallyport.layout import Dataset, day_column
 from tallyport.operators.duplicates import duplicate_dates
 from tallyport.operators.gaps import calendar, calendar_gaps, fill_calendar
-from tallyport.operators.merging import by_key
-from tallyport.operators.relational import date_between, lookback_filter, outside_band
+from tallyport.operators.relational import date_between, lookback_filter, narrow_keys, outside_band
 from tallyport.operators.swings import swinging_days, with_changes
 from tallyport.runtime import local_frame, union_all
 from tallyport.settings import RUN_HOUR, CheckWindow
 
-FINDING_SCHEMA = "check_name string, table_name string, finding_date date, pct_diff double, detail string"
+FINDING_SCHEMA = (
+    "check_name string, table_name string, finding_date date, pct_diff double, detail string"
+)
 
 
 def missing_dates(tables: Mapping[str, DataFrame], window: CheckWindow) -> DataFrame:
     """``table_name`` and ``missing_date`` for each due day on which a table has no row at all."""
 
     def gaps(name: str, rows: DataFrame) -> DataFrame:
-        day, span = day_column(rows.columns), (window.first_day, window.last_day)
-        missing = calendar_gaps(calendar(rows.sparkSession, *span), date_between(rows, day, *span), day)
+        day, due = day_column(rows.columns), calendar(rows.sparkSession, *window.span)
+        missing = calendar_gaps(due, date_between(rows, day, *window.span), day)
         return missing.select(F.lit(name).alias("table_name"), F.col("days").alias("missing_date"))
 
     return union_all(gaps(name, rows) for name, rows in tables.items())
@@ -92,14 +94,16 @@ def all_findings(
     return union_all(findings)
 
 
-def check_datasets(row_keys: DataFrame, datasets: Sequence[Dataset], window: CheckWindow) -> DataFrame:
+def check_datasets(
+    row_keys: DataFrame, datasets: Sequence[Dataset], window: CheckWindow
+) -> DataFrame:
     """Count missing and duplicated days for many datasets from the keys of their valid lines.
 
-    ``row_keys`` has ``table_name``, ``day`` and ``row_key``, whatever each dataset's layout is.
+    ``row_keys`` has ``table_name``, ``day`` and a fingerprint, whatever each dataset's layout is.
     """
     names = {(dataset.name, day_column(dataset.column_names)) for dataset in datasets}
     days = (
-        row_keys.groupBy("table_name", "day", "row_key")
+        row_keys.groupBy("table_name", "day", *FINGERPRINT)
         .count()
         .groupBy("table_name", "day")
         .agg(F.sum("count").alias("n_rows"), F.expr("sum(count - 1) AS n_surplus"))
@@ -123,7 +127,8 @@ def quality_scorecard(rows: DataFrame, series: Sequence[str], window: CheckWindo
     """Count each series' missing, duplicated, swinging and clean days per month of the window."""
     day = day_column(rows.columns)
     daily = (
-        rows.groupBy(*key_columns(rows.columns))
+        narrow_keys(rows, [*series, day])
+        .groupBy(*series, day, *FINGERPRINT)
         .agg(F.count("*").alias("n_rows"), F.sum("uniquevisitors").alias("visitors"))
         .groupBy(*series, day)
         .agg(F.expr("max(n_rows) > 1 AS is_duplicated"), F.sum("visitors").alias("visitors"))
@@ -154,18 +159,18 @@ def replay_checks(rows: DataFrame, first_run: date, window: CheckWindow) -> Data
     """
     day, last_run = day_column(rows.columns), window.run_date
     seen_on = F.expr(f"date(delivered_at - INTERVAL {RUN_HOUR} HOURS) + 1")
-    seen = rows.withColumn("seen_on", F.greatest(seen_on, F.lit(first_run)))
+    seen = narrow_keys(rows, [day]).withColumn("seen_on", F.greatest(seen_on, F.lit(first_run)))
 
     def per_run(days: DataFrame, since: Column, until: Column | date = last_run) -> DataFrame:
         return days.withColumn("run_date", F.explode(days_between(since, until)))
 
     filled = per_run(
-        date_between(seen, day, window.first_day, window.last_day)
+        date_between(seen, day, *window.span)
         .groupBy(day)
         .agg(F.min("seen_on").alias("seen_on")),
         F.greatest("seen_on", F.date_add(day, window.lag_days)),
     )
-    arrival = F.row_number().over(by_key(key_columns(rows.columns)).orderBy("seen_on"))
+    arrival = F.row_number().over(Window.partitionBy(*FINGERPRINT, day).orderBy("seen_on"))
     duplicated = per_run(
         seen.withColumn("arrival", arrival)
         .where("arrival = 2")
@@ -188,12 +193,12 @@ def replay_checks(rows: DataFrame, first_run: date, window: CheckWindow) -> Data
     swinging = outside_band(with_changes(totals, day, ["run_date"]), "pct_diff", window.threshold)
     runs = calendar(rows.sparkSession, first_run, last_run).toDF("run_date")
     facts = {"run": runs, "filled": filled, "duplicated": duplicated, "swinging": swinging}
-    n_due = F.datediff("run_date", F.lit(window.first_day)) + (1 - window.lag_days)
+    n_due = F.size(days_between(window.first_day, F.date_sub("run_date", window.lag_days)))
     return (
         union_all(days.selectExpr("run_date", f"'{fact}' AS fact") for fact, days in facts.items())
         .groupBy("run_date")
         .agg(
-            (F.greatest(n_due, F.lit(0)) - F.expr("count_if(fact = 'filled')")).alias("n_missing_days"),
+            (n_due - F.expr("count_if(fact = 'filled')")).alias("n_missing_days"),
             F.expr("count_if(fact = 'duplicated') AS n_duplicate_days"),
             F.expr("count_if(fact = 'swinging') AS n_swing_days"),
         )

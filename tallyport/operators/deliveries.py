@@ -58,6 +58,7 @@ def feed_freshness(
         .withColumn("pause", F.datediff("day", previous_day))
     )
     silent = F.col("days_silent")
+    status = F.when(silent.isNull(), "never").when(silent > lag_days, "stale").otherwise("fresh")
     return (
         allowlist.select("table_name")
         .distinct()
@@ -69,9 +70,7 @@ def feed_freshness(
             F.datediff(F.lit(run_date), F.max("day")).alias("days_silent"),
             F.max("pause").alias("longest_pause"),
         )
-        .withColumn(
-            "status", F.when(silent.isNull(), "never").when(silent > lag_days, "stale").otherwise("fresh")
-        )
+        .withColumn("status", status)
     )
 
 

@@ -1,34 +1,30 @@
 """Find row keys that occur more than once, and explain where the copies come from.
 
-Keys are compared in full, and every step combines rows before it shuffles them, so a key with
-very many copies costs one row per task.
+Every step combines rows before it shuffles them, so a key with very many copies costs one row per
+task. Keys that aren't part of the result travel as their fingerprints.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyport.functions.fingerprint import FINGERPRINT
 from tallyport.functions.measures import disagree, in_both_feeds
-from tallyport.functions.quoting import identifier
+from tallyport.functions.quoting import string_literal
 from tallyport.layout import day_column, key_columns, measure_columns
-from tallyport.operators.relational import distinct_values, key_projection
+from tallyport.operators.relational import distinct_values, narrow_keys
+from tallyport.operators.skew import with_group_values
 from tallyport.runtime import union_all, written_out
-from tallyport.settings import FEEDS, MEASURES
+from tallyport.settings import DELIVERY_COLUMNS, FEEDS, MEASURES
 
 
-def repeated_keys(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """The row keys with more than one row. No layout has a name with a space to clash with."""
-    keys = key_projection(rows, measures)
-    counts = keys.groupBy(*map(identifier, keys.columns)).agg(F.count("*").alias("n rows"))
-    return counts.where("`n rows` > 1").drop("n rows")
-
-
-def duplicate_dates(rows: DataFrame, day: str, measures: Sequence[str] = MEASURES) -> DataFrame:
+def duplicate_dates(rows: DataFrame, day: str) -> DataFrame:
     """The days, null being one, on which some row key repeats."""
-    return distinct_values(repeated_keys(rows, measures), day)
+    copies = narrow_keys(rows, [day]).groupBy(day, *FINGERPRINT).count()
+    return distinct_values(copies.where("count > 1"), day)
 
 
 def duplicate_groups(rows: DataFrame) -> DataFrame:
@@ -53,29 +49,31 @@ def duplicate_groups(rows: DataFrame) -> DataFrame:
 
 def duplicate_causes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Repeated keys per table, day and cause: 'both_feeds', 'redelivered' or 'same_delivery'."""
+
+    def in_common_shape(name: str, rows: DataFrame) -> DataFrame:
+        day, present = day_column(rows.columns), measure_columns(rows.columns)
+        return narrow_keys(rows, [day]).selectExpr(
+            f"{string_literal(name)} AS table_name",
+            f"{day} AS data_day",
+            *FINGERPRINT,
+            *DELIVERY_COLUMNS,
+            *(each if each in present else f"int(NULL) AS {each}" for each in MEASURES),
+        )
+
     cause = (
         F.when(in_both_feeds(), "both_feeds")
         .when(F.min("delivered_at") < F.max("delivered_at"), "redelivered")
         .otherwise("same_delivery")
     )
-
-    def repeats(name: str, rows: DataFrame) -> DataFrame:
-        conflicts = F.array(*map(disagree, measure_columns(rows.columns)), F.lit(False))
-        return (
-            rows.groupBy(*key_columns(rows.columns))
-            .agg(F.expr("count(*) - 1 n_surplus"), cause.alias("cause"), conflicts.alias("conflicts"))
-            .where("n_surplus > 0")
-            .select(
-                F.lit(name).alias("table_name"),
-                F.col(day_column(rows.columns)).alias("data_day"),
-                "cause",
-                "n_surplus",
-                F.array_max("conflicts").alias("is_conflicting"),
-            )
-        )
-
     return (
-        union_all(repeats(name, rows) for name, rows in tables.items())
+        union_all(in_common_shape(name, rows) for name, rows in tables.items())
+        .groupBy("table_name", "data_day", *FINGERPRINT)
+        .agg(
+            F.expr("count(*) - 1 AS n_surplus"),
+            cause.alias("cause"),
+            disagree(MEASURES).alias("is_conflicting"),
+        )
+        .where("n_surplus > 0")
         .groupBy("table_name", "data_day", "cause")
         .agg(
             F.count("*").alias("n_keys"),
@@ -85,30 +83,30 @@ def duplicate_causes(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def repeats_by_file(keyed_lines: DataFrame) -> DataFrame:
+    """Of the fingerprints that occur more than once, the ``n_lines`` that each file has.
+
+    Most occur once. They are told by a plain count, which is far cheaper than comparing files.
+    """
+    return written_out(
+        with_group_values(keyed_lines, FINGERPRINT, F.count("*").alias("n_copies"))
+        .where("n_copies > 1")
+        .groupBy(*keyed_lines.columns)
+        .agg(F.count("*").alias("n_lines"))
+    )
+
+
 def duplicate_sources(row_keys: DataFrame, objects: DataFrame) -> DataFrame:
     """Count repeats by the file that first brought their key and the file that repeats it.
 
-    ``row_keys`` has ``table_name``, ``object_key`` and ``row_key`` per line. Each file is paired
+    ``row_keys`` has each line's ``table_name``, ``object_key`` and fingerprint. A file is paired
     only with a key's first file, never with every other file that holds the key.
     """
-    key = ["table_name", "row_key"]
-    in_files = (
-        row_keys.join(objects.select("object_key", "modified_at"), "object_key")
-        .groupBy(*key, "modified_at", "object_key")
-        .agg(F.count("*").alias("n_lines"))
-    )
-    in_files = written_out(in_files)
-    first_files = (
-        in_files.groupBy(F.xxhash64(*key), *key)
-        .agg(
-            F.min(F.struct("modified_at", "object_key"))["object_key"].alias("first_file"),
-            F.sum("n_lines").alias("n_copies"),
-        )
-        .where("n_copies > 1")
-        .select(*key, "first_file")
-    )
+    parsed_once = written_out(row_keys.select("table_name", "object_key", *FINGERPRINT))
+    in_files = repeats_by_file(parsed_once).join(objects, "object_key")
+    first_file = F.min(F.struct("modified_at", "object_key"))["object_key"].alias("first_file")
     return (
-        in_files.join(first_files, key)
+        with_group_values(in_files, FINGERPRINT, first_file)
         .selectExpr(
             "table_name",
             "first_file",

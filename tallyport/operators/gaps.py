@@ -16,7 +16,8 @@ from tallyport.settings import CheckWindow
 
 def calendar(spark: SparkSession, first: date, last: date) -> DataFrame:
     """One row per day, in the column ``days``."""
-    return spark.range(1, numPartitions=1).select(F.explode(days_between(first, last)).alias("days"))
+    one_row = spark.range(1, numPartitions=1)
+    return one_row.select(F.explode(days_between(first, last)).alias("days"))
 
 
 def calendar_spanning(rows: DataFrame, day: str) -> DataFrame:

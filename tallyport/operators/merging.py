@@ -25,14 +25,23 @@ def union_feeds(history: DataFrame, recurring: DataFrame) -> DataFrame:
     return history.union(recurring)
 
 
-def by_key(key: Sequence[str]) -> WindowSpec:
+def _hashed(rows: DataFrame) -> DataFrame:
+    """Add the hash by which ``_by_key`` sorts. No layout has a name with a space to clash with."""
+    return rows.withColumn("key hash", F.xxhash64(*map(identifier, key_columns(rows.columns))))
+
+
+def _by_key(key: Sequence[str]) -> WindowSpec:
     """A window over the rows of one key.
 
     The hash in front changes no partition. It lets the sort decide nearly every comparison on
     eight bytes, where the key's own first column, a day, would decide almost none.
     """
-    columns = list(map(identifier, key))
-    return Window.partitionBy(F.xxhash64(*columns), *columns)
+    return Window.partitionBy("key hash", *map(identifier, key))
+
+
+def _first_rows(rows: DataFrame, order: WindowSpec) -> DataFrame:
+    numbered = rows.withColumn("row place", F.row_number().over(order))
+    return numbered.where("`row place` = 1").drop("row place")
 
 
 def latest_rows(rows: DataFrame, tie_breakers: Sequence[str] | None = None) -> DataFrame:
@@ -43,10 +52,10 @@ def latest_rows(rows: DataFrame, tie_breakers: Sequence[str] | None = None) -> D
     shuffle, so a key with very many rows overloads no task.
     """
     measures = measure_columns(rows.columns) if tie_breakers is None else tie_breakers
-    best_first = by_key(key_columns(rows.columns)).orderBy(
+    best_first = _by_key(key_columns(rows.columns)).orderBy(
         F.desc("delivered_at"), is_recurring().desc(), *map(F.desc_nulls_last, measures)
     )
-    return rows.withColumn("row place", F.row_number().over(best_first)).where("`row place` = 1").drop("row place")
+    return _first_rows(_hashed(rows), best_first).drop("key hash")
 
 
 def restatement_history(rows: DataFrame) -> DataFrame:
@@ -56,12 +65,11 @@ def restatement_history(rows: DataFrame) -> DataFrame:
     the key's window, which therefore holds at most one row per delivery.
     """
     key, measures = key_columns(rows.columns), measure_columns(rows.columns)
-    greatest_first = by_key([*key, "delivered_at"]).orderBy(*map(F.desc_nulls_last, measures))
-    in_order = by_key(key).orderBy("delivered_at")
+    greatest_first = _by_key([*key, "delivered_at"]).orderBy(*map(F.desc_nulls_last, measures))
+    in_order = _by_key(key).orderBy("delivered_at")
     values = F.struct(*measures)
     return (
-        rows.withColumn("place", F.row_number().over(greatest_first))
-        .where("place = 1")
+        _first_rows(_hashed(rows), greatest_first)
         .withColumn("is_repeat", F.lag(values).over(in_order).eqNullSafe(values))
         .where("NOT is_repeat")
         .select(

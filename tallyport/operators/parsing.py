@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -10,13 +11,16 @@ from pyspark.sql import functions as F
 from tallyport.functions import fields
 from tallyport.functions import object_keys as keys
 from tallyport.functions.barrier import once
+from tallyport.functions.fingerprint import fingerprint
 from tallyport.functions.quoting import literal
-from tallyport.layout import Dataset, Field, Layout, day_column, key_columns, layout_of, spare_name
+from tallyport.layout import Dataset, Field, Layout, day_column, layout_of, spare_name
 from tallyport.operators.relational import pick_columns
-from tallyport.settings import TextFormat
+from tallyport.settings import MEASURES, TextFormat
 
 SOURCE_COLUMNS = ("feed", "object_key")
 
+_KINDS = ("string", *fields.SHAPES)
+
 REJECT_LAYOUT = (
     Field("feed", "string"),
     Field("table_name", "string"),
@@ -33,7 +37,7 @@ def _with_fields(lines: DataFrame, text_format: TextFormat) -> DataFrame:
 
 
 def parsed_layout(dataset: Dataset, keep: Sequence[str] = ()) -> Layout:
-    """The columns kept from a line's source, renamed if the supplier uses the name, then its own."""
+    """The columns kept from the source, renamed if the supplier uses the name, then the line's."""
     kept = tuple(Field(spare_name(name, dataset.column_names), "string") for name in keep)
     return kept + (() if dataset.flaw else dataset.layout)
 
@@ -64,9 +68,10 @@ class ParsedLines:
 
         values, faults = [], [f"WHEN size(fields) != {len(layout)} THEN -1"]
         for index, column in enumerate(layout):
-            field = f"get(fields, {index})"
-            values.append(f"{fields.typed_value(field, column.sql_type, text_format)} value_{index}")
-            faults.append(f"WHEN {fields.is_misfit(field, column, text_format)} THEN {index}")
+            field, kind = f"get(fields, {index})", column.spark_type
+            misfit = fields.is_misfit(field, kind, column.max_length, text_format)
+            values.append(f"{fields.typed_value(field, kind, text_format)} AS value_{index}")
+            faults.append(f"WHEN {misfit} THEN {index}")
         # fault is the position of the first field that doesn't fit, or -1 for the line as a whole.
         self._parsed = _with_fields(lines.withColumn("feed", keys.feed()), text_format).selectExpr(
             "*", *values, f"CASE {' '.join(faults)} END AS fault"
@@ -118,59 +123,67 @@ class MixedLines:
     ):
         self.datasets = list(datasets)
         self.text_format = text_format
-        self._types = self._per_column(lambda column: column.spark_type, "string")
-        self._lengths = self._per_column(lambda column: column.max_length, "int")
-        self._complete = _with_fields(lines, text_format).where(
-            f"size(fields) = size({self._types})"
-        )
-
-    def per_dataset(self, describe: Callable[[Dataset], object], sql_type: str = "string") -> str:
-        """SQL for a constant that depends on the row's ``dataset_no``."""
-        values = literal([describe(dataset) for dataset in self.datasets])
-        return f"get(CAST({values} AS array<{sql_type}>), dataset_no)"
+        width = self._per_dataset(lambda dataset: len(dataset.layout))
+        self._complete = _with_fields(lines, text_format).where(f"size(fields) = {width}")
 
     def raw_fields(self) -> DataFrame:
-        """``dataset_no``, ``position``, ``field`` and ``is_misfit`` for lines of the right width."""
+        """``dataset_no``, ``position``, ``field`` and ``is_misfit`` in lines of the right width."""
+        types = self._per_dataset(lambda d: [c.spark_type for c in d.layout], "array<string>")
+        lengths = self._per_dataset(lambda d: [c.max_length for c in d.layout], "array<int>")
+        cases = (
+            f"WHEN get({types}, position) = '{kind}' THEN "
+            + fields.is_misfit("field", kind, f"get({lengths}, position)", self.text_format)
+            for kind in _KINDS
+        )
         return self._complete.selectExpr(
             "dataset_no", "posexplode(fields) AS (position, field)"
-        ).selectExpr("*", f"{self._spelling()} IS NULL AS is_misfit")
+        ).selectExpr("*", f"CASE {' '.join(cases)} END AS is_misfit")
 
     def row_keys(self) -> DataFrame:
-        """``table_name``, ``object_key``, ``day`` and ``row_key`` of every valid line.
+        """``table_name``, ``object_key``, ``day`` and the row key's fingerprint per valid line.
 
-        Two lines of a dataset have the same ``row_key`` text exactly if their typed values agree
-        in all columns but the measures.
+        The fingerprint covers the dataset's name and the typed values of all but the measures.
+        Fields are first sorted into slots: a line's first date, its second date, and so on. One
+        compiled expression then serves all layouts, and only the widest decides its size.
         """
-
-        def in_key(dataset: Dataset) -> list[int]:
-            names = dataset.column_names
-            return [name in key_columns(names) for name in names]
-
-        def day_position(dataset: Dataset) -> int | None:
-            day = day_column(dataset.column_names)
-            return dataset.column_names.index(day) if day else None
-
-        values = F.expr(f"transform(fields, (field, position) -> {self._spelling()})")
-        day = f"get(values, {self.per_dataset(day_position, 'int')})"
-        is_key = f"get({self.per_dataset(in_key, 'array<boolean>')}, position)"
+        picks = {"day": [_day_position(dataset) for dataset in self.datasets]}
+        misfits, key = ["false"], [self._per_dataset(lambda dataset: dataset.name, "string")]
+        for slot, kind, columns in self._slots():
+            picks[slot] = [c and each.layout.index(c) for each, c in zip(self.datasets, columns)]
+            max_length = _by_dataset([c and c.max_length for c in columns])
+            misfits.append(fields.is_misfit(slot, kind, max_length, self.text_format))
+            value = fields.canonical_text(slot, kind, self.text_format)
+            if measured := [str(n) for n, c in enumerate(columns) if c and c.name in MEASURES]:
+                value = f"if(dataset_no IN ({', '.join(measured)}), NULL, {value})"
+            key.append(value)
+        slots = (f"get(fields, {_by_dataset(places)}) AS {slot}" for slot, places in picks.items())
         return (
-            self._complete.withColumn("values", once(values))
-            .where("forall(values, value -> value IS NOT NULL)")
-            .selectExpr(
-                f"{self.per_dataset(lambda dataset: dataset.name)} AS table_name",
+            self._complete.selectExpr("*", f"inline(array(struct({', '.join(slots)})))")
+            .where(f"({' OR '.join(misfits)}) IS NOT TRUE")
+            .select(
+                F.expr(f"{key[0]} AS table_name"),
                 "object_key",
-                f"{fields.typed_value(day, 'date', self.text_format)} AS day",
-                rf"array_join(filter(values, (value, position) -> {is_key}), '\n') AS row_key",
+                F.expr(f"{fields.typed_value('day', 'date', self.text_format)} AS day"),
+                *fingerprint([F.concat_ws("\n", *map(F.expr, key))]),
             )
         )
 
-    def _per_column(self, describe: Callable[[Field], object], sql_type: str) -> str:
-        return self.per_dataset(lambda each: list(map(describe, each.layout)), f"array<{sql_type}>")
+    def _slots(self) -> Iterator[tuple[str, str, tuple[Field | None, ...]]]:
+        """Each slot's name and type, and the column that it holds in every dataset, if any."""
+        for kind in _KINDS:
+            of_kind = ([c for c in each.layout if c.spark_type == kind] for each in self.datasets)
+            for number, columns in enumerate(zip_longest(*of_kind)):
+                yield f"{kind}_{number}", kind, columns
 
-    def _spelling(self) -> str:
-        return fields.canonical_spelling(
-            "field",
-            f"get({self._types}, position)",
-            f"get({self._lengths}, position)",
-            self.text_format,
-        )
+    def _per_dataset(self, describe: Callable[[Dataset], object], sql_type: str = "int") -> str:
+        return _by_dataset([describe(dataset) for dataset in self.datasets], sql_type)
+
+
+def _day_position(dataset: Dataset) -> int | None:
+    day = day_column(dataset.column_names)
+    return dataset.column_names.index(day) if day else None
+
+
+def _by_dataset(values: list, sql_type: str = "int") -> str:
+    """SQL for the one of these constants that the row's ``dataset_no`` points at."""
+    return f"get(CAST({literal(values)} AS array<{sql_type}>), dataset_no)"

@@ -11,9 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyport.functions.fingerprint import FINGERPRINT, fingerprint
 from tallyport.functions.measures import in_both_feeds, is_recurring, sum_or_zero
 from tallyport.functions.quoting import identifier
 from tallyport.layout import key_columns, measure_columns
+from tallyport.runtime import union_all
 
 
 def reconcile_feeds(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -51,18 +53,20 @@ def reconcile_feeds(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def reconcile_copies(main: DataFrame, second: DataFrame, day: str) -> DataFrame:
     """The days on which two copies of a table differ as bags of whole rows."""
-    stacked = main.selectExpr("*", "true AS `in main`").unionByName(
-        second.selectExpr("*", "false AS `in main`")
+    whole_row = fingerprint([identifier(name) for name in main.columns])
+    stacked = union_all(
+        copy.select(day, *whole_row, F.lit(in_main).alias("in_main"))
+        for copy, in_main in ((main, True), (second, False))
     )
     return (
-        stacked.groupBy(*map(identifier, main.columns))
-        .agg(F.expr("count_if(`in main`) AS `n main`"), F.expr("count_if(NOT `in main`) AS `n second`"))
+        stacked.groupBy(day, *FINGERPRINT)
+        .agg(F.expr("count_if(in_main) AS n_main"), F.expr("count_if(NOT in_main) AS n_second"))
         .groupBy(day)
         .agg(
-            F.expr("sum(`n main`) AS n_main"),
-            F.expr("sum(`n second`) AS n_second"),
-            F.expr("sum(greatest(`n main` - `n second`, 0)) AS only_main"),
-            F.expr("sum(greatest(`n second` - `n main`, 0)) AS only_second"),
+            F.expr("sum(n_main) AS n_main"),
+            F.expr("sum(n_second) AS n_second"),
+            F.expr("sum(greatest(n_main - n_second, 0)) AS only_main"),
+            F.expr("sum(greatest(n_second - n_main, 0)) AS only_second"),
         )
         .where("only_main + only_second > 0")
     )

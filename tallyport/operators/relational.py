@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyport.functions.change import is_beyond
+from tallyport.functions.fingerprint import fingerprint
 from tallyport.functions.quoting import identifier
 from tallyport.layout import Field, Layout, key_columns
 from tallyport.settings import MEASURES, SWING_THRESHOLD, CheckWindow
@@ -34,6 +35,16 @@ def key_projection(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataF
     return rows.select(*map(identifier, key_columns(rows.columns, measures)))
 
 
+def narrow_keys(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The same rows, with a fingerprint in place of the row key's columns other than ``keep``.
+
+    Keys can be thousands of characters long, and most jobs only ask which rows share one.
+    """
+    hashed = [name for name in key_columns(rows.columns) if name not in keep]
+    others = [identifier(name) for name in rows.columns if name not in hashed]
+    return rows.select(*others, *fingerprint([identifier(name) for name in hashed]))
+
+
 def conform_projection(
     rows: DataFrame, layout: Layout, constants: Mapping[str, object] | None = None
 ) -> DataFrame:

@@ -84,7 +84,7 @@ def resolve_schemas(bucket: Bucket, column_types: DataFrame) -> DataFrame:
 
 
 def _sidecars_beside_layouts(bucket: Bucket) -> DataFrame:
-    """Every sidecar that belongs to a dataset, with its own ``names`` and the dataset's ``layout``."""
+    """Every sidecar that belongs to a dataset, with its ``names`` and the dataset's ``layout``."""
     layouts = dataset_layouts(bucket).selectExpr("feed", "table_name", "names AS layout")
     return (
         bucket.with_bodies(owned_objects(bucket.objects, keys.SIDECAR))

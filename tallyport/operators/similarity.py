@@ -6,18 +6,18 @@ so their text is never shuffled, and no step needs all of a file's lines in one
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyport.functions.fingerprint import FINGERPRINT, fingerprint
 from tallyport.operators.components import connected_components
-from tallyport.operators.skew import join_slices, sliced, with_group_values
+from tallyport.operators.duplicates import repeats_by_file
+from tallyport.operators.skew import join_slices, sliced, splittable_join, with_group_values
 from tallyport.runtime import written_out
 
-# 128 bits stand for a line: two of a trillion lines share them with a chance of 1 in 10**14.
-_LINE_ID = ("xxhash64(line) AS id_a", "xxhash64(1, line) AS id_b")
-
 _LINES_PER_BLOCK = 65_536
 
 # With 16 bands of 6 hashes, a pair at similarity 0.8 shares a band with a chance of 99.2 percent.
@@ -28,33 +28,32 @@ _BAND_HASHES = 6
 _SKETCH_BITS = 11
 
 
-def _bag_fingerprint(*hashes: str) -> Column:
+def _bag_digest(hashes: Iterable[str]) -> Column:
     """Aggregate: sums of the hashes in 21-bit pieces, which no order changes and none overflows."""
-    sums = (f"sum(shiftright({h}, {shift}) & 2097151)" for h in hashes for shift in (0, 21, 42))
+    sums = (f"sum(shiftright({h}, {shift}) & {2**21 - 1})" for h in hashes for shift in (0, 21, 42))
     return F.expr(f"concat_ws(' ', {', '.join(f'hex({each})' for each in sums)})")
 
 
 def twin_files(lines: DataFrame) -> DataFrame:
     """Files that hold the same lines as another, equally often, and whether in the same order."""
-    hashed = lines.selectExpr("object_key", "line_no", *_LINE_ID)
+    hashed = lines.select("object_key", "line_no", *fingerprint(["line"]))
     contents = hashed.groupBy("object_key").agg(
-        F.count("*").alias("n_lines"), _bag_fingerprint("id_a", "id_b").alias("content")
+        F.count("*").alias("n_lines"), _bag_digest(FINGERPRINT).alias("content")
     )
     group = (F.min("object_key").alias("group_key"), F.count("*").alias("n_copies"))
     twins = with_group_values(contents, ["content", "n_lines"], *group).where("n_copies > 1")
     twins = written_out(twins.drop("content"))
-    orders = _order_fingerprints(hashed.join(twins, "object_key", "left_semi"))
+    orders = _order_digests(splittable_join(hashed, twins, ["object_key"], "left_semi"))
     return (
         twins.join(orders, "object_key")
-        .join(orders.toDF("group_key", "first_order"), "group_key")
-        .selectExpr(
-            "object_key", "group_key", "n_copies", "n_lines", "line_order = first_order same_order"
-        )
+        .transform(splittable_join, orders.toDF("group_key", "first"), ["group_key"])
+        .withColumn("same_order", F.expr("line_order = first"))
+        .select("object_key", "group_key", "n_copies", "n_lines", "same_order")
     )
 
 
-def _order_fingerprints(hashed: DataFrame) -> DataFrame:
-    """Per file, a fingerprint of its lines together with their places.
+def _order_digests(hashed: DataFrame) -> DataFrame:
+    """Per file, a digest of its lines together with their places.
 
     Line numbers may have gaps. A place is counted within a block of them, and the lines in the
     blocks before are added.
@@ -71,7 +70,7 @@ def _order_fingerprints(hashed: DataFrame) -> DataFrame:
         blocks.join(offsets, ["object_key", "block"])
         .withColumn("place", F.col("n_before") + in_block)
         .groupBy("object_key")
-        .agg(_bag_fingerprint("xxhash64(id_a, place)", "xxhash64(id_b, place)").alias("line_order"))
+        .agg(_bag_digest(f"xxhash64({half}, place)" for half in FINGERPRINT).alias("line_order"))
     )
 
 
@@ -82,15 +81,15 @@ def similar_files(lines: DataFrame, threshold: float = 0.7) -> DataFrame:
     them. Files with the same sketch take part as one, however many copies there are.
     """
     bands = (
-        "xxhash64({})".format(", ".join(f"min(xxhash64(id_a ^ {seed}))" for seed in seeds))
+        "xxhash64({})".format(", ".join(f"min(xxhash64(line_hash ^ {seed}))" for seed in seeds))
         for seeds in batched(range(_BANDS * _BAND_HASHES), _BAND_HASHES)
     )
     files = written_out(
         lines.where("line != ''")
-        .selectExpr("object_key", *_LINE_ID)
+        .selectExpr("object_key", "xxhash64(line) AS line_hash")
         .groupBy("object_key")
         .agg(
-            F.theta_sketch_agg("id_a", _SKETCH_BITS).alias("sketch"),
+            F.theta_sketch_agg("line_hash", _SKETCH_BITS).alias("sketch"),
             F.expr(f"array({', '.join(bands)}) AS bands"),
         )
         .withColumn("content", F.unhex(F.sha2("sketch", 256)))
@@ -143,13 +142,11 @@ def overlap_groups(lines: DataFrame) -> DataFrame:
     A line links each of its files to the first of them only, so one that is in every file adds
     an edge per file and not one per pair.
     """
-    occurrences = lines.where("line != ''").selectExpr("object_key", *_LINE_ID)
-    ends = (F.min("object_key").alias("parent"), F.max("object_key").alias("last"))
+    occurrences = lines.where("line != ''").select("object_key", *fingerprint(["line"]))
+    holders = (F.min("object_key").alias("parent"), F.count("*").alias("n_files"))
     links = written_out(
-        with_group_values(occurrences, ["id_a", "id_b"], *ends)
-        .where("parent < last")
-        .select("id_a", "id_b", "object_key", "parent")
-        .distinct()
+        with_group_values(repeats_by_file(occurrences), FINGERPRINT, *holders)
+        .where("n_files > 1")
         .groupBy(F.col("object_key").alias("node"), "parent")
         .agg(F.count("*").alias("n_shared"))
     )

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyport.functions.fingerprint import fingerprint
 from tallyport.functions.measures import month_start
 from tallyport.functions.quoting import identifier
 from tallyport.layout import day_column, key_columns
@@ -30,9 +31,7 @@ def duplicate_screen(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows and estimated distinct row keys per table and month, and the share that is surplus."""
 
     def hashed_keys(name: str, rows: DataFrame) -> DataFrame:
-        key = [identifier(column) for column in key_columns(rows.columns)]
-        # The hash passes over nulls, so it is also told which columns hold one.
-        key_hash = F.xxhash64(*key, *map(F.isnull, key))
+        key_hash, _ = fingerprint([identifier(column) for column in key_columns(rows.columns)])
         month = month_start(day_column(rows.columns))
         return rows.select(F.lit(name).alias("table_name"), month, key_hash.alias("key_hash"))
 
@@ -52,7 +51,9 @@ def daily_sketches(rows: DataFrame, day: str, columns: Sequence[str]) -> DataFra
         # Values are hashed first because the sketch would pass over an empty text.
         sketch = _distinct_sketch(F.when(F.isnotnull(name), F.xxhash64(name)))
         return F.struct(
-            F.lit(name).alias("column_name"), F.count(name).alias("n_values"), sketch.alias("sketch")
+            F.lit(name).alias("column_name"),
+            F.count(name).alias("n_values"),
+            sketch.alias("sketch"),
         )
 
     return (

@@ -11,15 +11,24 @@ from pyspark.sql import functions as F
 _SLICE_MEMBERS = 256
 
 
+def splittable_join(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join in which adaptive execution is free to split a heavy key of ``rows``.
+
+    It won't if an aggregation before or after the join shares the join's shuffle. Joining on the
+    key's hash as well changes no result, but gives the join a partitioning that nothing else uses.
+    """
+    left, right = (side.withColumn("key hash", F.xxhash64(*key)) for side in (rows, others))
+    return left.join(right, ["key hash", *key], how).drop("key hash")
+
+
 def with_group_values(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add aggregates over the rows of a non-null key to each of them.
 
-    A window would do the same with each group in one task. Here the aggregates are combined before
-    their shuffle and joined back. Grouping by the key's hash as well makes that join shuffle both
-    sides itself, without which adaptive execution wouldn't split a heavy key.
+    A window would do the same with each group in one task.
     """
-    summary = rows.groupBy(F.xxhash64(*key).alias("key hash"), *key).agg(*aggregates)
-    return rows.join(summary.drop("key hash"), list(key))
+    return splittable_join(rows, rows.groupBy(*key).agg(*aggregates), key)
 
 
 def sliced(members: DataFrame, group: str, member: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyport.functions.change import is_beyond, pct_change
 from tallyport.functions.measures import sum_or_zero
 from tallyport.operators.merging import latest_rows
-from tallyport.operators.relational import daily_totals, outside_band, previous_value
+from tallyport.operators.relational import daily_totals, narrow_keys, outside_band, previous_value
 from tallyport.settings import SWING_THRESHOLD
 
 
@@ -26,7 +26,7 @@ def with_changes(daily: DataFrame, day: str, series: Sequence[str] = ()) -> Data
 def swinging_days(
     rows: DataFrame, day: str, series: Sequence[str] = (), threshold: float = SWING_THRESHOLD
 ) -> DataFrame:
-    """The days whose total is beyond the threshold from that of the series' previous day present."""
+    """The days whose total is beyond the threshold from the series' previous day present."""
     changes = with_changes(daily_totals(rows, day, series), day, series)
     return outside_band(changes, "pct_diff", threshold)
 
@@ -36,7 +36,7 @@ def changes_by_basis(rows: DataFrame, day: str, threshold: float = SWING_THRESHO
 
     A swing on the first basis alone comes from duplicates rather than from the audience.
     """
-    latest = latest_rows(rows, ["uniquevisitors"])
+    latest = latest_rows(narrow_keys(rows, [day]), ["uniquevisitors"])
     both = rows.selectExpr("'delivered' AS basis", day, "uniquevisitors").union(
         latest.selectExpr("'latest' AS basis", day, "uniquevisitors")
     )
@@ -47,7 +47,7 @@ def changes_by_basis(rows: DataFrame, day: str, threshold: float = SWING_THRESHO
 def swing_attribution(
     rows: DataFrame, day: str, dimensions: Sequence[str], threshold: float = SWING_THRESHOLD
 ) -> DataFrame:
-    """For each swinging day and dimension, the value whose visitors moved most since the day before."""
+    """For each swinging day and dimension, the value whose visitors moved most."""
     # Two rows per calendar day at most, so it is safe to broadcast.
     sides = swinging_days(rows, day, threshold=threshold).selectExpr(
         f"{day} AS swing_day", "prev_date", f"explode(array({day}, prev_date)) AS {day}"
@@ -58,9 +58,7 @@ def swing_attribution(
     )
     return (
         rows.join(F.broadcast(sides), day)
-        .unpivot(
-            ["swing_day", "prev_date", day, "uniquevisitors"], list(dimensions), "dimension", "top_value"
-        )
+        .unpivot([*sides.columns, "uniquevisitors"], list(dimensions), "dimension", "top_value")
         .groupBy("swing_day", "dimension", "prev_date", "top_value")
         .agg(
             sum_or_zero(F.when(is_swing_day, visitors)).alias("visitors"),
@@ -102,7 +100,6 @@ def weekday_variation(
         .where(F.col("n_weeks") >= min_weeks)
         .where(F.expr("abs(doubled - visitors - visitors) * 100") > F.abs("doubled") * threshold)
         .withColumn("baseline", F.expr("double(doubled) / 2"))
-        .selectExpr(
-            *series, day, "visitors", "baseline", "n_weeks", "try_divide(visitors, baseline) AS ratio"
-        )
+        .select(*series, day, "visitors", "baseline", "n_weeks")
+        .withColumn("ratio", F.try_divide("visitors", "baseline"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tallyport.functions.measures import day_value, month_start
 from tallyport.layout import Dataset, Field, across_feeds, sound, spare_name
 from tallyport.operators.parsing import SOURCE_COLUMNS, ParsedLines
-from tallyport.runtime import concurrently, session_settings, union_all
+from tallyport.runtime import concurrently, session_settings
 from tallyport.settings import TextFormat
 from tallyport.sinks.warehouse import Warehouse
 from tallyport.sources.bucket import Bucket
@@ -33,8 +33,9 @@ def archive_deliveries(
         parsed = ParsedLines(lines, dataset, text_format, keep=SOURCE_COLUMNS)
         rows = parsed.rows()
         month = Field(spare_name("month_start", rows.columns), "date")
-        by_month = rows.withColumn(month.name, month_start(day_value(rows.columns)))
-        folder = archive.write_folder(dataset.name, by_month.hint("rebalance", month.name), [month.name])
+        dated = rows.withColumn(month.name, month_start(day_value(rows.columns)))
+        evened = dated.hint("rebalance", month.name)
+        folder = archive.write_folder(dataset.name, evened, [month.name])
         archive.switch(dataset.name, parsed.layout, folder.path, partitioned_by=(month,))
 
     tables = across_feeds(sound(datasets))

@@ -29,7 +29,7 @@ _MIN_ROWS_PER_FILE = 100_000
 
 @dataclass(frozen=True)
 class Publication:
-    """A table to publish. A target that already holds this ``edition`` of it isn't written again."""
+    """A table to publish. A target that already holds this ``edition`` isn't written again."""
 
     name: str
     rows: DataFrame
@@ -73,7 +73,8 @@ def merge_feeds(
     publications, left_out = [], []
 
     def leave_out(name: str, status: str, error: str) -> None:
-        left_out.extend(Outcome("merge", name, status, target=each, error=error) for each in targets)
+        for target in targets:
+            left_out.append(Outcome("merge", name, status, target=target, error=error))
 
     def prepare(name: str) -> None:
         if unloaded := [feed for feed in FEEDS if loads[feed][name] is None]:

@@ -53,7 +53,9 @@ def _dataset(columns: list[Row], all_folders: list[str]) -> Dataset:
     )
     for field in layout:
         if field.sql_type not in SHAPES and field.max_length is None:
-            raise ValueError(f"{field.name} is declared {field.sql_type}: use date, int or varchar(n)")
+            raise ValueError(
+                f"{field.name} is declared {field.sql_type}: use date, int or varchar(n)"
+            )
     own = tuple(first.folders)
     nested = tuple(other for other in all_folders if other.startswith(own) and other not in own)
     return Dataset(

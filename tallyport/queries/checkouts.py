@@ -26,7 +26,7 @@ GROUP BY udate, countrycode, platform, gender, age"""
 
 
 def match_url_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """The page hits that show a finished purchase, each once, with the first rule that caught it."""
+    """The page hits that show a finished purchase, each once, with the first rule to catch it."""
     return checkouts.match_url_rules(*hits_and_rules(spark, folder)).drop(*DELIVERY_COLUMNS)
 
 

@@ -57,7 +57,7 @@ ORDER BY ALL NULLS LAST"""
 
 
 def qa_daily_variation(spark: SparkSession, folder: str) -> DataFrame:
-    """The recent days on which the video service's visitors moved over ten percent, newest first."""
+    """Recent days on which the video service's visitors moved over ten percent, newest first."""
     swings = checks.recent_swings(read_table(spark, folder, "video_stream"), WINDOW)
     return order_findings(swings, "udate", newest_first=True)
 
@@ -72,7 +72,7 @@ WHERE abs(pct_diff) > 10 ORDER BY udate DESC"""
 
 
 def qa_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """The findings of all three checks as stored for the run date. Each check also gets a report."""
+    """The stored findings of all three checks. Each check that has some also gets a report."""
     tables = read_tables(spark, folder, VIEWING_TABLES)
     findings = checks.all_findings(spark, tables, {"video_stream": tables["video_stream"]}, WINDOW)
     journal = Journal(Warehouse.scratch(spark, "home"))

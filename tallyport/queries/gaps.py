@@ -83,7 +83,7 @@ GROUP BY topic, countrycode, missing_date, n_days HAVING last_seen < next_seen""
 
 
 def delivery_completeness(spark: SparkSession, folder: str) -> DataFrame:
-    """How complete a topic's day is after each day of waiting, to judge the checks' lag."""
+    """How complete a topic's day is after each day of waiting, to set the checks' lag by."""
     return gaps.delivery_completeness(read_table(spark, folder, "site_traffic"))
 
 

@@ -14,7 +14,7 @@ FORECAST_FROM = date(2014, 11, 1)
 
 
 def visitor_baseline_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Each topic's trend and weekly rhythm, to fill missing days and judge the delivered ones."""
+    """Each topic's trend and weekly rhythm, to fill missing days and show how others stray."""
     return visitors.fitted_baseline(read_table(spark, folder, "site_traffic"), WINDOW)
 
 

@@ -64,7 +64,7 @@ WHERE abs(change) > 10"""
 
 
 def daily_refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """What the main target holds after a run stops at its first published table and is restarted."""
+    """The main target's tables after a run is stopped at its first table and started again."""
     run = scratch_run(spark, folder)
     run.create()
     run.load()

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,7 +138,7 @@ QUALIFY row_number() OVER (PARTITION BY {TV_KEY} ORDER BY delivered_at DESC, fee
 def stream_drop_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct loan row, passed on once however often and however late it is sent."""
     output = scratch_folder(spark)
-    _replay_table(spark, folder, "loan_applications", lambda rows: tables.drop_repeats(rows, output))
+    _replay_table(spark, folder, "loan_applications", partial(tables.drop_repeats, folder=output))
     return spark.read.parquet(output)
 
 
@@ -221,7 +222,8 @@ def stream_feed_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     output = scratch_folder(spark)
 
     def job_for(rows: DataFrame) -> StreamJob:
-        return alerts.watch_conflicts(rows.where(~is_recurring()), rows.where(is_recurring()), output)
+        history, recurring = rows.where(~is_recurring()), rows.where(is_recurring())
+        return alerts.watch_conflicts(history, recurring, output)
 
     _replay_table(spark, folder, "tv_streaming", job_for)
     return spark.read.parquet(output)

@@ -107,7 +107,7 @@ RULE_HOLDS_SQL = """(
 
 ANY_RULE_HOLDS_SQL = f"EXISTS (SELECT 1 FROM checkout_rules rules WHERE {RULE_HOLDS_SQL})"
 
-# The change from ``prev_visitors`` to ``visitors``, rounded in whole numbers so that ties are exact.
+# The change from ``prev_visitors`` to ``visitors``, in whole numbers so that ties are exact.
 PCT_DIFF_SQL = """
     CASE WHEN visitors = prev_visitors THEN 0::double
          WHEN prev_visitors = 0 THEN 999999.99::double

@@ -31,6 +31,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # The JVM never compiles a longer method, which the parser of a wide layout would become.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -92,7 +94,7 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
-    """Share rows out among all cores, ahead of work that costs far more than their size suggests."""
+    """Share rows out among all cores, ahead of work that costs more than their size suggests."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
 
 

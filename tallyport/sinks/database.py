@@ -9,9 +9,10 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyport import storage
 from tallyport.layout import Field, Layout, day_column, layout_of
 from tallyport.operators.relational import conform_projection, within_lengths
-from tallyport.runtime import is_local, unique_token
+from tallyport.runtime import is_local, scratch_folder, unique_token
 from tallyport.settings import FALLBACK_TYPE
 from tallyport.sinks.warehouse import physical_name
 
@@ -39,8 +40,8 @@ class Database:
     def configured(cls, spark: SparkSession, **overrides: str) -> Database:
         """The database that the session's settings name.
 
-        Without such settings, a local session gets a new embedded database that lasts as long as
-        its process. No other process can reach that one, so a cluster must be given a URL.
+        Without such settings, a local session gets a new embedded database in its scratch space.
+        No other process can use that one meanwhile, so a cluster must be given a URL.
         """
         options = {
             key.removeprefix(SETTINGS_PREFIX): value
@@ -49,13 +50,14 @@ class Database:
         } | overrides
         if "url" in options:
             return cls(spark, **options)
-        if not is_local(spark):
+        scheme, _, folder = storage.qualified(spark, scratch_folder(spark)).partition(":")
+        if not is_local(spark) or scheme != "file":
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that executors can reach")
         # Left alone, Derby logs to the working directory and times out writers that take turns.
         system = spark._jvm.java.lang.System
         system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         system.setProperty("derby.locks.waitTimeout", "-1")
-        return cls(spark, f"jdbc:derby:memory:{unique_token()};create=true", **options)
+        return cls(spark, f"jdbc:derby:{folder};create=true", **options)
 
     def has(self, name: str) -> bool:
         with self._transaction() as sql:

@@ -160,16 +160,19 @@ class Warehouse:
 
         Call it between runs: a folder that is still being written isn't in use yet either.
         """
-        files = concurrently(
-            self.spark, lambda name: self.spark.table(name).inputFiles(), self._listed(self.database)
-        )
-        used = {segment for of_table in files for file in of_table for segment in file.split("/")}
-        return [
-            folder
+        used = {
+            segment
+            for table in self._listed(self.database)
+            for file in self.spark.table(table).inputFiles()
+            for segment in file.split("/")
+        }
+        written = {
+            folder.rpartition("/")[2]: folder
             for table in storage.children(self.spark, self.location)
             for folder in storage.children(self.spark, table)
-            if re.fullmatch("[0-9a-f]{16}", token := folder.rpartition("/")[2]) and token not in used
-        ]
+            if re.search(r"/[0-9a-f]{16}\Z", folder)
+        }
+        return [folder for token, folder in written.items() if token not in used]
 
     def _create_table(
         self,

@@ -29,7 +29,8 @@ def _open_root(root: str) -> tuple[fs.FileSystem, str]:
     scheme, authority, path = re.fullmatch(r"(\w+):(//[^/]*)?(.*)", root.rstrip("/")).groups()
     if scheme == "file":
         return fs.LocalFileSystem(), path
-    system, base = fs.FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}:{authority or '//'}/")
+    arrow_scheme = "s3" if scheme in ("s3a", "s3n") else scheme
+    system, base = fs.FileSystem.from_uri(f"{arrow_scheme}:{authority or '//'}/")
     return system, base.rstrip("/") + path
 
 

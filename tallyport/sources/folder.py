@@ -45,10 +45,18 @@ def is_hidden_from_spark() -> Column:
     return F.expr(" OR ".join(tests))
 
 
-def listing_settings(spark: SparkSession) -> AbstractContextManager[None]:
-    """Have Spark list delivery folders with one task per core rather than one per folder."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    return session_settings(spark, {setting: spark.sparkContext.defaultParallelism})
+def small_file_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for reading very many small files beside a few huge ones.
+
+    Spark would list each delivery folder in a task of its own. It would also reckon 4 MB for
+    opening a file, and so overrate the small files that it leaves a huge one in too few pieces.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.files.openCostInBytes": "64k",
+    }
+    return session_settings(spark, settings)
 
 
 class FolderBucket:
@@ -91,7 +99,7 @@ class FolderBucket:
 
     @contextmanager
     def line_reader(self, datasets: Sequence[Dataset]) -> Iterator[LineReader]:
-        with listing_settings(self.spark):
+        with small_file_settings(self.spark):
             yield partial(self._lines, self._folders_with_hidden_data)
 
     def lines(self, dataset: Dataset) -> DataFrame:
@@ -114,7 +122,8 @@ class FolderBucket:
 
         The folders need not exist yet, and a file is taken however old it claims to be.
         """
-        pattern = f"{glob_literal(self.root)}/{{{','.join(map(glob_literal, _outermost(folders)))}}}"
+        choices = ",".join(map(glob_literal, _outermost(folders)))
+        pattern = f"{glob_literal(self.root)}/{{{choices}}}"
         text = self.spark.readStream.options(**TEXT_OPTIONS, maxFileAge="36500d").text(pattern)
         return self.visible_lines(text).where(~is_hidden_from_spark())
 

@@ -18,7 +18,8 @@ from tallyport.functions.dates import moment
 from tallyport.functions.quoting import literal
 from tallyport.layout import Dataset
 from tallyport.operators.parsing import MixedLines
-from tallyport.runtime import local_frame, shared_folder, spread
+from tallyport.operators.skew import splittable_join
+from tallyport.runtime import local_frame, session_settings, shared_folder, spread
 from tallyport.sources import file_tasks
 from tallyport.sources.bucket import LINE_SCHEMA, LineReader
 from tallyport.sources.folder import FolderBucket
@@ -28,6 +29,10 @@ from tallyport.storage import OwnFolder
 # A file's lines are put in order in blocks of this many line numbers, each on its own.
 _LINES_PER_BLOCK = 4096
 
+# Lines compress tenfold and are slow to parse, so they are shared out in smaller pieces than usual.
+_SHORT_ROW_GROUPS = {"parquet.block.row.count.limit": "65536"}
+_SHORT_SPLITS = {"spark.sql.files.openCostInBytes": "1m"}
+
 
 def _block() -> Column:
     return F.expr(f"line_no DIV {_LINES_PER_BLOCK}")
@@ -99,8 +104,9 @@ class SnapshotBucket:
             return spark.read.schema(LINE_SCHEMA).parquet(path)
 
         try:
-            lines.write.partitionBy("dataset_no").parquet(folder.path)
-            yield lines_of
+            lines.write.options(**_SHORT_ROW_GROUPS).parquet(folder.path, partitionBy="dataset_no")
+            with session_settings(spark, _SHORT_SPLITS):
+                yield lines_of
         finally:
             folder.remove()
 
@@ -131,7 +137,7 @@ class SnapshotBucket:
         spark = self.objects.sparkSession
         listed = self.objects.where(keys.is_file_path()).select("object_key")
         blocks = (
-            self.all_lines.join(self.data_files, "object_key", "left_semi")
+            splittable_join(self.all_lines, self.data_files, ["object_key"], "left_semi")
             .groupBy("object_key", _block().alias("block"))
             .agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("lines"))
             .selectExpr("object_key", "block", r"array_join(lines.line, '\n') || '\n' AS body")

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyport.functions.dates import delivery_lag
+from tallyport.functions.fingerprint import FINGERPRINT
 from tallyport.functions.measures import in_both_feeds, is_recurring
 from tallyport.layout import key_columns
 from tallyport.operators.gaps import fill_calendar
-from tallyport.operators.relational import daily_totals, outside_band
+from tallyport.operators.relational import daily_totals, narrow_keys, outside_band
 from tallyport.operators.swings import with_changes
 from tallyport.runtime import persisted
 from tallyport.settings import SWING_THRESHOLD, CheckWindow
@@ -27,10 +28,11 @@ def watch_duplicates(rows: DataFrame, findings: PeriodTable) -> StreamJob:
     State is held per row key, so a heavy day is spread over all partitions. The repeated keys are
     kept in a table beside the findings, and the periods that a batch touches are counted from it.
     """
-    key = key_columns(rows.columns)
-    repeats = findings.sibling("keys")
-    counts = rows.groupBy(*key).agg(
-        F.expr("count(*) - 1 AS n_surplus"), in_both_feeds().alias("is_cross_feed")
+    key, repeats = [findings.day, *FINGERPRINT], findings.sibling("keys")
+    counts = (
+        narrow_keys(rows, [findings.day])
+        .groupBy(*key)
+        .agg(F.expr("count(*) - 1 AS n_surplus"), in_both_feeds().alias("is_cross_feed"))
     )
 
     def store(changed: DataFrame, batch_id: int) -> None:

@@ -17,7 +17,7 @@ from tallyport.settings import TextFormat
 from tallyport.sinks.partitioned import BatchTable
 from tallyport.sinks.warehouse import Warehouse, physical_name
 from tallyport.sources.bucket import LINE_SCHEMA
-from tallyport.sources.folder import FolderBucket, listing_settings
+from tallyport.sources.folder import FolderBucket, small_file_settings
 from tallyport.sources.snapshot import SnapshotBucket
 from tallyport.streaming.runner import StreamJob, catch_up
 
@@ -91,5 +91,5 @@ def ingest_new_files(bucket: FolderBucket, outputs: LineTables, checkpoint: str)
             .where(~keys.is_below(dataset.nested_folders))
         )
         job[name] = lines.writeStream.foreachBatch(partial(outputs.append, dataset))
-    with listing_settings(spark):
+    with small_file_settings(spark):
         catch_up(spark, job, checkpoint)

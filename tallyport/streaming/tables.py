@@ -28,7 +28,9 @@ def appending(rows: DataFrame, folder: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", folder)
 
 
-def keep_checkout_totals(hits: DataFrame, rules: Sequence[UrlRule], table: PeriodTable) -> StreamJob:
+def keep_checkout_totals(
+    hits: DataFrame, rules: Sequence[UrlRule], table: PeriodTable
+) -> StreamJob:
     """Keep the finished checkouts per day and audience. A batch stores the totals it changed."""
     key = ["udate", *AUDIENCE]
     totals = (

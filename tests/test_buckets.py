@@ -1,4 +1,4 @@
-"""Discovery and reading give the same answers on a snapshot and on the real files restored from it."""
+"""Discovery and reading agree between a snapshot and the real files restored from it."""
 
 import gzip
 

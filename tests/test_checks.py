@@ -26,8 +26,8 @@ def test_swings_are_judged_on_rounded_changes_between_the_days_present(spark):
     totals = {4: 5, 5: 100, 6: 110, 7: 99, 8: 0, 9: 0, 10: 20_000, 12: 22_015, 13: None}
     totals |= {14: 100_000, 15: 110_004, 16: 0, 17: None}
     rows = [(january(day), visitors) for day, visitors in totals.items()]
-    swings = checks.recent_swings(local_frame(spark, rows, "udate date, uniquevisitors int"), WINDOW)
-    flagged = {row.udate.day: row.pct_diff for row in swings.collect()}
+    viewing = local_frame(spark, rows, "udate date, uniquevisitors int")
+    flagged = {r.udate.day: r.pct_diff for r in checks.recent_swings(viewing, WINDOW).collect()}
     assert flagged == {8: -100.0, 10: 999999.99, 12: 10.08, 16: -100.0, 17: 999999.99}
 
 
@@ -35,7 +35,8 @@ def test_halves_round_away_from_zero_at_every_magnitude(spark):
     scales = (1, -3, 10**13)
     pairs = [(k * (20_000 + step), k * 20_000) for step in range(-2011, 2012, 2) for k in scales]
     rows = local_frame(spark, pairs, "now bigint, before bigint")
-    for now, before, change in rows.select("*", pct_change(F.col("now"), F.col("before"))).collect():
+    changes = rows.select("*", pct_change(F.col("now"), F.col("before")))
+    for now, before, change in changes.collect():
         exact = Decimal(100 * (now - before)) / before
         assert change == float(exact.quantize(Decimal("0.01"), ROUND_HALF_UP))
 

@@ -15,7 +15,7 @@ def bucket(spark, tmp_path):
 
 def test_stages_run_one_by_one_and_publish_to_a_folder_and_a_database(spark, bucket, tmp_path):
     url = "jdbc:derby:memory:cli;create=true"
-    places = ["--home", f"cli_home={tmp_path}/home", "--targets", f"cli={tmp_path}/main", f"db={url}"]
+    places = ["--home", f"cli_home={tmp_path}/h", "--targets", f"cli={tmp_path}/m", f"db={url}"]
     for stages in (["--stages", "create"], ["--stages", "load", "merge"], []):
         main(["refresh", *bucket, *places, "--run-date", "2015-01-01", *stages])
     clean = spark.table("cli.auction__checkouts_qp_clean")
@@ -26,7 +26,7 @@ def test_stages_run_one_by_one_and_publish_to_a_folder_and_a_database(spark, buc
 
 def test_ingest_and_archive_hold_the_same_rows(spark, bucket, tmp_path):
     only = [*bucket, "--only", "video$stream"]
-    main(["ingest", *only, "--into", f"taken={tmp_path}/taken", "--checkpoint", f"{tmp_path}/progress"])
+    main(["ingest", *only, "--into", f"taken={tmp_path}/taken", "--checkpoint", f"{tmp_path}/c"])
     main(["archive", *only, "--into", f"kept={tmp_path}/kept"])
     taken = spark.table("taken.video__stream").drop("batch")
     assert taken.count() == 3

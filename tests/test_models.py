@@ -80,7 +80,7 @@ def test_raking_weights_follow_twenty_sweeps(spark, any_tables):
 
 def test_the_forecast_beats_the_median_of_the_history(spark, sample_tables):
     medians = {
-        topic: median(v for day, v in totals.items() if day < models.FORECAST_FROM and v is not None)
+        topic: median(v for d, v in totals.items() if d < models.FORECAST_FROM and v is not None)
         for (topic,), totals in daily_totals(sample_tables).items()
     }
     rows = models.visitor_forecast(spark, sample_tables).collect()
@@ -113,7 +113,7 @@ def test_approval_chances_beat_the_overall_share_on_later_decisions(spark, sampl
 
 
 @pytest.mark.parametrize("earlier_rows", ["true", "approved = 'yes'", "false"])
-def test_every_later_profile_gets_a_chance_whatever_came_before(spark, awkward_tables, earlier_rows):
+def test_later_profiles_get_a_chance_whatever_came_before(spark, awkward_tables, earlier_rows):
     applications = read_table(spark, awkward_tables, "loan_applications")
     seen = applications.where(f"delivered_at >= '2014-10-01' OR {earlier_rows}")
     rows = loans.approval_chances(seen, models.LEARN_BEFORE).collect()
@@ -158,7 +158,7 @@ def test_suggestions_generalise_numbers_and_avoid_failed_purchases(spark):
     )
 
 
-def test_adopting_the_suggestions_counts_their_hits_and_leaves_none_to_suggest(spark, sample_tables):
+def test_adopted_suggestions_count_their_hits_and_leave_none_to_suggest(spark, sample_tables):
     hits, rules = hits_and_rules(spark, sample_tables)
     suggested = models.suggest_checkout_rules(spark, sample_tables)
     adopted = rules + read_rules(suggested.withColumn("rule_id", F.lit(99)))

@@ -53,8 +53,8 @@ def test_a_heavy_group_is_split_among_tasks(spark):
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     rows = session.range(50_000, numPartitions=8).selectExpr("if(id % 50 = 0, id, 0) AS key", "id")
-    counted = with_group_values(rows, ["key"], F.count("*").alias("n_rows"))
-    assert {(row.key == 0, row.n_rows) for row in counted.collect()} == {(True, 49_001), (False, 1)}
+    counted = with_group_values(rows, ["key"], F.count("*").alias("n")).groupBy("key", "n").count()
+    assert {row[1:] for row in counted.collect()} == {(49_001, 49_001), (1, 1)}
     assert "skew=true" in physical_plan(counted)
 
 

@@ -51,7 +51,7 @@ def test_similar_files_among_many_copies_tiny_files_and_long_ones(spark, monkeyp
 
 
 def test_twins_hold_each_line_equally_often_however_their_lines_are_numbered(spark):
-    files = {"a": "xxyz", "sparse": "xxyz", "shuffled": "xyxz", "other counts": "xyyz", "set": "xyz"}
+    files = {"a": "xxyz", "sparse": "xxyz", "shuffled": "xyxz", "more y": "xyyz", "set": "xyz"}
     lines = lines_of(spark, files, step=lambda key: 40_000 if key == "sparse" else 1)
     expected = [(key, "a", 3, 4, key != "shuffled") for key in ("a", "sparse", "shuffled")]
     assert_rows(similarity.twin_files(lines), expected)

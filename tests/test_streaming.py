@@ -38,7 +38,9 @@ def forget_last_commit(checkpoint: str) -> None:
         "stream_feed_conflicts",
     ],
 )
-def test_late_rows_first_and_a_repeated_batch_change_nothing(spark, awkward_tables, monkeypatch, name):
+def test_late_rows_first_and_a_repeated_batch_change_nothing(
+    spark, awkward_tables, monkeypatch, name
+):
     crashed = []
 
     def catch_up_and_crash_once(session, job, checkpoint, state_partitions):

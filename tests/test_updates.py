@@ -31,7 +31,7 @@ def test_replacing_days_again_doubles_no_undated_row(spark, warehouse, awkward_t
     assert_rows(table.read().where("date IS NULL"), traffic.where("date IS NULL"))
 
 
-def test_the_archive_joins_small_files_splits_large_ones_and_is_replaced(spark, warehouse, tmp_path):
+def test_an_archive_joins_small_files_splits_big_ones_and_is_replaced(spark, warehouse, tmp_path):
     files = {f"batch/a/b/d/{number}.txt": "2014-01-05|1\n" for number in range(20)}
     files["batch/a/b/d/large.txt.gz"] = "2014-02-05|1\n" * 250
     bucket = FolderBucket(spark, write_files(tmp_path, files))

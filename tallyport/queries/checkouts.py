@@ -50,7 +50,7 @@ FROM checkout_hits GROUP BY ALL"""
 
 
 def conform_projection(spark: SparkSession, folder: str) -> DataFrame:
-    """Those totals in the clean table's layout, to set the finished checkouts against."""
+    """The devices on all pages in the clean table's layout, to set its checkouts against."""
     return checkouts.in_hit_layout(sum_by_dimensions(spark, folder), "auction")
 
 

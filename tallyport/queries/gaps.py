@@ -19,7 +19,7 @@ FROM video_stream"""
 
 
 def calendar_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The days of that dimension, due or not, on which the video service has no row."""
+    """The days between the video service's first and last, due or not, on which it has no row."""
     viewing = read_table(spark, folder, "video_stream")
     return gaps.calendar_gaps(gaps.calendar_spanning(viewing, "udate"), viewing, "udate")
 

@@ -54,7 +54,7 @@ OUTSIDE_BAND_SQL = f"FROM ({PCT_CHANGE_SQL}) WHERE pct_diff > 10 OR pct_diff < -
 
 
 def order_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Those days in reading order: topic by topic, newest first."""
+    """The topics' swinging days in reading order: topic by topic, newest first."""
     found = outside_band(spark, folder)
     return relational.order_findings(found, "date", ["topic"], newest_first=True)
 

@@ -7,19 +7,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyport import storage
 from tallyport.functions.url_rules import UrlRule
 from tallyport.layout import Dataset, across_feeds
 from tallyport.plans.daily import DailyRun, RunOptions
 from tallyport.plans.registry import chosen, find_datasets
-from tallyport.runtime import scratch_folder
+from tallyport.runtime import scan_bytes, scratch_folder
 from tallyport.settings import FEEDS, HISTORY_FEED, CheckWindow
 from tallyport.sinks.partitioned import PeriodTable, grain_for
 from tallyport.sinks.warehouse import Warehouse
 from tallyport.sources.bucket import Bucket
 from tallyport.sources.folder import FolderBucket
 from tallyport.sources.snapshot import SnapshotBucket
-from tallyport.sources.tables import SettingTables, read_table, table_path
+from tallyport.sources.tables import SettingTables, read_table
 
 RUN_DATE = date(2015, 1, 1)
 WINDOW = CheckWindow(RUN_DATE)
@@ -39,7 +38,7 @@ def hits_and_rules(spark: SparkSession, folder: str) -> tuple[DataFrame, list[Ur
 
 def scratch_period_table(spark: SparkSession, folder: str, source: str, day: str) -> PeriodTable:
     """A new table for rows derived from ``source``, with periods that suit that table's size."""
-    grain = grain_for(storage.total_bytes(spark, table_path(folder, source)))
+    grain = grain_for(scan_bytes(read_table(spark, folder, source)))
     return PeriodTable(Warehouse.scratch(spark, "main"), source, day, grain)
 
 

@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyport import storage
 from tallyport.functions import object_keys as keys
 from tallyport.functions.dates import delivered_before, moment
 from tallyport.functions.measures import is_recurring, measure_total, sum_or_zero
@@ -35,7 +34,7 @@ from tallyport.settings import DELIVERY_COLUMNS, HISTORY_FEED
 from tallyport.sinks.partitioned import BatchTable
 from tallyport.sinks.warehouse import Warehouse
 from tallyport.sources.snapshot import SnapshotBucket
-from tallyport.sources.tables import SettingTables, read_table, table_path
+from tallyport.sources.tables import SettingTables, read_table
 from tallyport.streaming import alerts, tables
 from tallyport.streaming.deliveries import LineTables, ingest_new_files, route_lines
 from tallyport.streaming.replay import replay
@@ -43,17 +42,11 @@ from tallyport.streaming.runner import StreamJob
 
 RESTART_ON = date(2014, 8, 6)
 
-# Rows take some thirty times more room as state than as compressed Parquet.
-_SOURCE_BYTES_PER_STATE_PARTITION = 32 * 2**20
-
 
 def _replay_table(
     spark: SparkSession, folder: str, name: str, job_for: Callable[[DataFrame], StreamJob]
 ) -> None:
-    size = storage.total_bytes(spark, table_path(folder, name))
-    cores = spark.sparkContext.defaultParallelism
-    partitions = max(size // _SOURCE_BYTES_PER_STATE_PARTITION, cores)
-    replay(read_table(spark, folder, name), delivered_before(RESTART_ON), job_for, partitions)
+    replay(read_table(spark, folder, name), delivered_before(RESTART_ON), job_for)
 
 
 def ingest_incremental(spark: SparkSession, folder: str) -> DataFrame:

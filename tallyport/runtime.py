@@ -27,6 +27,8 @@ MAX_PLANNING_ROWS = 100_000
 # Tables that are written side by side. Each write is itself spread over the cluster.
 MAX_CONCURRENT_JOBS = 8
 
+_PARQUET_BYTES_PER_TASK = 16 * 2**20
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -93,9 +95,24 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def scan_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a scan, which the planner knows without reading them."""
+    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def task_count(spark: SparkSession, parquet_bytes: int = 0) -> int:
+    """One task per core, or more if that much Parquet would overfill them once it is unpacked."""
+    return max(spark.sparkContext.defaultParallelism, parquet_bytes // _PARQUET_BYTES_PER_TASK)
+
+
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Share rows out among all cores, ahead of work that costs more than their size suggests."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+    return rows.repartition(task_count(rows.sparkSession), *by)
+
+
+def is_small(scan: DataFrame) -> bool:
+    """Whether a scan is so small that it may well have fewer row groups than there are cores."""
+    return scan_bytes(scan) < task_count(scan.sparkSession) * _PARQUET_BYTES_PER_TASK
 
 
 def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_PLANNING_ROWS) -> list[Row]:

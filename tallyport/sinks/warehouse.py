@@ -104,7 +104,8 @@ class Warehouse:
 
     def create(self, name: str, layout: Layout, partitioned_by: Layout = ()) -> None:
         """Create an empty table unless there is one."""
-        folder = self.new_folder(name).path
+        folder = f"{self.location}/{physical_name(name)}/empty"
+        storage.make_folder(self.spark, folder)
         self._create_table(self.sql_name(name), layout, partitioned_by, folder, {"name": name})
 
     def fill(self, name: str, folder: str, properties: Mapping[str, object]) -> None:

@@ -19,23 +19,35 @@ from tallyport.functions.quoting import literal
 from tallyport.layout import Dataset
 from tallyport.operators.parsing import MixedLines
 from tallyport.operators.skew import splittable_join
-from tallyport.runtime import local_frame, session_settings, shared_folder, spread
+from tallyport.runtime import (
+    is_small,
+    local_frame,
+    scan_bytes,
+    session_settings,
+    shared_folder,
+    spread,
+    task_count,
+)
 from tallyport.sources import file_tasks
 from tallyport.sources.bucket import LINE_SCHEMA, LineReader
 from tallyport.sources.folder import FolderBucket
-from tallyport.sources.tables import is_small, read_table
+from tallyport.sources.tables import read_table
 from tallyport.storage import OwnFolder
 
 # A file's lines are put in order in blocks of this many line numbers, each on its own.
 _LINES_PER_BLOCK = 4096
 
 # Lines compress tenfold and are slow to parse, so they are shared out in smaller pieces than usual.
-_SHORT_ROW_GROUPS = {"parquet.block.row.count.limit": "65536"}
+_LINES_PER_ROW_GROUP = 65_536
+_SHORT_ROW_GROUPS = {"parquet.block.row.count.limit": _LINES_PER_ROW_GROUP}
 _SHORT_SPLITS = {"spark.sql.files.openCostInBytes": "1m"}
 
+# Spark reads less than this in a single task, which would write every dataset's file in turn.
+_ONE_TASK_BYTES = 4 * 2**20
 
-def _block() -> Column:
-    return F.expr(f"line_no DIV {_LINES_PER_BLOCK}")
+
+def _block(n_lines: int = _LINES_PER_BLOCK) -> Column:
+    return F.expr(f"line_no DIV {n_lines}")
 
 
 @dataclass(frozen=True)
@@ -93,8 +105,8 @@ class SnapshotBucket:
         """Sorts the lines into one scratch folder per dataset, which lasts as long as the block."""
         spark = self.objects.sparkSession
         lines = self._numbered_lines(datasets)
-        if is_small(self.all_lines):
-            lines = spread(lines, "dataset_no")
+        if scan_bytes(self.all_lines) < _ONE_TASK_BYTES:
+            lines = spread(lines, "dataset_no", _block(_LINES_PER_ROW_GROUP))
         folder = OwnFolder(spark, shared_folder(spark))
 
         def lines_of(dataset: Dataset) -> DataFrame:
@@ -146,7 +158,7 @@ class SnapshotBucket:
             self.with_bodies(listed)
             .withColumn("body", F.when(keys.kind() == keys.SIDECAR, F.col("body")).otherwise(""))
             .unionByName(blocks, allowMissingColumns=True)
-            .transform(spread, "object_key")
+            .repartition(task_count(spark, scan_bytes(self.all_lines)), "object_key")
             .sortWithinPartitions("object_key", "block")
             .selectExpr("object_key", "CAST(body AS BINARY) AS text")
             .mapInArrow(

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,26 +37,9 @@ SCHEMAS = {
         uniqueguids int""",
 }
 
-_FEW_FILES = 8
-_SMALL_BYTES_PER_CORE = 4 * 2**20
-
-
-def table_path(folder: str, name: str) -> str:
-    return f"{folder}/{name}.parquet"
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-
-
-def is_small(scan: DataFrame) -> bool:
-    """Whether a scan's files are so few and small that most cores would get no share of them."""
-    spark = scan.sparkSession
-    files, cores = scan.inputFiles(), spark.sparkContext.defaultParallelism
-    if not 0 < len(files) < min(cores, _FEW_FILES):
-        return False
-    size = sum(storage.total_bytes(spark, unquote(file)) for file in files)
-    return size < cores * _SMALL_BYTES_PER_CORE
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 @dataclass(frozen=True)

@@ -23,11 +23,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(hadoop_path)
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    system, hadoop_path = _resolve(spark, path)
-    return system.getContentSummary(hadoop_path).getLength()
-
-
 def children(spark: SparkSession, path: str) -> list[str]:
     """The qualified paths directly inside a folder; none if it doesn't exist."""
     system, hadoop_path = _resolve(spark, path)

@@ -6,19 +6,15 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 
-from tallyport.runtime import scratch_folder
+from tallyport.runtime import scan_bytes, scratch_folder, task_count
 from tallyport.streaming.runner import StreamJob, catch_up
 
 
-def replay(
-    rows: DataFrame,
-    is_early: Column,
-    job_for: Callable[[DataFrame], StreamJob],
-    state_partitions: int | None = None,
-) -> None:
+def replay(table: DataFrame, is_early: Column, job_for: Callable[[DataFrame], StreamJob]) -> None:
     """Deliver the early rows and then all others, stopping and restarting the job in between."""
-    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession)
-    for delivery in (rows.where(is_early), rows.where(~is_early.eqNullSafe(True))):
+    spark, folder = table.sparkSession, scratch_folder(table.sparkSession)
+    state_partitions = task_count(spark, scan_bytes(table))
+    for delivery in (table.where(is_early), table.where(~is_early.eqNullSafe(True))):
         delivery.write.mode("append").parquet(f"{folder}/inbox")
-        stream = spark.readStream.schema(rows.schema).parquet(f"{folder}/inbox")
+        stream = spark.readStream.schema(table.schema).parquet(f"{folder}/inbox")
         catch_up(spark, job_for(stream), f"{folder}/progress", state_partitions)

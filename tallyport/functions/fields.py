@@ -52,11 +52,11 @@ def typed_value(field: str, sql_type: str, text_format: TextFormat) -> str:
 
 
 def is_misfit(field: str, spark_type: str, max_length: int | str, text_format: TextFormat) -> str:
-    """True if a field can't be stored in such a column, else false or null. Null fits any type."""
+    """Whether a field can't be stored in such a column. Null fits every type."""
     value, marker = typed_value(field, spark_type, text_format), _marker(text_format)
     if spark_type in SHAPES:
         return f"({value} IS NULL AND {field} NOT IN ('', {marker}))"
-    return f"length({value}) > {max_length}"
+    return f"(length({field}) > {max_length} AND {field} != {marker})"
 
 
 def canonical_text(field: str, spark_type: str, text_format: TextFormat) -> str:

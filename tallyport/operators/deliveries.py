@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyport.functions import fields
 from tallyport.functions import object_keys as keys
 from tallyport.functions.measures import is_recurring, sum_or_zero
 from tallyport.operators.discovery import (
@@ -16,10 +17,13 @@ from tallyport.operators.discovery import (
     select_tables,
     with_owner,
 )
-from tallyport.operators.parsing import MixedLines
+from tallyport.operators.mixed_lines import MixedLines
 from tallyport.runtime import local_frame
 from tallyport.settings import LAG_DAYS
 
+# The lengths that the type dictionary gives its text columns.
+USUAL_LENGTHS = (5, 20, 255, 3000)
+
 
 def unpublished_files(objects: DataFrame, lines: DataFrame, allowlist: DataFrame) -> DataFrame:
     """The data files that can never reach a merged table because of where they lie, and why."""
@@ -74,11 +78,10 @@ def feed_freshness(
     )
 
 
-def column_profile(lines: MixedLines) -> DataFrame:
-    """Nulls, empties, misfits and longest values per column, over the lines of the right width."""
-    fields = lines.raw_fields()
-    columns = local_frame(
-        fields.sparkSession,
+def _layout_columns(lines: MixedLines) -> DataFrame:
+    """What each ``dataset_no`` and ``position`` of these lines stands for."""
+    return local_frame(
+        lines.spark,
         (
             (number, position, dataset.feed, dataset.name, *column)
             for number, dataset in enumerate(lines.datasets)
@@ -87,6 +90,10 @@ def column_profile(lines: MixedLines) -> DataFrame:
         "dataset_no int, position int, feed string, table_name string, column_name string, "
         "sql_type string",
     )
+
+
+def column_profile(lines: MixedLines) -> DataFrame:
+    """Nulls, empties, misfits and longest values per column, over the lines of the right width."""
     field = F.col("field")
     is_null = field == lines.text_format.null_marker
     counts = {
@@ -95,13 +102,64 @@ def column_profile(lines: MixedLines) -> DataFrame:
         "n_empty": F.count_if(field == ""),
         "n_misfit": F.count_if("is_misfit"),
     }
-    profile = fields.groupBy("dataset_no", "position").agg(
+    profile = lines.raw_fields().groupBy("dataset_no", "position").agg(
         *(count.alias(name) for name, count in counts.items()),
         F.max(F.when(~is_null, F.length(field))).alias("max_chars"),
         F.max(F.when(~is_null, F.octet_length(field))).alias("max_bytes"),
     )
     return (
-        columns.join(profile, ["dataset_no", "position"], "left")
+        _layout_columns(lines)
+        .join(profile, ["dataset_no", "position"], "left")
         .drop("dataset_no", "position")
         .fillna(0, list(counts))
     )
+
+
+def suggest_column_types(lines: MixedLines, column_types: DataFrame) -> DataFrame:
+    """A dictionary entry for each column name that has none: the tightest type its values fit.
+
+    A name has one type in all datasets, so their values are taken together. Text gets the first
+    usual length that is enough. A name without any value gets no suggestion.
+    """
+    has_value = ~F.col("field").isin("", lines.text_format.null_marker)
+    fitting = (
+        F.count(F.expr(fields.typed_value("field", kind, lines.text_format))).alias(f"n_{kind}")
+        for kind in fields.SHAPES
+    )
+    seen = (
+        lines.raw_fields()
+        .where(has_value)
+        .groupBy("dataset_no", "position")
+        .agg(F.count("*").alias("n_values"), F.max(F.length("field")).alias("max_chars"), *fitting)
+    )
+    longest = F.max("max_chars")
+    length = F.coalesce(*(F.when(longest <= usual, usual) for usual in USUAL_LENGTHS), longest)
+    suggestion = F.coalesce(
+        *(F.when(F.sum(f"n_{kind}") == F.sum("n_values"), kind) for kind in fields.SHAPES),
+        F.concat(F.lit("varchar("), length, F.lit(")")),
+    )
+    return (
+        _layout_columns(lines)
+        .join(column_types, "column_name", "left_anti")
+        .join(seen, ["dataset_no", "position"], "left")
+        .groupBy("column_name")
+        .agg(
+            suggestion.alias("sql_type"),
+            sum_or_zero("n_values").alias("n_values"),
+            longest.alias("max_chars"),
+        )
+    )
+
+
+def load_blockers(lines: MixedLines) -> DataFrame:
+    """The files whose invalid lines make a load fail, with where the first of these stands."""
+    return (
+        lines.verdicts()
+        .groupBy("table_name", "object_key")
+        .agg(
+            F.expr("count(*) AS n_lines"),
+            F.expr("count_if(NOT is_valid) AS n_invalid"),
+            F.expr("min(line_no) FILTER (WHERE NOT is_valid) AS first_invalid_line"),
+        )
+        .where("n_invalid > 0")
+    )

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from itertools import zip_longest
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -11,16 +10,13 @@ from pyspark.sql import functions as F
 from tallyport.functions import fields
 from tallyport.functions import object_keys as keys
 from tallyport.functions.barrier import once
-from tallyport.functions.fingerprint import fingerprint
 from tallyport.functions.quoting import literal
-from tallyport.layout import Dataset, Field, Layout, day_column, layout_of, spare_name
+from tallyport.layout import Dataset, Field, Layout, layout_of, spare_name
 from tallyport.operators.relational import pick_columns
-from tallyport.settings import MEASURES, TextFormat
+from tallyport.settings import TextFormat
 
 SOURCE_COLUMNS = ("feed", "object_key")
 
-_KINDS = ("string", *fields.SHAPES)
-
 REJECT_LAYOUT = (
     Field("feed", "string"),
     Field("table_name", "string"),
@@ -32,7 +28,8 @@ REJECT_LAYOUT = (
 )
 
 
-def _with_fields(lines: DataFrame, text_format: TextFormat) -> DataFrame:
+def with_fields(lines: DataFrame, text_format: TextFormat) -> DataFrame:
+    """Add the array ``fields``, cut from ``line`` only once."""
     return lines.withColumn("fields", once(F.expr(fields.split_line("line", text_format))))
 
 
@@ -73,7 +70,7 @@ class ParsedLines:
             values.append(f"{fields.typed_value(field, kind, text_format)} AS value_{index}")
             faults.append(f"WHEN {misfit} THEN {index}")
         # fault is the position of the first field that doesn't fit, or -1 for the line as a whole.
-        self._parsed = _with_fields(lines.withColumn("feed", keys.feed()), text_format).selectExpr(
+        self._parsed = with_fields(lines.withColumn("feed", keys.feed()), text_format).selectExpr(
             "*", *values, f"CASE {' '.join(faults)} END AS fault"
         )
 
@@ -110,80 +107,3 @@ class ParsedLines:
             return f"a line doesn't have {len(self.dataset.layout)} fields"
         column = self.dataset.layout[fault]
         return f"a field doesn't fit {column.name} {column.sql_type}"
-
-
-class MixedLines:
-    """The lines of many datasets in one DataFrame, for checks that cover them all in one pass.
-
-    ``lines`` has a ``dataset_no`` that points into ``datasets``, whose layouts must be sound.
-    """
-
-    def __init__(
-        self, lines: DataFrame, datasets: Sequence[Dataset], text_format: TextFormat = TextFormat()
-    ):
-        self.datasets = list(datasets)
-        self.text_format = text_format
-        width = self._per_dataset(lambda dataset: len(dataset.layout))
-        self._complete = _with_fields(lines, text_format).where(f"size(fields) = {width}")
-
-    def raw_fields(self) -> DataFrame:
-        """``dataset_no``, ``position``, ``field`` and ``is_misfit`` in lines of the right width."""
-        types = self._per_dataset(lambda d: [c.spark_type for c in d.layout], "array<string>")
-        lengths = self._per_dataset(lambda d: [c.max_length for c in d.layout], "array<int>")
-        cases = (
-            f"WHEN get({types}, position) = '{kind}' THEN "
-            + fields.is_misfit("field", kind, f"get({lengths}, position)", self.text_format)
-            for kind in _KINDS
-        )
-        return self._complete.selectExpr(
-            "dataset_no", "posexplode(fields) AS (position, field)"
-        ).selectExpr("*", f"CASE {' '.join(cases)} END AS is_misfit")
-
-    def row_keys(self) -> DataFrame:
-        """``table_name``, ``object_key``, ``day`` and the row key's fingerprint per valid line.
-
-        The fingerprint covers the dataset's name and the typed values of all but the measures.
-        Fields are first sorted into slots: a line's first date, its second date, and so on. One
-        compiled expression then serves all layouts, and only the widest decides its size.
-        """
-        picks = {"day": [_day_position(dataset) for dataset in self.datasets]}
-        misfits, key = ["false"], [self._per_dataset(lambda dataset: dataset.name, "string")]
-        for slot, kind, columns in self._slots():
-            picks[slot] = [c and each.layout.index(c) for each, c in zip(self.datasets, columns)]
-            max_length = _by_dataset([c and c.max_length for c in columns])
-            misfits.append(fields.is_misfit(slot, kind, max_length, self.text_format))
-            value = fields.canonical_text(slot, kind, self.text_format)
-            if measured := [str(n) for n, c in enumerate(columns) if c and c.name in MEASURES]:
-                value = f"if(dataset_no IN ({', '.join(measured)}), NULL, {value})"
-            key.append(value)
-        slots = (f"get(fields, {_by_dataset(places)}) AS {slot}" for slot, places in picks.items())
-        return (
-            self._complete.selectExpr("*", f"inline(array(struct({', '.join(slots)})))")
-            .where(f"({' OR '.join(misfits)}) IS NOT TRUE")
-            .select(
-                F.expr(f"{key[0]} AS table_name"),
-                "object_key",
-                F.expr(f"{fields.typed_value('day', 'date', self.text_format)} AS day"),
-                *fingerprint([F.concat_ws("\n", *map(F.expr, key))]),
-            )
-        )
-
-    def _slots(self) -> Iterator[tuple[str, str, tuple[Field | None, ...]]]:
-        """Each slot's name and type, and the column that it holds in every dataset, if any."""
-        for kind in _KINDS:
-            of_kind = ([c for c in each.layout if c.spark_type == kind] for each in self.datasets)
-            for number, columns in enumerate(zip_longest(*of_kind)):
-                yield f"{kind}_{number}", kind, columns
-
-    def _per_dataset(self, describe: Callable[[Dataset], object], sql_type: str = "int") -> str:
-        return _by_dataset([describe(dataset) for dataset in self.datasets], sql_type)
-
-
-def _day_position(dataset: Dataset) -> int | None:
-    day = day_column(dataset.column_names)
-    return dataset.column_names.index(day) if day else None
-
-
-def _by_dataset(values: list, sql_type: str = "int") -> str:
-    """SQL for the one of these constants that the row's ``dataset_no`` points at."""
-    return f"get(CAST({literal(values)} AS array<{sql_type}>), dataset_no)"

@@ -79,9 +79,12 @@ def trailing_cardinality(sketches: DataFrame, day: str, n_days: int = 28) -> Dat
     )
 
 
-def visitor_quantiles(traffic: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """The median, 90th and 99th percentile and maximum of visitors per row, by feed and month."""
-    quantiles = F.percentile_approx("uniquevisitors", [0.5, 0.9, 0.99], round(1 / rank_error))
+def visitor_quantiles(traffic: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """The median, 90th and 99th percentile and maximum of visitors per row, by feed and month.
+
+    A percentile's rank is off by at most one row in ``accuracy``.
+    """
+    quantiles = F.percentile_approx("uniquevisitors", [0.5, 0.9, 0.99], accuracy)
     return (
         traffic.where("uniquevisitors IS NOT NULL")
         .groupBy("topic", "feed", month_start("date"))

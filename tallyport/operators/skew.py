@@ -1,9 +1,10 @@
-"""Joins that hold up when one group has a large share of all rows."""
+"""Joins and deduplication that hold up when one group has a large share of all rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,3 +45,18 @@ def join_slices(rows: DataFrame, members: DataFrame, group: str) -> DataFrame:
     """Join rows that know their group's ``n_slices`` to its ``sliced`` members, slice by slice."""
     every_slice = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1))
     return rows.withColumn("slice", every_slice).join(members, [group, "slice"])
+
+
+def distinct_stream(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, when it first arrives.
+
+    A stream's deduplication shuffles every row, so all copies of one would meet in one task. They
+    are first thinned out where they are read, an Arrow batch at a time.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates()

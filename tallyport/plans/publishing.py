@@ -15,8 +15,8 @@ from tallyport.functions.url_rules import UrlRule
 from tallyport.layout import Layout, layout_of
 from tallyport.operators.checkouts import clean_checkouts
 from tallyport.operators.merging import union_feeds
-from tallyport.plans.outcomes import FAILED, SKIPPED, Outcome, raise_failures
-from tallyport.plans.staging import Staging
+from tallyport.plans.outcomes import SKIPPED, Outcome, raise_failures
+from tallyport.plans.staging import Load, Staging
 from tallyport.runtime import concurrently, error_text, persisted, stack, unique_token
 from tallyport.settings import FEEDS
 from tallyport.sinks.target import Target
@@ -42,21 +42,22 @@ def write_to_targets(
     publications: Sequence[Publication], targets: Mapping[str, Target], stage: str = "publish"
 ) -> list[Outcome]:
     """Replace every table on every target and report each write; a failure stops no other."""
+    writes = [(table, *target, stage) for table in publications for target in targets.items()]
+    if not writes:
+        return []
+    return concurrently(publications[0].rows.sparkSession, lambda write: _write(*write), writes)
 
-    def write(task: tuple[Publication, str]) -> Outcome:
-        table, target = task[0], targets[task[1]]
-        outcome = Outcome(stage, table.name, target=task[1])
-        noted = {"edition": table.edition, "published_on": table.published_on or ""}
-        try:
-            if target.properties(table.name).get("edition") != table.edition:
-                target.replace(table.name, table.rows, table.layout, noted)
-        except Exception as error:
-            log.warning("could not publish %s to %s: %s", table.name, task[1], error_text(error))
-            return outcome.failed(error_text(error))
-        return outcome
 
-    tasks = [(table, target) for table in publications for target in targets]
-    return concurrently(publications[0].rows.sparkSession, write, tasks) if tasks else []
+def _write(table: Publication, label: str, target: Target, stage: str) -> Outcome:
+    outcome = Outcome(stage, table.name, target=label)
+    noted = {"edition": table.edition, "published_on": table.published_on or ""}
+    try:
+        if target.properties(table.name).get("edition") != table.edition:
+            target.replace(table.name, table.rows, table.layout, noted)
+    except Exception as error:
+        log.warning("could not publish %s to %s: %s", table.name, label, error_text(error))
+        return outcome.failed(error_text(error))
+    return outcome
 
 
 def merge_feeds(
@@ -70,28 +71,36 @@ def merge_feeds(
     """
     loads = {feed: staging.loads(feed) for feed in FEEDS}
     names = sorted(set.intersection(*map(set, loads.values())))[:limit]
-    publications, left_out = [], []
-
-    def leave_out(name: str, status: str, error: str) -> None:
-        for target in targets:
-            left_out.append(Outcome("merge", name, status, target=target, error=error))
-
-    def prepare(name: str) -> None:
-        if unloaded := [feed for feed in FEEDS if loads[feed][name] is None]:
-            return leave_out(name, SKIPPED, f"not loaded from {' or '.join(unloaded)}")
-        try:
-            rows = union_feeds(*(staging.read(feed, name) for feed in FEEDS))
-        except Exception as error:
-            return leave_out(name, FAILED, error_text(error))
-        edition = "+".join(loads[feed][name].load_id for feed in FEEDS)
-        n_lines = sum(loads[feed][name].n_lines for feed in FEEDS)
-        rows = rows.coalesce(n_lines // _MIN_ROWS_PER_FILE + 1)
-        publications.append(Publication(name, rows, edition=edition, published_on=run_date))
-
-    concurrently(staging.spark, prepare, names)
+
+    def prepare(name: str) -> Publication | Outcome:
+        return _merged_table(staging, name, {feed: loads[feed][name] for feed in FEEDS}, run_date)
+
+    prepared = concurrently(staging.spark, prepare, names)
+    left_out = [
+        outcome._replace(target=target)
+        for outcome in prepared
+        if isinstance(outcome, Outcome)
+        for target in targets
+    ]
+    publications = [table for table in prepared if isinstance(table, Publication)]
     return left_out + write_to_targets(publications, targets, "merge")
 
 
+def _merged_table(
+    staging: Staging, name: str, loads: Mapping[str, Load | None], run_date: date
+) -> Publication | Outcome:
+    """A table's merged rows, or the reason why it has none."""
+    if unloaded := [feed for feed, load in loads.items() if load is None]:
+        return Outcome("merge", name, SKIPPED, error=f"not loaded from {' or '.join(unloaded)}")
+    try:
+        rows = union_feeds(*(staging.read(feed, name) for feed in FEEDS))
+    except Exception as error:
+        return Outcome("merge", name).failed(error_text(error))
+    n_files = sum(load.n_lines for load in loads.values()) // _MIN_ROWS_PER_FILE + 1
+    edition = "+".join(load.load_id for load in loads.values())
+    return Publication(name, rows.coalesce(n_files), edition=edition, published_on=run_date)
+
+
 def publish_clean_checkouts(
     source: str,
     hits: DataFrame,

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyport.layout import day_column, sound
+from tallyport.layout import day_column
 from tallyport.operators import checks
 from tallyport.operators.relational import order_findings
 from tallyport.plans.journal import Journal
@@ -12,7 +12,7 @@ from tallyport.queries.defaults import (
     RUN_DATE,
     VIEWING_TABLES,
     WINDOW,
-    admitted_datasets,
+    admitted_lines,
     read_tables,
 )
 from tallyport.queries.terms import (
@@ -24,7 +24,6 @@ from tallyport.queries.terms import (
     VIDEO_KEY,
 )
 from tallyport.sinks.warehouse import Warehouse
-from tallyport.sources.snapshot import SnapshotBucket
 from tallyport.sources.tables import read_table
 
 FIRST_REPLAYED_RUN = date(2014, 8, 1)
@@ -91,10 +90,8 @@ FROM ({QA_DAILY_VARIATION_SQL})"""
 
 def qa_all_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """Missing and duplicated days counted for every admitted dataset, each by its own layout."""
-    bucket = SnapshotBucket.read(spark, folder)
-    datasets = sound(admitted_datasets(bucket, folder))
-    dated = [dataset for dataset in datasets if day_column(dataset.column_names)]
-    return checks.check_datasets(bucket.mixed_lines(dated).row_keys(), dated, WINDOW)
+    lines = admitted_lines(spark, folder, lambda dataset: day_column(dataset.column_names))
+    return checks.check_datasets(lines.row_keys(), lines.datasets, WINDOW)
 
 
 QA_ALL_DATASETS_SQL = f"""{LINES_SQL}, keys AS (

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.functions.url_rules import UrlRule
-from tallyport.layout import Dataset, across_feeds
+from tallyport.layout import Dataset, across_feeds, sound
+from tallyport.operators.mixed_lines import MixedLines
 from tallyport.plans.daily import DailyRun, RunOptions
 from tallyport.plans.registry import chosen, find_datasets
 from tallyport.runtime import scan_bytes, scratch_folder
@@ -86,6 +87,14 @@ def admitted_datasets(bucket: Bucket, folder: str) -> list[Dataset]:
     return chosen(_all_datasets(bucket, folder))
 
 
+def admitted_lines(
+    spark: SparkSession, folder: str, wanted: Callable[[Dataset], object] | None = None
+) -> MixedLines:
+    """The snapshot's lines of the admitted datasets with a sound layout, or of some of them."""
+    bucket = SnapshotBucket.read(spark, folder)
+    return bucket.mixed_lines(list(filter(wanted, sound(admitted_datasets(bucket, folder)))))
+
+
 def named_dataset(bucket: Bucket, folder: str, name: str) -> Dataset:
     """A dataset with the folders of both feeds. One that neither has gets no folders or columns."""
     found = across_feeds(each for each in _all_datasets(bucket, folder) if each.name == name)

@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyport.layout import sound
 from tallyport.operators import duplicates, reconciliation, relational
-from tallyport.queries.defaults import TYPED_TABLES, admitted_datasets, read_tables
+from tallyport.queries.defaults import TYPED_TABLES, admitted_lines, read_tables
 from tallyport.queries.terms import HIT_KEY, LINES_SQL, LOAN_KEY, TRAFFIC_KEY, TV_KEY, VIDEO_KEY
-from tallyport.sources.snapshot import SnapshotBucket
 from tallyport.sources.tables import read_table
 
 
@@ -67,9 +65,8 @@ GROUP BY ALL"""
 
 def duplicate_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of delivered files in which the second repeats row keys that the first brought."""
-    bucket = SnapshotBucket.read(spark, folder)
-    lines = bucket.mixed_lines(sound(admitted_datasets(bucket, folder)))
-    return duplicates.duplicate_sources(lines.row_keys(), bucket.objects)
+    objects = read_table(spark, folder, "feed_objects")
+    return duplicates.duplicate_sources(admitted_lines(spark, folder).row_keys(), objects)
 
 
 DUPLICATE_SOURCES_SQL = f"""{LINES_SQL}, ranked AS (

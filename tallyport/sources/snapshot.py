@@ -17,7 +17,7 @@ from tallyport.functions.barrier import once
 from tallyport.functions.dates import moment
 from tallyport.functions.quoting import literal
 from tallyport.layout import Dataset
-from tallyport.operators.parsing import MixedLines
+from tallyport.operators.mixed_lines import MixedLines
 from tallyport.operators.skew import splittable_join
 from tallyport.runtime import (
     is_small,

@@ -13,6 +13,7 @@ from tallyport.functions.measures import in_both_feeds, is_recurring
 from tallyport.layout import key_columns
 from tallyport.operators.gaps import fill_calendar
 from tallyport.operators.relational import daily_totals, narrow_keys, outside_band
+from tallyport.operators.skew import distinct_stream
 from tallyport.operators.swings import with_changes
 from tallyport.runtime import persisted
 from tallyport.settings import SWING_THRESHOLD, CheckWindow
@@ -99,10 +100,11 @@ def watch_conflicts(history: DataFrame, recurring: DataFrame, folder: str) -> St
     Each side passes a key's value on only once, so copies neither fill the join's state nor
     multiply its output.
     """
-    key = F.struct(*key_columns(history.columns)).alias("key")
+    key = key_columns(history.columns)
 
     def reports(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(key, F.col("uniqueguids").alias(name)).dropDuplicates()
+        values = distinct_stream(rows.select(*key, "uniqueguids"))
+        return values.select(F.struct(*key).alias("key"), F.col("uniqueguids").alias(name))
 
     conflicts = (
         reports(history, "batch_guids")

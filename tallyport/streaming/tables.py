@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyport.functions.dates import delivery_lag
 from tallyport.functions.measures import is_recurring, sum_or_zero
 from tallyport.functions.url_rules import UrlRule, matches_any
+from tallyport.operators.skew import distinct_stream
 from tallyport.plans.updates import upsert_latest
 from tallyport.runtime import persisted
 from tallyport.settings import AUDIENCE, DELIVERY_COLUMNS, LAG_DAYS
@@ -53,7 +54,7 @@ def keep_latest_rows(rows: DataFrame, table: PeriodTable) -> StreamJob:
 
 def drop_repeats(rows: DataFrame, folder: str) -> StreamJob:
     """Append each distinct row once, whichever feed brings it and however often."""
-    return {"distinct": appending(rows.drop(*DELIVERY_COLUMNS).dropDuplicates(), folder)}
+    return {"distinct": appending(distinct_stream(rows.drop(*DELIVERY_COLUMNS)), folder)}
 
 
 def with_timing(rows: DataFrame, day: str, lag_days: int = LAG_DAYS) -> DataFrame:

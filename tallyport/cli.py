@@ -16,7 +16,7 @@ from tallyport.plans.archive import archive_deliveries
 from tallyport.plans.daily import STAGES, DailyRun, RunOptions
 from tallyport.plans.registry import chosen, find_datasets
 from tallyport.runtime import session_builder
-from tallyport.settings import FEEDS, CheckWindow, Selection, TextFormat
+from tallyport.settings import DEFAULT_SIDECAR, FEEDS, CheckWindow, Selection, TextFormat
 from tallyport.sinks.database import Database
 from tallyport.sinks.target import Target
 from tallyport.sinks.warehouse import Warehouse
@@ -41,7 +41,7 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     )
     run = DailyRun(
         FolderBucket(spark, args.bucket),
-        SettingTables(spark, args.settings),
+        _settings(spark, args),
         Warehouse(spark, *args.home),
         {name: _target(spark, name, place) for name, place in args.targets},
         options,
@@ -85,13 +85,15 @@ def _selection(args: Namespace) -> Selection:
 
 
 def _text_format(args: Namespace) -> TextFormat:
-    return TextFormat(args.delimiter, args.null_marker, args.quote)
+    return TextFormat(args.delimiter, args.null_marker, args.quote, args.count_bytes)
+
+
+def _settings(spark: SparkSession, args: Namespace) -> SettingTables:
+    return SettingTables(spark, args.settings, args.default_columns)
 
 
 def _datasets(bucket: FolderBucket, args: Namespace) -> list[Dataset]:
-    settings = SettingTables(bucket.spark, args.settings)
-    found = find_datasets(bucket, settings.column_types, settings.allowlist, _selection(args))
-    return chosen(found)
+    return chosen(find_datasets(bucket, _settings(bucket.spark, args), _selection(args)))
 
 
 def _target(spark: SparkSession, name: str, place: str) -> Target:
@@ -119,6 +121,8 @@ def _add_bucket_arguments(parser: ArgumentParser) -> None:
     add("--delimiter", default=TextFormat.delimiter)
     add("--null-marker", default=TextFormat.null_marker)
     add("--quote", help="the character that encloses fields, if any does")
+    add("--count-bytes", action="store_true", help="measure varchar(n) in bytes, not characters")
+    add("--default-columns", default=DEFAULT_SIDECAR, help="for datasets without a sidecar")
 
 
 def _add_run_arguments(parser: ArgumentParser) -> None:

@@ -56,7 +56,8 @@ def is_misfit(field: str, spark_type: str, max_length: int | str, text_format: T
     value, marker = typed_value(field, spark_type, text_format), _marker(text_format)
     if spark_type in SHAPES:
         return f"({value} IS NULL AND {field} NOT IN ('', {marker}))"
-    return f"(length({field}) > {max_length} AND {field} != {marker})"
+    length = "octet_length" if text_format.count_bytes else "length"
+    return f"({length}({field}) > {max_length} AND {field} != {marker})"
 
 
 def canonical_text(field: str, spark_type: str, text_format: TextFormat) -> str:

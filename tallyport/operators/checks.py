@@ -21,7 +21,7 @@ from tallyport.operators.gaps import calendar, calendar_gaps, fill_calendar
 from tallyport.operators.relational import date_between, lookback_filter, narrow_keys, outside_band
 from tallyport.operators.swings import swinging_days, with_changes
 from tallyport.runtime import local_frame, union_all
-from tallyport.settings import RUN_HOUR, CheckWindow
+from tallyport.settings import MEASURES, RUN_HOUR, CheckWindow
 
 FINDING_SCHEMA = (
     "check_name string, table_name string, finding_date date, pct_diff double, detail string"
@@ -39,11 +39,13 @@ def missing_dates(tables: Mapping[str, DataFrame], window: CheckWindow) -> DataF
     return union_all(gaps(name, rows) for name, rows in tables.items())
 
 
-def duplicated_dates(tables: Mapping[str, DataFrame]) -> DataFrame:
+def duplicated_dates(
+    tables: Mapping[str, DataFrame], measures: Sequence[str] = MEASURES
+) -> DataFrame:
     """``table_name`` and ``duplicate_date`` for each day of all history on which a key repeats."""
 
     def repeats(name: str, rows: DataFrame) -> DataFrame:
-        days = duplicate_dates(rows, day_column(rows.columns)).toDF("duplicate_date")
+        days = duplicate_dates(rows, day_column(rows.columns), measures).toDF("duplicate_date")
         return days.select(F.lit(name).alias("table_name"), "duplicate_date")
 
     return union_all(repeats(name, rows) for name, rows in tables.items())

@@ -6,7 +6,7 @@ task. Keys that aren't part of the result travel as their fingerprints.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +21,9 @@ from tallyport.runtime import union_all, written_out
 from tallyport.settings import DELIVERY_COLUMNS, FEEDS, MEASURES
 
 
-def duplicate_dates(rows: DataFrame, day: str) -> DataFrame:
+def duplicate_dates(rows: DataFrame, day: str, measures: Sequence[str] = MEASURES) -> DataFrame:
     """The days, null being one, on which some row key repeats."""
-    copies = narrow_keys(rows, [day]).groupBy(day, *FINGERPRINT).count()
+    copies = narrow_keys(rows, [day], measures).groupBy(day, *FINGERPRINT).count()
     return distinct_values(copies.where("count > 1"), day)
 
 
@@ -88,12 +88,9 @@ def repeats_by_file(keyed_lines: DataFrame) -> DataFrame:
 
     Most occur once. They are told by a plain count, which is far cheaper than comparing files.
     """
-    return written_out(
-        with_group_values(keyed_lines, FINGERPRINT, F.count("*").alias("n_copies"))
-        .where("n_copies > 1")
-        .groupBy(*keyed_lines.columns)
-        .agg(F.count("*").alias("n_lines"))
-    )
+    in_files = keyed_lines.groupBy(*keyed_lines.columns).agg(F.count("*").alias("n_lines"))
+    counted = with_group_values(in_files, FINGERPRINT, F.sum("n_lines").alias("n_copies"))
+    return written_out(counted.where("n_copies > 1").drop("n_copies"))
 
 
 def duplicate_sources(row_keys: DataFrame, objects: DataFrame) -> DataFrame:
@@ -102,8 +99,8 @@ def duplicate_sources(row_keys: DataFrame, objects: DataFrame) -> DataFrame:
     ``row_keys`` has each line's ``table_name``, ``object_key`` and fingerprint. A file is paired
     only with a key's first file, never with every other file that holds the key.
     """
-    parsed_once = written_out(row_keys.select("table_name", "object_key", *FINGERPRINT))
-    in_files = repeats_by_file(parsed_once).join(objects, "object_key")
+    repeats = repeats_by_file(row_keys.select("table_name", "object_key", *FINGERPRINT))
+    in_files = repeats.join(objects, "object_key")
     first_file = F.min(F.struct("modified_at", "object_key"))["object_key"].alias("first_file")
     return (
         with_group_values(in_files, FINGERPRINT, first_file)

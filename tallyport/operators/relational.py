@@ -35,12 +35,14 @@ def key_projection(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataF
     return rows.select(*map(identifier, key_columns(rows.columns, measures)))
 
 
-def narrow_keys(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+def narrow_keys(
+    rows: DataFrame, keep: Sequence[str], measures: Sequence[str] = MEASURES
+) -> DataFrame:
     """The same rows, with a fingerprint in place of the row key's columns other than ``keep``.
 
     Keys can be thousands of characters long, and most jobs only ask which rows share one.
     """
-    hashed = [name for name in key_columns(rows.columns) if name not in keep]
+    hashed = [name for name in key_columns(rows.columns, measures) if name not in keep]
     others = [identifier(name) for name in rows.columns if name not in hashed]
     return rows.select(*others, *fingerprint([identifier(name) for name in hashed]))
 

@@ -44,7 +44,7 @@ def sidecar_columns(sidecars: DataFrame, column_types: DataFrame) -> DataFrame:
     )
 
 
-def dataset_layouts(bucket: Bucket) -> DataFrame:
+def dataset_layouts(bucket: Bucket, default_sidecar: str = DEFAULT_SIDECAR) -> DataFrame:
     """One row per feed and dataset, with its column ``names`` and where they come from.
 
     The greatest sidecar key of the history decides for both feeds. The recurring feed's own
@@ -74,13 +74,15 @@ def dataset_layouts(bucket: Bucket) -> DataFrame:
         .otherwise("inherited")
         .alias("origin"),
         F.col("object_key").alias("sidecar_key"),
-        _names(F.when(no_sidecar, DEFAULT_SIDECAR).otherwise(F.col("body"))).alias("names"),
+        _names(F.when(no_sidecar, default_sidecar).otherwise(F.col("body"))).alias("names"),
     )
 
 
-def resolve_schemas(bucket: Bucket, column_types: DataFrame) -> DataFrame:
+def resolve_schemas(
+    bucket: Bucket, column_types: DataFrame, default_sidecar: str = DEFAULT_SIDECAR
+) -> DataFrame:
     """The schema registry: ``dataset_layouts`` with one row per column. Broken layouts stay."""
-    return _typed_columns(dataset_layouts(bucket), column_types)
+    return _typed_columns(dataset_layouts(bucket, default_sidecar), column_types)
 
 
 def _sidecars_beside_layouts(bucket: Bucket) -> DataFrame:

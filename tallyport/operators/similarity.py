@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyport.functions.fingerprint import FINGERPRINT, fingerprint
 from tallyport.operators.components import connected_components
 from tallyport.operators.duplicates import repeats_by_file
-from tallyport.operators.skew import join_slices, sliced, splittable_join, with_group_values
+from tallyport.operators.skew import join_slices, sliced, with_group_values
 from tallyport.runtime import written_out
 
 _LINES_PER_BLOCK = 65_536
@@ -36,42 +36,52 @@ def _bag_digest(hashes: Iterable[str]) -> Column:
 
 def twin_files(lines: DataFrame) -> DataFrame:
     """Files that hold the same lines as another, equally often, and whether in the same order."""
-    hashed = lines.select("object_key", "line_no", *fingerprint(["line"]))
-    contents = hashed.groupBy("object_key").agg(
-        F.count("*").alias("n_lines"), _bag_digest(FINGERPRINT).alias("content")
+    return _twins(lines.select("object_key", "line_no", *fingerprint(["line"])))
+
+
+def _twins(hashed: DataFrame) -> DataFrame:
+    """One pass settles twins whose lines are numbered alike. Any others are numbered afresh."""
+    files = hashed.groupBy("object_key").agg(
+        F.count("*").alias("n_lines"),
+        _bag_digest(FINGERPRINT).alias("content"),
+        _bag_digest(["xxhash64(line_no)"]).alias("numbers"),
+        _bag_digest(f"xxhash64({half}, line_no)" for half in FINGERPRINT).alias("sequence"),
     )
-    group = (F.min("object_key").alias("group_key"), F.count("*").alias("n_copies"))
-    twins = with_group_values(contents, ["content", "n_lines"], *group).where("n_copies > 1")
-    twins = written_out(twins.drop("content"))
-    orders = _order_digests(splittable_join(hashed, twins, ["object_key"], "left_semi"))
-    return (
-        twins.join(orders, "object_key")
-        .transform(splittable_join, orders.toDF("group_key", "first"), ["group_key"])
-        .withColumn("same_order", F.expr("line_order = first"))
-        .select("object_key", "group_key", "n_copies", "n_lines", "same_order")
+    grouped = with_group_values(
+        written_out(files),
+        ["content", "n_lines"],
+        F.count("*").alias("n_copies"),
+        F.expr("min(struct(object_key, sequence)) AS original"),
+        F.expr("min(numbers) = max(numbers) AS numbered_alike"),
     )
+    twins = written_out(
+        grouped.where("n_copies > 1").selectExpr(
+            "object_key",
+            "original.object_key AS group_key",
+            "n_copies",
+            "n_lines",
+            "if(numbered_alike, sequence = original.sequence, NULL) AS same_order",
+        )
+    )
+    unsettled = twins.where("same_order IS NULL")
+    if unsettled.isEmpty():
+        return twins
+    return twins.where("same_order IS NOT NULL").union(_twins(_renumbered(hashed, unsettled)))
 
 
-def _order_digests(hashed: DataFrame) -> DataFrame:
-    """Per file, a digest of its lines together with their places.
-
-    Line numbers may have gaps. A place is counted within a block of them, and the lines in the
-    blocks before are added.
-    """
-    blocks = hashed.withColumn("block", F.expr(f"line_no DIV {_LINES_PER_BLOCK}"))
+def _renumbered(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """These files' lines, numbered from 1: counted within blocks, plus the blocks before."""
+    blocks = lines.withColumn("block", F.expr(f"line_no DIV {_LINES_PER_BLOCK}"))
     so_far = F.sum("count").over(Window.partitionBy("object_key").orderBy("block"))
     offsets = (
         blocks.groupBy("object_key", "block")
         .count()
+        .join(files, "object_key")
         .select("object_key", "block", (so_far - F.col("count")).alias("n_before"))
     )
     in_block = F.row_number().over(Window.partitionBy("object_key", "block").orderBy("line_no"))
-    return (
-        blocks.join(offsets, ["object_key", "block"])
-        .withColumn("place", F.col("n_before") + in_block)
-        .groupBy("object_key")
-        .agg(_bag_digest(f"xxhash64({half}, place)" for half in FINGERPRINT).alias("line_order"))
-    )
+    placed = blocks.join(offsets, ["object_key", "block"])
+    return placed.withColumn("line_no", F.col("n_before") + in_block).select(*lines.columns)
 
 
 def similar_files(lines: DataFrame, threshold: float = 0.7) -> DataFrame:

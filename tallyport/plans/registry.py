@@ -14,19 +14,18 @@ from tallyport.operators.schemas import resolve_schemas
 from tallyport.runtime import collect_bounded
 from tallyport.settings import FALLBACK_TYPE, Selection
 from tallyport.sources.bucket import Bucket
+from tallyport.sources.tables import SettingTables
 
 
 def find_datasets(
-    bucket: Bucket,
-    column_types: DataFrame,
-    allowlist: DataFrame,
-    selection: Selection = Selection(),
+    bucket: Bucket, settings: SettingTables, selection: Selection = Selection()
 ) -> list[Dataset]:
     """Every dataset of both feeds, by name and feed, with its ``exclusion`` from the run if any.
 
     However many files there are, only one row per dataset and column is collected.
     """
-    registry = select_tables(resolve_schemas(bucket, column_types), allowlist, selection)
+    layouts = resolve_schemas(bucket, settings.column_types, settings.default_sidecar)
+    registry = select_tables(layouts, settings.allowlist, selection)
     columns: dict[tuple[str, str], list[Row]] = defaultdict(list)
     for row in collect_bounded(registry, "columns in all datasets"):
         columns[row.table_name, row.feed].append(row)

@@ -79,8 +79,7 @@ def dataset_snapshot(spark: SparkSession, folder: str, name: str) -> SnapshotBuc
 
 
 def _all_datasets(bucket: Bucket, folder: str) -> list[Dataset]:
-    settings = SettingTables(bucket.objects.sparkSession, folder)
-    return find_datasets(bucket, settings.column_types, settings.allowlist)
+    return find_datasets(bucket, SettingTables(bucket.objects.sparkSession, folder))
 
 
 def admitted_datasets(bucket: Bucket, folder: str) -> list[Dataset]:

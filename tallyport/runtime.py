@@ -35,6 +35,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM never compiles a longer method, which the parser of a wide layout would become.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A run has a parser per layout and soon pushes them out of the default cache of 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -101,8 +103,10 @@ def scan_bytes(scan: DataFrame) -> int:
 
 
 def task_count(spark: SparkSession, parquet_bytes: int = 0) -> int:
-    """One task per core, or more if that much Parquet would overfill them once it is unpacked."""
-    return max(spark.sparkContext.defaultParallelism, parquet_bytes // _PARQUET_BYTES_PER_TASK)
+    """One task per core, and for that much Parquet more, up to the session's shuffle partitions."""
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_size = min(parquet_bytes // _PARQUET_BYTES_PER_TASK, most)
+    return max(spark.sparkContext.defaultParallelism, by_size)
 
 
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:

@@ -43,11 +43,16 @@ def run_start(run_date: date) -> datetime:
 
 @dataclass(frozen=True)
 class TextFormat:
-    """How a data file's line is cut into fields. Without ``quote``, quotes are ordinary text."""
+    """How a data file's line is cut into fields and how these are measured.
+
+    Without ``quote``, quotes are ordinary text. ``count_bytes`` suits a target whose varchar(n)
+    holds n bytes rather than n characters.
+    """
 
     delimiter: str = "|"
     null_marker: str = "\\N"
     quote: str | None = None
+    count_bytes: bool = False
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -20,6 +20,7 @@ from tallyport.runtime import (
     session_settings,
     spread,
     stack,
+    task_count,
     written_out,
 )
 from tallyport.settings import FEEDS
@@ -35,16 +36,24 @@ _MISREAD_ENDINGS = ("._COPYING_", ".bz2", ".deflate", ".gzip", ".lz4", ".snappy"
 # Spark gives even a tiny dataset a task per core, and each would write a file of its own.
 _MIN_BYTES_PER_TASK = 2**20
 
-TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+# A gzipped file of this size holds about as many lines as a full split of a plain one.
+_MAX_WHOLE_BYTES_PER_TASK = 16 * 2**20
 
+_TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
-def is_hidden_from_spark() -> Column:
+
+def _is_hidden() -> Column:
     """Whether Spark's text source would skip or misread the file at ``object_key``."""
     tests = [f"contains(object_key, '{part}')" for part in _SKIPPED_PARTS]
     tests += [f"endswith(object_key, '{ending}')" for ending in _MISREAD_ENDINGS]
     return F.expr(" OR ".join(tests))
 
 
+def is_hidden_data() -> Column:
+    """Whether ``object_key`` names a data file that has to be read without Spark's text source."""
+    return (keys.kind() == keys.DATA) & _is_hidden()
+
+
 def small_file_settings(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for reading very many small files beside a few huge ones.
 
@@ -100,48 +109,57 @@ class FolderBucket:
     @contextmanager
     def line_reader(self, datasets: Sequence[Dataset]) -> Iterator[LineReader]:
         with small_file_settings(self.spark):
-            yield partial(self._lines, self._folders_with_hidden_data)
+            yield partial(self._lines, self._whole_files)
 
     def lines(self, dataset: Dataset) -> DataFrame:
-        """``line_no`` is null where a file is split among tasks, which can't know their offset."""
+        """``line_no`` is null from Spark's text source, whose tasks can't know their offset."""
         with self.line_reader([dataset]) as lines_of:
             return lines_of(dataset)
 
-    def _lines(self, with_hidden_data: tuple[str, ...], dataset: Dataset) -> DataFrame:
-        parts = []
-        if paths := self.visible_paths(dataset.folders):
-            parts.append(self.visible_lines(self.spark.read.options(**TEXT_OPTIONS).text(paths)))
-        if any(folder.startswith(with_hidden_data) for folder in dataset.folders):
-            parts = [part.where(~is_hidden_from_spark()) for part in parts]
-            parts.append(self.hidden_lines(self.objects.where(keys.belongs_to(dataset))))
-        lines = stack(self.spark, parts, LINE_SCHEMA).where(~keys.is_below(dataset.nested_folders))
-        return lines.coalesce(dataset.n_bytes // _MIN_BYTES_PER_TASK + 1)
-
-    def line_stream(self, folders: Sequence[str]) -> DataFrame:
-        """The lines of the data files that Spark can see below these folders, as they arrive.
+    def line_stream(self, dataset: Dataset) -> DataFrame:
+        """The lines of a dataset's files as they arrive, but for those hidden from Spark.
 
-        The folders need not exist yet, and a file is taken however old it claims to be.
+        Its folders need not exist yet, and a file is taken however old it claims to be.
         """
-        choices = ",".join(map(glob_literal, _outermost(folders)))
-        pattern = f"{glob_literal(self.root)}/{{{choices}}}"
-        text = self.spark.readStream.options(**TEXT_OPTIONS, maxFileAge="36500d").text(pattern)
-        return self.visible_lines(text).where(~is_hidden_from_spark())
+        choices = ",".join(map(glob_literal, _outermost(dataset.folders)))
+        reader = self.spark.readStream.options(**_TEXT_OPTIONS, maxFileAge="36500d")
+        lines = self._data_lines(reader.text(f"{glob_literal(self.root)}/{{{choices}}}"))
+        return lines.where(~_is_hidden() & ~keys.is_below(dataset.nested_folders))
+
+    def read_directly(self, files: DataFrame) -> DataFrame:
+        """The lines of the files at ``object_key``, whatever their names, each read by one task."""
+        return spread(files.select("object_key"), "object_key").mapInArrow(
+            partial(file_tasks.read_lines, self.root), LINE_SCHEMA
+        )
 
-    @cached_property
-    def _folders_with_hidden_data(self) -> tuple[str, ...]:
-        hidden = self.objects.where((keys.kind() == keys.DATA) & is_hidden_from_spark())
-        folders = hidden.select(keys.folder(keys.TABLE_DEPTH).alias("folder")).dropna().distinct()
-        return tuple(row.folder for row in collect_bounded(folders, "dataset folders"))
-
-    def visible_paths(self, folders: Sequence[str]) -> list[str]:
-        """The paths to hand to Spark's text source so that it reads each file once."""
-        return [
+    def _lines(self, whole_files: Sequence[Row], dataset: Dataset) -> DataFrame:
+        own = [row for row in whole_files if any(f.startswith(row.folder) for f in dataset.folders)]
+        paths = [
             glob_literal(f"{self.root}/{folder}")
-            for folder in _outermost(folders)
+            for folder in _outermost(dataset.folders)
             if not any(part in folder for part in _SKIPPED_PARTS)
         ]
+        reader = self.spark.read.options(**_TEXT_OPTIONS)
+        parts = [self._data_lines(reader.text(paths))] if paths else []
+        if any(row.has_hidden for row in own):
+            hidden_files = self.objects.where(keys.belongs_to(dataset) & is_hidden_data())
+            parts = [part.where(~_is_hidden()) for part in parts]
+            parts.append(self.read_directly(hidden_files))
+        lines = stack(self.spark, parts, LINE_SCHEMA).where(~keys.is_below(dataset.nested_folders))
+        return _balanced(lines, dataset.n_bytes, max((row.max_bytes for row in own), default=0))
+
+    @cached_property
+    def _whole_files(self) -> list[Row]:
+        """Per table folder, the data files that one task must read whole: gzipped or hidden."""
+        is_gzipped = F.col("object_key").endswith(".gz")
+        folders = (
+            self.objects.where((keys.kind() == keys.DATA) & (is_gzipped | _is_hidden()))
+            .groupBy(keys.folder(keys.TABLE_DEPTH).alias("folder"))
+            .agg(F.bool_or(_is_hidden()).alias("has_hidden"), F.expr("max(size_bytes) max_bytes"))
+        )
+        return collect_bounded(folders.where("folder IS NOT NULL"), "table folders")
 
-    def visible_lines(self, text: DataFrame) -> DataFrame:
+    def _data_lines(self, text: DataFrame) -> DataFrame:
         """Name the rows of a text scan, batch or streaming, by their key and keep the data files'.
 
         The filter reads only file metadata, so sidecars and markers are never opened.
@@ -154,12 +172,13 @@ class FolderBucket:
             "value AS line",
         )
 
-    def hidden_lines(self, files: DataFrame) -> DataFrame:
-        """The lines of those data files among ``files`` that are hidden from Spark."""
-        hidden = files.where((keys.kind() == keys.DATA) & is_hidden_from_spark())
-        return spread(hidden.select("object_key"), "object_key").mapInArrow(
-            partial(file_tasks.read_lines, self.root), LINE_SCHEMA
-        )
+
+def _balanced(lines: DataFrame, n_bytes: int, max_whole_bytes: int) -> DataFrame:
+    """Lines in tasks of a sensible size. They are shuffled only if one file would hold all up."""
+    cores = task_count(lines.sparkSession)
+    if max_whole_bytes > max(_MAX_WHOLE_BYTES_PER_TASK, 2 * n_bytes // cores):
+        return lines.repartition(min(cores, n_bytes // _MIN_BYTES_PER_TASK + 1))
+    return lines.coalesce(n_bytes // _MIN_BYTES_PER_TASK + 1)
 
 
 def _outermost(folders: Sequence[str]) -> list[str]:

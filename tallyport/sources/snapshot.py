@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -27,6 +27,7 @@ from tallyport.runtime import (
     shared_folder,
     spread,
     task_count,
+    written_out,
 )
 from tallyport.sources import file_tasks
 from tallyport.sources.bucket import LINE_SCHEMA, LineReader
@@ -34,6 +35,9 @@ from tallyport.sources.folder import FolderBucket
 from tallyport.sources.tables import read_table
 from tallyport.storage import OwnFolder
 
+# As Parquet, this is the listing of some 200,000 objects.
+_MAX_BROADCAST_LISTING_BYTES = 2 * 2**20
+
 # A file's lines are put in order in blocks of this many line numbers, each on its own.
 _LINES_PER_BLOCK = 4096
 
@@ -123,22 +127,33 @@ class SnapshotBucket:
             folder.remove()
 
     def _numbered_lines(self, datasets: Sequence[Dataset]) -> DataFrame:
-        """The lines that belong to these datasets, with the owner's place as ``dataset_no``.
-
-        Owners are worked out once per file, not per line. Spark broadcasts the files while the
-        listing is small, and otherwise splits a huge file's lines when it joins.
-        """
+        """The lines that belong to these datasets, with the owner's place as ``dataset_no``."""
         numbers = {folder: -1 for dataset in datasets for folder in dataset.nested_folders}
         for number, dataset in enumerate(datasets):
             numbers.update(dict.fromkeys(dataset.folders, number))
         entries = ", ".join(f"{literal(folder)}, {number}" for folder, number in numbers.items())
         owners = F.expr(f"CAST(map({entries}) AS map<string, int>)")
         depths = (keys.SUBTABLE_DEPTH, keys.TABLE_DEPTH)
-        files = self.data_files.select(
-            once(F.col("object_key")).alias("object_key"),
-            F.coalesce(*(owners[keys.folder(depth)] for depth in depths)).alias("dataset_no"),
+        owner = once(F.coalesce(*(owners[keys.folder(depth)] for depth in depths)))
+        return self._listed_lines(lambda rows: rows.withColumn("dataset_no", owner)).where(
+            "dataset_no >= 0"
         )
-        return self.all_lines.join(files.where("dataset_no >= 0"), "object_key")
+
+    def _listed_lines(
+        self, from_key: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The lines of listed data files, with the columns that ``from_key`` adds to a key.
+
+        A small listing is broadcast. Joining a large one would shuffle every line, so the keys
+        that it lacks are worked out instead. There are usually few enough to broadcast, or none.
+        """
+        # Without the barrier, Spark would repeat the tests of a file's name for each of its lines.
+        files = self.data_files.select(once(F.col("object_key")).alias("object_key"))
+        if scan_bytes(self.objects) <= _MAX_BROADCAST_LISTING_BYTES:
+            return self.all_lines.join(F.broadcast(from_key(files)), "object_key")
+        with_lines = self.all_lines.select("object_key").distinct()
+        strays = written_out(with_lines.join(files, "object_key", "left_anti"))
+        return from_key(splittable_join(self.all_lines, strays, ["object_key"], "left_anti"))
 
     def restore(self, root: str) -> FolderBucket:
         """Write the listed objects as files below ``root``, gzipped if their key ends in .gz.
@@ -149,7 +164,7 @@ class SnapshotBucket:
         spark = self.objects.sparkSession
         listed = self.objects.where(keys.is_file_path()).select("object_key")
         blocks = (
-            splittable_join(self.all_lines, self.data_files, ["object_key"], "left_semi")
+            self._listed_lines()
             .groupBy("object_key", _block().alias("block"))
             .agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("lines"))
             .selectExpr("object_key", "block", r"array_join(lines.line, '\n') || '\n' AS body")

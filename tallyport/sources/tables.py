@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyport import storage
 from tallyport.functions.url_rules import CONDITIONS, UrlRule, read_rules
+from tallyport.settings import DEFAULT_SIDECAR
 from tallyport.sources.bucket import LINE_SCHEMA
 
 _DELIVERY = "feed string, delivered_at timestamp_ntz"
@@ -44,10 +45,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class SettingTables:
-    """The three hand-kept tables that steer a run, each as Parquet or as CSV with a header."""
+    """The three hand-kept tables that steer a run, each as Parquet or as CSV with a header.
+
+    ``default_sidecar`` names the columns of datasets that have no sidecar of their own.
+    """
 
     spark: SparkSession
     folder: str
+    default_sidecar: str = DEFAULT_SIDECAR
 
     def _read(self, name: str) -> DataFrame:
         as_text = f"{self.folder}/{name}.csv"

@@ -12,12 +12,12 @@ from tallyport import storage
 from tallyport.functions import object_keys as keys
 from tallyport.layout import Dataset, across_feeds
 from tallyport.operators.parsing import REJECT_LAYOUT, ParsedLines, parsed_layout
-from tallyport.runtime import concurrently
+from tallyport.runtime import concurrently, written_out
 from tallyport.settings import TextFormat
 from tallyport.sinks.partitioned import BatchTable
 from tallyport.sinks.warehouse import Warehouse, physical_name
 from tallyport.sources.bucket import LINE_SCHEMA
-from tallyport.sources.folder import FolderBucket, small_file_settings
+from tallyport.sources.folder import FolderBucket, is_hidden_data, small_file_settings
 from tallyport.sources.snapshot import SnapshotBucket
 from tallyport.streaming.runner import StreamJob, catch_up
 
@@ -53,7 +53,10 @@ class LineTables:
         folder = table.warehouse.write_folder(table.name, parsed.rows(tally))
         if tally.get["n_invalid"]:
             self.quarantine.append(label, parsed.rejects())
-        table.commit(label, folder.path)
+        if tally.get["n_invalid"] < tally.get["n_lines"]:
+            table.commit(label, folder.path)
+        else:
+            folder.remove()
 
 
 def route_lines(lines: DataFrame, bucket: SnapshotBucket, outputs: LineTables) -> StreamJob:
@@ -77,19 +80,24 @@ def ingest_new_files(bucket: FolderBucket, outputs: LineTables, checkpoint: str)
     those files are first copied to a spool that the same stream follows. The spool is its own
     record of what has been copied, so no failure can make the two disagree.
     """
-    spark, job = bucket.spark, {}
+    folders = [folder for dataset in outputs.datasets for folder in dataset.folders]
+    hidden_files, job = written_out(bucket.list_files(folders).where(is_hidden_data())), {}
     for dataset in outputs.datasets:
         name = physical_name(dataset.name)
-        spool = f"{checkpoint}/{name}.spool"
-        storage.make_folder(spark, spool)
-        copied = spark.read.schema(LINE_SCHEMA).parquet(spool).select("object_key").distinct()
-        new_files = bucket.list_files(dataset.folders).join(copied, "object_key", "left_anti")
-        bucket.hidden_lines(new_files).write.mode("append").parquet(spool)
-        lines = (
-            bucket.line_stream(dataset.folders)
-            .unionByName(spark.readStream.schema(LINE_SCHEMA).parquet(spool))
-            .where(~keys.is_below(dataset.nested_folders))
-        )
+        own_files = hidden_files.where(keys.belongs_to(dataset))
+        spooled = _spool(bucket, own_files, f"{checkpoint}/{name}.spool")
+        lines = bucket.line_stream(dataset).unionByName(spooled)
         job[name] = lines.writeStream.foreachBatch(partial(outputs.append, dataset))
-    with small_file_settings(spark):
-        catch_up(spark, job, checkpoint)
+    with small_file_settings(bucket.spark):
+        catch_up(bucket.spark, job, checkpoint)
+
+
+def _spool(bucket: FolderBucket, files: DataFrame, folder: str) -> DataFrame:
+    """Copy the lines of the files that the spool doesn't hold yet, and follow it as a stream."""
+    spark = bucket.spark
+    storage.make_folder(spark, folder)
+    if not files.isEmpty():
+        copied = spark.read.schema(LINE_SCHEMA).parquet(folder).select("object_key").distinct()
+        new_lines = bucket.read_directly(files.join(copied, "object_key", "left_anti"))
+        new_lines.write.mode("append").parquet(folder)
+    return spark.readStream.schema(LINE_SCHEMA).parquet(folder)

@@ -1,16 +1,19 @@
 """Discovery and reading agree between a snapshot and the real files restored from it."""
 
 import gzip
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyport.layout import Dataset
 from tallyport.plans.registry import chosen, find_datasets
-from tallyport.runtime import local_frame
 from tallyport.settings import Selection
+from tallyport.sources.folder import FolderBucket
 from tallyport.sources.snapshot import SnapshotBucket
 from tallyport.sources.tables import SettingTables
 from tests import awkward
-from tests.support import assert_rows, write_tables
+from tests.support import assert_rows, physical_plan, write_files, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -25,10 +28,7 @@ def tree(snapshot, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def find(spark, awkward_tables):
-    settings = SettingTables(spark, awkward_tables)
-    return lambda bucket, *selection: find_datasets(
-        bucket, settings.column_types, settings.allowlist, *selection
-    )
+    return partial(find_datasets, settings=SettingTables(spark, awkward_tables))
 
 
 def test_the_greatest_sidecar_of_the_history_gives_both_feeds_their_layout(snapshot, find):
@@ -44,7 +44,7 @@ def test_the_greatest_sidecar_of_the_history_gives_both_feeds_their_layout(snaps
 
 def test_a_selection_names_datasets_exactly(snapshot, find):
     selection = Selection(only=("market$checkouts", "VIDEO$stream"), skip_feeds=("auto_upload",))
-    taken = chosen(find(snapshot, selection))
+    taken = chosen(find(snapshot, selection=selection))
     assert [(each.feed, each.name) for each in taken] == [("batch", "market$checkouts")]
 
 
@@ -58,6 +58,15 @@ def test_real_files_give_the_lines_of_their_snapshot(snapshot, tree, find):
             assert_rows(read(dataset).drop("line_no"), stored(dataset).drop("line_no"))
 
 
+def test_a_listing_too_large_to_broadcast_shuffles_no_line(snapshot, find, monkeypatch):
+    dataset = next(each for each in find(snapshot) if each.folders == ("batch/video/stream/",))
+    expected = snapshot.lines(dataset)
+    monkeypatch.setattr("tallyport.sources.snapshot._MAX_BROADCAST_LISTING_BYTES", 0)
+    lines = snapshot.lines(dataset)
+    assert_rows(lines, expected)
+    assert "hashpartitioning" not in physical_plan(lines)
+
+
 def snapshot_of_one_file(spark, folder, key, lines):
     listed = [{"object_key": key, "size_bytes": 1, "modified_at": awkward.EARLY}]
     rows = [{"object_key": key, "line_no": n, "line": line} for n, line in enumerate(lines)]
@@ -71,6 +80,20 @@ def test_a_long_file_is_restored_in_order(spark, tmp_path):
     assert gzip.decompress((tmp_path / "bucket" / key).read_bytes()).decode().splitlines() == lines
 
 
+def test_only_a_dominant_gzipped_file_is_shuffled_before_parsing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyport.sources.folder._MIN_BYTES_PER_TASK", 100)
+    monkeypatch.setattr("tallyport.sources.folder._MAX_WHOLE_BYTES_PER_TASK", 1000)
+    text = "".join(f"{number}\n" for number in range(4000))
+    files = {"batch/a/packed/d/f.gz": text, "batch/a/plain/d/f.txt": text}
+    bucket = FolderBucket(spark, write_files(tmp_path, files))
+    packed, plain = (
+        bucket.lines(Dataset("batch", name, (f"batch/a/{name}/",), (), n_bytes=len(text) // 2))
+        for name in ("packed", "plain")
+    )
+    assert packed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] == 1000
+    assert "Exchange" not in physical_plan(plain)
+
+
 def test_a_key_cannot_lead_out_of_the_bucket(spark, tmp_path):
     bucket = snapshot_of_one_file(spark, tmp_path, "batch/../../outside", ["x"])
     with pytest.raises(Exception, match="not a path inside the bucket"):
@@ -78,7 +101,10 @@ def test_a_key_cannot_lead_out_of_the_bucket(spark, tmp_path):
     assert not (tmp_path / "outside").exists()
 
 
-def test_an_unknown_type_in_the_dictionary_is_refused(spark, snapshot):
-    types = local_frame(spark, [("udate", "timestamp")], "column_name string, sql_type string")
-    with pytest.raises(ValueError, match="udate is declared timestamp"):
-        find_datasets(snapshot, types, local_frame(spark, [], "table_name string"))
+def test_an_unknown_type_is_refused_also_in_the_default_layout(spark, snapshot, tmp_path):
+    files = {
+        "column_types.csv": "column_name,sql_type\nat,timestamp",
+        "upload_allowlist.csv": "table_name",
+    }
+    with pytest.raises(ValueError, match="at is declared timestamp"):
+        find_datasets(snapshot, SettingTables(spark, write_files(tmp_path, files), "at|pageviews"))

@@ -56,6 +56,7 @@ def test_rows_that_differ_only_in_measures_are_duplicates(spark):
         "udate date, date date, city string, loanamount int, pageviews int",
     )
     assert_rows(checks.duplicated_dates({"loans": table}), [("loans", january(1)), ("loans", None)])
+    assert checks.duplicated_dates({"loans": table}, ["pageviews", "loanamount"]).count() == 3
 
 
 def test_filling_the_calendar_gives_every_series_every_day_once(spark):

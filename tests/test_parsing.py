@@ -73,6 +73,11 @@ def test_quoted_fields_may_hold_the_delimiter(spark):
     assert_rows(parsed.rows(), [(date(2024, 1, 1), 'a,"b', 1), (date(2024, 1, 2), None, None)])
 
 
+def test_lengths_can_be_counted_in_bytes(spark):
+    parsed = parse(spark, ["|ÄÖx|", "|ÄÖÜ|"], text_format=TextFormat(count_bytes=True))
+    assert_rows(parsed.rows(), [(None, "ÄÖx", None)])
+
+
 def test_a_line_is_split_once_and_nothing_is_shuffled(spark):
     plan = physical_plan(parse(spark, VALID).rows())
     assert "Exchange" not in plan

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyport import queries, runtime
 from tallyport.operators.skew import with_group_values
-from tests.support import physical_plan
+from tests.support import assert_rows, physical_plan
 
 JOBS = queries.by_name()
 
@@ -53,9 +53,12 @@ def test_a_heavy_group_is_split_among_tasks(spark):
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     rows = session.range(50_000, numPartitions=8).selectExpr("if(id % 50 = 0, id, 0) AS key", "id")
-    counted = with_group_values(rows, ["key"], F.count("*").alias("n")).groupBy("key", "n").count()
-    assert {row[1:] for row in counted.collect()} == {(49_001, 49_001), (1, 1)}
-    assert "skew=true" in physical_plan(counted)
+    counted = with_group_values(rows, ["key"], F.count("*").alias("n_rows"))
+    # The ids have to pass through the join, or the heavy key's rows compress to almost nothing.
+    groups = counted.groupBy("key", "n_rows").max("id")
+    singles = [(key, 1, key) for key in range(50, 50_000, 50)]
+    assert_rows(groups, [(0, 49_001, 49_999), *singles])
+    assert "skew=true" in physical_plan(groups)
 
 
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):

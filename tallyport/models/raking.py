@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyport.functions.measures import month_start
+from tallyport.runtime import spread
 
 
 def raking_weights(traffic: DataFrame, dimensions: Sequence[str], sweeps: int = 20) -> DataFrame:
@@ -46,6 +47,7 @@ def raking_weights(traffic: DataFrame, dimensions: Sequence[str], sweeps: int =
     return (
         cells.withColumn("overall", visitors_by())
         .withColumns({f"{name}_share": visitors_by(name) / F.col("overall") for name in dimensions})
+        .transform(spread, "topic", "month_start")
         .groupBy("topic", "month_start")
         .applyInPandas(fit, f"{cells.schema.toDDL()}, weight double")
     )

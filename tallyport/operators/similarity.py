@@ -12,11 +12,12 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyport.functions.barrier import once
 from tallyport.functions.fingerprint import FINGERPRINT, fingerprint
 from tallyport.operators.components import connected_components
 from tallyport.operators.duplicates import repeats_by_file
 from tallyport.operators.skew import join_slices, sliced, with_group_values
-from tallyport.runtime import written_out
+from tallyport.runtime import spread, written_out
 
 _LINES_PER_BLOCK = 65_536
 
@@ -24,7 +25,7 @@ _LINES_PER_BLOCK = 65_536
 _BANDS = 16
 _BAND_HASHES = 6
 
-# A theta sketch of 2**11 hashes is exact up to that many lines and within 0.05 beyond.
+# A theta sketch of 2**11 hashes is exact up to that many lines, and off by about 0.02 beyond.
 _SKETCH_BITS = 11
 
 
@@ -102,6 +103,7 @@ def similar_files(lines: DataFrame, threshold: float = 0.7) -> DataFrame:
             F.theta_sketch_agg("line_hash", _SKETCH_BITS).alias("sketch"),
             F.expr(f"array({', '.join(bands)}) AS bands"),
         )
+        .withColumn("size", F.theta_sketch_estimate("sketch"))
         .withColumn("content", F.unhex(F.sha2("sketch", 256)))
     )
     copies = sliced(files.select("object_key", "content"), "content", "object_key")
@@ -131,17 +133,18 @@ def _similar_contents(files: DataFrame, threshold: float) -> DataFrame:
     banded = samples.selectExpr("sample.object_key", "explode(sample.bands) AS band")
     shared = sliced(banded, "band", "object_key").where("n_members > 1")
     others = shared.selectExpr("band", "slice", "object_key AS other_key")
-    sketches = files.select("object_key", "content", "sketch")
+    sketches = files.select("object_key", "content", "sketch", "size")
     in_both = F.theta_sketch_estimate(F.theta_intersection("sketch", "other_sketch"))
-    in_either = F.theta_sketch_estimate(F.theta_union("sketch", "other_sketch", _SKETCH_BITS + 1))
     return (
         join_slices(shared, others, "band")
         .where("object_key < other_key")
         .select("object_key", "other_key")
         .distinct()
+        .transform(spread, "object_key")
         .join(sketches, "object_key")
-        .join(sketches.toDF("other_key", "other", "other_sketch"), "other_key")
-        .select("content", "other", F.least(in_both / in_either, F.lit(1.0)).alias("similarity"))
+        .join(sketches.toDF("other_key", "other", "other_sketch", "other_size"), "other_key")
+        .withColumn("in_both", once(F.least(in_both, "size", "other_size")))
+        .selectExpr("content", "other", "in_both / (size + other_size - in_both) AS similarity")
         .where(F.col("similarity") >= threshold)
     )
 

@@ -8,8 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyport.runtime import spread
+
 # A join meets the members of a large group in slices of about this many.
-_SLICE_MEMBERS = 256
+_SLICE_MEMBERS = 64
 
 
 def splittable_join(
@@ -42,9 +44,13 @@ def sliced(members: DataFrame, group: str, member: str) -> DataFrame:
 
 
 def join_slices(rows: DataFrame, members: DataFrame, group: str) -> DataFrame:
-    """Join rows that know their group's ``n_slices`` to its ``sliced`` members, slice by slice."""
+    """Join rows that know their group's ``n_slices`` to its ``sliced`` members, slice by slice.
+
+    The slices are shared out by hand, since Spark sizes tasks by their input and not their output.
+    """
     every_slice = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1))
-    return rows.withColumn("slice", every_slice).join(members, [group, "slice"])
+    by_slice = spread(rows.withColumn("slice", every_slice), group, "slice")
+    return by_slice.join(members, [group, "slice"])
 
 
 def distinct_stream(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyport.layout import Dataset
 from tallyport.plans.registry import chosen, find_datasets
+from tallyport.runtime import union_all
 from tallyport.settings import Selection
 from tallyport.sources.folder import FolderBucket
 from tallyport.sources.snapshot import SnapshotBucket
@@ -48,14 +49,18 @@ def test_a_selection_names_datasets_exactly(snapshot, find):
     assert [(each.feed, each.name) for each in taken] == [("batch", "market$checkouts")]
 
 
+def lines_by_dataset(lines_of, datasets):
+    named = (lines_of(dataset).withColumn("name", F.lit(dataset.name)) for dataset in datasets)
+    return union_all(named).drop("line_no")
+
+
 def test_real_files_give_the_lines_of_their_snapshot(snapshot, tree, find):
     datasets = find(tree)
     assert [(d.name, d.folders, d.layout, d.n_files) for d in datasets] == [
         (d.name, d.folders, d.layout, d.n_files) for d in find(snapshot)
     ]
     with snapshot.line_reader(datasets) as stored, tree.line_reader(datasets) as read:
-        for dataset in datasets:
-            assert_rows(read(dataset).drop("line_no"), stored(dataset).drop("line_no"))
+        assert_rows(lines_by_dataset(read, datasets), lines_by_dataset(stored, datasets))
 
 
 def test_a_listing_too_large_to_broadcast_shuffles_no_line(snapshot, find, monkeypatch):

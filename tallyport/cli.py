@@ -165,4 +165,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyport").setLevel(logging.INFO)
-    args.command(session_builder().getOrCreate(), args)
+    # Only the ready-made jobs can do without a catalog that outlasts the application.
+    builder = session_builder() if args.command is job else session_builder().enableHiveSupport()
+    args.command(builder.getOrCreate(), args)

@@ -79,9 +79,10 @@ class BatchTable(_PartitionedTable):
 
     def create(self, layout: Layout) -> BatchTable:
         """Create the table unless it exists. Appending under another layout is an error."""
-        if self.exists() and layout_of(self.read()) != layout:
+        if not self.exists():
+            self._create(layout, "batch")
+        elif layout_of(self.read()) != layout:
             raise ValueError(f"{self.name} exists with other columns; load it into a new table")
-        self._create(layout, "batch")
         return self
 
     def append(self, batch: str, rows: DataFrame) -> None:

@@ -38,6 +38,9 @@ from tallyport.storage import OwnFolder
 # As Parquet, this is the listing of some 200,000 objects.
 _MAX_BROADCAST_LISTING_BYTES = 2 * 2**20
 
+# Filtering a scan by more folders than this costs more than it skips.
+_MAX_FILTERED_FOLDERS = 8
+
 # A file's lines are put in order in blocks of this many line numbers, each on its own.
 _LINES_PER_BLOCK = 4096
 
@@ -95,7 +98,7 @@ class SnapshotBucket:
         return self.objects.where(keys.is_file_path() & (keys.kind() == keys.DATA))
 
     def lines(self, dataset: Dataset) -> DataFrame:
-        return self.below(dataset.folders)._numbered_lines([dataset]).drop("dataset_no")
+        return self._numbered_lines([dataset]).drop("dataset_no")
 
     def mixed_lines(self, datasets: Sequence[Dataset]) -> MixedLines:
         """The lines of all these datasets, from one scan."""
@@ -135,9 +138,10 @@ class SnapshotBucket:
         owners = F.expr(f"CAST(map({entries}) AS map<string, int>)")
         depths = (keys.SUBTABLE_DEPTH, keys.TABLE_DEPTH)
         owner = once(F.coalesce(*(owners[keys.folder(depth)] for depth in depths)))
-        return self._listed_lines(lambda rows: rows.withColumn("dataset_no", owner)).where(
-            "dataset_no >= 0"
-        )
+        folders = [folder for dataset in datasets for folder in dataset.folders]
+        part = self.below(folders) if len(folders) <= _MAX_FILTERED_FOLDERS else self
+        numbered = part._listed_lines(lambda rows: rows.withColumn("dataset_no", owner))
+        return numbered.where("dataset_no >= 0")
 
     def _listed_lines(
         self, from_key: Callable[[DataFrame], DataFrame] = lambda rows: rows

@@ -21,6 +21,7 @@ from tallyport.sinks.database import Database
 from tallyport.sinks.target import Target
 from tallyport.sinks.warehouse import Warehouse
 from tallyport.sources.folder import FolderBucket
+from tallyport.sources.snapshot import write_snapshot
 from tallyport.sources.tables import SettingTables
 from tallyport.streaming.deliveries import LineTables, ingest_new_files
 
@@ -65,6 +66,12 @@ def archive(spark: SparkSession, args: Namespace) -> None:
     archive_deliveries(bucket, datasets, warehouse, file_bytes, text_format=_text_format(args))
 
 
+def snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Keep the bucket and the settings as tables, for the jobs that audit the delivered files."""
+    write_snapshot(FolderBucket(spark, args.bucket), args.tables)
+    SettingTables(spark, args.settings).copy_to(args.tables)
+
+
 def job(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made job over a folder of Parquet tables."""
     result = queries.by_name()[args.name](spark, args.tables)
@@ -116,6 +123,11 @@ def _add_bucket_arguments(parser: ArgumentParser) -> None:
     add = parser.add_argument
     add("--bucket", required=True, help="the folder that holds the two feeds")
     add("--settings", required=True, help="the folder of the types, allow-list and URL rules")
+
+
+def _add_load_arguments(parser: ArgumentParser) -> None:
+    _add_bucket_arguments(parser)
+    add = parser.add_argument
     add("--only", nargs="+", default=(), metavar="DATASET", help="take these datasets only")
     add("--skip-feeds", nargs="+", default=(), choices=FEEDS)
     add("--delimiter", default=TextFormat.delimiter)
@@ -144,16 +156,18 @@ def _add_run_arguments(parser: ArgumentParser) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyport", description=__doc__)
     subparsers, commands = parser.add_subparsers(required=True), {}
-    for command in (refresh, ingest, archive, job, unused):
+    for command in (refresh, ingest, archive, snapshot, job, unused):
         commands[command] = subparsers.add_parser(command.__name__, help=command.__doc__)
         commands[command].set_defaults(command=command)
     for command in (refresh, ingest, archive):
-        _add_bucket_arguments(commands[command])
+        _add_load_arguments(commands[command])
     _add_run_arguments(commands[refresh])
     commands[ingest].add_argument("--into", **_PLACE)
     commands[ingest].add_argument("--checkpoint", required=True, help="where progress is kept")
     commands[archive].add_argument("--into", **_PLACE)
     commands[archive].add_argument("--file-megabytes", type=int, default=256)
+    _add_bucket_arguments(commands[snapshot])
+    commands[snapshot].add_argument("--tables", required=True, help="the folder to write them to")
     commands[job].add_argument("name", choices=sorted(queries.by_name()), metavar="NAME")
     commands[job].add_argument("--tables", required=True, help="the folder of NAME.parquet tables")
     commands[job].add_argument("--output", help="a new folder for the result; else a preview")

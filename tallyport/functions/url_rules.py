@@ -56,10 +56,10 @@ class UrlRule:
 def read_rules(rules: DataFrame) -> list[UrlRule]:
     """Rules from a table with a ``rule_id`` and one column per condition, null where unused."""
     names = [name for name in CONDITIONS if name in rules.columns]
-    rows = sorted(collect_bounded(rules, "URL rules", MAX_RULES), key=lambda row: int(row.rule_id))
+    rows = sorted(collect_bounded(rules, "URL rules", MAX_RULES), key=lambda row: row.rule_id)
     return [
         UrlRule(
-            int(row.rule_id),
+            row.rule_id,
             tuple(Condition(name, row[name]) for name in names if row[name] is not None),
         )
         for row in rows

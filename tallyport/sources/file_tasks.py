@@ -1,7 +1,7 @@
 """Tasks that touch files which Spark's own readers and writers can't.
 
-Spark neither lists nor reads names that start with a dot or an underscore, and it chooses the
-names of the files that it writes. These functions run on executors through ``mapInArrow``.
+Spark neither lists nor reads names that start with a dot or an underscore, doesn't number lines,
+and chooses the names of the files that it writes. These functions run through ``mapInArrow``.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from collections.abc import Iterator
 from itertools import groupby, islice
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 
 Batches = Iterator[pa.RecordBatch]
@@ -98,6 +100,21 @@ def read_lines(root: str, batches: Batches) -> Batches:
                 )
 
 
+def number_lines(batches: Batches) -> Batches:
+    """Add to each ``line_no`` the line's place, from 1, among the rows of its ``piece``."""
+    piece, n_seen = None, 0
+    for batch in filter(len, batches):
+        runs, places = pc.run_end_encode(batch["piece"]), []
+        for name, length in zip(runs.values.to_pylist(), np.diff(runs.run_ends, prepend=0)):
+            n_before = n_seen if name == piece else 0
+            piece, n_seen = name, n_before + int(length)
+            places.append(np.arange(n_before + 1, n_seen + 1))
+        numbers = pc.add(batch["line_no"], np.concatenate(places))
+        yield pa.record_batch(
+            {"object_key": batch["object_key"], "line_no": numbers, "line": batch["line"]}
+        )
+
+
 def write_files(root: str, batches: Batches) -> Batches:
     """Stream consecutive ``(object_key, text)`` rows into their files and yield the keys written.
 

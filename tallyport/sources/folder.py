@@ -126,6 +126,26 @@ class FolderBucket:
         lines = self._data_lines(reader.text(f"{glob_literal(self.root)}/{{{choices}}}"))
         return lines.where(~_is_hidden() & ~keys.is_below(dataset.nested_folders))
 
+    def numbered_lines(self) -> DataFrame:
+        """The lines of all data files under the feeds, with a ``line_no`` that orders each file's.
+
+        Lines count from 1. Where Spark splits a large file, each later piece counts on from its
+        byte offset, which keeps the order without a shuffle or a second pass.
+        """
+        roots = [f"{self.root}/{feed}" for feed in FEEDS]
+        parts = [self.read_directly(self.objects.where(is_hidden_data()))]
+        if paths := [glob_literal(root) for root in roots if storage.exists(self.spark, root)]:
+            text = self.spark.read.options(**_TEXT_OPTIONS).text(paths)
+            # A line that starts right at a piece's offset still belongs to the piece before.
+            offset = "_metadata.file_block_start + least(_metadata.file_block_start, 1)"
+            parts.append(
+                self._data_lines(text, line_no=offset)
+                .where(~_is_hidden())
+                .withColumn("piece", F.xxhash64("object_key", "line_no"))
+                .mapInArrow(file_tasks.number_lines, LINE_SCHEMA)
+            )
+        return stack(self.spark, parts, LINE_SCHEMA)
+
     def read_directly(self, files: DataFrame) -> DataFrame:
         """The lines of the files at ``object_key``, whatever their names, each read by one task."""
         return spread(files.select("object_key"), "object_key").mapInArrow(
@@ -159,7 +179,7 @@ class FolderBucket:
         )
         return collect_bounded(folders.where("folder IS NOT NULL"), "table folders")
 
-    def _data_lines(self, text: DataFrame) -> DataFrame:
+    def _data_lines(self, text: DataFrame, line_no: str = "NULL") -> DataFrame:
         """Name the rows of a text scan, batch or streaming, by their key and keep the data files'.
 
         The filter reads only file metadata, so sidecars and markers are never opened.
@@ -168,7 +188,7 @@ class FolderBucket:
         decoded = f"if(contains({path}, '%'), url_decode(replace({path}, '+', '%2B')), {path})"
         return text.where(keys.kind("_metadata.file_name") == keys.DATA).selectExpr(
             f"substring({decoded}, {len(self.root) + 2}) AS object_key",
-            "CAST(NULL AS BIGINT) AS line_no",
+            f"CAST({line_no} AS BIGINT) AS line_no",
             "value AS line",
         )
 

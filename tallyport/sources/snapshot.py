@@ -31,10 +31,12 @@ from tallyport.runtime import (
 )
 from tallyport.sources import file_tasks
 from tallyport.sources.bucket import LINE_SCHEMA, LineReader
-from tallyport.sources.folder import FolderBucket
-from tallyport.sources.tables import read_table
+from tallyport.sources.folder import FolderBucket, small_file_settings
+from tallyport.sources.tables import read_table, write_table
 from tallyport.storage import OwnFolder
 
+_TABLES = ("feed_objects", "feed_sidecars", "feed_lines")
+
 # As Parquet, this is the listing of some 200,000 objects.
 _MAX_BROADCAST_LISTING_BYTES = 2 * 2**20
 
@@ -67,8 +69,7 @@ class SnapshotBucket:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> SnapshotBucket:
-        names = ("feed_objects", "feed_sidecars", "feed_lines")
-        return cls(*(read_table(spark, folder, name) for name in names))
+        return cls(*(read_table(spark, folder, name) for name in _TABLES))
 
     def where(self, condition: Column) -> SnapshotBucket:
         """The bucket with only the objects whose listing entry meets the condition."""
@@ -188,3 +189,12 @@ class SnapshotBucket:
             .save()
         )
         return FolderBucket(spark, root)
+
+
+def write_snapshot(bucket: FolderBucket, folder: str) -> None:
+    """Keep what is under a real bucket's feeds as three new tables in ``folder``."""
+    sidecars = bucket.objects.where(keys.kind() == keys.SIDECAR).select("object_key")
+    with small_file_settings(bucket.spark):
+        tables = (bucket.objects, bucket.with_bodies(spread(sidecars)), bucket.numbered_lines())
+        for name, rows in zip(_TABLES, tables):
+            write_table(rows, folder, name)

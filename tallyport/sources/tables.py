@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyport import storage
 from tallyport.functions.url_rules import CONDITIONS, UrlRule, read_rules
+from tallyport.layout import Field, Layout
+from tallyport.operators.relational import pick_columns
 from tallyport.settings import DEFAULT_SIDECAR
 from tallyport.sources.bucket import LINE_SCHEMA
 
@@ -39,10 +41,19 @@ SCHEMAS = {
 }
 
 
+def table_layout(name: str) -> Layout:
+    return tuple(Field(*column.split()) for column in SCHEMAS[name].split(","))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def write_table(rows: DataFrame, folder: str, name: str) -> None:
+    """Write a new table. One that is already there is an error."""
+    rows.write.parquet(f"{folder}/{name}.parquet")
+
+
 @dataclass(frozen=True)
 class SettingTables:
     """The three hand-kept tables that steer a run, each as Parquet or as CSV with a header.
@@ -56,9 +67,12 @@ class SettingTables:
 
     def _read(self, name: str) -> DataFrame:
         as_text = f"{self.folder}/{name}.csv"
-        if storage.exists(self.spark, as_text):
-            return self.spark.read.csv(as_text, header=True)
-        return read_table(self.spark, self.folder, name)
+        if not storage.exists(self.spark, as_text):
+            return read_table(self.spark, self.folder, name)
+        rows, layout = self.spark.read.csv(as_text, header=True), table_layout(name)
+        if unknown := set(rows.columns) - {field.name for field in layout}:
+            raise ValueError(f"{as_text} has unknown columns: {', '.join(sorted(unknown))}")
+        return pick_columns(rows, layout)
 
     @cached_property
     def column_types(self) -> DataFrame:
@@ -74,3 +88,8 @@ class SettingTables:
     def checkout_rules(self) -> list[UrlRule]:
         """The addresses that mean a finished purchase."""
         return read_rules(self._read("checkout_rules"))
+
+    def copy_to(self, folder: str) -> None:
+        """Write the three tables into another folder, as Parquet."""
+        for name in ("column_types", "upload_allowlist", "checkout_rules"):
+            write_table(self._read(name), folder, name)

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from tallyport.sources.tables import SCHEMAS
+from tallyport.sources.tables import SCHEMAS, table_layout
 
 EXAMPLE_SETTINGS = str(Path(__file__).parent.parent / "examples" / "settings")
 
@@ -35,8 +35,7 @@ _ARROW_TYPES = {
 
 
 def arrow_schema(table: str) -> pa.Schema:
-    columns = (column.split() for column in SCHEMAS[table].split(","))
-    return pa.schema((name, _ARROW_TYPES[sql_type]) for name, sql_type in columns)
+    return pa.schema((name, _ARROW_TYPES[sql_type]) for name, sql_type in table_layout(table))
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:

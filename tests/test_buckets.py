@@ -1,17 +1,19 @@
 """Discovery and reading agree between a snapshot and the real files restored from it."""
 
 import gzip
+from collections import defaultdict
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyport.functions import object_keys as keys
 from tallyport.layout import Dataset
 from tallyport.plans.registry import chosen, find_datasets
 from tallyport.runtime import union_all
 from tallyport.settings import Selection
 from tallyport.sources.folder import FolderBucket
-from tallyport.sources.snapshot import SnapshotBucket
+from tallyport.sources.snapshot import SnapshotBucket, write_snapshot
 from tallyport.sources.tables import SettingTables
 from tests import awkward
 from tests.support import assert_rows, physical_plan, write_files, write_tables
@@ -72,6 +74,32 @@ def test_a_listing_too_large_to_broadcast_shuffles_no_line(snapshot, find, monke
     assert "hashpartitioning" not in physical_plan(lines)
 
 
+def contents(bucket):
+    """The text of each sidecar and the ordered lines of each data file under the feeds."""
+    listed = bucket.all_lines.join(bucket.data_files.where(keys.is_under_feed()), "object_key")
+    files = defaultdict(list, bucket.sidecars.collect())
+    for row in listed.orderBy("line_no").collect():
+        files[row.object_key].append(row.line)
+    return files
+
+
+def test_a_snapshot_of_the_restored_files_holds_what_the_first_did(spark, snapshot, tree, tmp_path):
+    write_snapshot(tree, str(tmp_path))
+    assert contents(SnapshotBucket.read(spark, str(tmp_path))) == contents(snapshot)
+
+
+def test_lines_keep_their_order_across_splits_and_batches(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 300)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    lines = [""] * 700 + [str(number) for number in range(300)]
+    files = dict.fromkeys(["batch/split.txt", "batch/whole.gz"], "\n".join(lines))
+    rows = sorted(FolderBucket(session, write_files(tmp_path, files)).numbered_lines().collect())
+    assert [row.line for row in rows] == lines * 2
+    assert len({row[:2] for row in rows}) == 2000
+    assert [row.line_no for row in rows[1000:]] == list(range(1, 1001))
+
+
 def snapshot_of_one_file(spark, folder, key, lines):
     listed = [{"object_key": key, "size_bytes": 1, "modified_at": awkward.EARLY}]
     rows = [{"object_key": key, "line_no": n, "line": line} for n, line in enumerate(lines)]

@@ -9,7 +9,7 @@ from tallyport.operators import checkouts
 from tallyport.operators.relational import pick_columns
 from tallyport.runtime import local_frame
 from tallyport.sources.tables import SettingTables
-from tests.support import EXAMPLE_SETTINGS, assert_rows
+from tests.support import EXAMPLE_SETTINGS, assert_rows, write_files
 
 # Each address with the first rule that catches it and the number that do.
 CAUGHT = {
@@ -66,6 +66,12 @@ def test_no_rules_match_nothing_and_a_rule_without_conditions_matches_all(spark)
     assert checkouts.match_url_rules(hits, [UrlRule(1, ())]).count() == len(MISSED)
 
 
+def test_a_misspelt_condition_is_refused_rather_than_ignored(spark, tmp_path):
+    folder = write_files(tmp_path, {"checkout_rules.csv": "rule_id,path_equal\n1,/done"})
+    with pytest.raises(ValueError, match="unknown columns: path_equal"):
+        list(SettingTables(spark, folder).checkout_rules)
+
+
 def test_a_total_beyond_32_bits_fails_even_without_ansi_mode(spark, rules):
     session = spark.newSession()
     session.conf.set("spark.sql.ansi.enabled", "false")

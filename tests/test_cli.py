@@ -3,6 +3,7 @@
 import pytest
 
 from tallyport.cli import main
+from tallyport.queries.loading import load_blockers
 from tallyport.sinks.database import Database
 from tests.support import EXAMPLE_SETTINGS, SMALL_BUCKET, assert_rows, write_files
 
@@ -33,6 +34,13 @@ def test_ingest_and_archive_hold_the_same_rows(spark, bucket, tmp_path):
     assert_rows(taken, spark.table("kept.video__stream").drop("month_start"))
 
 
+def test_a_snapshot_lets_the_audit_jobs_see_real_files(spark, bucket, tmp_path):
+    write_files(tmp_path / "bucket", {"batch/video/stream/d1/b.txt": "2014-12-28|e|1\nheader\n"})
+    main(["snapshot", *bucket, "--tables", f"{tmp_path}/tables"])
+    blockers = load_blockers(spark, f"{tmp_path}/tables")
+    assert_rows(blockers, [("video$stream", "batch/video/stream/d1/b.txt", 2, 1, 2)])
+
+
 def test_a_job_writes_to_a_new_folder_and_never_over_an_old_one(spark, data_folder, tmp_path):
     output = str(tmp_path / "result")
     arguments = ["job", "daily_totals", "--tables", f"{data_folder}/sf0.001", "--output", output]

@@ -11,7 +11,7 @@ import io
 import re
 import uuid
 from collections.abc import Iterator
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -87,17 +87,19 @@ def add_bodies(root: str, batches: Batches) -> Batches:
 def read_lines(root: str, batches: Batches) -> Batches:
     """Stream the lines of the file that each ``object_key`` names."""
     system, base = _open_root(root)
-    for key in (key for batch in batches for key in batch["object_key"].to_pylist()):
-        with _open_text(system, f"{base}/{key}") as text:
-            numbered = enumerate(text, start=1)
-            while chunk := list(islice(numbered, _ROWS_PER_BATCH)):
-                yield pa.record_batch(
-                    {
-                        "object_key": [key] * len(chunk),
-                        "line_no": [number for number, _ in chunk],
-                        "line": [line.removesuffix("\n") for _, line in chunk],
-                    }
-                )
+
+    def lines_of(key: str) -> Iterator[tuple[str, int, str]]:
+        try:
+            with _open_text(system, f"{base}/{key}") as text:
+                for number, line in enumerate(text, start=1):
+                    yield key, number, line.removesuffix("\n")
+        except OSError as error:
+            raise OSError(f"could not read {key}: {error}") from error
+
+    keys = (key for batch in batches for key in batch["object_key"].to_pylist())
+    lines = chain.from_iterable(map(lines_of, keys))
+    while chunk := list(islice(lines, _ROWS_PER_BATCH)):
+        yield pa.record_batch(list(zip(*chunk)), names=["object_key", "line_no", "line"])
 
 
 def number_lines(batches: Batches) -> Batches:

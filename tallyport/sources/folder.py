@@ -15,6 +15,7 @@ from tallyport.functions import object_keys as keys
 from tallyport.functions.quoting import glob_literal
 from tallyport.layout import Dataset
 from tallyport.runtime import (
+    MAX_PLANNING_ROWS,
     collect_bounded,
     local_frame,
     session_settings,
@@ -33,6 +34,10 @@ _SKIPPED_PARTS = ("/.", "/_", ":")
 # Endings that make Spark's text source skip a file or take it for compressed. Only .gz is.
 _MISREAD_ENDINGS = ("._COPYING_", ".bz2", ".deflate", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
 
+# The text source takes 2 ms to open a file, as long as it takes to parse some 30 kB.
+_MANY_FILES = 500
+_TINY_FILE_BYTES = 64 * 2**10
+
 # Spark gives even a tiny dataset a task per core, and each would write a file of its own.
 _MIN_BYTES_PER_TASK = 2**20
 
@@ -73,6 +78,8 @@ class FolderBucket:
 
     Data files go through Spark's text source, which splits large plain files and packs small
     ones. The few that it can't see are read by Arrow tasks, so that no delivery is silently lost.
+    So are those of a dataset with very many tiny files, which the text source is slow to open and
+    would have to list a second time, all in one process.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -132,18 +139,16 @@ class FolderBucket:
         Lines count from 1. Where Spark splits a large file, each later piece counts on from its
         byte offset, which keeps the order without a shuffle or a second pass.
         """
-        roots = [f"{self.root}/{feed}" for feed in FEEDS]
-        parts = [self.read_directly(self.objects.where(is_hidden_data()))]
-        if paths := [glob_literal(root) for root in roots if storage.exists(self.spark, root)]:
-            text = self.spark.read.options(**_TEXT_OPTIONS).text(paths)
-            # A line that starts right at a piece's offset still belongs to the piece before.
-            offset = "_metadata.file_block_start + least(_metadata.file_block_start, 1)"
-            parts.append(
-                self._data_lines(text, line_no=offset)
-                .where(~_is_hidden())
-                .withColumn("piece", F.xxhash64("object_key", "line_no"))
-                .mapInArrow(file_tasks.number_lines, LINE_SCHEMA)
-            )
+        feeds = [feed for feed in FEEDS if storage.exists(self.spark, f"{self.root}/{feed}")]
+        # A line that starts right at a piece's offset still belongs to the piece before.
+        offset = "_metadata.file_block_start + least(_metadata.file_block_start, 1)"
+        parts = [
+            lines.where(~_is_hidden())
+            .withColumn("piece", F.xxhash64("object_key", "line_no"))
+            .mapInArrow(file_tasks.number_lines, LINE_SCHEMA)
+            for lines in self._scan(feeds, line_no=offset)
+        ]
+        parts.append(self.read_directly(self.objects.where(is_hidden_data())))
         return stack(self.spark, parts, LINE_SCHEMA)
 
     def read_directly(self, files: DataFrame) -> DataFrame:
@@ -154,19 +159,33 @@ class FolderBucket:
 
     def _lines(self, whole_files: Sequence[Row], dataset: Dataset) -> DataFrame:
         own = [row for row in whole_files if any(f.startswith(row.folder) for f in dataset.folders)]
+        files = self.objects.where(keys.belongs_to(dataset) & (keys.kind() == keys.DATA))
+        if dataset.n_files > max(_MANY_FILES, dataset.n_bytes // _TINY_FILE_BYTES):
+            parts = self._read_by_listing(files, dataset.n_bytes)
+        else:
+            parts = self._scan(_outermost(dataset.folders))
+            if any(row.has_hidden for row in own):
+                parts = [part.where(~_is_hidden()) for part in parts]
+                parts.append(self.read_directly(files.where(_is_hidden())))
+        lines = stack(self.spark, parts, LINE_SCHEMA).where(~keys.is_below(dataset.nested_folders))
+        return _balanced(lines, dataset.n_bytes, max((row.max_bytes for row in own), default=0))
+
+    def _read_by_listing(self, files: DataFrame, n_bytes: int) -> list[DataFrame]:
+        """Leave only large files to the text source. The size that counts bounds their number."""
+        large_bytes = max(_MIN_BYTES_PER_TASK, n_bytes // MAX_PLANNING_ROWS)
+        is_large = (F.col("size_bytes") > large_bytes) & ~_is_hidden()
+        large = [row.object_key for row in collect_bounded(files.where(is_large), "large files")]
+        return [*self._scan(large), self.read_directly(files.where(~is_large))]
+
+    def _scan(self, places: Sequence[str], line_no: str = "NULL") -> list[DataFrame]:
+        """A text scan of these files or folders, unless Spark can see none of them."""
         paths = [
-            glob_literal(f"{self.root}/{folder}")
-            for folder in _outermost(dataset.folders)
-            if not any(part in folder for part in _SKIPPED_PARTS)
+            glob_literal(f"{self.root}/{place}")
+            for place in places
+            if not any(part in place for part in _SKIPPED_PARTS)
         ]
         reader = self.spark.read.options(**_TEXT_OPTIONS)
-        parts = [self._data_lines(reader.text(paths))] if paths else []
-        if any(row.has_hidden for row in own):
-            hidden_files = self.objects.where(keys.belongs_to(dataset) & is_hidden_data())
-            parts = [part.where(~_is_hidden()) for part in parts]
-            parts.append(self.read_directly(hidden_files))
-        lines = stack(self.spark, parts, LINE_SCHEMA).where(~keys.is_below(dataset.nested_folders))
-        return _balanced(lines, dataset.n_bytes, max((row.max_bytes for row in own), default=0))
+        return [self._data_lines(reader.text(paths), line_no)] if paths else []
 
     @cached_property
     def _whole_files(self) -> list[Row]:

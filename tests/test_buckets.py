@@ -56,7 +56,11 @@ def lines_by_dataset(lines_of, datasets):
     return union_all(named).drop("line_no")
 
 
-def test_real_files_give_the_lines_of_their_snapshot(snapshot, tree, find):
+@pytest.mark.parametrize("by_listing", [False, True])
+def test_real_files_give_the_lines_of_their_snapshot(snapshot, tree, find, monkeypatch, by_listing):
+    if by_listing:
+        monkeypatch.setattr("tallyport.sources.folder._MANY_FILES", 1)
+        monkeypatch.setattr("tallyport.sources.folder._MIN_BYTES_PER_TASK", 45)
     datasets = find(tree)
     assert [(d.name, d.folders, d.layout, d.n_files) for d in datasets] == [
         (d.name, d.folders, d.layout, d.n_files) for d in find(snapshot)

@@ -106,7 +106,7 @@ class FolderBucket:
 
     @cached_property
     def objects(self) -> DataFrame:
-        """The files under the feeds, listed once so that every step of a run sees the same."""
+        """The files under the feeds, listed at first use and kept in the shared folder."""
         return written_out(self.list_files([f"{feed}/" for feed in FEEDS]))
 
     def with_bodies(self, rows: DataFrame) -> DataFrame:
@@ -213,7 +213,7 @@ class FolderBucket:
 
 
 def _balanced(lines: DataFrame, n_bytes: int, max_whole_bytes: int) -> DataFrame:
-    """Lines in tasks of a sensible size. They are shuffled only if one file would hold all up."""
+    """Lines in tasks of a sensible size, shuffled only if one file would hold up the rest."""
     cores = task_count(lines.sparkSession)
     if max_whole_bytes > max(_MAX_WHOLE_BYTES_PER_TASK, 2 * n_bytes // cores):
         return lines.repartition(min(cores, n_bytes // _MIN_BYTES_PER_TASK + 1))

@@ -1,4 +1,4 @@
-"""URL rules decide which page hits are finished purchases."""
+"""URL rules decide which page hits are finished purchases. All addresses are made up."""
 
 from datetime import date
 
@@ -15,7 +15,7 @@ from tests.support import EXAMPLE_SETTINGS, assert_rows, write_files
 CAUGHT = {
     (None, "/xo/view", "success"): (1, 1),
     ("mbuy.auction.example", "/xo/view", "success"): (1, 2),
-    ("CHECKOUT.payments.auction.de", "/ws/auctionisapi.dll", "success"): (2, 1),
+    ("CHECKOUT.payments.uk.auction.example", "/ws/auctionisapi.dll", "success"): (2, 1),
     ("Pay.Auction.example", None, "success"): (4, 1),
     ("www.auction.test", "/frontend/payment/success", None): (5, 1),
     ("order2.auction.example", "/Xsparkrop/orderconfirm", ""): (6, 1),

@@ -1,4 +1,4 @@
-"""The command line, from a bucket of real files to tables."""
+"""The command line, from a bucket of small, made-up files to tables."""
 
 import pytest
 

@@ -138,6 +138,7 @@ def test_new_checkout_addresses_outscore_the_others(spark, sample_tables):
 
 
 def test_suggestions_generalise_numbers_and_avoid_failed_purchases(spark):
+    # Made-up pages of a shop.
     pages = [
         ("Shop.example", "/order/17/Thank-you", "session=1"),
         ("shop.example", "/order/9/thank-you", None),

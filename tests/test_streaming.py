@@ -79,6 +79,7 @@ def test_each_delivered_line_is_taken_once_across_failures(spark, warehouse, tmp
     root, progress = tmp_path / "bucket", str(tmp_path / "progress")
     dataset = Dataset("batch", "a$b", ("batch/a/b/", "auto_upload/a/b/"), (Field("n", "int"),))
     outputs = LineTables(warehouse, [dataset], keep=())
+    # The line "x" is made up to be rejected.
     first = {"batch/a/b/d/1.txt": "1\nx\n", "batch/a/b/d/_2": "2\n", "batch/a/b/d/a.schema": "n"}
     bucket = FolderBucket(spark, write_files(root, first))
     commit = BatchTable.commit

@@ -14,17 +14,27 @@ FORECAST_FROM = date(2014, 11, 1)
 
 
 def visitor_baseline_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Each topic's trend and weekly rhythm, to fill missing days and show how others stray."""
+    """Each topic's trend and weekly rhythm, to fill missing days and show how others stray.
+
+    ``ratio`` is the delivered ``visitors`` over the ``expected`` ones, null for a missing day.
+    """
     return visitors.fitted_baseline(read_table(spark, folder, "site_traffic"), WINDOW)
 
 
 def visitor_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Each topic's daily visitors four weeks ahead, as a yardstick for arriving deliveries."""
+    """Each topic's daily visitors four weeks ahead, as a yardstick for arriving deliveries.
+
+    Only days before November shape the ``forecast``. ``actual`` is what was then delivered.
+    """
     return visitors.forecast(read_table(spark, folder, "site_traffic"), FORECAST_FROM)
 
 
 def robust_swing_thresholds(spark: SparkSession, folder: str) -> DataFrame:
-    """An alert band per topic and country from its own history, in place of a fixed ten percent."""
+    """An alert band per topic and country from its own history, in place of a fixed ten percent.
+
+    A day is unusual if its total over the day before's is outside ``low_ratio`` to ``high_ratio``.
+    Of ``n_changes`` such ratios, ``n_kept`` were left after ``n_rounds`` of clipping outliers.
+    """
     return visitors.alert_bands(read_table(spark, folder, "site_traffic"), ["topic", "countrycode"])
 
 
@@ -40,7 +50,10 @@ def loan_approval_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def checkout_url_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """How much each address first seen since October looks like a checkout."""
+    """How much each address first seen since October looks like a checkout.
+
+    ``matched`` is the rules' verdict. An unmatched address with a high ``score`` may need a rule.
+    """
     return addresses.score_new_addresses(*hits_and_rules(spark, folder), LEARN_BEFORE)
 
 

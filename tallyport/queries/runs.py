@@ -39,7 +39,11 @@ def _both_runs_sql(statement: str) -> str:
 
 
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The findings of a whole run, from real files through staging, merge and cleansing."""
+    """The findings of a whole run, from real files through staging, merge and cleansing.
+
+    ``check_name`` is 'missing_date', 'duplicate' or 'variation', and only the last has a
+    ``pct_diff``. A dataset that could not be published goes unchecked.
+    """
     run = scratch_run(spark, folder, bucket=restored_bucket(spark, folder))
     return run.refresh().drop("detail")
 

@@ -10,12 +10,20 @@ from tallyport.sources.tables import read_table
 
 
 def approx_duplicate_screen(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated surplus rows per table and month, to see where the exact check is worth running."""
+    """Estimated surplus rows per table and month, to see where the exact check is worth running.
+
+    ``n_rows`` is exact and ``approx_keys`` is within a few percent. ``surplus_share`` is the share
+    of the rows that repeat a key.
+    """
     return sketches.duplicate_screen(read_tables(spark, folder, TYPED_TABLES))
 
 
 def approx_dimension_cardinality(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct hosts, paths and parameters per day and four weeks, from stored daily sketches."""
+    """Distinct hosts, paths and parameters per day and four weeks, from stored daily sketches.
+
+    A sudden rise in ``approx_day`` or ``approx_28_days`` means that the site's addresses have
+    changed. ``n_values`` counts the day's non-null values exactly.
+    """
     hits, warehouse = read_table(spark, folder, "checkout_hits"), Warehouse.scratch(spark, "main")
     warehouse.replace("address_sketches", sketches.daily_sketches(hits, "udate", ADDRESS))
     return sketches.trailing_cardinality(warehouse.read("address_sketches"), "udate")
@@ -27,6 +35,9 @@ def approx_visitor_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_frequent_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """The pages that make up a thousandth or more of the hits that no checkout rule covers."""
+    """The pages that make up a thousandth or more of the hits that no checkout rule covers.
+
+    ``approx_rows`` is off by less than half a thousandth of those hits.
+    """
     hits, rules = hits_and_rules(spark, folder)
     return sketches.frequent_values(hits.where(~is_matched(rules)), ["domain", "path"])

@@ -11,11 +11,7 @@ from tests import awkward
 from tests.support import write_tables
 
 # On so few rows, the JVM's optimizing compiler takes more time than it saves.
-SHORT_RUN_SETTINGS = {
-    "spark.sql.shuffle.partitions": "4",
-    "spark.driver.memory": "3g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-}
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -24,7 +20,9 @@ def spark(tmp_path_factory):
     session = (
         session_builder("tallyport-tests")
         .master("local[4]")
-        .config(map=SHORT_RUN_SETTINGS)
+        .config("spark.driver.memory", "3g")
+        .config("spark.driver.extraJavaOptions", f"{JVM_OPTIONS} -Dderby.system.home={folder}")
+        .config("spark.sql.shuffle.partitions", 4)
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config(CHECKPOINT_SETTING, str(folder / "shared"))
         .getOrCreate()

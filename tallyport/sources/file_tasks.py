@@ -26,7 +26,7 @@ ENTRY_SCHEMA = "object_key string, is_folder boolean, size_bytes bigint, modifie
 _ROWS_PER_BATCH = 10_000
 
 
-def _open_root(root: str) -> tuple[fs.FileSystem, str]:
+def open_path(root: str) -> tuple[fs.FileSystem, str]:
     """The file system of a qualified Hadoop path, and the path within it."""
     scheme, authority, path = re.fullmatch(r"(\w+):(//[^/]*)?(.*)", root.rstrip("/")).groups()
     if scheme == "file":
@@ -43,7 +43,7 @@ def _open_text(system: fs.FileSystem, path: str) -> io.TextIOWrapper:
 
 def list_folders(root: str, levels: int | None, batches: Batches) -> Batches:
     """Replace each folder entry by what lies up to ``levels`` below it, or at any depth."""
-    system, base = _open_root(root)
+    system, base = open_path(root)
 
     def walk(key: str, depth: int) -> Iterator[dict]:
         selector = fs.FileSelector(f"{base}/{key}", allow_not_found=True, recursive=levels is None)
@@ -71,7 +71,7 @@ def list_folders(root: str, levels: int | None, batches: Batches) -> Batches:
 
 def add_bodies(root: str, batches: Batches) -> Batches:
     """Append the text of the small file that each ``object_key`` names."""
-    system, base = _open_root(root)
+    system, base = open_path(root)
 
     def body(key: str | None) -> str:
         if key is None:
@@ -86,7 +86,7 @@ def add_bodies(root: str, batches: Batches) -> Batches:
 
 def read_lines(root: str, batches: Batches) -> Batches:
     """Stream the lines of the file that each ``object_key`` names."""
-    system, base = _open_root(root)
+    system, base = open_path(root)
 
     def lines_of(key: str) -> Iterator[tuple[str, int, str]]:
         try:
@@ -122,7 +122,7 @@ def write_files(root: str, batches: Batches) -> Batches:
 
     A file takes its name only when complete, so a lost or repeated task leaves no partial one.
     """
-    system, base = _open_root(root)
+    system, base = open_path(root)
     unfinished = f"{base}.unfinished"
     system.create_dir(unfinished)
     pieces = (

@@ -35,6 +35,10 @@ _TOKENS_PER_STEP = 8192
 _EPOCHS = 3
 _MIN_STEPS = 150
 
+# Shorter texts count as this long, lest one doubtful token be a large share of them.
+_SHORT_TEXT_TOKENS = 100
+_RIDGE = 0.1
+
 
 class ToxicityModel(NamedTuple):
     """The tagger, and the logistic weights that turn a text's pooled marginals into its score."""
@@ -199,10 +203,14 @@ def _earlier_uses(keys: np.ndarray) -> np.ndarray:
 
 
 def _pooled(tokens: Words, marginals: np.ndarray) -> np.ndarray:
-    """Per text: 1, the highest marginal, and a count of toxic tokens that ignores faint ones."""
-    peaks = np.zeros(len(tokens.counts))
+    """Per text: 1, the highest marginal, and the number and the percentage of toxic tokens.
+
+    Tokens count by their squared marginal, so that faint ones don't add up in a long text.
+    """
+    peaks, n_toxic = np.zeros(len(tokens.counts)), tokens.sum_per_text(marginals**2)
     np.maximum.at(peaks, tokens.text_of, marginals)
-    return np.column_stack([np.ones_like(peaks), peaks, np.log1p(tokens.sum_per_text(marginals**2))])
+    percent = 100 * n_toxic / np.maximum(tokens.counts, _SHORT_TEXT_TOKENS)
+    return np.column_stack([np.ones_like(peaks), peaks, np.log1p(n_toxic), np.log1p(percent)])
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -214,13 +222,12 @@ def _fit_pooling(pooled: np.ndarray, is_toxic: np.ndarray, class_sizes: np.ndarr
     n_sampled = np.bincount(is_toxic, minlength=2)
     per_class = class_sizes / max(class_sizes.sum(), 1) * len(pooled) / np.maximum(n_sampled, 1)
     weighted = pooled.T * per_class[is_toxic.astype(int)]
-    # Without evidence, a text is toxic once a token is more likely toxic than not.
-    prior = np.array([-2.0, 4.0, 0.0])
-    weights = np.zeros(3)
+    # Without evidence, every text is unlikely to be toxic.
+    prior, weights, ridge = np.array([-2.0, 0, 0, 0]), np.zeros(4), _RIDGE * np.eye(4)
     for _ in range(25):
         chance = _logistic(pooled @ weights)
-        curvature = (weighted * chance * (1 - chance)) @ pooled + np.eye(3)
-        weights += np.linalg.solve(curvature, weighted @ (is_toxic - chance) - (weights - prior))
+        gradient = weighted @ (is_toxic - chance) - ridge @ (weights - prior)
+        weights += np.linalg.solve((weighted * chance * (1 - chance)) @ pooled + ridge, gradient)
     return weights
 
 

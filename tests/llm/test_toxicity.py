@@ -35,12 +35,13 @@ def test_marginals_equal_a_sum_over_all_taggings():
 @pytest.mark.parametrize("scale, least_recall", [("sf0.01", 0.8), ("sf0.1", 0.98)])
 def test_held_out_labels_are_predicted(spark, data_folder, scale, least_recall):
     folder = str(data_folder / scale)
-    labels = sample_column(folder, "labels", "toxic")
+    is_toxic, is_prose = (sample_column(folder, "labels", name) for name in ("toxic", "quality"))
     scored = queries.document_toxicity(spark, folder).where("held_out").collect()
-    outcomes = [(labels[row.doc_id], row.predicted) for row in scored if row.doc_id in labels]
-    caught, missed, accused = (outcomes.count(pair) for pair in [(1, 1), (1, 0), (0, 1)])
-    assert caught >= least_recall * (caught + missed) > 0
-    assert accused <= 0.002 * len(outcomes)
+    clean = [row.predicted for row in scored if is_toxic.get(row.doc_id) == 0]
+    # Some junk is labelled toxic although it has no toxic word, so recall is measured on prose.
+    toxic = [row.predicted for row in scored if is_toxic.get(row.doc_id) and is_prose[row.doc_id]]
+    assert sum(toxic) >= least_recall * len(toxic) > 0
+    assert sum(clean) <= 0.002 * len(clean)
 
 
 def test_marked_spans_are_learnt_and_located_in_characters(spark):

@@ -23,7 +23,7 @@ from tallyport.sinks.warehouse import Warehouse
 from tallyport.sources.folder import FolderBucket
 from tallyport.sources.snapshot import write_snapshot
 from tallyport.sources.tables import SettingTables
-from tallyport.streaming.deliveries import LineTables, ingest_new_files
+from tallyport.streaming.deliveries import BATCH_BYTES, LineTables, ingest_new_files
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
@@ -56,7 +56,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     """Append the lines of newly delivered files to their datasets' tables or to quarantine."""
     bucket, warehouse = FolderBucket(spark, args.bucket), Warehouse(spark, *args.into)
     outputs = LineTables(warehouse, _datasets(bucket, args), SOURCE_COLUMNS, _text_format(args))
-    ingest_new_files(bucket, outputs, args.checkpoint)
+    ingest_new_files(bucket, outputs, args.checkpoint, args.batch_megabytes * 2**20)
 
 
 def archive(spark: SparkSession, args: Namespace) -> None:
@@ -92,7 +92,8 @@ def _selection(args: Namespace) -> Selection:
 
 
 def _text_format(args: Namespace) -> TextFormat:
-    return TextFormat(args.delimiter, args.null_marker, args.quote, args.count_bytes)
+    marks = (args.delimiter, args.null_marker, args.quote)
+    return TextFormat(*marks, args.count_bytes, args.strip_bom)
 
 
 def _settings(spark: SparkSession, args: Namespace) -> SettingTables:
@@ -100,7 +101,8 @@ def _settings(spark: SparkSession, args: Namespace) -> SettingTables:
 
 
 def _datasets(bucket: FolderBucket, args: Namespace) -> list[Dataset]:
-    return chosen(find_datasets(bucket, _settings(bucket.spark, args), _selection(args)))
+    settings = _settings(bucket.spark, args)
+    return chosen(find_datasets(bucket, settings, _selection(args), _text_format(args)))
 
 
 def _target(spark: SparkSession, name: str, place: str) -> Target:
@@ -134,6 +136,7 @@ def _add_load_arguments(parser: ArgumentParser) -> None:
     add("--null-marker", default=TextFormat.null_marker)
     add("--quote", help="the character that encloses fields, if any does")
     add("--count-bytes", action="store_true", help="measure varchar(n) in bytes, not characters")
+    add("--strip-bom", action="store_true", help="drop a U+FEFF that starts a line or a sidecar")
     add("--default-columns", default=DEFAULT_SIDECAR, help="for datasets without a sidecar")
 
 
@@ -164,6 +167,7 @@ def _parser() -> ArgumentParser:
     _add_run_arguments(commands[refresh])
     commands[ingest].add_argument("--into", **_PLACE)
     commands[ingest].add_argument("--checkpoint", required=True, help="where progress is kept")
+    commands[ingest].add_argument("--batch-megabytes", type=int, default=BATCH_BYTES // 2**20)
     commands[archive].add_argument("--into", **_PLACE)
     commands[archive].add_argument("--file-megabytes", type=int, default=256)
     _add_bucket_arguments(commands[snapshot])

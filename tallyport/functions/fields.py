@@ -23,9 +23,15 @@ def _regex_literal(text: str) -> str:
     return "".join(char if char.isalnum() else "\\" + char for char in text)
 
 
+def without_bom(text: str, text_format: TextFormat) -> str:
+    if not text_format.strip_bom:
+        return text
+    return rf"if(startswith({text}, '\uFEFF'), substring({text}, 2), {text})"
+
+
 def split_line(line: str, text_format: TextFormat) -> str:
     """The array of a line's fields. An empty line has one, and a closing delimiter adds one."""
-    delimiter = _regex_literal(text_format.delimiter)
+    line, delimiter = without_bom(line, text_format), _regex_literal(text_format.delimiter)
     if text_format.quote is None:
         return f"split({line}, {string_literal(delimiter)}, -1)"
     mark, quote = text_format.quote, _regex_literal(text_format.quote)

@@ -3,7 +3,7 @@
 The expressions read the column ``object_key``.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -61,3 +61,13 @@ def kind(key: str = "object_key") -> Column:
 def folder(segments: int) -> Column:
     """The first segments with their closing slash; null unless the key goes on after them."""
     return F.expr(f"concat(nullif(substring_index(object_key, '/', {segments}), object_key), '/')")
+
+
+def dataset_number(datasets: Sequence[Dataset]) -> Column:
+    """The place in ``datasets`` of the one that the key belongs to; null or -1 for none of them."""
+    numbers = {nested: -1 for dataset in datasets for nested in dataset.nested_folders}
+    for number, dataset in enumerate(datasets):
+        numbers.update(dict.fromkeys(dataset.folders, number))
+    entries = ", ".join(f"{string_literal(own)}, {number}" for own, number in numbers.items())
+    owners = F.expr(f"CAST(map({entries}) AS map<string, int>)")
+    return F.coalesce(owners[folder(SUBTABLE_DEPTH)], owners[folder(TABLE_DEPTH)])

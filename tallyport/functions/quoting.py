@@ -1,7 +1,5 @@
 """Quoting for names and values that come from the supplier and end up in SQL or in paths."""
 
-import re
-
 
 def identifier(name: str) -> str:
     """A column or table name that Spark takes literally, dots and all."""
@@ -20,8 +18,3 @@ def literal(value: str | int | list | None) -> str:
     if isinstance(value, str):
         return string_literal(value)
     return "NULL" if value is None else str(int(value))
-
-
-def glob_literal(path: str) -> str:
-    """A path that Spark's readers won't expand as a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyport.functions import object_keys as keys
+from tallyport.functions.fields import without_bom
 from tallyport.operators.discovery import dataset_folders, owned_objects
-from tallyport.settings import DEFAULT_SIDECAR, FALLBACK_TYPE, HISTORY_FEED
+from tallyport.settings import DEFAULT_SIDECAR, FALLBACK_TYPE, HISTORY_FEED, TextFormat
 from tallyport.sources.bucket import Bucket
 
 
@@ -44,7 +45,9 @@ def sidecar_columns(sidecars: DataFrame, column_types: DataFrame) -> DataFrame:
     )
 
 
-def dataset_layouts(bucket: Bucket, default_sidecar: str = DEFAULT_SIDECAR) -> DataFrame:
+def dataset_layouts(
+    bucket: Bucket, default_sidecar: str = DEFAULT_SIDECAR, text_format: TextFormat = TextFormat()
+) -> DataFrame:
     """One row per feed and dataset, with its column ``names`` and where they come from.
 
     The greatest sidecar key of the history decides for both feeds. The recurring feed's own
@@ -62,7 +65,7 @@ def dataset_layouts(bucket: Bucket, default_sidecar: str = DEFAULT_SIDECAR) -> D
             F.sum("total_bytes").alias("n_bytes"),
         )
     )
-    no_sidecar = F.isnull("object_key")
+    no_sidecar, body = F.isnull("object_key"), F.expr(without_bom("body", text_format))
     return bucket.with_bodies(datasets).select(
         "feed",
         "table_name",
@@ -74,15 +77,18 @@ def dataset_layouts(bucket: Bucket, default_sidecar: str = DEFAULT_SIDECAR) -> D
         .otherwise("inherited")
         .alias("origin"),
         F.col("object_key").alias("sidecar_key"),
-        _names(F.when(no_sidecar, default_sidecar).otherwise(F.col("body"))).alias("names"),
+        _names(F.when(no_sidecar, default_sidecar).otherwise(body)).alias("names"),
     )
 
 
 def resolve_schemas(
-    bucket: Bucket, column_types: DataFrame, default_sidecar: str = DEFAULT_SIDECAR
+    bucket: Bucket,
+    column_types: DataFrame,
+    default_sidecar: str = DEFAULT_SIDECAR,
+    text_format: TextFormat = TextFormat(),
 ) -> DataFrame:
     """The schema registry: ``dataset_layouts`` with one row per column. Broken layouts stay."""
-    return _typed_columns(dataset_layouts(bucket, default_sidecar), column_types)
+    return _typed_columns(dataset_layouts(bucket, default_sidecar, text_format), column_types)
 
 
 def _sidecars_beside_layouts(bucket: Bucket) -> DataFrame:

@@ -12,19 +12,22 @@ from tallyport.layout import Dataset, Field, Layout
 from tallyport.operators.discovery import select_tables
 from tallyport.operators.schemas import resolve_schemas
 from tallyport.runtime import collect_bounded
-from tallyport.settings import FALLBACK_TYPE, Selection
+from tallyport.settings import FALLBACK_TYPE, Selection, TextFormat
 from tallyport.sources.bucket import Bucket
 from tallyport.sources.tables import SettingTables
 
 
 def find_datasets(
-    bucket: Bucket, settings: SettingTables, selection: Selection = Selection()
+    bucket: Bucket,
+    settings: SettingTables,
+    selection: Selection = Selection(),
+    text_format: TextFormat = TextFormat(),
 ) -> list[Dataset]:
     """Every dataset of both feeds, by name and feed, with its ``exclusion`` from the run if any.
 
     However many files there are, only one row per dataset and column is collected.
     """
-    layouts = resolve_schemas(bucket, settings.column_types, settings.default_sidecar)
+    layouts = resolve_schemas(bucket, settings.column_types, settings.default_sidecar, text_format)
     registry = select_tables(layouts, settings.allowlist, selection)
     columns: dict[tuple[str, str], list[Row]] = defaultdict(list)
     for row in collect_bounded(registry, "columns in all datasets"):

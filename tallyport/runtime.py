@@ -114,11 +114,6 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *by)
 
 
-def is_small(scan: DataFrame) -> bool:
-    """Whether a scan is so small that it may well have fewer row groups than there are cores."""
-    return scan_bytes(scan) < task_count(scan.sparkSession) * _PARQUET_BYTES_PER_TASK
-
-
 def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_PLANNING_ROWS) -> list[Row]:
     """All of ``rows``, or an error if there are too many to hold in one process."""
     collected = rows.take(limit + 1)

@@ -46,13 +46,15 @@ class TextFormat:
     """How a data file's line is cut into fields and how these are measured.
 
     Without ``quote``, quotes are ordinary text. ``count_bytes`` suits a target whose varchar(n)
-    holds n bytes rather than n characters.
+    holds n bytes rather than n characters. ``strip_bom`` drops a U+FEFF from the start of a line
+    or a sidecar, where some editors put one; otherwise it is text like any other.
     """
 
     delimiter: str = "|"
     null_marker: str = "\\N"
     quote: str | None = None
     count_bytes: bool = False
+    strip_bom: bool = False
 
 
 @dataclass(frozen=True)

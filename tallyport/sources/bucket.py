@@ -18,6 +18,10 @@ LineReader = Callable[[Dataset], DataFrame]
 class Bucket(Protocol):
     """A delivery bucket: a real folder tree, or a snapshot of one that is kept as tables."""
 
+    @property
+    def address(self) -> str:
+        """What tells this bucket from any other."""
+
     @property
     def objects(self) -> DataFrame:
         """The listing: ``object_key``, ``size_bytes`` and ``modified_at``."""

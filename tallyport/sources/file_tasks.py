@@ -1,17 +1,19 @@
-"""Tasks that touch files which Spark's own readers and writers can't.
+"""Tasks that list, read and write a bucket's files. They run through ``mapInArrow``.
 
-Spark neither lists nor reads names that start with a dot or an underscore, doesn't number lines,
-and chooses the names of the files that it writes. These functions run through ``mapInArrow``.
+Spark's text source won't do for a faithful load. It passes over names that start with a dot or an
+underscore, drops a leading U+FEFF, lists all files in one process and can't number lines.
 """
 
 from __future__ import annotations
 
 import gzip
 import io
+import os
 import re
 import uuid
-from collections.abc import Iterator
-from itertools import chain, groupby, islice
+from collections.abc import Iterator, Sequence
+from datetime import UTC
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -23,7 +25,11 @@ Batches = Iterator[pa.RecordBatch]
 
 ENTRY_SCHEMA = "object_key string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
 
+# A piece has the lines that begin from byte ``start`` up to ``end``, or to the file's end if null.
+PIECE_SCHEMA = "object_key string, start bigint, end bigint, n_lines_before bigint"
+
 _ROWS_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 2**20
 
 
 def open_path(root: str) -> tuple[fs.FileSystem, str]:
@@ -36,9 +42,10 @@ def open_path(root: str) -> tuple[fs.FileSystem, str]:
     return system, base.rstrip("/") + path
 
 
-def _open_text(system: fs.FileSystem, path: str) -> io.TextIOWrapper:
-    stream = system.open_input_stream(path, compression="gzip" if path.endswith(".gz") else None)
-    return io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="\n")
+def _open(system: fs.FileSystem, path: str) -> pa.NativeFile:
+    if path.endswith(".gz"):
+        return system.open_input_stream(path, compression="gzip")
+    return system.open_input_file(path)
 
 
 def list_folders(root: str, levels: int | None, batches: Batches) -> Batches:
@@ -76,68 +83,95 @@ def add_bodies(root: str, batches: Batches) -> Batches:
     def body(key: str | None) -> str:
         if key is None:
             return ""
-        with _open_text(system, f"{base}/{key}") as text:
-            return text.read()
+        with _open(system, f"{base}/{key}") as stream:
+            return stream.read().decode(errors="replace")
 
     for batch in batches:
         bodies = [body(key) for key in batch["object_key"].to_pylist()]
         yield batch.append_column("body", pa.array(bodies, pa.string()))
 
 
-def read_lines(root: str, batches: Batches) -> Batches:
-    """Stream the lines of the file that each ``object_key`` names."""
+def _blocks(system: fs.FileSystem, base: str, piece: dict) -> Iterator[bytes]:
+    """A piece's lines in large blocks, each of which ends with a line."""
+    key, place, end = piece["object_key"], piece["start"], piece["end"] or float("inf")
+    try:
+        with io.BufferedReader(_open(system, f"{base}/{key}")) as stream:
+            if place:
+                place = stream.seek(place - 1) + len(stream.readline())
+            while place < end and (block := stream.read(min(_BYTES_PER_BATCH, end - place))):
+                if not block.endswith(b"\n"):
+                    block += stream.readline()
+                place += len(block)
+                yield block
+    except OSError as error:
+        raise OSError(f"could not read {key}: {error}") from error
+
+
+def count_lines(root: str, batches: Batches) -> Batches:
+    """Append the ``n_lines`` of each piece that another follows. The others aren't opened."""
     system, base = open_path(root)
 
-    def lines_of(key: str) -> Iterator[tuple[str, int, str]]:
-        try:
-            with _open_text(system, f"{base}/{key}") as text:
-                for number, line in enumerate(text, start=1):
-                    yield key, number, line.removesuffix("\n")
-        except OSError as error:
-            raise OSError(f"could not read {key}: {error}") from error
-
-    keys = (key for batch in batches for key in batch["object_key"].to_pylist())
-    lines = chain.from_iterable(map(lines_of, keys))
-    while chunk := list(islice(lines, _ROWS_PER_BATCH)):
-        yield pa.record_batch(list(zip(*chunk)), names=["object_key", "line_no", "line"])
-
-
-def number_lines(batches: Batches) -> Batches:
-    """Add to each ``line_no`` the line's place, from 1, among the rows of its ``piece``."""
-    piece, n_seen = None, 0
-    for batch in filter(len, batches):
-        runs, places = pc.run_end_encode(batch["piece"]), []
-        for name, length in zip(runs.values.to_pylist(), np.diff(runs.run_ends, prepend=0)):
-            n_before = n_seen if name == piece else 0
-            piece, n_seen = name, n_before + int(length)
-            places.append(np.arange(n_before + 1, n_seen + 1))
-        numbers = pc.add(batch["line_no"], np.concatenate(places))
-        yield pa.record_batch(
-            {"object_key": batch["object_key"], "line_no": numbers, "line": batch["line"]}
-        )
+    def n_lines(piece: dict) -> int:
+        return sum(block.count(b"\n") for block in _blocks(system, base, piece))
+
+    for batch in batches:
+        counts = [piece["end"] and n_lines(piece) for piece in batch.to_pylist()]
+        yield batch.append_column("n_lines", pa.array(counts, pa.int64()))
+
+
+def read_lines(root: str, batches: Batches) -> Batches:
+    """The numbered lines of pieces. Python handles only whole blocks, and Arrow cuts them up."""
+    system, base = open_path(root)
+    held, n_bytes = [], 0
+    for piece in (piece for batch in batches for piece in batch.to_pylist()):
+        n_before = piece["n_lines_before"]
+        for block in _blocks(system, base, piece):
+            text = block.removesuffix(b"\n").decode(errors="replace")
+            held.append((piece["object_key"], n_before, text))
+            n_before, n_bytes = n_before + block.count(b"\n"), n_bytes + len(block)
+            if n_bytes >= _BYTES_PER_BATCH:
+                yield _split_blocks(*zip(*held))
+                held, n_bytes = [], 0
+    if held:
+        yield _split_blocks(*zip(*held))
+
+
+def _split_blocks(
+    keys: Sequence[str], n_before: Sequence[int], texts: Sequence[str]
+) -> pa.RecordBatch:
+    lines = pc.split_pattern(pa.array(texts), "\n")
+    block_of = pc.list_parent_indices(lines).to_numpy()
+    shifts = np.array(n_before) + 1 - lines.offsets.to_numpy()[:-1]
+    return pa.record_batch(
+        {
+            "object_key": pa.array(keys).take(block_of),
+            "line_no": np.arange(len(block_of)) + shifts[block_of],
+            "line": lines.values,
+        }
+    )
 
 
 def write_files(root: str, batches: Batches) -> Batches:
     """Stream consecutive ``(object_key, text)`` rows into their files and yield the keys written.
 
     A file takes its name only when complete, so a lost or repeated task leaves no partial one.
+    Where the store allows it, the file is dated by the ``modified_at`` of its first row.
     """
     system, base = open_path(root)
     unfinished = f"{base}.unfinished"
     system.create_dir(unfinished)
-    pieces = (
-        piece
-        for batch in batches
-        for piece in zip(batch["object_key"].to_pylist(), batch["text"].to_pylist())
-    )
+    parts = (part for batch in batches for part in batch.to_pylist())
     written = []
-    for key, of_file in groupby(pieces, itemgetter(0)):
+    for key, of_file in groupby(parts, itemgetter("object_key")):
         if {".", ".."} & set(key.split("/")):
             raise ValueError(f"{key!r} is not a path inside the bucket")
-        draft = f"{unfinished}/{uuid.uuid4().hex}"
+        draft, modified_at = f"{unfinished}/{uuid.uuid4().hex}", None
         with system.open_output_stream(draft, compression=None) as stream:
-            for _, text in of_file:
+            for part in of_file:
+                text, modified_at = part["text"], modified_at or part["modified_at"]
                 stream.write(gzip.compress(text, compresslevel=1) if key.endswith(".gz") else text)
+        if modified_at and isinstance(system, fs.LocalFileSystem):
+            os.utime(draft, (modified_at.replace(tzinfo=UTC).timestamp(),) * 2)
         system.create_dir(f"{base}/{key}".rpartition("/")[0])
         system.move(draft, f"{base}/{key}")
         written.append(key)

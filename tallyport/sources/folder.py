@@ -3,88 +3,53 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyport import storage
 from tallyport.functions import object_keys as keys
-from tallyport.functions.quoting import glob_literal
 from tallyport.layout import Dataset
-from tallyport.runtime import (
-    MAX_PLANNING_ROWS,
-    collect_bounded,
-    local_frame,
-    session_settings,
-    spread,
-    stack,
-    task_count,
-    written_out,
-)
+from tallyport.runtime import collect_bounded, local_frame, spread, task_count, written_out
 from tallyport.settings import FEEDS
 from tallyport.sources import file_tasks
 from tallyport.sources.bucket import LINE_SCHEMA, LineReader
 
-# Spark skips names that start with a dot or an underscore, and Hadoop paths can't hold a colon.
-_SKIPPED_PARTS = ("/.", "/_", ":")
+PIECE_BYTES = 32 * 2**20
 
-# Endings that make Spark's text source skip a file or take it for compressed. Only .gz is.
-_MISREAD_ENDINGS = ("._COPYING_", ".bz2", ".deflate", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
+# Work is reckoned in bytes of text: so many per gzipped byte, and so many for opening a file.
+_GZIP_RATIO = 8
+_OPEN_BYTES = 2 * 2**10
 
-# The text source takes 2 ms to open a file, as long as it takes to parse some 30 kB.
-_MANY_FILES = 500
-_TINY_FILE_BYTES = 64 * 2**10
+# Idle cores are given tasks down to this much work. Each task writes a file of its own.
+_MIN_WORK_PER_TASK = 4 * 2**20
 
-# Spark gives even a tiny dataset a task per core, and each would write a file of its own.
-_MIN_BYTES_PER_TASK = 2**20
 
-# A gzipped file of this size holds about as many lines as a full split of a plain one.
-_MAX_WHOLE_BYTES_PER_TASK = 16 * 2**20
-
-_TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
-
-
-def _is_hidden() -> Column:
-    """Whether Spark's text source would skip or misread the file at ``object_key``."""
-    tests = [f"contains(object_key, '{part}')" for part in _SKIPPED_PARTS]
-    tests += [f"endswith(object_key, '{ending}')" for ending in _MISREAD_ENDINGS]
-    return F.expr(" OR ".join(tests))
-
-
-def is_hidden_data() -> Column:
-    """Whether ``object_key`` names a data file that has to be read without Spark's text source."""
-    return (keys.kind() == keys.DATA) & _is_hidden()
-
-
-def small_file_settings(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings for reading very many small files beside a few huge ones.
-
-    Spark would list each delivery folder in a task of its own. It would also reckon 4 MB for
-    opening a file, and so overrate the small files that it leaves a huge one in too few pieces.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    settings = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-        "spark.sql.files.openCostInBytes": "64k",
-    }
-    return session_settings(spark, settings)
+def file_work() -> Column:
+    """About how many bytes of text it takes to read the listed file."""
+    ratio = F.when(F.col("object_key").endswith(".gz"), _GZIP_RATIO).otherwise(1)
+    return F.col("size_bytes") * ratio + _OPEN_BYTES
 
 
 class FolderBucket:
-    """Reads a bucket's files where they lie.
+    """Reads a bucket's files where they lie, in the same way whatever their names, number and size.
 
-    Data files go through Spark's text source, which splits large plain files and packs small
-    ones. The few that it can't see are read by Arrow tasks, so that no delivery is silently lost.
-    So are those of a dataset with very many tiny files, which the text source is slow to open and
-    would have to list a second time, all in one process.
+    Executors list the files, and the listing is a table of pieces to read: a gzipped file whole,
+    a plain one in ranges of ``piece_bytes``. No file name passes through a single process. Lines
+    end at a line feed, keep every other character and are numbered from 1 in each file.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, piece_bytes: int = PIECE_BYTES):
         self.spark = spark
         self.root = storage.qualified(spark, root).rstrip("/")
+        self.piece_bytes = piece_bytes
+
+    @property
+    def address(self) -> str:
+        return self.root
 
     def list_files(self, folders: Sequence[str]) -> DataFrame:
         """The files now below these folders, hidden and empty ones too.
@@ -115,109 +80,68 @@ class FolderBucket:
 
     @contextmanager
     def line_reader(self, datasets: Sequence[Dataset]) -> Iterator[LineReader]:
-        with small_file_settings(self.spark):
-            yield partial(self._lines, self._whole_files)
+        yield self.reader_of(self.objects, datasets)
 
     def lines(self, dataset: Dataset) -> DataFrame:
-        """``line_no`` is null from Spark's text source, whose tasks can't know their offset."""
-        with self.line_reader([dataset]) as lines_of:
-            return lines_of(dataset)
+        return self.reader_of(self.objects, [dataset])(dataset)
 
-    def line_stream(self, dataset: Dataset) -> DataFrame:
-        """The lines of a dataset's files as they arrive, but for those hidden from Spark.
+    def reader_of(self, files: DataFrame, datasets: Sequence[Dataset]) -> LineReader:
+        """The lines of these listed files, by dataset, in tasks that are sized by their bytes."""
+        owned = files.withColumn("dataset_no", keys.dataset_number(datasets)).where("dataset_no >= 0")
+        pieces = written_out(self.pieces(owned))
+        totals = pieces.groupBy("dataset_no").agg(F.sum("work"), F.max("work"))
+        work = {datasets[row[0]]: row[1:] for row in collect_bounded(totals, "datasets")}
 
-        Its folders need not exist yet, and a file is taken however old it claims to be.
-        """
-        choices = ",".join(map(glob_literal, _outermost(dataset.folders)))
-        reader = self.spark.readStream.options(**_TEXT_OPTIONS, maxFileAge="36500d")
-        lines = self._data_lines(reader.text(f"{glob_literal(self.root)}/{{{choices}}}"))
-        return lines.where(~_is_hidden() & ~keys.is_below(dataset.nested_folders))
+        def lines_of(dataset: Dataset) -> DataFrame:
+            if dataset not in work:
+                return local_frame(self.spark, [], LINE_SCHEMA)
+            own = pieces.where(F.col("dataset_no") == datasets.index(dataset))
+            return self.read_pieces(own, *work[dataset])
+
+        return lines_of
 
     def numbered_lines(self) -> DataFrame:
-        """The lines of all data files under the feeds, with a ``line_no`` that orders each file's.
+        """The lines of all data files under the feeds, whether or not they belong to a dataset."""
+        pieces = written_out(self.pieces(self.objects))
+        return self.read_pieces(pieces, pieces.agg(F.sum("work")).first()[0] or 0)
 
-        Lines count from 1. Where Spark splits a large file, each later piece counts on from its
-        byte offset, which keeps the order without a shuffle or a second pass.
+    def pieces(self, files: DataFrame) -> DataFrame:
+        """A row per piece of each listed data file, adding ``PIECE_SCHEMA`` and the piece's ``work``.
+
+        Numbering the lines of a split file takes a first pass over it that only counts line feeds.
         """
-        feeds = [feed for feed in FEEDS if storage.exists(self.spark, f"{self.root}/{feed}")]
-        # A line that starts right at a piece's offset still belongs to the piece before.
-        offset = "_metadata.file_block_start + least(_metadata.file_block_start, 1)"
-        parts = [
-            lines.where(~_is_hidden())
-            .withColumn("piece", F.xxhash64("object_key", "line_no"))
-            .mapInArrow(file_tasks.number_lines, LINE_SCHEMA)
-            for lines in self._scan(feeds, line_no=offset)
-        ]
-        parts.append(self.read_directly(self.objects.where(is_hidden_data())))
-        return stack(self.spark, parts, LINE_SCHEMA)
-
-    def read_directly(self, files: DataFrame) -> DataFrame:
-        """The lines of the files at ``object_key``, whatever their names, each read by one task."""
-        return spread(files.select("object_key"), "object_key").mapInArrow(
-            partial(file_tasks.read_lines, self.root), LINE_SCHEMA
+        size, start = F.col("size_bytes"), F.col("start")
+        is_whole = F.col("object_key").endswith(".gz")
+        last = F.when(is_whole, 0).otherwise(F.greatest(size - 1, F.lit(0)))
+        ranges = (
+            files.where(keys.kind() == keys.DATA)
+            .withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(self.piece_bytes))))
+            .withColumn("end", F.when(start + self.piece_bytes <= last, start + self.piece_bytes))
+            .withColumn("work", F.coalesce("end", file_work()) - start)
         )
-
-    def _lines(self, whole_files: Sequence[Row], dataset: Dataset) -> DataFrame:
-        own = [row for row in whole_files if any(f.startswith(row.folder) for f in dataset.folders)]
-        files = self.objects.where(keys.belongs_to(dataset) & (keys.kind() == keys.DATA))
-        if dataset.n_files > max(_MANY_FILES, dataset.n_bytes // _TINY_FILE_BYTES):
-            parts = self._read_by_listing(files, dataset.n_bytes)
-        else:
-            parts = self._scan(_outermost(dataset.folders))
-            if any(row.has_hidden for row in own):
-                parts = [part.where(~_is_hidden()) for part in parts]
-                parts.append(self.read_directly(files.where(_is_hidden())))
-        lines = stack(self.spark, parts, LINE_SCHEMA).where(~keys.is_below(dataset.nested_folders))
-        return _balanced(lines, dataset.n_bytes, max((row.max_bytes for row in own), default=0))
-
-    def _read_by_listing(self, files: DataFrame, n_bytes: int) -> list[DataFrame]:
-        """Leave only large files to the text source. The size that counts bounds their number."""
-        large_bytes = max(_MIN_BYTES_PER_TASK, n_bytes // MAX_PLANNING_ROWS)
-        is_large = (F.col("size_bytes") > large_bytes) & ~_is_hidden()
-        large = [row.object_key for row in collect_bounded(files.where(is_large), "large files")]
-        return [*self._scan(large), self.read_directly(files.where(~is_large))]
-
-    def _scan(self, places: Sequence[str], line_no: str = "NULL") -> list[DataFrame]:
-        """A text scan of these files or folders, unless Spark can see none of them."""
-        paths = [
-            glob_literal(f"{self.root}/{place}")
-            for place in places
-            if not any(part in place for part in _SKIPPED_PARTS)
-        ]
-        reader = self.spark.read.options(**_TEXT_OPTIONS)
-        return [self._data_lines(reader.text(paths), line_no)] if paths else []
-
-    @cached_property
-    def _whole_files(self) -> list[Row]:
-        """Per table folder, the data files that one task must read whole: gzipped or hidden."""
-        is_gzipped = F.col("object_key").endswith(".gz")
-        folders = (
-            self.objects.where((keys.kind() == keys.DATA) & (is_gzipped | _is_hidden()))
-            .groupBy(keys.folder(keys.TABLE_DEPTH).alias("folder"))
-            .agg(F.bool_or(_is_hidden()).alias("has_hidden"), F.expr("max(size_bytes) max_bytes"))
+        counted = spread(ranges, "object_key", "start").mapInArrow(
+            partial(file_tasks.count_lines, self.root), f"{ranges.schema.toDDL()}, n_lines bigint"
         )
-        return collect_bounded(folders.where("folder IS NOT NULL"), "table folders")
+        earlier = Window.partitionBy("object_key").orderBy("start")
+        n_before = F.sum("n_lines").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+        return counted.withColumn("n_lines_before", F.zeroifnull(n_before)).drop("n_lines")
 
-    def _data_lines(self, text: DataFrame, line_no: str = "NULL") -> DataFrame:
-        """Name the rows of a text scan, batch or streaming, by their key and keep the data files'.
+    def read_pieces(self, pieces: DataFrame, work: int, most_work: int = 0) -> DataFrame:
+        """The lines of pieces, from a table or a stream, that come to this much work together.
 
-        The filter reads only file metadata, so sidecars and markers are never opened.
+        If the largest, a gzipped file, would hold up the rest, lines are shared out after reading.
         """
-        path = "_metadata.file_path"
-        decoded = f"if(contains({path}, '%'), url_decode(replace({path}, '+', '%2B')), {path})"
-        return text.where(keys.kind("_metadata.file_name") == keys.DATA).selectExpr(
-            f"substring({decoded}, {len(self.root) + 2}) AS object_key",
-            f"CAST({line_no} AS BIGINT) AS line_no",
-            "value AS line",
+        n_cores = task_count(self.spark)
+        n_tasks = max(-(-work // self.piece_bytes), min(n_cores, work // _MIN_WORK_PER_TASK + 1))
+        # A file's pieces go to consecutive tasks, so that no task gets two of them by chance.
+        turn = F.hash("object_key") + F.expr(f"start DIV {self.piece_bytes}")
+        lines = (
+            pieces.select(*StructType.fromDDL(file_tasks.PIECE_SCHEMA).names)
+            .repartitionById(n_tasks, F.pmod(turn, n_tasks).cast("int"))
+            .mapInArrow(partial(file_tasks.read_lines, self.root), LINE_SCHEMA)
         )
-
-
-def _balanced(lines: DataFrame, n_bytes: int, max_whole_bytes: int) -> DataFrame:
-    """Lines in tasks of a sensible size, shuffled only if one file would hold up the rest."""
-    cores = task_count(lines.sparkSession)
-    if max_whole_bytes > max(_MAX_WHOLE_BYTES_PER_TASK, 2 * n_bytes // cores):
-        return lines.repartition(min(cores, n_bytes // _MIN_BYTES_PER_TASK + 1))
-    return lines.coalesce(n_bytes // _MIN_BYTES_PER_TASK + 1)
+        is_lopsided = most_work > max(4 * self.piece_bytes, 2 * work // n_cores)
+        return lines.repartition(n_tasks) if is_lopsided else lines
 
 
 def _outermost(folders: Sequence[str]) -> list[str]:

@@ -15,12 +15,10 @@ from tallyport import storage
 from tallyport.functions import object_keys as keys
 from tallyport.functions.barrier import once
 from tallyport.functions.dates import moment
-from tallyport.functions.quoting import literal
 from tallyport.layout import Dataset
 from tallyport.operators.mixed_lines import MixedLines
 from tallyport.operators.skew import splittable_join
 from tallyport.runtime import (
-    is_small,
     local_frame,
     scan_bytes,
     session_settings,
@@ -31,11 +29,11 @@ from tallyport.runtime import (
 )
 from tallyport.sources import file_tasks
 from tallyport.sources.bucket import LINE_SCHEMA, LineReader
-from tallyport.sources.folder import FolderBucket, small_file_settings
+from tallyport.sources.folder import FolderBucket
 from tallyport.sources.tables import read_table, write_table
 from tallyport.storage import OwnFolder
 
-_TABLES = ("feed_objects", "feed_sidecars", "feed_lines")
+_TABLES = ("objects", "sidecars", "lines")
 
 # As Parquet, this is the listing of some 200,000 objects.
 _MAX_BROADCAST_LISTING_BYTES = 2 * 2**20
@@ -51,13 +49,6 @@ _LINES_PER_ROW_GROUP = 65_536
 _SHORT_ROW_GROUPS = {"parquet.block.row.count.limit": _LINES_PER_ROW_GROUP}
 _SHORT_SPLITS = {"spark.sql.files.openCostInBytes": "1m"}
 
-# Spark reads less than this in a single task, which would write every dataset's file in turn.
-_ONE_TASK_BYTES = 4 * 2**20
-
-
-def _block(n_lines: int = _LINES_PER_BLOCK) -> Column:
-    return F.expr(f"line_no DIV {n_lines}")
-
 
 @dataclass(frozen=True)
 class SnapshotBucket:
@@ -66,14 +57,18 @@ class SnapshotBucket:
     objects: DataFrame
     sidecars: DataFrame
     all_lines: DataFrame
+    address: str
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> SnapshotBucket:
-        return cls(*(read_table(spark, folder, name) for name in _TABLES))
+    def read(cls, spark: SparkSession, folder: str, prefix: str = "feed") -> SnapshotBucket:
+        """The bucket whose tables' names start with ``prefix``."""
+        tables = (read_table(spark, folder, f"{prefix}_{name}") for name in _TABLES)
+        return cls(*tables, address=f"{storage.qualified(spark, folder)}/{prefix}")
 
     def where(self, condition: Column) -> SnapshotBucket:
         """The bucket with only the objects whose listing entry meets the condition."""
-        return replace(self, objects=self.objects.where(condition))
+        address = f"{self.address} where {condition}"
+        return replace(self, objects=self.objects.where(condition), address=address)
 
     def as_of(self, cutoff: datetime) -> SnapshotBucket:
         """The bucket as it was just before that moment."""
@@ -86,10 +81,7 @@ class SnapshotBucket:
 
     def without_content(self) -> SnapshotBucket:
         """The same objects, all empty."""
-        nothing = F.lit(False)
-        return SnapshotBucket(
-            self.objects, self.sidecars.where(nothing), self.all_lines.where(nothing)
-        )
+        return replace(self, sidecars=self.sidecars.limit(0), all_lines=self.all_lines.limit(0))
 
     def with_bodies(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.sidecars, "object_key", "left").fillna({"body": ""})
@@ -103,18 +95,13 @@ class SnapshotBucket:
 
     def mixed_lines(self, datasets: Sequence[Dataset]) -> MixedLines:
         """The lines of all these datasets, from one scan."""
-        lines = self._numbered_lines(datasets)
-        if is_small(self.all_lines):
-            lines = spread(lines, "object_key", _block())
-        return MixedLines(lines, datasets)
+        return MixedLines(self._numbered_lines(datasets), datasets)
 
     @contextmanager
     def line_reader(self, datasets: Sequence[Dataset]) -> Iterator[LineReader]:
         """Sorts the lines into one scratch folder per dataset, which lasts as long as the block."""
         spark = self.objects.sparkSession
         lines = self._numbered_lines(datasets)
-        if scan_bytes(self.all_lines) < _ONE_TASK_BYTES:
-            lines = spread(lines, "dataset_no", _block(_LINES_PER_ROW_GROUP))
         folder = OwnFolder(spark, shared_folder(spark))
 
         def lines_of(dataset: Dataset) -> DataFrame:
@@ -132,13 +119,7 @@ class SnapshotBucket:
 
     def _numbered_lines(self, datasets: Sequence[Dataset]) -> DataFrame:
         """The lines that belong to these datasets, with the owner's place as ``dataset_no``."""
-        numbers = {folder: -1 for dataset in datasets for folder in dataset.nested_folders}
-        for number, dataset in enumerate(datasets):
-            numbers.update(dict.fromkeys(dataset.folders, number))
-        entries = ", ".join(f"{literal(folder)}, {number}" for folder, number in numbers.items())
-        owners = F.expr(f"CAST(map({entries}) AS map<string, int>)")
-        depths = (keys.SUBTABLE_DEPTH, keys.TABLE_DEPTH)
-        owner = once(F.coalesce(*(owners[keys.folder(depth)] for depth in depths)))
+        owner = once(keys.dataset_number(datasets))
         folders = [folder for dataset in datasets for folder in dataset.folders]
         part = self.below(folders) if len(folders) <= _MAX_FILTERED_FOLDERS else self
         numbered = part._listed_lines(lambda rows: rows.withColumn("dataset_no", owner))
@@ -167,10 +148,10 @@ class SnapshotBucket:
         ordered and joined block by block across the cluster; its last task only copies bytes.
         """
         spark = self.objects.sparkSession
-        listed = self.objects.where(keys.is_file_path()).select("object_key")
+        listed = self.objects.where(keys.is_file_path()).select("object_key", "modified_at")
         blocks = (
             self._listed_lines()
-            .groupBy("object_key", _block().alias("block"))
+            .groupBy("object_key", F.expr(f"line_no DIV {_LINES_PER_BLOCK} AS block"))
             .agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("lines"))
             .selectExpr("object_key", "block", r"array_join(lines.line, '\n') || '\n' AS body")
         )
@@ -180,7 +161,7 @@ class SnapshotBucket:
             .unionByName(blocks, allowMissingColumns=True)
             .repartition(task_count(spark, scan_bytes(self.all_lines)), "object_key")
             .sortWithinPartitions("object_key", "block")
-            .selectExpr("object_key", "CAST(body AS BINARY) AS text")
+            .selectExpr("object_key", "modified_at", "CAST(body AS BINARY) AS text")
             .mapInArrow(
                 partial(file_tasks.write_files, storage.qualified(spark, root)), "object_key string"
             )
@@ -194,7 +175,6 @@ class SnapshotBucket:
 def write_snapshot(bucket: FolderBucket, folder: str) -> None:
     """Keep what is under a real bucket's feeds as three new tables in ``folder``."""
     sidecars = bucket.objects.where(keys.kind() == keys.SIDECAR).select("object_key")
-    with small_file_settings(bucket.spark):
-        tables = (bucket.objects, bucket.with_bodies(spread(sidecars)), bucket.numbered_lines())
-        for name, rows in zip(_TABLES, tables):
-            write_table(rows, folder, name)
+    tables = (bucket.objects, bucket.with_bodies(spread(sidecars)), bucket.numbered_lines())
+    for name, rows in zip(_TABLES, tables):
+        write_table(rows, folder, f"feed_{name}")

@@ -7,6 +7,8 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyport import storage
 from tallyport.functions import object_keys as keys
@@ -16,11 +18,13 @@ from tallyport.runtime import concurrently, written_out
 from tallyport.settings import TextFormat
 from tallyport.sinks.partitioned import BatchTable
 from tallyport.sinks.warehouse import Warehouse, physical_name
-from tallyport.sources.bucket import LINE_SCHEMA
-from tallyport.sources.folder import FolderBucket, is_hidden_data, small_file_settings
+from tallyport.sources.file_tasks import PIECE_SCHEMA
+from tallyport.sources.folder import FolderBucket, file_work
 from tallyport.sources.snapshot import SnapshotBucket
 from tallyport.streaming.runner import StreamJob, catch_up
 
+BATCH_BYTES = 256 * 2**30
+
 
 class LineTables:
     """The typed tables of some datasets and their common quarantine, fed by one stream.
@@ -73,31 +77,39 @@ def route_lines(lines: DataFrame, bucket: SnapshotBucket, outputs: LineTables) -
     return {"routing": lines.writeStream.foreachBatch(store)}
 
 
-def ingest_new_files(bucket: FolderBucket, outputs: LineTables, checkpoint: str) -> None:
+def ingest_new_files(
+    bucket: FolderBucket, outputs: LineTables, checkpoint: str, batch_bytes: int = BATCH_BYTES
+) -> None:
     """Take in the files that have reached the datasets' folders since the last call.
 
-    Spark's file source never sees some names, such as those that start with a dot. The lines of
-    those files are first copied to a spool that the same stream follows. The spool is its own
-    record of what has been copied, so no failure can make the two disagree.
+    Executors list the files and append the new ones to a table of arrivals, which the stream
+    follows. That table is its own record of what it holds, so no failure can announce a file
+    twice. A backlog is taken in batches of about ``batch_bytes`` of text, each committed alone.
     """
     folders = [folder for dataset in outputs.datasets for folder in dataset.folders]
-    hidden_files, job = written_out(bucket.list_files(folders).where(is_hidden_data())), {}
+    files, job = written_out(bucket.list_files(folders).where(keys.kind() == keys.DATA)), {}
     for dataset in outputs.datasets:
-        name = physical_name(dataset.name)
-        own_files = hidden_files.where(keys.belongs_to(dataset))
-        spooled = _spool(bucket, own_files, f"{checkpoint}/{name}.spool")
-        lines = bucket.line_stream(dataset).unionByName(spooled)
-        job[name] = lines.writeStream.foreachBatch(partial(outputs.append, dataset))
-    with small_file_settings(bucket.spark):
-        catch_up(bucket.spark, job, checkpoint)
-
-
-def _spool(bucket: FolderBucket, files: DataFrame, folder: str) -> DataFrame:
-    """Copy the lines of the files that the spool doesn't hold yet, and follow it as a stream."""
-    spark = bucket.spark
+        name, own_files = physical_name(dataset.name), files.where(keys.belongs_to(dataset))
+        arrivals = _announce(bucket, own_files, f"{checkpoint}/{name}.arrivals", batch_bytes)
+        job[name] = arrivals.writeStream.foreachBatch(partial(_take_in, bucket, outputs, dataset))
+    catch_up(bucket.spark, job, checkpoint)
+
+
+def _announce(bucket: FolderBucket, files: DataFrame, folder: str, batch_bytes: int) -> DataFrame:
+    """Append the pieces of new files, a batch to each Parquet file, and follow them as a stream."""
+    spark, schema = bucket.spark, StructType.fromDDL(f"{PIECE_SCHEMA}, work bigint")
     storage.make_folder(spark, folder)
-    if not files.isEmpty():
-        copied = spark.read.schema(LINE_SCHEMA).parquet(folder).select("object_key").distinct()
-        new_lines = bucket.read_directly(files.join(copied, "object_key", "left_anti"))
-        new_lines.write.mode("append").parquet(folder)
-    return spark.readStream.schema(LINE_SCHEMA).parquet(folder)
+    known = spark.read.schema(schema).parquet(folder)
+    new = written_out(files.join(known, "object_key", "left_anti"))
+    if work := new.agg(F.sum(file_work())).first()[0]:
+        batches = bucket.pieces(new).repartition(-(-work // batch_bytes), "object_key")
+        batches.select(*schema.names).write.mode("append").parquet(folder)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+
+
+def _take_in(
+    bucket: FolderBucket, outputs: LineTables, dataset: Dataset, pieces: DataFrame, batch_id: int
+) -> None:
+    work, most_work = pieces.agg(F.sum("work"), F.max("work")).first()
+    if work:
+        outputs.append(dataset, bucket.read_pieces(pieces, work, most_work), batch_id)

@@ -5,14 +5,16 @@ from collections import defaultdict
 from functools import partial
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyport.functions import object_keys as keys
-from tallyport.layout import Dataset
+from tallyport.layout import Dataset, Field
+from tallyport.operators.parsing import ParsedLines
 from tallyport.plans.registry import chosen, find_datasets
 from tallyport.runtime import union_all
-from tallyport.settings import Selection
-from tallyport.sources.folder import FolderBucket
+from tallyport.settings import Selection, TextFormat
+from tallyport.sources.folder import PIECE_BYTES, FolderBucket
 from tallyport.sources.snapshot import SnapshotBucket, write_snapshot
 from tallyport.sources.tables import SettingTables
 from tests import awkward
@@ -52,21 +54,51 @@ def test_a_selection_names_datasets_exactly(snapshot, find):
 
 
 def lines_by_dataset(lines_of, datasets):
-    named = (lines_of(dataset).withColumn("name", F.lit(dataset.name)) for dataset in datasets)
-    return union_all(named).drop("line_no")
+    return union_all(lines_of(each).withColumn("name", F.lit(each.name)) for each in datasets)
 
 
-@pytest.mark.parametrize("by_listing", [False, True])
-def test_real_files_give_the_lines_of_their_snapshot(snapshot, tree, find, monkeypatch, by_listing):
-    if by_listing:
-        monkeypatch.setattr("tallyport.sources.folder._MANY_FILES", 1)
-        monkeypatch.setattr("tallyport.sources.folder._MIN_BYTES_PER_TASK", 45)
+@pytest.mark.parametrize("piece_bytes", [PIECE_BYTES, 20])
+def test_real_files_give_the_lines_of_their_snapshot(snapshot, tree, find, monkeypatch, piece_bytes):
+    monkeypatch.setattr(tree, "piece_bytes", piece_bytes)
+    monkeypatch.setattr("tallyport.sources.folder._OPEN_BYTES", 0)
+    monkeypatch.setattr("tallyport.sources.folder._GZIP_RATIO", 1)
     datasets = find(tree)
     assert [(d.name, d.folders, d.layout, d.n_files) for d in datasets] == [
         (d.name, d.folders, d.layout, d.n_files) for d in find(snapshot)
     ]
     with snapshot.line_reader(datasets) as stored, tree.line_reader(datasets) as read:
-        assert_rows(lines_by_dataset(read, datasets), lines_by_dataset(stored, datasets))
+        # A snapshot's numbers only order a file's lines, whereas real lines count from 1.
+        in_order = F.row_number().over(Window.partitionBy("object_key").orderBy("line_no"))
+        expected = lines_by_dataset(stored, datasets).withColumn("line_no", in_order)
+        assert_rows(lines_by_dataset(read, datasets), expected)
+
+
+@pytest.mark.parametrize("n_files, n_lines_before", [(5, 2), (5000, 2), (5, 700_000)])
+def test_a_bad_line_is_located_among_any_number_and_size_of_files(
+    spark, tmp_path, n_files, n_lines_before
+):
+    files = {f"batch/a/b/d/{number}.txt": "1\n" for number in range(n_files)}
+    # The line "bad" is made up to be rejected.
+    files["batch/a/b/d/3.txt"] = "1234567\n" * n_lines_before + "bad\n1"
+    dataset = Dataset("batch", "a$b", ("batch/a/b/",), (Field("n", "int"),))
+    lines = FolderBucket(spark, write_files(tmp_path, files), 2**20).lines(dataset)
+    expected = ("batch", "a$b", "batch/a/b/d/3.txt", n_lines_before + 1, "bad", "int", "n")
+    assert_rows(ParsedLines(lines, dataset).rejects(), [expected])
+    per_task = [row[1] for row in lines.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == n_files + n_lines_before + 1 and max(per_task) < 140_000
+
+
+@pytest.mark.parametrize("strip_bom, mark", [(False, "\ufeff"), (True, "")])
+def test_files_and_their_snapshot_agree_on_a_byte_order_mark(spark, find, tmp_path, strip_bom, mark):
+    files = {"batch/a/b/.schema": "\ufeffcity", "batch/a/b/d/f.txt": "\ufeffRome\nOslo\r\n"}
+    real = FolderBucket(spark, write_files(tmp_path / "bucket", files))
+    write_snapshot(real, str(tmp_path))
+    text_format = TextFormat(strip_bom=strip_bom)
+    for bucket in (real, SnapshotBucket.read(spark, str(tmp_path))):
+        (dataset,) = find(bucket, text_format=text_format)
+        assert dataset.column_names == [f"{mark}city"]
+        rows = ParsedLines(bucket.lines(dataset), dataset, text_format).rows()
+        assert_rows(rows, [(f"{mark}Rome",), ("Oslo\r",)])
 
 
 def test_a_listing_too_large_to_broadcast_shuffles_no_line(snapshot, find, monkeypatch):
@@ -92,16 +124,12 @@ def test_a_snapshot_of_the_restored_files_holds_what_the_first_did(spark, snapsh
     assert contents(SnapshotBucket.read(spark, str(tmp_path))) == contents(snapshot)
 
 
-def test_lines_keep_their_order_across_splits_and_batches(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 300)
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
-    lines = [""] * 700 + [str(number) for number in range(300)]
+def test_lines_keep_their_numbers_across_pieces_and_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyport.sources.file_tasks._BYTES_PER_BATCH", 70)
+    lines = [""] * 700 + ["é" * 500] + [str(number) for number in range(300)]
     files = dict.fromkeys(["batch/split.txt", "batch/whole.gz"], "\n".join(lines))
-    rows = sorted(FolderBucket(session, write_files(tmp_path, files)).numbered_lines().collect())
-    assert [row.line for row in rows] == lines * 2
-    assert len({row[:2] for row in rows}) == 2000
-    assert [row.line_no for row in rows[1000:]] == list(range(1, 1001))
+    rows = FolderBucket(spark, write_files(tmp_path, files), piece_bytes=300).numbered_lines()
+    assert_rows(rows, [(key, *line) for key in files for line in enumerate(lines, start=1)])
 
 
 def snapshot_of_one_file(spark, folder, key, lines):
@@ -117,18 +145,17 @@ def test_a_long_file_is_restored_in_order(spark, tmp_path):
     assert gzip.decompress((tmp_path / "bucket" / key).read_bytes()).decode().splitlines() == lines
 
 
-def test_only_a_dominant_gzipped_file_is_shuffled_before_parsing(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tallyport.sources.folder._MIN_BYTES_PER_TASK", 100)
-    monkeypatch.setattr("tallyport.sources.folder._MAX_WHOLE_BYTES_PER_TASK", 1000)
+def test_only_a_dominant_gzipped_file_is_shuffled_before_parsing(spark, tmp_path):
     text = "".join(f"{number}\n" for number in range(4000))
     files = {"batch/a/packed/d/f.gz": text, "batch/a/plain/d/f.txt": text}
-    bucket = FolderBucket(spark, write_files(tmp_path, files))
+    bucket = FolderBucket(spark, write_files(tmp_path, files), piece_bytes=3500)
     packed, plain = (
-        bucket.lines(Dataset("batch", name, (f"batch/a/{name}/",), (), n_bytes=len(text) // 2))
+        bucket.lines(Dataset("batch", name, (f"batch/a/{name}/",), ()))
         for name in ("packed", "plain")
     )
-    assert packed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] == 1000
-    assert "Exchange" not in physical_plan(plain)
+    for lines in (packed, plain):
+        assert lines.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 1000
+    assert "Exchange" not in physical_plan(plain).split("MapInArrow")[0]
 
 
 def test_a_key_cannot_lead_out_of_the_bucket(spark, tmp_path):

@@ -98,3 +98,13 @@ def test_each_delivered_line_is_taken_once_across_failures(spark, warehouse, tmp
         ingest_new_files(bucket, outputs, progress)
         assert as_bag(outputs.tables["a$b"].read()) == [(1,), (2,), (3,), (3,), (4,)]
         assert as_bag(outputs.quarantine.read().select("line", "reason")) == [("x", "int")]
+
+
+def test_a_backlog_is_taken_in_several_batches_with_the_same_result(spark, warehouse, tmp_path):
+    files = {f"batch/a/b/d/{n}.txt": f"{n}\n" * 1000 for n in range(10, 30)}
+    bucket = FolderBucket(spark, write_files(tmp_path / "bucket", files))
+    dataset = Dataset("batch", "a$b", ("batch/a/b/",), (Field("n", "int"),))
+    outputs = LineTables(warehouse, [dataset], keep=())
+    ingest_new_files(bucket, outputs, str(tmp_path / "progress"), batch_bytes=40_000)
+    assert len(outputs.tables["a$b"].labels()) == 3
+    assert_rows(outputs.tables["a$b"].read().groupBy("n").count(), [(n, 1000) for n in range(10, 30)])

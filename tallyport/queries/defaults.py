@@ -12,9 +12,9 @@ from tallyport.layout import Dataset, across_feeds, sound
 from tallyport.operators.mixed_lines import MixedLines
 from tallyport.plans.daily import DailyRun, RunOptions
 from tallyport.plans.registry import chosen, find_datasets
-from tallyport.runtime import scan_bytes, scratch_folder
+from tallyport.runtime import scratch_folder
 from tallyport.settings import FEEDS, HISTORY_FEED, CheckWindow
-from tallyport.sinks.partitioned import PeriodTable, grain_for
+from tallyport.sinks.partitioned import PeriodTable
 from tallyport.sinks.warehouse import Warehouse
 from tallyport.sources.bucket import Bucket
 from tallyport.sources.folder import FolderBucket
@@ -37,10 +37,9 @@ def hits_and_rules(spark: SparkSession, folder: str) -> tuple[DataFrame, list[Ur
     return read_table(spark, folder, "checkout_hits"), SettingTables(spark, folder).checkout_rules
 
 
-def scratch_period_table(spark: SparkSession, folder: str, source: str, day: str) -> PeriodTable:
-    """A new table for rows derived from ``source``, with periods that suit that table's size."""
-    grain = grain_for(scan_bytes(read_table(spark, folder, source)))
-    return PeriodTable(Warehouse.scratch(spark, "main"), source, day, grain)
+def scratch_period_table(spark: SparkSession, name: str, day: str) -> PeriodTable:
+    """A new table that is arranged by month."""
+    return PeriodTable(Warehouse.scratch(spark, "main"), name, day)
 
 
 def scratch_targets(spark: SparkSession, names: Iterable[str] = TARGETS) -> dict[str, Warehouse]:

@@ -101,7 +101,7 @@ FROM lines WHERE admitted GROUP BY ALL"""
 def stream_clean_checkouts(spark: SparkSession, folder: str) -> DataFrame:
     """The stored checkout totals, kept current as page hits arrive."""
     rules = SettingTables(spark, folder).checkout_rules
-    table = scratch_period_table(spark, folder, "checkout_hits", "udate")
+    table = scratch_period_table(spark, "checkout_hits", "udate")
     _replay_table(
         spark, folder, "checkout_hits", lambda hits: tables.keep_checkout_totals(hits, rules, table)
     )
@@ -116,7 +116,7 @@ FROM checkout_hits hits WHERE {ANY_RULE_HOLDS_SQL} GROUP BY ALL"""
 
 def stream_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
     """One stored row per row key of the second video service, kept current as revisions arrive."""
-    table = scratch_period_table(spark, folder, "tv_streaming", "date")
+    table = scratch_period_table(spark, "tv_streaming", "date")
     _replay_table(spark, folder, "tv_streaming", lambda rows: tables.keep_latest_rows(rows, table))
     latest = table.read()
     return latest.select(*latest.drop(*DELIVERY_COLUMNS).columns, *DELIVERY_COLUMNS)
@@ -162,7 +162,7 @@ FROM video_stream GROUP BY ALL"""
 
 def stream_duplicate_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The stored duplicate findings per viewing day, raised as soon as a key comes again."""
-    table = scratch_period_table(spark, folder, "video_stream", "udate")
+    table = scratch_period_table(spark, "video_stream", "udate")
     _replay_table(spark, folder, "video_stream", lambda rows: alerts.watch_duplicates(rows, table))
     return table.read()
 

@@ -19,16 +19,6 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 UNDATED = "undated"
 
-_BYTES_PER_PERIOD = 128 * 2**20
-
-
-def grain_for(bytes_per_year: int) -> str:
-    """The shortest period that still fills a file, and at most a month."""
-    for grain, per_year in (("day", 365), ("week", 52)):
-        if bytes_per_year >= per_year * _BYTES_PER_PERIOD:
-            return grain
-    return "month"
-
 
 class _PartitionedTable:
     """A table whose last column labels its partitions and is hidden from ``read``."""
@@ -53,9 +43,9 @@ class _PartitionedTable:
         label = rows.columns[-1]
         return (rows if labels is None else rows.where(F.col(label).isin(*labels))).drop(label)
 
-    def _create(self, layout: Layout, label: str) -> None:
+    def _create(self, layout: Layout, label: str, **properties: str) -> None:
         column = Field(spare_name(label, (field.name for field in layout)), "string")
-        self.warehouse.create(self.name, layout, partitioned_by=(column,))
+        self.warehouse.create(self.name, layout, (column,), properties)
 
     def _point(self, folders: Mapping[str, str | None]) -> None:
         """Give each partition its folder, or take it out of the table if that is None."""
@@ -100,6 +90,7 @@ class PeriodTable(_PartitionedTable):
 
     Choose the finest ``grain`` that still gives each period a few full-sized files. Each period
     switches on its own, so an update that is cut short has to be repeated, which is always safe.
+    The table records its day column and grain, and refuses to be opened with others.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, day: str, grain: str = "month"):
@@ -108,6 +99,7 @@ class PeriodTable(_PartitionedTable):
         super().__init__(warehouse, name)
         self.day = day
         self.grain = grain
+        self._check_arrangement()
 
     def period(self) -> Column:
         """The label of a row's period: its first day, or 'undated'."""
@@ -126,7 +118,7 @@ class PeriodTable(_PartitionedTable):
 
         This and the methods built on it return the periods that they have changed.
         """
-        self._create(layout_of(rows), "period")
+        self._create_for(rows)
         folders = dict.fromkeys(self.labels() if periods is None else periods)
         labelled = rows.withColumn("period", self.period()).hint("rebalance", "period")
         written = self.warehouse.write_folder(self.name, labelled, partition_by=["period"])
@@ -138,10 +130,22 @@ class PeriodTable(_PartitionedTable):
 
     def merge(self, rows: DataFrame, combine: Combine) -> list[str]:
         """Replace the periods that ``rows`` touch by ``combine(their stored rows, rows)``."""
-        self._create(layout_of(rows), "period")
+        self._create_for(rows)
         periods = self.periods_of(rows) if self.labels() else []
         return self.overwrite(combine(self.read(periods), rows), periods)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> list[str]:
         """Store ``rows`` in place of those with the same key, which must include the day."""
         return self.merge(rows, lambda stored, new: without_keys(stored, new, key).unionByName(new))
+
+    def _create_for(self, rows: DataFrame) -> None:
+        self._create(layout_of(rows), "period", day=self.day, grain=self.grain)
+        self._check_arrangement()
+
+    def _check_arrangement(self) -> None:
+        stored = self.warehouse.properties(self.name)
+        if stored and (stored.get("day"), stored.get("grain")) != (self.day, self.grain):
+            raise ValueError(
+                f"{self.name} is arranged by {stored.get('grain')} of {stored.get('day')}, "
+                f"not by {self.grain} of {self.day}"
+            )

@@ -102,11 +102,18 @@ class Warehouse:
             raise
         return folder
 
-    def create(self, name: str, layout: Layout, partitioned_by: Layout = ()) -> None:
+    def create(
+        self,
+        name: str,
+        layout: Layout,
+        partitioned_by: Layout = (),
+        properties: Mapping[str, object] | None = None,
+    ) -> None:
         """Create an empty table unless there is one."""
         folder = f"{self.location}/{physical_name(name)}/empty"
         storage.make_folder(self.spark, folder)
-        self._create_table(self.sql_name(name), layout, partitioned_by, folder, {"name": name})
+        recorded = {**(properties or {}), "name": name}
+        self._create_table(self.sql_name(name), layout, partitioned_by, folder, recorded)
 
     def fill(self, name: str, folder: str, properties: Mapping[str, object]) -> None:
         """Point a table made by ``create`` at the folder that holds its rows."""

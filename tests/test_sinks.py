@@ -11,7 +11,7 @@ from tallyport.plans.publishing import Publication, write_to_targets
 from tallyport.queries.defaults import scratch_targets
 from tallyport.runtime import local_frame
 from tallyport.sinks.database import SETTINGS_PREFIX, Database
-from tallyport.sinks.partitioned import BatchTable, PeriodTable, grain_for
+from tallyport.sinks.partitioned import BatchTable, PeriodTable
 from tallyport.sinks.warehouse import physical_name
 from tests.support import assert_rows
 
@@ -107,8 +107,15 @@ def test_an_upsert_rewrites_only_the_periods_it_touches(spark, warehouse, grain)
     assert "period=undated" in replaced
 
 
-def test_periods_shorten_as_a_table_grows():
-    assert [grain_for(size) for size in (2**20, 2**34, 2**46)] == ["month", "week", "day"]
+@pytest.mark.parametrize("day, grain", [("udate", "week"), ("city", "month")])
+def test_a_table_cannot_be_reopened_with_other_periods(spark, warehouse, day, grain):
+    opened_too_early = PeriodTable(warehouse, "views", day, grain)
+    PeriodTable(warehouse, "views", "udate", "month").overwrite(frame(spark))
+    with pytest.raises(ValueError, match="arranged by month of udate"):
+        PeriodTable(warehouse, "views", day, grain)
+    with pytest.raises(ValueError, match="arranged by month of udate"):
+        opened_too_early.upsert(frame(spark, ROWS[:1]), ["udate"])
+    assert_rows(PeriodTable(warehouse, "views", "udate").read(), ROWS)
 
 
 def test_only_versions_that_no_reader_can_reach_count_as_unused(spark, warehouse):

@@ -9,13 +9,14 @@ FINGERPRINT = ("fingerprint_a", "fingerprint_b")
 
 
 def fingerprint(values: Sequence[Column | str]) -> list[Column]:
-    """The ``FINGERPRINT`` columns: two independent hashes of the whole values, nulls being equal.
+    """The ``FINGERPRINT`` columns, each made from one half of the values' SHA-256.
 
-    Among a trillion different keys, the chance that any two share both is under 1 in 10**14.
-    Spark's hash passes over nulls, so it is also told which of the values are null.
+    Each value is spelled out after its length, and null as a dash, so that no two lists of values
+    read alike. Among a trillion different keys, the chance that any two share both columns is
+    under 1 in 10**14, and crafting such a pair takes some 2**64 attempts.
     """
-    nulls = [F.isnull(value) for value in values]
-    return [
-        F.xxhash64(F.lit(seed), *values, *nulls).alias(name)
-        for seed, name in enumerate(FINGERPRINT)
-    ]
+    texts = ((F.col(value) if isinstance(value, str) else value).cast("string") for value in values)
+    spelled = (F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in texts)
+    digest = F.sha2(F.concat_ws("", *(F.coalesce(each, F.lit("-")) for each in spelled)), 256)
+    halves = (digest.substr(1, 32), digest.substr(33, 32))
+    return [F.xxhash64(half).alias(name) for half, name in zip(halves, FINGERPRINT)]

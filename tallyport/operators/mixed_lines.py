@@ -91,7 +91,7 @@ class MixedLines:
         """
         key = (F.expr(slot.key_text(self.text_format)) for slot in self._slots)
         day = F.expr(fields.typed_value("day", "date", self.text_format)).alias("day")
-        row_key = fingerprint([F.concat_ws("\n", "table_name", *key)])
+        row_key = fingerprint(["table_name", *key])
         return self._checked().where("is_valid").select("table_name", "object_key", day, *row_key)
 
     def _checked(self) -> DataFrame:

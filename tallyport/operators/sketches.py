@@ -10,7 +10,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.functions.fingerprint import fingerprint
 from tallyport.functions.measures import month_start
 from tallyport.functions.quoting import identifier
 from tallyport.layout import day_column, key_columns
@@ -31,7 +30,9 @@ def duplicate_screen(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows and estimated distinct row keys per table and month, and the share that is surplus."""
 
     def hashed_keys(name: str, rows: DataFrame) -> DataFrame:
-        key_hash, _ = fingerprint([identifier(column) for column in key_columns(rows.columns)])
+        key = [identifier(column) for column in key_columns(rows.columns)]
+        # Spark's hash passes over nulls, so it is also told which of the values are null.
+        key_hash = F.xxhash64(*key, *map(F.isnull, key))
         month = month_start(day_column(rows.columns))
         return rows.select(F.lit(name).alias("table_name"), month, key_hash.alias("key_hash"))
 

@@ -7,26 +7,20 @@ so their text is never shuffled, and no step needs all of a file's lines in one
 from __future__ import annotations
 
 from collections.abc import Iterable
-from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyport.functions.barrier import once
 from tallyport.functions.fingerprint import FINGERPRINT, fingerprint
 from tallyport.operators.components import connected_components
 from tallyport.operators.duplicates import repeats_by_file
-from tallyport.operators.skew import join_slices, sliced, with_group_values
-from tallyport.runtime import spread, written_out
+from tallyport.operators.skew import join_slices, sliced, splittable_join, with_group_values
+from tallyport.runtime import written_out
 
 _LINES_PER_BLOCK = 65_536
 
-# With 16 bands of 6 hashes, a pair at similarity 0.8 shares a band with a chance of 99.2 percent.
-_BANDS = 16
-_BAND_HASHES = 6
-
-# A theta sketch of 2**11 hashes is exact up to that many lines, and off by about 0.02 beyond.
-_SKETCH_BITS = 11
+# Blocks that about equally many files hold are dealt into this many tiers.
+_TIERS_PER_LEVEL = 64
 
 
 def _bag_digest(hashes: Iterable[str]) -> Column:
@@ -85,32 +79,27 @@ def _renumbered(lines: DataFrame, files: DataFrame) -> DataFrame:
     return placed.withColumn("line_no", F.col("n_before") + in_block).select(*lines.columns)
 
 
-def similar_files(lines: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """Pairs of files whose sets of non-empty lines have a Jaccard similarity of about this or more.
+def similar_files(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """All pairs of files whose sets of non-empty lines have this Jaccard similarity or more.
 
-    One pass reduces each file to MinHash bands, which propose pairs, and a sketch, which measures
-    them. Files with the same sketch take part as one, however many copies there are.
+    Files with the same set take part as one, however many copies there are. Pairs are proposed
+    by their rarest lines, so a header that every file has proposes none, and then measured exactly.
     """
-    bands = (
-        "xxhash64({})".format(", ".join(f"min(xxhash64(line_hash ^ {seed}))" for seed in seeds))
-        for seeds in batched(range(_BANDS * _BAND_HASHES), _BAND_HASHES)
-    )
-    files = written_out(
-        lines.where("line != ''")
-        .selectExpr("object_key", "xxhash64(line) AS line_hash")
-        .groupBy("object_key")
-        .agg(
-            F.theta_sketch_agg("line_hash", _SKETCH_BITS).alias("sketch"),
-            F.expr(f"array({', '.join(bands)}) AS bands"),
-        )
-        .withColumn("size", F.theta_sketch_estimate("sketch"))
-        .withColumn("content", F.unhex(F.sha2("sketch", 256)))
+    files, blocks = contents_and_blocks(lines)
+    theirs = blocks.selectExpr("content AS other", "block")
+    pairs = (
+        candidate_pairs(blocks, threshold)
+        .join(blocks.select("content", "block", "n_lines"), "content")
+        .join(theirs, ["other", "block"])
+        .groupBy("content", "other", "sizes")
+        .agg(F.expr("sum(n_lines) / (sizes - sum(n_lines)) AS similarity"))
+        .where(F.col("similarity") >= threshold)
+        .drop("sizes")
     )
     copies = sliced(files.select("object_key", "content"), "content", "object_key")
     slice_counts = copies.select("content", "n_members", "n_slices").distinct()
     matches = (
-        _similar_contents(files, threshold)
-        .join(slice_counts, "content")
+        pairs.join(slice_counts, "content")
         .unionByName(
             slice_counts.where("n_members > 1").selectExpr("*", "content other", "1D similarity")
         )
@@ -127,25 +116,57 @@ def similar_files(lines: DataFrame, threshold: float = 0.7) -> DataFrame:
     )
 
 
-def _similar_contents(files: DataFrame, threshold: float) -> DataFrame:
-    """``content``, ``other`` and ``similarity`` for distinct contents that share a band."""
-    samples = files.groupBy("content").agg(F.min(F.struct("object_key", "bands")).alias("sample"))
-    banded = samples.selectExpr("sample.object_key", "explode(sample.bands) AS band")
-    shared = sliced(banded, "band", "object_key").where("n_members > 1")
-    others = shared.selectExpr("band", "slice", "object_key AS other_key")
-    sketches = files.select("object_key", "content", "sketch", "size")
-    in_both = F.theta_sketch_estimate(F.theta_intersection("sketch", "other_sketch"))
+def contents_and_blocks(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each file's ``content``, and each distinct content's ``size`` and blocks of shared lines.
+
+    A ``block`` is all ``n_lines`` that the very same ``n_holders`` contents have, so a million
+    lines that two files share come to one row for each.
+    """
+    hashed = lines.where("line != ''").select("object_key", *fingerprint(["line"]))
+    hashed = written_out(hashed.distinct())
+    files = written_out(
+        hashed.groupBy("object_key").agg(
+            _bag_digest(FINGERPRINT).alias("content"), F.count("*").alias("size")
+        )
+    )
+    firsts = files.groupBy("content", "size").agg(F.min("object_key").alias("object_key"))
+    held = splittable_join(hashed, firsts.select("object_key"), ["object_key"])
+    holder = dict(zip(("holder_a", "holder_b"), fingerprint(["object_key"])))
+    holders = (_bag_digest(holder).alias("block"), F.count("*").alias("n_holders"))
+    blocks = (
+        with_group_values(repeats_by_file(held).withColumns(holder), FINGERPRINT, *holders)
+        .groupBy("object_key", "block", "n_holders")
+        .agg(F.count("*").alias("n_lines"))
+        .join(firsts, "object_key")
+    )
+    return files, written_out(blocks.drop("object_key"))
+
+
+def candidate_pairs(blocks: DataFrame, threshold: float) -> DataFrame:
+    """``content``, ``other`` and their summed ``sizes`` for the pairs that may be similar enough.
+
+    Blocks are ordered in tiers, the rarest first. Such a pair shares ``threshold`` of either's
+    lines, so both have that many left from the first tier in which they meet (Bayardo et al., 2007).
+    """
+    level = F.ceil(F.log2("n_holders"))
+    tiered = blocks.withColumn(
+        "tier", level * _TIERS_PER_LEVEL + F.pmod(F.xxhash64("block"), _TIERS_PER_LEVEL)
+    )
+    commonest_first = Window.partitionBy("content").orderBy(F.desc("tier"))
+    early_tiers = (
+        tiered.groupBy("content", "size", "tier")
+        .agg(F.sum(F.sum("n_lines")).over(commonest_first).alias("n_left"))
+        .where(F.col("n_left") / F.col("size") >= threshold)
+    )
+    early = tiered.join(early_tiers, ["content", "tier"], "left_semi")
+    shared = written_out(sliced(early.select("block", "content", "size"), "block", "content"))
+    others = shared.selectExpr("block", "slice", "content AS other", "size AS other_size")
     return (
-        join_slices(shared, others, "band")
-        .where("object_key < other_key")
-        .select("object_key", "other_key")
+        join_slices(shared, others, "block")
+        .where("content < other")
+        .where(F.expr("least(size, other_size) / greatest(size, other_size)") >= threshold)
+        .selectExpr("content", "other", "size + other_size AS sizes")
         .distinct()
-        .transform(spread, "object_key")
-        .join(sketches, "object_key")
-        .join(sketches.toDF("other_key", "other", "other_sketch", "other_size"), "other_key")
-        .withColumn("in_both", once(F.least(in_both, "size", "other_size")))
-        .selectExpr("content", "other", "in_both / (size + other_size - in_both) AS similarity")
-        .where(F.col("similarity") >= threshold)
     )
 
 

@@ -21,8 +21,8 @@ WINDOW twins AS (PARTITION BY list_sort(lines)) QUALIFY n_copies > 1"""
 def near_duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of files with almost the same lines, such as one sent again slightly shortened.
 
-    ``similarity`` is the share of the two files' distinct non-empty lines that both have. Pairs at
-    1 are always found, and those from 0.8 on nearly always.
+    ``similarity`` is the share of the two files' distinct non-empty lines that both have. Exactly
+    the pairs at 0.8 or more are found.
     """
     return similarity.similar_files(read_table(spark, folder, "feed_lines"))
 

@@ -20,25 +20,20 @@ def lines_of(spark, files, step=lambda key: 1):
     return local_frame(spark, rows, LINE_SCHEMA)
 
 
-def assert_close_to_brute_force(pairs, files):
+def assert_equal_to_brute_force(pairs, files):
     sets = {key: set(map(str, lines)) - {""} for key, lines in files.items()}
     truth = {
         (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
         for a, b in combinations(sorted(filter(sets.get, sets)), 2)
     }
-    rows = pairs.collect()
-    found = {(row.file_a, row.file_b): row.similarity for row in rows}
-    assert len(found) == len(rows)
-    assert all(truth[pair] >= 0.6 and abs(truth[pair] - found[pair]) < 0.05 for pair in found)
-    assert {pair for pair in truth if truth[pair] == 1} <= set(found)
-    close = {pair for pair in truth if 0.8 <= truth[pair] < 1}
-    assert close and len(close - set(found)) <= len(close) / 20
+    assert any(0.8 <= share < 1 for share in truth.values())
+    assert_rows(pairs, [(*pair, share) for pair, share in truth.items() if share >= 0.8])
 
 
 def test_similar_sample_files_are_found(spark, sample_tables):
     files = run_sql(sample_tables, "SELECT object_key, list(line) FROM feed_lines GROUP BY ALL")
     pairs = jobs.near_duplicate_files(spark, sample_tables)
-    assert_close_to_brute_force(pairs, dict(files.fetchall()))
+    assert_equal_to_brute_force(pairs, dict(files.fetchall()))
 
 
 def test_similar_files_among_many_copies_tiny_files_and_long_ones(spark, monkeypatch):
@@ -47,7 +42,14 @@ def test_similar_files_among_many_copies_tiny_files_and_long_ones(spark, monkeyp
     files |= {f"cut {n}": ["header", *range(n, 30)] for n in range(1, 20)}
     files |= {f"tiny {n}": ["header", f"own {n}"] for n in range(20)}
     files |= {"long": range(9000), "long and cut": range(8000), "blank": [""], "also blank": [""]}
-    assert_close_to_brute_force(similarity.similar_files(lines_of(spark, files)), files)
+    assert_equal_to_brute_force(similarity.similar_files(lines_of(spark, files)), files)
+
+
+def test_a_header_in_every_file_proposes_no_pair(spark):
+    files = {f"lone {n}": ["header", f"own {n}"] for n in range(10_000)}
+    files |= {f"chained {n}": ["header", f"link {n}", f"link {n + 1}"] for n in range(10_000)}
+    _, blocks = similarity.contents_and_blocks(lines_of(spark, files))
+    assert similarity.candidate_pairs(blocks, 0.8).count() < 10_000
 
 
 def test_twins_hold_each_line_equally_often_however_their_lines_are_numbered(spark):

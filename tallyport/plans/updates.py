@@ -11,17 +11,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyport.functions.measures import is_recurring
+from tallyport.functions.quoting import identifier
 from tallyport.functions.url_rules import UrlRule, matches_any
+from tallyport.layout import key_columns
 from tallyport.operators.checkouts import checkout_totals
 from tallyport.operators.merging import latest_rows
 from tallyport.operators.relational import distinct_values, without_keys
-from tallyport.runtime import collect_bounded, persisted
+from tallyport.runtime import collect_bounded, persisted, written_out
 from tallyport.sinks.partitioned import PeriodTable
 
 
 def upsert_latest(table: PeriodTable, load: DataFrame) -> None:
-    """Merge a load so that each row key holds its winning row, in whatever order loads come."""
-    table.merge(load, lambda stored, new: latest_rows(stored.unionByName(new)))
+    """Merge a load so that each row key holds its winning row, in whatever order loads come.
+
+    The load is reduced to its own winners first. Only the stored rows whose key hashes like one
+    of those are ranked against them; all others pass through unsorted.
+    """
+    key_hash = F.xxhash64(*map(identifier, key_columns(load.columns)))
+
+    def combine(stored: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+        hashes, is_held = new.select(key_hash.alias("new hash")), key_hash == F.col("new hash")
+        contested = stored.join(hashes, is_held, "left_semi")
+        return stored.join(hashes, is_held, "left_anti"), latest_rows(contested.unionByName(new))
+
+    table.merge(written_out(latest_rows(load)), combine)
 
 
 def replace_days(table: PeriodTable, recurring: DataFrame, series: Sequence[str]) -> None:
@@ -33,10 +46,10 @@ def replace_days(table: PeriodTable, recurring: DataFrame, series: Sequence[str]
     def flagged(rows: DataFrame) -> DataFrame:
         return rows.withColumn("stays", F.isnull(table.day) & ~is_recurring())
 
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+    def combine(stored: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
         key = [*series, table.day, "stays"]
         delivered = flagged(new).select(*key).distinct()
-        return without_keys(flagged(stored), delivered, key).drop("stays").unionByName(new)
+        return without_keys(flagged(stored), delivered, key).drop("stays"), new
 
     table.merge(recurring, combine)
 

@@ -8,14 +8,13 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyport import storage
 from tallyport.functions.quoting import string_literal
 from tallyport.layout import Field, Layout, layout_of, spare_name
 from tallyport.operators.relational import without_keys
 from tallyport.runtime import collect_bounded
 from tallyport.sinks.warehouse import Warehouse
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+Combine = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
 
 UNDATED = "undated"
 
@@ -119,24 +118,36 @@ class PeriodTable(_PartitionedTable):
         This and the methods built on it return the periods that they have changed.
         """
         self._create_for(rows)
-        folders = dict.fromkeys(self.labels() if periods is None else periods)
-        labelled = rows.withColumn("period", self.period()).hint("rebalance", "period")
-        written = self.warehouse.write_folder(self.name, labelled, partition_by=["period"])
-        for path in storage.children(self.warehouse.spark, written.path):
-            if path.rpartition("/")[2].startswith("period="):
-                folders[unquote(path.rpartition("/period=")[2])] = path
-        self._point(folders)
-        return list(folders)
+        return self._store(self._evened(rows), self.labels() if periods is None else periods)
+
+    def merge(self, rows: DataFrame, combine: Combine, also: Collection[str] = ()) -> list[str]:
+        """Replace the periods that ``rows`` touch, and ``also`` these, by ``combine(stored, rows)``.
 
-    def merge(self, rows: DataFrame, combine: Combine) -> list[str]:
-        """Replace the periods that ``rows`` touch by ``combine(their stored rows, rows)``."""
+        That gives the stored rows that stay, which are copied as they lie, and the new ones.
+        """
         self._create_for(rows)
-        periods = self.periods_of(rows) if self.labels() else []
-        return self.overwrite(combine(self.read(periods), rows), periods)
+        periods = {*self.periods_of(rows), *also} if self.labels() else ()
+        staying, new = combine(self.read(periods), rows)
+        labelled = staying.withColumn(self._label_for(rows), self.period())
+        return self._store(self._evened(new).unionByName(labelled), periods)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> list[str]:
         """Store ``rows`` in place of those with the same key, which must include the day."""
-        return self.merge(rows, lambda stored, new: without_keys(stored, new, key).unionByName(new))
+        return self.merge(rows, lambda stored, new: (without_keys(stored, new, key), new))
+
+    def _label_for(self, rows: DataFrame) -> str:
+        return spare_name("period", rows.columns)
+
+    def _evened(self, rows: DataFrame) -> DataFrame:
+        """The rows with their period as a last column, in pieces that each fill a file."""
+        label = self._label_for(rows)
+        return rows.withColumn(label, self.period()).hint("rebalance", label)
+
+    def _store(self, labelled: DataFrame, emptied: Collection[str]) -> list[str]:
+        written = self.warehouse.write_folder(self.name, labelled, labelled.columns[-1:])
+        folders = dict.fromkeys(emptied) | self.warehouse.partition_folders(written.path)
+        self._point(folders)
+        return list(folders)
 
     def _create_for(self, rows: DataFrame) -> None:
         self._create(layout_of(rows), "period", day=self.day, grain=self.grain)

@@ -11,6 +11,7 @@ import hashlib
 import re
 import threading
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -102,6 +103,11 @@ class Warehouse:
             raise
         return folder
 
+    def partition_folders(self, folder: str) -> dict[str, str]:
+        """The subfolders of rows that were written by one column, by that column's value."""
+        names = {path.rpartition("/")[2]: path for path in storage.children(self.spark, folder)}
+        return {unquote(name.split("=")[1]): path for name, path in names.items() if "=" in name}
+
     def create(
         self,
         name: str,

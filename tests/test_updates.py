@@ -19,6 +19,28 @@ def test_a_load_that_comes_after_a_better_one_changes_nothing(spark, warehouse,
     assert_rows(table.read(), latest_rows(viewing))
 
 
+def test_only_the_keys_of_a_load_are_ranked(spark, warehouse, monkeypatch):
+    def views(n_keys, visitors):
+        return spark.range(n_keys).selectExpr(
+            "'batch' AS feed",
+            "TIMESTAMP_NTZ '2014-06-01' AS delivered_at",
+            "DATE '2014-05-01' AS udate",
+            "id AS episodeid",
+            f"{visitors} AS uniquevisitors",
+        )
+
+    def counted_ranking(rows):
+        n_ranked.append(rows.count())
+        return latest_rows(rows)
+
+    table, n_ranked = PeriodTable(warehouse, "viewing", "udate"), []
+    updates.upsert_latest(table, views(1000, visitors=1))
+    monkeypatch.setattr(updates, "latest_rows", counted_ranking)
+    updates.upsert_latest(table, views(3, visitors=2))
+    assert n_ranked == [3, 6]
+    assert_rows(table.read().groupBy("uniquevisitors").count(), [(1, 997), (2, 3)])
+
+
 def test_replacing_days_again_doubles_no_undated_row(spark, warehouse, awkward_tables):
     traffic = read_table(spark, awkward_tables, "site_traffic")
     table = PeriodTable(warehouse, "traffic", "date")

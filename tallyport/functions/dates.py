@@ -12,6 +12,12 @@ def days_between(first: Column | date, last: Column | date) -> Column:
     return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<date>"))
 
 
+def period_label(day: str, grain: str) -> Column:
+    """The first day of the day, week or month that a date lies in, as text; else 'undated'."""
+    start = F.col(day) if grain == "day" else F.trunc(day, grain)
+    return F.coalesce(start.cast("string"), F.lit("undated"))
+
+
 def moment(value: date | datetime) -> Column:
     """A zone-less timestamp, which means the same whatever the session's time zone."""
     return F.lit(value.isoformat()).cast("timestamp_ntz")

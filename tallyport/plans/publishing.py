@@ -36,6 +36,7 @@ class Publication:
     layout: Layout | None = None
     edition: str = field(default_factory=unique_token)
     published_on: date | None = None
+    by_month_of: str | None = None
 
 
 def write_to_targets(
@@ -53,7 +54,7 @@ def _write(table: Publication, label: str, target: Target, stage: str) -> Outcom
     noted = {"edition": table.edition, "published_on": table.published_on or ""}
     try:
         if target.properties(table.name).get("edition") != table.edition:
-            target.replace(table.name, table.rows, table.layout, noted)
+            target.replace(table.name, table.rows, table.layout, noted, table.by_month_of)
     except Exception as error:
         log.warning("could not publish %s to %s: %s", table.name, label, error_text(error))
         return outcome.failed(error_text(error))
@@ -98,7 +99,8 @@ def _merged_table(
         return Outcome("merge", name).failed(error_text(error))
     n_files = sum(load.n_lines for load in loads.values()) // _MIN_ROWS_PER_FILE + 1
     edition = "+".join(load.load_id for load in loads.values())
-    return Publication(name, rows.coalesce(n_files), edition=edition, published_on=run_date)
+    day = day_column([column for column, kind in rows.dtypes if kind == "date"])
+    return Publication(name, rows.coalesce(n_files), None, edition, run_date, by_month_of=day)
 
 
 def publish_clean_checkouts(

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from datetime import date
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyport import storage
 from tallyport.layout import Field, Layout, day_column, layout_of
@@ -18,35 +21,46 @@ from tallyport.sinks.warehouse import physical_name
 
 log = logging.getLogger(__name__)
 
-# Session settings with this prefix are options of Spark's JDBC source: url, user, password, ...
+# Session settings with this prefix are the schema and options of Spark's JDBC source: url, user, ...
 SETTINGS_PREFIX = "spark.tallyport.jdbc."
 
+# The same for one named target alone.
+TARGET_PREFIX = "spark.tallyport.target.{}."
+
 _DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000"}
 _LOAD_ATTEMPTS = 3
 
+# Holds what is recorded with each published table. No published table can get this name.
+_RECORDS = "tallyport____records"
+
 
 class Database:
     """A target whose tables are replaced in one transaction. Its DDL must be transactional.
 
-    The option ``numPartitions`` bounds the connections that a read or a write opens at once.
+    Tables lie in ``schema``, which is created if need be, or else in the connection's default one.
+    They are written one at a time, so the option ``numPartitions`` bounds the open connections.
     """
 
-    def __init__(self, spark: SparkSession, url: str, **options: str):
+    def __init__(self, spark: SparkSession, url: str, schema: str | None = None, **options: str):
         self.spark = spark
         self.url = url
+        self.schema = schema
         self.options = _DEFAULT_OPTIONS | options
+        self._turn = threading.RLock()
 
     @classmethod
-    def configured(cls, spark: SparkSession, **overrides: str) -> Database:
-        """The database that the session's settings name.
+    def configured(cls, spark: SparkSession, target: str = "main", **overrides: str) -> Database:
+        """The database that the session's settings name for a target.
 
-        Without such settings, a local session gets a new embedded database in its scratch space.
-        No other process can use that one meanwhile, so a cluster must be given a URL.
+        Without a URL, a local session gets a new embedded database in its scratch space. No other
+        process can use that one meanwhile, so a cluster must be given a URL.
         """
+        settings = spark.conf.getAll
         options = {
-            key.removeprefix(SETTINGS_PREFIX): value
-            for key, value in spark.conf.getAll.items()
-            if key.startswith(SETTINGS_PREFIX)
+            key.removeprefix(prefix): value
+            for prefix in (SETTINGS_PREFIX, TARGET_PREFIX.format(target))
+            for key, value in settings.items()
+            if key.startswith(prefix)
         } | overrides
         if "url" in options:
             return cls(spark, **options)
@@ -59,28 +73,43 @@ class Database:
         system.setProperty("derby.locks.waitTimeout", "-1")
         return cls(spark, f"jdbc:derby:{folder};create=true", **options)
 
+    @property
+    def address(self) -> str:
+        return f"{self.schema}={self.url}"
+
     def has(self, name: str) -> bool:
+        return self.schema_of(name) is not None
+
+    def schema_of(self, name: str) -> str | None:
+        """This target's schema as the database reports it for a table; None if it has none such."""
         with self._transaction() as sql:
-            return _exists(sql, physical_name(name))
+            return self._locate(sql, physical_name(name))
 
     def read(self, name: str) -> DataFrame:
         """The table's rows, fetched side by side in ranges of its day column."""
-        table = _quoted(physical_name(name))
+        table = self._qualified(physical_name(name))
         rows = self.spark.read.jdbc(self.url, table, properties=self.options)
         if (day := day_column(rows.columns)) is None:
             return rows
         with self._transaction() as sql:
             span = sql.executeQuery(f"SELECT min({_quoted(day)}), max({_quoted(day)}) FROM {table}")
-            span.next()
-            first, last = span.getString(1), span.getString(2)
+            ((first, last),) = _fetch(span, 1, 2)
         if first is None:
             return rows
         ranges = {"partitionColumn": day, "lowerBound": first, "upperBound": last}
         return self.spark.read.jdbc(self.url, table, properties=self.options | ranges)
 
+    def read_from(self, name: str, day: str, first: date) -> DataFrame:
+        return self.read(name).where(F.col(day) >= first)
+
     def properties(self, name: str) -> dict[str, str]:
-        """Nothing is recorded with a table, so a restarted run publishes it again."""
-        return {}
+        """What was recorded with a table; empty if there is no such table."""
+        return dict(self._records("table_name", physical_name(name))) if self.has(name) else {}
+
+    def tables(self) -> dict[str, dict[str, str]]:
+        """The properties of every table that this library keeps here, by its logical name."""
+        found = {name: self.properties(name) for _, name in self._records("property", "name")}
+        return {name: properties for name, properties in found.items() if properties}
 
     def replace(
         self,
@@ -88,78 +117,116 @@ class Database:
         rows: DataFrame,
         layout: Layout | None = None,
         properties: Mapping[str, object] | None = None,
+        by_month_of: str | None = None,
     ) -> None:
         """Publish ``rows`` with the layout's declared types. An overlong value is an error.
 
         Tasks fill a landing table that no reader knows of. One that is lost just after it commits
-        writes its rows again, so a landing table is published only if its count is right.
+        writes its rows again, so a landing table is published only if its count is right. How the
+        rows are arranged is left to the database.
         """
         layout = tuple(
             Field(name, FALLBACK_TYPE if sql_type == "string" else sql_type)
             for name, sql_type in layout or layout_of(rows)
         )
-        n_rows = rows.count()
         checked = within_lengths(conform_projection(rows, layout), layout)
         for _ in range(_LOAD_ATTEMPTS):
-            with self._landing_table() as landing:
-                checked.write.jdbc(self.url, _quoted(landing), properties=self.options)
-                if self._swap(physical_name(name), layout, landing, n_rows):
-                    return
-            log.warning("the landing table of %s doesn't hold the %d rows sent", name, n_rows)
+            with self._turn, self._landing_table() as landing:
+                sent = Observation()
+                counted = checked.observe(sent, F.count("*").alias("n_rows"))
+                counted.write.jdbc(self.url, landing, properties=self.options)
+                with self._transaction() as sql:
+                    ((n_landed,),) = _fetch(sql.executeQuery(f"SELECT count(*) FROM {landing}"), 1)
+                    if int(n_landed) == sent.get["n_rows"]:
+                        self._swap(sql, physical_name(name), layout, landing)
+                        self._record(sql, physical_name(name), {**(properties or {}), "name": name})
+                        return
+            log.warning("%s of %s rows of %s have landed", n_landed, sent.get["n_rows"], name)
         raise RuntimeError(f"{_LOAD_ATTEMPTS} loads of {name} ended with a wrong number of rows")
 
-    def _swap(self, table: str, layout: Layout, landing: str, n_rows: int) -> bool:
+    def _swap(self, sql: JavaObject, table: str, layout: Layout, landing: str) -> None:
         columns = ", ".join(f"{_quoted(field.name)} {field.sql_type}" for field in layout)
+        self._drop(sql, table)
+        sql.execute(f"CREATE TABLE {self._qualified(table)} ({columns})")
+        sql.execute(f"INSERT INTO {self._qualified(table)} SELECT * FROM {landing}")
+
+    def _record(self, sql: JavaObject, table: str, properties: Mapping[str, object]) -> None:
+        records = self._qualified(_RECORDS)
+        if self._locate(sql, _RECORDS) is None:
+            columns = "table_name varchar(128), property varchar(128), content varchar(3000)"
+            sql.execute(f"CREATE TABLE {records} ({columns})")
+        _prepared(sql, f"DELETE FROM {records} WHERE table_name = ?", table).execute()
+        for entry in properties.items():
+            _prepared(sql, f"INSERT INTO {records} VALUES (?, ?, ?)", table, *entry).execute()
+
+    def _records(self, column: str, value: str) -> list[tuple[str, ...]]:
+        query = f"SELECT property, content FROM {self._qualified(_RECORDS)} WHERE {column} = ?"
         with self._transaction() as sql:
-            count = sql.executeQuery(f"SELECT count(*) FROM {_quoted(landing)}")
-            if not count.next() or count.getLong(1) != n_rows:
-                return False
-            _drop(sql, table)
-            sql.execute(f"CREATE TABLE {_quoted(table)} ({columns})")
-            sql.execute(f"INSERT INTO {_quoted(table)} SELECT * FROM {_quoted(landing)}")
-        return True
+            if self._locate(sql, _RECORDS) is None:
+                return []
+            return _fetch(_prepared(sql, query, value).executeQuery(), 1, 2)
+
+    def _qualified(self, table: str) -> str:
+        return ".".join(map(_quoted, filter(None, [self.schema, table])))
+
+    def _locate(self, sql: JavaObject, table: str) -> str | None:
+        """The schema of a table, if it is there. JDBC takes names for patterns, hence the test."""
+        connection = sql.getConnection()
+        wanted = (self.schema or connection.getSchema(), table)
+        found = connection.getMetaData().getTables(connection.getCatalog(), *wanted, None)
+        listed = _fetch(found, "TABLE_SCHEM", "TABLE_NAME")
+        return next((entry[0] or "" for entry in listed if entry == wanted), None)
+
+    def _drop(self, sql: JavaObject, table: str) -> None:
+        if self._locate(sql, table) is not None:
+            sql.execute(f"DROP TABLE {self._qualified(table)}")
 
     @contextmanager
     def _landing_table(self) -> Iterator[str]:
         name = f"landing_{unique_token()}"
+        if self.schema:
+            with self._transaction() as sql:
+                schemas = sql.getConnection().getMetaData().getSchemas(None, self.schema)
+                if (self.schema,) not in _fetch(schemas, "TABLE_SCHEM"):
+                    sql.execute(f"CREATE SCHEMA {_quoted(self.schema)}")
         try:
-            yield name
+            yield self._qualified(name)
         finally:
             with self._transaction() as sql:
-                _drop(sql, name)
+                self._drop(sql, name)
 
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:
         """A JDBC statement whose work is committed if the block ends without an error."""
-        java = self.spark._jvm.java
-        credentials = java.util.Properties()
+        java = self.spark._jvm
+        credentials = getattr(java, "java.util.Properties")()
         credentials.putAll(self.options)
-        connection = java.sql.DriverManager.getConnection(self.url, credentials)
-        try:
-            connection.setAutoCommit(False)
-            yield connection.createStatement()
-            connection.commit()
-        except BaseException:
-            connection.rollback()
-            raise
-        finally:
-            connection.close()
+        with self._turn:
+            connection = getattr(java, "java.sql.DriverManager").getConnection(self.url, credentials)
+            try:
+                connection.setAutoCommit(False)
+                yield connection.createStatement()
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+            finally:
+                connection.close()
 
 
 def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
-def _exists(sql: JavaObject, table: str) -> bool:
-    connection = sql.getConnection()
-    catalog = connection.getMetaData()
-    found = catalog.getTables(connection.getCatalog(), connection.getSchema(), table, None)
-    names = []
-    while found.next():
-        names.append(found.getString("TABLE_NAME"))
-    return table in names
+def _prepared(sql: JavaObject, text: str, *values: object) -> JavaObject:
+    statement = sql.getConnection().prepareStatement(text)
+    for place, value in enumerate(values, start=1):
+        statement.setString(place, str(value))
+    return statement
 
 
-def _drop(sql: JavaObject, table: str) -> None:
-    if _exists(sql, table):
-        sql.execute(f"DROP TABLE {_quoted(table)}")
+def _fetch(results: JavaObject, *columns: int | str) -> list[tuple[str, ...]]:
+    rows = []
+    while results.next():
+        rows.append(tuple(map(results.getString, columns)))
+    return rows

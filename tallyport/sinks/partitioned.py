@@ -8,6 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyport.functions.dates import period_label
 from tallyport.functions.quoting import string_literal
 from tallyport.layout import Field, Layout, layout_of, spare_name
 from tallyport.operators.relational import without_keys
@@ -16,8 +17,6 @@ from tallyport.sinks.warehouse import Warehouse
 
 Combine = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
 
-UNDATED = "undated"
-
 
 class _PartitionedTable:
     """A table whose last column labels its partitions and is hidden from ``read``."""
@@ -101,9 +100,7 @@ class PeriodTable(_PartitionedTable):
         self._check_arrangement()
 
     def period(self) -> Column:
-        """The label of a row's period: its first day, or 'undated'."""
-        start = F.col(self.day) if self.grain == "day" else F.trunc(self.day, self.grain)
-        return F.coalesce(start.cast("string"), F.lit(UNDATED))
+        return period_label(self.day, self.grain)
 
     def periods_of(self, rows: DataFrame) -> list[str]:
         return [row[0] for row in collect_bounded(rows.select(self.period()).distinct(), "periods")]

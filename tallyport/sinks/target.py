@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -13,14 +14,21 @@ from tallyport.layout import Layout
 class Target(Protocol):
     """A warehouse or a relational database whose tables are replaced wholly or not at all."""
 
+    @property
+    def address(self) -> str:
+        """What tells this target from any other."""
+
     def has(self, name: str) -> bool:
         """Whether the table is published."""
 
     def read(self, name: str) -> DataFrame:
         """The published rows."""
 
+    def read_from(self, name: str, day: str, first: date) -> DataFrame:
+        """The published rows whose ``day`` is ``first`` or later, at as little cost as may be."""
+
     def properties(self, name: str) -> Mapping[str, str]:
-        """What was recorded with the published version, as far as the target keeps it."""
+        """What was recorded with the published version."""
 
     def replace(
         self,
@@ -28,5 +36,9 @@ class Target(Protocol):
         rows: DataFrame,
         layout: Layout | None = None,
         properties: Mapping[str, object] | None = None,
+        by_month_of: str | None = None,
     ) -> None:
-        """Publish ``rows`` as the whole table. A failure leaves the previous version readable."""
+        """Publish ``rows`` as the whole table. A failure leaves the previous version readable.
+
+        ``by_month_of`` names a date column by which a target of files should arrange them.
+        """

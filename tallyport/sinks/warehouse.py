@@ -11,13 +11,16 @@ import hashlib
 import re
 import threading
 from collections.abc import Mapping, Sequence
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyport import storage
+from tallyport.functions.dates import period_label
 from tallyport.functions.quoting import string_literal
-from tallyport.layout import Layout, column_ddl, layout_of
+from tallyport.layout import Field, Layout, column_ddl, layout_of, spare_name
 from tallyport.runtime import concurrently, scratch_folder, session_settings, unique_token
 from tallyport.storage import OwnFolder
 
@@ -69,6 +72,10 @@ class Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
         return cls(spark, f"{purpose}_{unique_token()}", scratch_folder(spark))
 
+    @property
+    def address(self) -> str:
+        return f"{self.database}={self.location}"
+
     def sql_name(self, name: str) -> str:
         """The name under which SQL finds a table."""
         return f"{self.database}.`{physical_name(name)}`"
@@ -79,6 +86,17 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.sql_name(name))
 
+    def read_from(self, name: str, day: str, first: date) -> DataFrame:
+        """The rows whose ``day`` is ``first`` or later. Earlier months' files aren't even listed."""
+        rows = self.read(name)
+        definition = self.spark.sql(f"SHOW CREATE TABLE {self.sql_name(name)}").first()[0]
+        if found := re.search(rf" FROM ({self.database}\.`\w+____v\d+`)\s*\Z", definition):
+            if self._properties(found[1]).get("by_month_of") == day:
+                stored = self.spark.table(found[1])
+                is_recent = F.col(stored.columns[-1]) >= first.replace(day=1).isoformat()
+                rows = stored.where(is_recent).drop(stored.columns[-1])
+        return rows.where(F.col(day) >= first)
+
     def properties(self, name: str) -> dict[str, str]:
         """What was recorded with a table; empty if there is no such table."""
         return self._properties(self.sql_name(name)) if self.has(name) else {}
@@ -137,9 +155,25 @@ class Warehouse:
         rows: DataFrame,
         layout: Layout | None = None,
         properties: Mapping[str, object] | None = None,
+        by_month_of: str | None = None,
     ) -> None:
-        """Publish ``rows`` as the whole table. Its columns may differ from the last version's."""
-        self.switch(name, layout or layout_of(rows), self.write_folder(name, rows).path, properties)
+        """Publish ``rows`` as the whole table. Its columns may differ from the last version's.
+
+        Arranging files by month adds no visible column and no shuffle: a task writes a file for
+        each month that it has, and deliveries come day by day.
+        """
+        layout = layout or layout_of(rows)
+        if by_month_of is None:
+            self.switch(name, layout, self.write_folder(name, rows).path, properties)
+            return
+        month = spare_name("period", rows.columns)
+        labelled = rows.withColumn(month, period_label(by_month_of, "month"))
+        folder = self.write_folder(name, labelled, [month]).path
+        version = self._new_version(name, layout, (Field(month, "string"),), folder, by_month_of)
+        if labels := self.partition_folders(folder):
+            added = (f"PARTITION ({month} = {string_literal(label)})" for label in labels)
+            self.spark.sql(f"ALTER TABLE {version} ADD {' '.join(added)}")
+        self._show(name, f"SELECT * EXCEPT ({month}) FROM {version}", properties)
 
     def switch(
         self,
@@ -149,25 +183,11 @@ class Warehouse:
         properties: Mapping[str, object] | None = None,
         partitioned_by: Layout = (),
     ) -> None:
-        """Publish a written folder as the whole table.
-
-        The published name is a view of the latest version, because altering a view changes rows
-        and columns in one step. The version before it stays for readers that have just looked.
-        """
-        versions = self._versions(name)
-        number = int(versions[-1][-9:-1]) + 1 if versions else 1
-        version = f"{self.database}.`{physical_name(name)}____v{number:08d}`"
-        self._create_table(version, layout, partitioned_by, folder, {"version_of": name})
+        """Publish a written folder as the whole table."""
+        version = self._new_version(name, layout, partitioned_by, folder)
         if partitioned_by and storage.exists(self.spark, folder):
             self.spark.sql(f"ALTER TABLE {version} RECOVER PARTITIONS")
-        view, recorded = self.sql_name(name), _properties_sql({**(properties or {}), "name": name})
-        if self.has(name):
-            self.spark.sql(f"ALTER VIEW {view} AS SELECT * FROM {version}")
-            self.spark.sql(f"ALTER VIEW {view} SET {recorded}")
-        else:
-            self.spark.sql(f"CREATE VIEW {view} {recorded} AS SELECT * FROM {version}")
-        for outdated in versions[:-1]:
-            self.spark.sql(f"DROP TABLE {outdated}")
+        self._show(name, f"SELECT * FROM {version}", properties)
 
     def unused_folders(self) -> list[str]:
         """The written folders that no table reads any more, for a retention job to expire.
@@ -177,8 +197,8 @@ class Warehouse:
         used = {
             segment
             for table in self._listed(self.database)
-            for file in self.spark.table(table).inputFiles()
-            for segment in file.split("/")
+            for location in self._locations(table)
+            for segment in location.split("/")
         }
         written = {
             folder.rpartition("/")[2]: folder
@@ -188,6 +208,44 @@ class Warehouse:
         }
         return [folder for token, folder in written.items() if token not in used]
 
+    def _locations(self, sql_name: str) -> list[str]:
+        """Where the catalog has a table and each of its partitions. No file is listed."""
+
+        def described(target: str) -> dict[str, str]:
+            return dict(row[:2] for row in self.spark.sql(f"DESCRIBE EXTENDED {target}").collect())
+
+        entries = [described(sql_name)]
+        if "# Partition Information" in entries[0]:
+            for row in self.spark.sql(f"SHOW PARTITIONS {sql_name}").collect():
+                column, value = map(unquote, row.partition.split("="))
+                entries.append(described(f"{sql_name} PARTITION ({column}={string_literal(value)})"))
+        return [entry["Location"] for entry in entries if "Location" in entry]
+
+    def _new_version(
+        self, name: str, layout: Layout, partitioned_by: Layout, folder: str, by_month_of: str = ""
+    ) -> str:
+        versions = self._versions(name)
+        number = int(versions[-1][-9:-1]) + 1 if versions else 1
+        version = f"{self.database}.`{physical_name(name)}____v{number:08d}`"
+        recorded = {"version_of": name, "by_month_of": by_month_of}
+        self._create_table(version, layout, partitioned_by, folder, recorded)
+        return version
+
+    def _show(self, name: str, query: str, properties: Mapping[str, object] | None) -> None:
+        """Make the published name a view of the latest version.
+
+        Altering a view changes rows and columns in one step. The version before it stays for
+        readers that have just looked.
+        """
+        view, recorded = self.sql_name(name), _properties_sql({**(properties or {}), "name": name})
+        if self.has(name):
+            self.spark.sql(f"ALTER VIEW {view} AS {query}")
+            self.spark.sql(f"ALTER VIEW {view} SET {recorded}")
+        else:
+            self.spark.sql(f"CREATE VIEW {view} {recorded} AS {query}")
+        for outdated in self._versions(name)[:-2]:
+            self.spark.sql(f"DROP TABLE {outdated}")
+
     def _create_table(
         self,
         sql_name: str,

@@ -10,10 +10,10 @@ from tallyport.layout import Field, layout_of
 from tallyport.plans.publishing import Publication, write_to_targets
 from tallyport.queries.defaults import scratch_targets
 from tallyport.runtime import local_frame
-from tallyport.sinks.database import SETTINGS_PREFIX, Database
+from tallyport.sinks.database import SETTINGS_PREFIX, TARGET_PREFIX, Database
 from tallyport.sinks.partitioned import BatchTable, PeriodTable
 from tallyport.sinks.warehouse import physical_name
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 LAYOUT = (Field("udate", "date"), Field("city", "varchar(4)"), Field("pageviews", "int"))
 ROWS = [(date(2014, 1, 5), "Öde ", 1), (date(2014, 2, 5), "", None), (None, None, 3)] * 2
@@ -43,6 +43,37 @@ def test_a_failed_write_leaves_the_previous_version(spark, target):
     assert_rows(target.read("a$b"), ROWS)
 
 
+def test_properties_change_with_the_rows_and_not_without(spark, target):
+    for edition in ("one", "it's two"):
+        target.replace("A$b", frame(spark, []), LAYOUT, {"edition": edition})
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        target.replace("A$b", spark.sql("SELECT int(raise_error('no')) n"), None, {"edition": 3})
+    assert target.tables() == {"A$b": {"name": "A$b", "edition": "it's two"}}
+
+
+def test_recent_rows_are_read_without_the_older_ones(spark, target):
+    target.replace("a$b", frame(spark), LAYOUT, by_month_of="udate")
+    assert layout_of(target.read("a$b")) == LAYOUT
+    assert_rows(target.read("a$b"), ROWS)
+    recent = target.read_from("a$b", "udate", date(2014, 2, 5))
+    assert_rows(recent, ROWS[1::3])
+    pruning = "PartitionFilters: [isnotnull(period", "PushedFilters: [*IsNotNull(udate), *Greater"
+    assert pruning[isinstance(target, Database)] in physical_plan(recent)
+
+
+def test_a_named_schema_leaves_namesakes_in_others_alone(spark):
+    default = Database.configured(spark)
+    named, lookalike = (Database(spark, default.url, name) for name in ("my_feeds", "myxfeeds"))
+    for other in (default, lookalike):
+        other.replace("t", spark.range(1))
+    assert not named.has("t") and not named.tables()
+    for _ in range(2):
+        named.replace("t", frame(spark), LAYOUT)
+    assert_rows(named.read("t"), ROWS)
+    assert [each.schema_of("t") for each in (default, named)] == ["APP", "my_feeds"]
+    assert [other.read("t").count() for other in (default, lookalike)] == [1, 1]
+
+
 def test_names_that_a_catalog_would_confuse_stay_apart():
     names = ["a$b", "A$b", "a__b", "a_$b", "a$_b", "a b", "a.b", "é", "ü", "x" * 200, "x" * 201]
     assert len({physical_name(name).lower() for name in names}) == len(names)
@@ -76,7 +107,7 @@ def test_rows_that_a_repeated_task_sends_twice_are_not_published(spark, monkeypa
     database.replace("t", frame(spark), LAYOUT)
     assert_rows(database.read("t"), ROWS)
     assert layout_of(database.read("t")) == LAYOUT
-    assert len(landings) == 2 and not any(map(database.has, landings))
+    assert len(landings) == 2 and not any(database.has(name.strip('"')) for name in landings)
 
 
 def test_the_connection_comes_from_the_session(spark):
@@ -85,6 +116,8 @@ def test_the_connection_comes_from_the_session(spark):
     session.conf.set(f"{SETTINGS_PREFIX}numPartitions", "2")
     database = Database.configured(session)
     assert ("named" in database.url, database.options["numPartitions"]) == (True, "2")
+    session.conf.set(TARGET_PREFIX.format("second") + "schema", "feeds")
+    assert [Database.configured(session, each).schema for each in ("main", "second")] == [None, "feeds"]
 
 
 def test_a_batch_is_appended_once(spark, warehouse):

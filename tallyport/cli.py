@@ -44,8 +44,9 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
         FolderBucket(spark, args.bucket),
         _settings(spark, args),
         Warehouse(spark, *args.home),
-        {name: _target(spark, name, place) for name, place in args.targets},
+        {name: _target(spark, name, place, args.schema) for name, place in args.targets},
         options,
+        echo=print,
     )
     for stage in args.stages or ["refresh"]:
         getattr(run, stage)()
@@ -105,9 +106,9 @@ def _datasets(bucket: FolderBucket, args: Namespace) -> list[Dataset]:
     return chosen(find_datasets(bucket, settings, _selection(args), _text_format(args)))
 
 
-def _target(spark: SparkSession, name: str, place: str) -> Target:
+def _target(spark: SparkSession, name: str, place: str, schema: str | None) -> Target:
     if place.startswith("jdbc:"):
-        return Database.configured(spark, url=place)
+        return Database.configured(spark, name, url=place, **({"schema": schema} if schema else {}))
     return Warehouse(spark, name, place)
 
 
@@ -145,6 +146,7 @@ def _add_run_arguments(parser: ArgumentParser) -> None:
     add("--run-date", required=True, type=date.fromisoformat)
     add("--home", **_PLACE, help="where staging, logs, findings and reports are kept")
     add("--targets", nargs="+", **_PLACE, help="folders or JDBC URLs; the first is the main one")
+    add("--schema", help="where database targets keep the tables, if not in their default one")
     add("--stages", nargs="+", choices=STAGES, help="run only these")
     add("--max-errors", type=int, default=0, help="invalid lines allowed per table; -1 for any")
     add("--checkout-table", default=RunOptions.checkout_table)

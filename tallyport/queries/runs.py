@@ -10,6 +10,7 @@ from tallyport.functions.measures import sum_or_zero
 from tallyport.plans import outcomes
 from tallyport.plans.daily import DailyRun, RunOptions
 from tallyport.plans.publishing import published_days
+from tallyport.plans.verdicts import VERDICT_SCHEMA
 from tallyport.queries.defaults import restored_bucket, scratch_run
 from tallyport.queries.terms import (
     ANY_RULE_HOLDS_SQL,
@@ -67,6 +68,39 @@ UNION SELECT 'variation', table_name, udate, {PCT_DIFF_SQL} AS change FROM total
 WHERE abs(change) > 10"""
 
 
+def run_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """What a whole run over real files announces: each table's verdict at each stage and check.
+
+    ``verdict`` is 'passed', 'failed' or, for a check of an unpublished table, 'unchecked'.
+    Failures and the verdicts of all checks are printed as well.
+    """
+    run = scratch_run(spark, folder, bucket=restored_bucket(spark, folder))
+    run.echo = print
+    run.refresh()
+    return local_frame(spark, run.verdicts, VERDICT_SCHEMA).where("step != 'cleanse'")
+
+
+# All of that but the wording of the messages.
+STEP_VERDICTS_SQL = f"""{LINES_SQL}, steps AS (
+    SELECT 'create' AS step, feed, table_name, NOT broken AS ok, NULL AS n_faults
+    FROM loads WHERE admitted
+    UNION ALL SELECT 'load', feed, table_name, loaded, if(broken, NULL, n_invalid)
+    FROM loads WHERE admitted
+    UNION ALL SELECT 'merge', NULL, table_name, merged, NULL FROM merges
+    UNION ALL SELECT check_name, NULL, table_name, if(merged, count(found) = 0, NULL),
+        if(merged, count(found), NULL)
+    FROM (VALUES ('missing_date', 'video$stream'), ('missing_date', 'tv$streaming_qp'),
+        ('duplicate', 'video$stream'), ('duplicate', 'tv$streaming_qp'),
+        ('variation', 'video$stream')) checks(check_name, table_name)
+    LEFT JOIN merges USING (table_name)
+    LEFT JOIN (SELECT *, 1 AS found FROM ({DAILY_REFRESH_SQL})) USING (check_name, table_name)
+    GROUP BY check_name, table_name, merged
+)
+SELECT step, feed, table_name,
+    CASE WHEN ok THEN 'passed' WHEN NOT ok THEN 'failed' ELSE 'unchecked' END AS verdict, n_faults
+FROM steps"""
+
+
 def daily_refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
     """The main target's tables after a run is stopped at its first table and started again."""
     run = scratch_run(spark, folder)

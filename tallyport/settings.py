@@ -80,6 +80,11 @@ class CheckWindow:
         """The latest day whose rows are due."""
         return self.run_date - timedelta(days=self.lag_days)
 
+    @property
+    def first_recent_day(self) -> date:
+        """The earliest day that the variation check looks at."""
+        return self.last_day - timedelta(days=self.lookback_days - 1)
+
     @property
     def span(self) -> tuple[date, date]:
         return self.first_day, self.last_day

@@ -106,14 +106,15 @@ class Warehouse:
         found = concurrently(self.spark, self._properties, self._listed(self.database))
         return {properties["name"]: properties for properties in found if "name" in properties}
 
-    def new_folder(self, name: str) -> OwnFolder:
-        return OwnFolder(self.spark, f"{self.location}/{physical_name(name)}")
+    def own_folder(self, name: str, token: str | None = None) -> OwnFolder:
+        """A new folder for a table's rows, or the one that was given this token."""
+        return OwnFolder(self.spark, f"{self.location}/{physical_name(name)}", token)
 
     def write_folder(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
     ) -> OwnFolder:
         """Write rows for a table into a new folder, which no reader knows of yet."""
-        folder = self.new_folder(name)
+        folder = self.own_folder(name)
         try:
             rows.write.parquet(folder.path, partitionBy=list(partition_by))
         except Exception:
@@ -144,10 +145,9 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.sql_name(name)} SET LOCATION {string_literal(folder)}")
         self.spark.sql(f"ALTER TABLE {self.sql_name(name)} SET {_properties_sql(properties)}")
 
-    def drop_tables(self) -> None:
-        """Take every table made by ``create`` out of the catalog."""
-        statements = [f"DROP TABLE {self.sql_name(name)}" for name in self.tables()]
-        concurrently(self.spark, self.spark.sql, statements)
+    def drop(self, name: str) -> None:
+        """Take a table made by ``create`` out of the catalog."""
+        self.spark.sql(f"DROP TABLE {self.sql_name(name)}")
 
     def replace(
         self,

@@ -65,6 +65,10 @@ class SettingTables:
     folder: str
     default_sidecar: str = DEFAULT_SIDECAR
 
+    @property
+    def address(self) -> str:
+        return f"{storage.qualified(self.spark, self.folder)} {self.default_sidecar}"
+
     def _read(self, name: str) -> DataFrame:
         as_text = f"{self.folder}/{name}.csv"
         if not storage.exists(self.spark, as_text):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 from tallyport.runtime import unique_token
@@ -47,11 +49,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 class OwnFolder:
-    """A folder under a name invented here and now: the only kind that this library removes."""
+    """A folder under a name that this run has invented: the only kind that this library removes.
+
+    A run that is continued by another application finds its folders again by their ``token``.
+    """
 
-    def __init__(self, spark: SparkSession, parent: str):
+    def __init__(self, spark: SparkSession, parent: str, token: str | None = None):
+        if token is not None and not re.fullmatch("[0-9a-f]{16}", token):
+            raise ValueError(f"{token!r} is not a name that this library invents")
         self._spark = spark
-        self.token = unique_token()
+        self.token = token or unique_token()
         self.path = f"{parent}/{self.token}"
 
     def remove(self) -> None:

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tallyport import queries
-from tallyport.queries import layouts, loading
+from tallyport.queries import layouts, loading, runs
 from tests.support import assert_matches_sql, assert_rows, run_sql
 
 JOBS = queries.by_name()
@@ -66,6 +66,12 @@ def test_load_outcomes(spark, any_tables):
     assert all((row.error is None) == (row.status == "loaded") for row in outcomes.collect())
 
 
+def test_announced_verdicts(spark, any_tables):
+    verdicts = runs.run_verdicts(spark, any_tables)
+    assert_matches_sql(verdicts.drop("message"), any_tables, runs.STEP_VERDICTS_SQL)
+    assert all((row.message is None) == (row.verdict == "passed") for row in verdicts.collect())
+
+
 def test_archived_months(spark, any_tables):
     months = loading.compact_deliveries(spark, any_tables)
     assert_matches_sql(months.drop("n_output_files"), any_tables, loading.ARCHIVED_MONTHS_SQL)

@@ -16,7 +16,11 @@ SHAPES = {
 
 
 def _marker(text_format: TextFormat) -> str:
-    return string_literal(text_format.null_marker)
+    """How a null field reads once its line is split.
+
+    In quotes the null marker is text, so there a line feed stands in, which no line can hold.
+    """
+    return string_literal(text_format.null_marker) if text_format.quote is None else r"'\n'"
 
 
 def _regex_literal(text: str) -> str:
@@ -30,22 +34,25 @@ def without_bom(text: str, text_format: TextFormat) -> str:
 
 
 def split_line(line: str, text_format: TextFormat) -> str:
-    """The array of a line's fields. An empty line has one, and a closing delimiter adds one."""
+    """The array of a line's fields. An empty line has one, and a closing delimiter adds one.
+
+    A field is quoted if it starts with the quote. The array is null for a misquoted line, in which
+    such a field is never closed or goes on after its closing quote.
+    """
     line, delimiter = without_bom(line, text_format), _regex_literal(text_format.delimiter)
     if text_format.quote is None:
         return f"split({line}, {string_literal(delimiter)}, -1)"
-    mark, quote = text_format.quote, _regex_literal(text_format.quote)
-    quoted = f"{quote}(?:[^{quote}]++|{quote}{quote})*+{quote}"
-    pieces = (
-        f"regexp_extract_all({line} || {string_literal(text_format.delimiter)}, "
-        f"{string_literal(f'(?s)({quoted}|.*?){delimiter}')})"
-    )
-    is_quoted = "piece RLIKE " + string_literal(rf"\A{quoted}\z")
-    unquoted = (
-        "replace(substring(piece, 2, length(piece) - 2), "
-        f"{string_literal(mark * 2)}, {string_literal(mark)})"
-    )
-    return f"transform({pieces}, piece -> if({is_quoted}, {unquoted}, piece))"
+    mark, quote = string_literal(text_format.quote), _regex_literal(text_format.quote)
+    field = f"(?>({quote}(?:[^{quote}]++|{quote}{quote})*+{quote}|(?!{quote}).*?){delimiter})"
+    closed = f"{line} || {string_literal(text_format.delimiter)}"
+    value = f"""CASE
+        WHEN startswith(piece, {mark})
+            THEN replace(substring(piece, 2, length(piece) - 2), {mark} || {mark}, {mark})
+        WHEN piece = {string_literal(text_format.null_marker)} THEN {_marker(text_format)}
+        ELSE piece END"""
+    is_sound = f"{closed} RLIKE " + string_literal(rf"(?s)\A{field}*+\z")
+    pieces = f"regexp_extract_all({closed}, {string_literal(f'(?s){field}')})"
+    return f"if({is_sound}, transform({pieces}, piece -> {value}), NULL)"
 
 
 def typed_value(field: str, sql_type: str, text_format: TextFormat) -> str:

@@ -27,6 +27,9 @@ REJECT_LAYOUT = (
     Field("column_name", "string"),
 )
 
+# The faults of a line as a whole.
+_MISQUOTED, _MISCOUNTED = -2, -1
+
 
 def with_fields(lines: DataFrame, text_format: TextFormat) -> DataFrame:
     """Add the array ``fields``, cut from ``line`` only once."""
@@ -63,13 +66,14 @@ class ParsedLines:
         self.layout = parsed_layout(dataset, keep)
         self._sources = [*keep, *(f"value_{index}" for index in range(len(layout)))]
 
-        values, faults = [], [f"WHEN size(fields) != {len(layout)} THEN -1"]
+        values, faults = [], [f"WHEN fields IS NULL THEN {_MISQUOTED}"]
+        faults.append(f"WHEN size(fields) != {len(layout)} THEN {_MISCOUNTED}")
         for index, column in enumerate(layout):
             field, kind = f"get(fields, {index})", column.spark_type
             misfit = fields.is_misfit(field, kind, column.max_length, text_format)
             values.append(f"{fields.typed_value(field, kind, text_format)} AS value_{index}")
             faults.append(f"WHEN {misfit} THEN {index}")
-        # fault is the position of the first field that doesn't fit, or -1 for the line as a whole.
+        # fault is the position of the first field that doesn't fit, unless the line has one.
         self._parsed = with_fields(lines.withColumn("feed", keys.feed()), text_format).selectExpr(
             "*", *values, f"CASE {' '.join(faults)} END AS fault"
         )
@@ -85,25 +89,29 @@ class ParsedLines:
     def rejects(self) -> DataFrame:
         """The invalid lines in ``REJECT_LAYOUT``.
 
-        The reason is 'layout' if that is broken, 'field_count', or else 'date', 'int' or 'length'
-        by the type of ``column_name``, the first column whose field doesn't fit.
+        The reason is 'layout' if that is broken, 'quoting', 'field_count', or else 'date', 'int'
+        or 'length' by the type of ``column_name``, the first column whose field doesn't fit.
         """
         dataset = self.dataset
         reasons = ["length" if f.spark_type == "string" else f.sql_type for f in dataset.layout]
-        of_line = "layout" if dataset.flaw else "field_count"
+        of_line = f"if(fault = {_MISQUOTED}, 'quoting', 'field_count')"
+        if dataset.flaw:
+            of_line = "'layout'"
         return self._parsed.where("fault IS NOT NULL").selectExpr(
             "feed",
             f"{literal(dataset.name)} AS table_name",
             "object_key",
             "line_no",
             "line",
-            f"coalesce(get({literal(reasons)}, fault), '{of_line}') AS reason",
+            f"coalesce(get({literal(reasons)}, fault), {of_line}) AS reason",
             f"get({literal(dataset.column_names)}, fault) AS column_name",
         )
 
     def explain_fault(self, fault: int) -> str:
         """Words for the ``fault`` that a tally reports."""
-        if fault < 0:
+        if fault == _MISQUOTED:
+            return "a quoted field isn't closed at its end"
+        if fault == _MISCOUNTED:
             return f"a line doesn't have {len(self.dataset.layout)} fields"
         column = self.dataset.layout[fault]
         return f"a field doesn't fit {column.name} {column.sql_type}"

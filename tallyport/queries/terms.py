@@ -49,6 +49,16 @@ LAYOUTS_SQL = f"""{LISTING_SQL}, sidecars AS (
     LEFT JOIN column_types USING (column_name)
 )"""
 
+# A ``field`` in the one spelling of its ``sql_type``; null if it ``is_null`` or doesn't fit.
+TYPED_FIELD_SQL = """
+    CASE WHEN is_null THEN NULL
+         WHEN sql_type = 'date' THEN
+             if(regexp_full_match(field, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND field > '0001',
+                try_cast(field AS date)::varchar, NULL)
+         WHEN sql_type = 'int' THEN
+             if(regexp_full_match(field, '[+-]?[0-9]+'), try_cast(field AS int)::varchar, NULL)
+         WHEN length(field) <= try_cast(sql_type[9:-2] AS int) THEN field END"""
+
 # The layouts' terms, and each line's fields, validity and typed values, and each load's outcome.
 LINES_SQL = f"""{LAYOUTS_SQL}, raw_lines AS (
     SELECT feed, table_name, object_key, modified_at, line_no, line,
@@ -59,13 +69,7 @@ LINES_SQL = f"""{LAYOUTS_SQL}, raw_lines AS (
         column_name IN ('uniqueguids', 'uniquevisitors', 'pageviews') AS is_measure,
         pieces[ordinal] AS field,
         field = '\\N' OR field = '' AND sql_type IN ('date', 'int') AS is_null,
-        CASE WHEN is_null THEN NULL
-             WHEN sql_type = 'date' THEN
-                 if(regexp_full_match(field, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND field > '0001',
-                    try_cast(field AS date)::varchar, NULL)
-             WHEN sql_type = 'int' THEN
-                 if(regexp_full_match(field, '[+-]?[0-9]+'), try_cast(field AS int)::varchar, NULL)
-             WHEN length(field) <= try_cast(sql_type[9:-2] AS int) THEN field END AS typed,
+        {TYPED_FIELD_SQL} AS typed,
         is_null OR typed IS NOT NULL AS fits
     FROM raw_lines JOIN layout_columns USING (feed, table_name)
     WHERE NOT broken AND len(pieces) = len(layout)

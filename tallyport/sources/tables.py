@@ -14,13 +14,18 @@ from tallyport.operators.relational import pick_columns
 from tallyport.settings import DEFAULT_SIDECAR
 from tallyport.sources.bucket import LINE_SCHEMA
 
+_LISTING = "object_key string, size_bytes bigint, modified_at timestamp_ntz"
+_SIDECARS = "object_key string, body string"
 _DELIVERY = "feed string, delivered_at timestamp_ntz"
 
 # Stating the columns spares a job that samples the files, and fails a read if a type has changed.
 SCHEMAS = {
-    "feed_objects": "object_key string, size_bytes bigint, modified_at timestamp_ntz",
-    "feed_sidecars": "object_key string, body string",
+    "feed_objects": _LISTING,
+    "feed_sidecars": _SIDECARS,
     "feed_lines": LINE_SCHEMA,
+    "quoted_objects": _LISTING,
+    "quoted_sidecars": _SIDECARS,
+    "quoted_lines": LINE_SCHEMA,
     "column_types": "column_name string, sql_type string",
     "upload_allowlist": "table_name string",
     "checkout_rules": ", ".join(["rule_id bigint", *(f"{name} string" for name in CONDITIONS)]),

@@ -81,6 +81,15 @@ LATE_FILES = {
     ],
 }
 
+QUOTED_SIDECARS = {"batch/outlet/checkouts/.schema": "path|udate|countrycode|uniqueguids"}
+
+QUOTED_FILES = {
+    "batch/outlet/checkouts/d1/a.txt": ['"/a|""b"""|"2014-05-01"|"\\N"|"+1"', '\\N|""|""|', ""],
+    "batch/outlet/checkouts/_d/.b.gz": ['a"b|2014-05-01| "x"|1', '"open|2014-05-01|US|1', '"|"'],
+    "auto_upload/outlet/checkouts/d2/_c": ['"a"b|||', '||"TOOLONG"|x', '|"\\N"||', '|||"1" '],
+    "auto_upload/outlet/checkouts/d2/_SUCCESS": ["not data"],
+}
+
 ALLOWED = ["Video$stream", "it's odd$na.mes", "_under$score", "broken$blank", "never$sent"] * 2
 
 VALUES = {
@@ -152,10 +161,20 @@ def tables() -> dict[str, list[dict]]:
         ],
         "feed_sidecars": [{"object_key": key, "body": body} for key, body in SIDECARS.items()],
         "feed_lines": [
-            {"object_key": key, "line_no": place * 50_000 - 7, "line": line}
+            {"object_key": key, "line_no": place * 50_001 - 7, "line": line}
             for key, lines in (files | unlisted).items()
             for place, line in enumerate(lines)
         ],
+        "quoted_objects": [
+            {"object_key": key, "size_bytes": 1, "modified_at": EARLY}
+            for key in (*QUOTED_SIDECARS, *QUOTED_FILES)
+        ],
+        "quoted_sidecars": [{"object_key": k, "body": body} for k, body in QUOTED_SIDECARS.items()],
+        "quoted_lines": [
+            {"object_key": key, "line_no": place, "line": line}
+            for key, lines in QUOTED_FILES.items()
+            for place, line in enumerate(lines)
+        ],
         "column_types": _settings("column_types"),
         "upload_allowlist": _settings("upload_allowlist") + [{"table_name": n} for n in ALLOWED],
         "checkout_rules": [r | {"rule_id": int(r["rule_id"])} for r in _settings("checkout_rules")],

@@ -73,6 +73,15 @@ def test_quoted_fields_may_hold_the_delimiter(spark):
     assert_rows(parsed.rows(), [(date(2024, 1, 1), 'a,"b', 1), (date(2024, 1, 2), None, None)])
 
 
+def test_quotes_shield_the_null_marker_and_must_close_their_field(spark):
+    valid = {r'|"\N"|': r"\N", r"|\N|": None, '""|""|""': "", '| "a"|': ' "a"', '|""""|': '"'}
+    invalid = {'|"a|': "quoting", '|"a"b|': "quoting", '|"""|': "quoting", '"|"': "field_count"}
+    invalid |= {r'||"\N"': "int", '|"a|b|c|"|': "length", '""|' * 50_000: "field_count"}
+    parsed = parse(spark, [*valid, *invalid], text_format=TextFormat(quote='"'))
+    assert_rows(parsed.rows(), [(None, text, None) for text in valid.values()])
+    assert {row.line: row.reason for row in parsed.rejects().collect()} == invalid
+
+
 def test_lengths_can_be_counted_in_bytes(spark):
     parsed = parse(spark, ["|ÄÖx|", "|ÄÖÜ|"], text_format=TextFormat(count_bytes=True))
     assert_rows(parsed.rows(), [(None, "ÄÖx", None)])

@@ -15,6 +15,7 @@ from tallyport.operators.parsing import SOURCE_COLUMNS
 from tallyport.plans.archive import archive_deliveries
 from tallyport.plans.daily import STAGES, DailyRun, RunOptions
 from tallyport.plans.registry import chosen, find_datasets
+from tallyport.plans.sync import SyncedTables
 from tallyport.runtime import session_builder
 from tallyport.settings import DEFAULT_SIDECAR, FEEDS, CheckWindow, Selection, TextFormat
 from tallyport.sinks.database import Database
@@ -60,6 +61,14 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     ingest_new_files(bucket, outputs, args.checkpoint, args.batch_megabytes * 2**20)
 
 
+def sync(spark: SparkSession, args: Namespace) -> None:
+    """Bring typed tables in line with the bucket, reading only new and overwritten files."""
+    bucket, warehouse = FolderBucket(spark, args.bucket), Warehouse(spark, *args.into)
+    tables = SyncedTables(warehouse, _datasets(bucket, args), _text_format(args), args.grain)
+    for change, n_files in sorted(tables.update(bucket).groupBy("change").count().collect()):
+        print(f"{change}: {n_files}")
+
+
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the delivered files as typed tables arranged by month."""
     bucket, warehouse = FolderBucket(spark, args.bucket), Warehouse(spark, *args.into)
@@ -161,15 +170,17 @@ def _add_run_arguments(parser: ArgumentParser) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyport", description=__doc__)
     subparsers, commands = parser.add_subparsers(required=True), {}
-    for command in (refresh, ingest, archive, snapshot, job, unused):
+    for command in (refresh, ingest, sync, archive, snapshot, job, unused):
         commands[command] = subparsers.add_parser(command.__name__, help=command.__doc__)
         commands[command].set_defaults(command=command)
-    for command in (refresh, ingest, archive):
+    for command in (refresh, ingest, sync, archive):
         _add_load_arguments(commands[command])
     _add_run_arguments(commands[refresh])
     commands[ingest].add_argument("--into", **_PLACE)
     commands[ingest].add_argument("--checkpoint", required=True, help="where progress is kept")
     commands[ingest].add_argument("--batch-megabytes", type=int, default=BATCH_BYTES // 2**20)
+    commands[sync].add_argument("--into", **_PLACE)
+    commands[sync].add_argument("--grain", choices=("day", "week", "month"), default="month")
     commands[archive].add_argument("--into", **_PLACE)
     commands[archive].add_argument("--file-megabytes", type=int, default=256)
     _add_bucket_arguments(commands[snapshot])

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyport.functions.measures import day_value, measure_total
+from tallyport.functions.measures import day_value, measure_total, sum_or_zero
 from tallyport.functions.url_rules import UrlRule
 from tallyport.layout import Layout, layout_of
 from tallyport.operators.checkouts import clean_checkouts
@@ -19,6 +19,7 @@ from tallyport.plans.outcomes import SKIPPED, Outcome, raise_failures
 from tallyport.plans.staging import Load, Staging
 from tallyport.runtime import concurrently, error_text, persisted, stack, unique_token
 from tallyport.settings import FEEDS
+from tallyport.sinks.database import Database
 from tallyport.sinks.target import Target
 from tallyport.sinks.warehouse import Warehouse
 
@@ -140,3 +141,21 @@ def published_days(spark: SparkSession, targets: Mapping[str, Warehouse]) -> Dat
         .groupBy("target", "table_name", "data_day")
         .agg(F.count("*").alias("n_rows"), F.sum("total").alias("measure_total"))
     )
+
+
+def describe_databases(spark: SparkSession, targets: Mapping[str, Database]) -> DataFrame:
+    """Each published table's schema, columns, rows and total, as its database reports them."""
+
+    def facts(table: tuple[str, str]) -> tuple:
+        database, name = targets[table[0]], table[1]
+        rows = database.read(name)
+        totals = rows.agg(F.count("*"), sum_or_zero(measure_total(rows.columns))).first()
+        return (*table, database.schema_of(name).lower(), "|".join(rows.columns).lower(), *totals)
+
+    tables = [(target, name) for target in targets for name in targets[target].tables()]
+    return local_frame(
+        spark,
+        concurrently(spark, facts, tables),
+        "target string, table_name string, schema_name string, column_names string, "
+        "n_rows bigint, measure_total bigint",
+    )

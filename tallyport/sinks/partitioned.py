@@ -117,13 +117,17 @@ class PeriodTable(_PartitionedTable):
         self._create_for(rows)
         return self._store(self._evened(rows), self.labels() if periods is None else periods)
 
-    def merge(self, rows: DataFrame, combine: Combine, also: Collection[str] = ()) -> list[str]:
-        """Replace the periods that ``rows`` touch, and ``also`` these, by ``combine(stored, rows)``.
+    def merge(
+        self, rows: DataFrame, combine: Combine, periods: Collection[str] | None = None
+    ) -> list[str]:
+        """Replace the periods that ``rows`` touch by ``combine(their stored rows, rows)``.
 
         That gives the stored rows that stay, which are copied as they lie, and the new ones.
+        A caller that knows those ``periods`` spares a pass over the rows, and may name more.
         """
         self._create_for(rows)
-        periods = {*self.periods_of(rows), *also} if self.labels() else ()
+        if periods is None:
+            periods = self.periods_of(rows) if self.labels() else ()
         staying, new = combine(self.read(periods), rows)
         labelled = staying.withColumn(self._label_for(rows), self.period())
         return self._store(self._evened(new).unionByName(labelled), periods)

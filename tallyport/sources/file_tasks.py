@@ -119,34 +119,31 @@ def count_lines(root: str, batches: Batches) -> Batches:
         yield batch.append_column("n_lines", pa.array(counts, pa.int64()))
 
 
-def read_lines(root: str, batches: Batches) -> Batches:
+def read_lines(root: str, keep: Sequence[str], batches: Batches) -> Batches:
     """The numbered lines of pieces. Python handles only whole blocks, and Arrow cuts them up."""
     system, base = open_path(root)
     held, n_bytes = [], 0
     for piece in (piece for batch in batches for piece in batch.to_pylist()):
-        n_before = piece["n_lines_before"]
         for block in _blocks(system, base, piece):
-            text = block.removesuffix(b"\n").decode(errors="replace")
-            held.append((piece["object_key"], n_before, text))
-            n_before, n_bytes = n_before + block.count(b"\n"), n_bytes + len(block)
-            if n_bytes >= _BYTES_PER_BATCH:
-                yield _split_blocks(*zip(*held))
+            held.append({**piece, "text": block.removesuffix(b"\n").decode(errors="replace")})
+            piece["n_lines_before"] += block.count(b"\n")
+            if (n_bytes := n_bytes + len(block)) >= _BYTES_PER_BATCH:
+                yield _split_blocks(pa.RecordBatch.from_pylist(held), keep)
                 held, n_bytes = [], 0
     if held:
-        yield _split_blocks(*zip(*held))
+        yield _split_blocks(pa.RecordBatch.from_pylist(held), keep)
 
 
-def _split_blocks(
-    keys: Sequence[str], n_before: Sequence[int], texts: Sequence[str]
-) -> pa.RecordBatch:
-    lines = pc.split_pattern(pa.array(texts), "\n")
+def _split_blocks(blocks: pa.RecordBatch, keep: Sequence[str]) -> pa.RecordBatch:
+    lines = pc.split_pattern(blocks["text"], "\n")
     block_of = pc.list_parent_indices(lines).to_numpy()
-    shifts = np.array(n_before) + 1 - lines.offsets.to_numpy()[:-1]
+    shifts = blocks["n_lines_before"].to_numpy() + 1 - lines.offsets.to_numpy()[:-1]
     return pa.record_batch(
         {
-            "object_key": pa.array(keys).take(block_of),
+            "object_key": blocks["object_key"].take(block_of),
             "line_no": np.arange(len(block_of)) + shifts[block_of],
             "line": lines.values,
+            **{name: blocks[name].take(block_of) for name in keep},
         }
     )
 

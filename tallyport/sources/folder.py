@@ -85,18 +85,18 @@ class FolderBucket:
     def lines(self, dataset: Dataset) -> DataFrame:
         return self.reader_of(self.objects, [dataset])(dataset)
 
-    def reader_of(self, files: DataFrame, datasets: Sequence[Dataset]) -> LineReader:
-        """The lines of these listed files, by dataset, in tasks that are sized by their bytes."""
-        owned = files.withColumn("dataset_no", keys.dataset_number(datasets)).where("dataset_no >= 0")
-        pieces = written_out(self.pieces(owned))
+    def reader_of(
+        self, files: DataFrame, datasets: Sequence[Dataset], keep: Sequence[str] = ()
+    ) -> LineReader:
+        """The lines of these listed files by dataset, with the text columns of theirs to ``keep``."""
+        owned = files.withColumn("dataset_no", keys.dataset_number(datasets))
+        pieces = written_out(self.pieces(owned.where("dataset_no >= 0")))
         totals = pieces.groupBy("dataset_no").agg(F.sum("work"), F.max("work"))
         work = {datasets[row[0]]: row[1:] for row in collect_bounded(totals, "datasets")}
 
         def lines_of(dataset: Dataset) -> DataFrame:
-            if dataset not in work:
-                return local_frame(self.spark, [], LINE_SCHEMA)
             own = pieces.where(F.col("dataset_no") == datasets.index(dataset))
-            return self.read_pieces(own, *work[dataset])
+            return self.read_pieces(own, *work.get(dataset, (0, 0)), keep)
 
         return lines_of
 
@@ -126,8 +126,10 @@ class FolderBucket:
         n_before = F.sum("n_lines").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
         return counted.withColumn("n_lines_before", F.zeroifnull(n_before)).drop("n_lines")
 
-    def read_pieces(self, pieces: DataFrame, work: int, most_work: int = 0) -> DataFrame:
-        """The lines of pieces, from a table or a stream, that come to this much work together.
+    def read_pieces(
+        self, pieces: DataFrame, work: int, most_work: int = 0, keep: Sequence[str] = ()
+    ) -> DataFrame:
+        """The lines of pieces that come to this much work together, in tasks of equal bytes.
 
         If the largest, a gzipped file, would hold up the rest, lines are shared out after reading.
         """
@@ -135,10 +137,11 @@ class FolderBucket:
         n_tasks = max(-(-work // self.piece_bytes), min(n_cores, work // _MIN_WORK_PER_TASK + 1))
         # A file's pieces go to consecutive tasks, so that no task gets two of them by chance.
         turn = F.hash("object_key") + F.expr(f"start DIV {self.piece_bytes}")
+        schema = ", ".join([LINE_SCHEMA, *(f"{name} string" for name in keep)])
         lines = (
-            pieces.select(*StructType.fromDDL(file_tasks.PIECE_SCHEMA).names)
+            pieces.select(*StructType.fromDDL(file_tasks.PIECE_SCHEMA).names, *keep)
             .repartitionById(n_tasks, F.pmod(turn, n_tasks).cast("int"))
-            .mapInArrow(partial(file_tasks.read_lines, self.root), LINE_SCHEMA)
+            .mapInArrow(partial(file_tasks.read_lines, self.root, keep), schema)
         )
         is_lopsided = most_work > max(4 * self.piece_bytes, 2 * work // n_cores)
         return lines.repartition(n_tasks) if is_lopsided else lines

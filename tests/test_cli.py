@@ -25,13 +25,15 @@ def test_stages_run_one_by_one_and_publish_to_a_folder_and_a_database(spark, buc
     assert spark.table("cli_home.findings").where("check_name = 'missing_date'").count() == 361
 
 
-def test_ingest_and_archive_hold_the_same_rows(spark, bucket, tmp_path):
+def test_ingest_sync_and_archive_hold_the_same_rows(spark, bucket, tmp_path):
     only = [*bucket, "--only", "video$stream"]
     main(["ingest", *only, "--into", f"taken={tmp_path}/taken", "--checkpoint", f"{tmp_path}/c"])
     main(["archive", *only, "--into", f"kept={tmp_path}/kept"])
     taken = spark.table("taken.video__stream").drop("batch")
     assert taken.count() == 3
     assert_rows(taken, spark.table("kept.video__stream").drop("month_start"))
+    main(["sync", *only, "--into", f"synced={tmp_path}/synced", "--grain", "day"])
+    assert_rows(taken, spark.table("synced.video__stream").drop("arrived_on", "period"))
 
 
 def test_a_snapshot_lets_the_audit_jobs_see_real_files(spark, bucket, tmp_path):

@@ -13,6 +13,7 @@ from tallyport.functions.dates import delivered_before
 from tallyport.functions.measures import sum_or_zero
 from tallyport.functions.url_rules import ADDRESS, UrlRule, is_matched
 from tallyport.models.logistic import ChanceModel
+from tallyport.operators.skew import splittable_join
 from tallyport.runtime import written_out
 
 # Parts of words by which shops mark the page after a purchase, and one that didn't go through.
@@ -58,51 +59,69 @@ def suggest_rules(hits: DataFrame, rules: Sequence[UrlRule], min_days: int = 2)
     """Patterns, in the columns of the rule table, for uncounted pages that confirm a purchase.
 
     A page confirms one if its path or parameters hold a confirming word, the ``evidence``. Numbers
-    in a path become wildcards, and the parameters are a condition only if the word is in them. A
-    pattern is dropped if it would also catch a page with a denying word, or isn't seen on several
-    days. ``confidence`` is the share of all hits with the same evidence that the rules count today.
-    """
-
-    def word_in(text: Column, words: Sequence[str]) -> Column:
-        return F.regexp_substr(F.lower(text), F.lit("|".join(words)))
+    in a path become wildcards, and the parameters are a condition only if the word is in them.
+    Each pattern that is seen on ``min_days`` is tried on all addresses of its host, and dropped if
+    it would catch one with a denying word. ``n_caught`` are the hits that it would newly count.
 
-    in_params = word_in(F.col("params"), CONFIRMING_WORDS)
-    is_denied = word_in(F.concat_ws(" ", "path", "params"), DENYING_WORDS).isNotNull()
-    pattern = ["domain_like", "path_like", "params_equals", "evidence"]
-    support = ["n_rows", "uniqueguids", "n_days", "first_seen", "last_seen"]
-    days = written_out(
-        hits.withColumn("evidence", F.coalesce(in_params, word_in(F.col("path"), CONFIRMING_WORDS)))
-        .where("evidence IS NOT NULL")
+    ``confidence`` is the mean of three smoothed shares that the rules count today: of the other
+    confirming hits with the same word, with the same page on any host, and on the same host.
+    """
+    in_params = _word_in(F.col("params"), CONFIRMING_WORDS)
+    evidence = F.coalesce(in_params, _word_in(F.col("path"), CONFIRMING_WORDS))
+    uncounted_day = F.when(~F.col("matched"), F.col("udate"))
+    patterns = written_out(
+        hits.withColumns({"evidence": evidence, "matched": is_matched(rules)})
+        .dropna(subset=["evidence", "domain", "path"])
         .groupBy(
             F.lower("domain").alias("domain_like"),
             F.lower(_shape("path")).alias("path_like"),
             F.when(in_params.isNotNull(), F.col("params")).alias("params_equals"),
             "evidence",
-            is_matched(rules).alias("matched"),
-            "udate",
         )
         .agg(
-            F.count("*").alias("n_rows"),
-            F.sum("uniqueguids").alias("uniqueguids"),
-            F.bool_or(is_denied).alias("is_denied"),
+            F.count_if("matched").alias("n_counted"),
+            F.count_if(~F.col("matched")).alias("n_rows"),
+            sum_or_zero(F.when(~F.col("matched"), F.col("uniqueguids"))).alias("uniqueguids"),
+            F.count_distinct(uncounted_day).alias("n_days"),
+            F.min(uncounted_day).alias("first_seen"),
+            F.max(uncounted_day).alias("last_seen"),
         )
+        .withColumn("page", F.struct("path_like", "params_equals"))
     )
-    # One row per confirming word, so it is safe to broadcast.
-    confidences = days.groupBy("evidence").agg(
-        F.expr("sum(if(matched, n_rows, 0)) / sum(n_rows) AS confidence")
+    # Patterns have no escape, so a host with a wildcard in its name would stand for others too.
+    is_supported = (F.col("n_rows") > 0) & (F.col("n_days") >= min_days)
+    rated = _tried_out(patterns.where(is_supported & ~F.col("domain_like").rlike("[%_]")), hits, rules)
+    likenesses = ("evidence", "page", "domain_like")
+    for part in likenesses:
+        totals = patterns.groupBy(part).agg(
+            F.expr("sum(n_counted) AS n_alike_counted"), F.expr("sum(n_counted + n_rows) AS n_alike")
+        )
+        share = F.expr("(n_alike_counted + 1) / (n_alike - n_rows + 2)")
+        rated = splittable_join(rated, totals, [part]).withColumn(f"by_{part}", share)
+        rated = rated.drop("n_alike_counted", "n_alike")
+    confidence = sum(F.col(f"by_{part}") for part in likenesses) / len(likenesses)
+    return rated.select(
+        *("domain_like", "path_like", "params_equals", "evidence"),
+        confidence.alias("confidence"),
+        *("n_rows", "n_caught", "uniqueguids", "n_days", "first_seen", "last_seen"),
     )
+
+
+def _word_in(text: Column, words: Sequence[str]) -> Column:
+    return F.regexp_substr(F.lower(text), F.lit("|".join(words)))
+
+
+def _tried_out(patterns: DataFrame, hits: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
+    """The patterns that match no denied address, with the ``n_caught`` of those they do match."""
+    is_denied = _word_in(F.concat_ws(" ", "path", "params"), DENYING_WORDS).isNotNull()
+    addresses = hits.groupBy(F.lower("domain").alias("domain_like"), "path", "params").agg(
+        F.count_if(~is_matched(rules)).alias("n_uncounted")
+    )
+    unescaped = F.replace("path_like", F.lit("\\"), F.lit("\\\\"))
     return (
-        days.where("NOT matched AND domain_like IS NOT NULL AND path_like IS NOT NULL")
-        .groupBy(*pattern)
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            sum_or_zero("uniqueguids").alias("uniqueguids"),
-            F.count("udate").alias("n_days"),
-            F.min("udate").alias("first_seen"),
-            F.max("udate").alias("last_seen"),
-            F.bool_or("is_denied").alias("is_denied"),
-        )
-        .where(~F.col("is_denied") & (F.col("n_days") >= min_days))
-        .join(F.broadcast(confidences), "evidence")
-        .select(*pattern, "confidence", *support)
+        splittable_join(addresses, patterns, ["domain_like"])
+        .where(F.ilike("path", unescaped) & F.expr("params_equals IS NULL OR params = params_equals"))
+        .groupBy(*patterns.columns)
+        .agg(F.sum("n_uncounted").alias("n_caught"), F.bool_or(is_denied).alias("is_denied"))
+        .where("NOT is_denied")
     )

@@ -9,13 +9,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyport.functions.url_rules import read_rules
+from tallyport.functions.url_rules import is_matched, read_rules
 from tallyport.models import addresses, loans, visitors
 from tallyport.operators.checkouts import match_url_rules
 from tallyport.queries import models
 from tallyport.queries.defaults import WINDOW, hits_and_rules
 from tallyport.queries.terms import ANY_RULE_HOLDS_SQL
-from tallyport.runtime import local_frame
+from tallyport.runtime import local_frame, written_out
 from tallyport.sources.tables import read_table
 from tests.support import assert_rows, run_sql
 
@@ -147,6 +147,10 @@ def test_suggestions_generalise_numbers_and_avoid_failed_purchases(spark):
         ("shop.example", "/confirm", ""),
         ("shop.example", "/confirm", "cancelled"),
         ("shop.example", "/cart", ""),
+        ("shop.example", "/order/complete", "id=1"),
+        ("shop.example", "/order/complete", "status=unsuccessful"),
+        ("shop.example", "/receipt/7", None),
+        ("SHOP.example", "/Receipt/error", None),
         (None, None, "success"),
     ]
     rows = [(date(2014, 5, day), *page, 1) for day in (1, 2) for page in pages]
@@ -166,3 +170,16 @@ def test_adopted_suggestions_count_their_hits_and_leave_none_to_suggest(spark, s
     gained = match_url_rules(hits, adopted).count() - match_url_rules(hits, rules).count()
     assert gained >= sum(row.n_rows for row in suggested.collect()) > 0
     assert addresses.suggest_rules(hits, adopted).isEmpty()
+
+
+@pytest.mark.parametrize("held_out", range(6))
+def test_a_held_out_rule_is_suggested_again(spark, data_folder, held_out):
+    hits, rules = hits_and_rules(spark, str(data_folder / "sf0.1"))
+    rule = rules.pop(held_out)
+    lost = hits.where(rule.matches() & ~is_matched(rules))
+    suggested = written_out(addresses.suggest_rules(hits, rules))
+    adopted = read_rules(suggested.withColumn("rule_id", F.lit(99)))
+    assert lost.where(is_matched(adopted)).count() >= 0.85 * lost.count() > 0
+    denial = F.lower(F.concat_ws(" ", "path", "params")).rlike("|".join(addresses.DENYING_WORDS))
+    assert hits.where(denial & is_matched(adopted)).isEmpty()
+    assert len({row.confidence for row in suggested.collect()}) > len(adopted) / 2

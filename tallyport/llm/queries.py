@@ -22,9 +22,7 @@ from tallyport.llm import (
     token_counts,
     toxicity,
     warc,
-    words,
 )
-from tallyport.llm.frames import text_or_empty
 from tallyport.runtime import scratch_folder
 
 TOXIC_SCORE = 0.5
@@ -145,9 +143,8 @@ GROUP BY doc_id
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of those it keeps."""
-    kept = F.concat_ws(" ", words.split_words(text_or_empty()))
     return substrings.remove_repeats(read_table(spark, folder, "documents")).select(
-        "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256")
+        "doc_id", "n_words", "n_removed", substrings.words_digest().alias("kept_sha256")
     )
 
 

@@ -18,6 +18,9 @@ Hashes only propose matches; it is always the words that are compared.
 from __future__ import annotations
 
 from functools import partial
+from hashlib import sha256
+from itertools import batched, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -27,14 +30,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyport.llm import words
-from tallyport.llm.buffers import SCRAMBLE, Words, mix, phrases, ranges
+from tallyport.llm.buffers import SCRAMBLE, Words, as_lists, as_struct, mix, phrases, ranges
 from tallyport.llm.frames import (
     IDENTITY,
+    Arrays,
     Batches,
     finished_step,
     identified,
     in_small_batches,
-    text_or_empty,
+    per_task,
+    with_fields,
     with_findings,
 )
 from tallyport.operators.skew import splittable_join
@@ -77,18 +82,43 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, seed_words: int = 6) ->
 
     ``n_words`` counts the words before the cut, and ``n_removed`` those that went.
     """
-    text, repeats = F.col("text"), F.col("repeats")
-    return find_repeats(docs, min_words, seed_words).withColumns(
-        {
-            "n_words": F.size(words.split_words(text_or_empty())).cast("long"),
-            "n_removed": words.span_words(repeats),
-            "text": words.cut_spans(text, repeats),
-        }
-    )
+    cut = per_task(_cut, F.struct("text", "repeats"), "text string, n_words long, n_removed long")
+    return with_fields(find_repeats(docs, min_words, seed_words), cut)
+
+
+def words_digest(column: str = "text") -> Column:
+    """The SHA-256, in hex, of a text's words joined by one space: the same for any spacing."""
+
+    def digests(batches: Arrays) -> Arrays:
+        for found in map(Words, batches):
+            joined = pc.binary_join(as_lists(found.strings(), found.counts), " ").cast(pa.binary())
+            yield pa.array([sha256(text).hexdigest() for text in joined.to_pylist()], pa.string())
+
+    return per_task(digests, column, "string")
+
+
+def _cut(batches: Arrays) -> Arrays:
+    """Drop the bytes from each repeat's first word up to the next word or the text's end."""
+    for batch in batches:
+        texts, repeats = batch.field("text"), batch.field("repeats")
+        found, text_of = Words(texts), pc.list_parent_indices(repeats).to_numpy()
+        spans = repeats.flatten()
+        firsts, nexts = (found.offsets[text_of] + spans.field(at) for at in ("start", "end"))
+        word_starts, text_ends = np.append(found.starts, len(found.data)), found.text_starts[1:] - 1
+        starts, ends = word_starts[firsts], np.minimum(word_starts[nexts], text_ends[text_of])
+        rest = texts.cast(pa.binary()).to_pylist()
+        for i, own in groupby(zip(text_of, starts, ends), itemgetter(0)):
+            bounds = [found.text_starts[i], *(at for span in own for at in span[1:]), text_ends[i]]
+            rest[i] = b"".join(found.data[start:end] for start, end in batched(bounds, 2))
+        yield as_struct(
+            text=pa.array(rest, pa.string()),
+            n_words=found.counts,
+            n_removed=np.bincount(text_of, nexts - firsts, len(rest)).astype(np.int64),
+        )
 
 
 class _Anchors(NamedTuple):
-    """Per anchor of a batch: its hash, its first word, and the span of the windows that chose it."""
+    """Per anchor: its hash, its first word, and the span of the windows that chose it."""
 
     hashes: np.ndarray
     places: np.ndarray

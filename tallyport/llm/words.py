@@ -57,16 +57,20 @@ def span(start: Column, end: Column) -> Column:
 
 
 def merge_spans(spans: Column) -> Column:
-    """The maximal runs of words that any of the non-empty ``spans`` cover, in order."""
+    """The maximal runs of words that any of the non-empty ``spans`` cover, in order.
 
-    def runs(places: Column) -> Column:
-        def edges(side: int) -> Column:
-            return F.filter(places, lambda at, i: ~F.get(places, i + side).eqNullSafe(at + side))
+    With starts and ends sorted apart, a gap is wherever a start lies beyond the end before it.
+    """
 
-        return F.zip_with(edges(-1), edges(1), lambda first, last: span(first, last + 1))
+    def runs(edges: Column) -> Column:
+        starts, ends = edges[0], edges[1]
+        return F.zip_with(
+            F.filter(starts, lambda at, i: (i == 0) | (at > F.get(ends, i - 1))),
+            F.filter(ends, lambda at, i: (i == F.size(ends) - 1) | (F.get(starts, i + 1) > at)),
+            span,
+        )
 
-    covered = F.flatten(F.transform(spans, lambda s: F.sequence(s["start"], s["end"] - 1)))
-    return let(F.sort_array(F.array_distinct(covered)), runs)
+    return let(F.array(F.sort_array(spans["start"]), F.sort_array(spans["end"])), runs)
 
 
 def span_words(spans: Column) -> Column:

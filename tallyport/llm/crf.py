@@ -21,7 +21,7 @@ _FIRST_LOG_ODDS = -3
 
 
 class Chain(NamedTuple):
-    """Tokens in order: their feature ids at ``[template, token]``, and which of them open a text."""
+    """Tokens in order: their feature ids at ``[template, token]``, and which open a text."""
 
     features: np.ndarray
     is_start: np.ndarray

@@ -78,7 +78,7 @@ class LogBilinear:
         return round(n_seen)
 
     def log_gains(self, weights: np.ndarray, examples: np.ndarray) -> np.ndarray:
-        """Per example, the natural logarithm of its token's normalised probability over its prior."""
+        """The natural logarithm of each token's normalised probability over its prior."""
         outputs, inputs, distances = self._split(weights)
         priors = self._priors.astype(np.float32)
         distinct, places = np.unique(examples, return_inverse=True)

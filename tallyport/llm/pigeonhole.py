@@ -235,7 +235,8 @@ def _verify(max_distance: int, batches: Batches) -> Batches:
     for batch in batches:
         others = batch["candidates"].flatten().to_numpy()
         own = np.repeat(batch["value"].to_numpy(), batch["candidates"].value_lengths().to_numpy())
-        is_link = (np.bitwise_count((own ^ others).view(np.uint64)) <= max_distance) & (others < own)
+        distances = np.bitwise_count((own ^ others).view(np.uint64))
+        is_link = (distances <= max_distance) & (others < own)
         yield _forest(own[is_link], others[is_link])
 
 

@@ -93,7 +93,7 @@ def _sample(
     """The training texts with their labels, and the number of labels in each class."""
     spans = [F.max("spans").alias("spans")] if "spans" in labels.columns else []
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-    known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"), *spans)
+    known = known.groupBy("doc_id").agg(F.expr("max(boolean(toxic)) AS toxic"), *spans)
     counts = dict(known.groupBy("toxic").count().collect())
     class_sizes = np.array([counts.get(False, 0), counts.get(True, 0)])
     known = known.withColumn("lot", F.xxhash64("doc_id"))
@@ -156,10 +156,8 @@ def _tags_from_spans(tokens: Words, spans: pa.ListArray) -> np.ndarray:
     """1 for the tokens that a span overlaps."""
     marked, text_of = spans.flatten(), pc.list_parent_indices(spans).to_numpy()
     bounds = _char_offsets(tokens, tokens.text_starts)
-    starts, ends = (
-        np.minimum(bounds[text_of] + marked.field(name).fill_null(0).to_numpy(), bounds[text_of + 1])
-        for name in ("start", "end")
-    )
+    edges = [marked.field(name).fill_null(0).to_numpy() for name in ("start", "end")]
+    starts, ends = np.clip(bounds[text_of] + edges, bounds[text_of], bounds[text_of + 1])
     firsts = np.searchsorted(_char_offsets(tokens, tokens.ends), starts, side="right")
     lasts = np.searchsorted(_char_offsets(tokens, tokens.starts), ends)
     tags = np.zeros(len(tokens), np.int8)

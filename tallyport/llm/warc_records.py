@@ -54,7 +54,7 @@ def read_records(stream: BinaryIO, max_record_bytes: int) -> Iterator[dict]:
 
 
 def _inflate(stream: BinaryIO, chunk: bytes, max_bytes: int) -> tuple[bytes | None, bytes]:
-    """The content of the member that ``chunk`` begins, None if too large, and the bytes after it."""
+    """The content of the member that ``chunk`` begins, None if too large, and what follows."""
     inflater, parts, n_bytes = zlib.decompressobj(_GZIP_FORMAT), [], 0
     while chunk:
         part = inflater.decompress(chunk)

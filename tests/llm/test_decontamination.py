@@ -47,5 +47,6 @@ def test_hits_items_and_what_is_left(spark, max_broadcast_bytes):
 
 
 def test_an_empty_benchmark_hits_nothing(spark):
-    checked = decontamination.find_contamination(documents(spark, ["a"]), local_frame(spark, [], ITEMS))
+    docs, benchmark = documents(spark, ["a"]), local_frame(spark, [], ITEMS)
+    checked = decontamination.find_contamination(docs, benchmark)
     assert in_id_order(checked, "n_words", "n_hit", "contaminated") == [(1, 0, False)]

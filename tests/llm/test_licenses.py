@@ -52,7 +52,7 @@ def test_edited_notices_match_by_their_exact_containment(spark, max_broadcast_wo
     draw = random.Random(1)
     wording = filler(draw, 84)
     edited = [[w if draw.random() > 0.04 else "x" for w in wording] for _ in range(80)]
-    texts = [" ".join([*filler(draw, i), *words, *filler(draw, 9)]) for i, words in enumerate(edited)]
+    texts = [" ".join(filler(draw, i) + words + filler(draw, 9)) for i, words in enumerate(edited)]
     shares = [len(shingles(words) & shingles(wording)) / 80 for words in edited]
     scanned = licenses.scan_licenses(
         documents(spark, texts),

@@ -25,8 +25,8 @@ def test_each_stage_removes_its_own_kind(spark, sample_tables):
     toxic = next(texts[doc_id] for doc_id in labels if labels[doc_id] and "idiot" in texts[doc_id])
     item = max(sample_column(sample_tables, "benchmark", "text").values(), key=len)
     passage, own = prose(60), prose(200)
-    first = f"{prose(200)} {passage}"
-    corpus = [first, toxic, first.upper(), f"{passage}\n{own}", f"{prose(50)} {item}", None, passage]
+    first, leak = f"{prose(200)} {passage}", f"{prose(50)} {item}"
+    corpus = [first, toxic, first.upper(), f"{passage}\n{own}", leak, None, passage]
     rows = [(i, text, None, text and len(text), "a", "b") for i, text in enumerate(corpus)]
     docs, survivors = local_frame(spark, rows, COLUMNS), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -34,7 +34,8 @@ def test_each_stage_removes_its_own_kind(spark, sample_tables):
         assert docs.dtypes == local_frame(spark, [], COLUMNS).dtypes
         survivors.append(in_id_order(docs, "doc_id"))
     assert survivors == [[0, 2, 3, 4, 5, 6], [0, 3, 4, 5, 6], [0, 3, 4, 5], [0, 3, 5]]
-    assert in_id_order(docs, *docs.columns) == [rows[0], (3, own, None, len(own), "a", "b"), rows[5]]
+    trimmed = (3, own, None, len(own), "a", "b")
+    assert in_id_order(docs, *docs.columns) == [rows[0], trimmed, rows[5]]
 
     ranks = byte_bpe.read_ranks(queries.tokenizer_file("byte_bpe_50k.tiktoken"))
     decoded = byte_bpe.decode(corpus_pipeline.encode_tokens(spark, docs, sample_tables), ranks)
@@ -47,7 +48,7 @@ def test_a_stage_takes_an_empty_table(spark, sample_tables, stage):
 
 
 def test_the_whole_run_keeps_most_of_the_sample(spark, sample_tables):
-    kept = {row.doc_id for row in corpus_pipeline.run(spark, sample_tables).select("doc_id").collect()}
+    kept = in_id_order(corpus_pipeline.run(spark, sample_tables), "doc_id")
     labels = sample_column(sample_tables, "labels", "toxic")
     assert 700 < len(kept) < 900
     assert sum(labels.get(doc_id, 0) for doc_id in kept) <= 0.1 * sum(labels.values())

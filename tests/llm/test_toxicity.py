@@ -48,7 +48,7 @@ def test_marked_spans_are_learnt_and_located_in_characters(spark):
     # "blorp snik" is an insult made up for this test.
     draw = random.Random(0)
     leads = [f"é {chatter(draw, 10)} " for _ in range(120)]
-    texts = [lead + ("blorp snik " if i % 2 else "") + chatter(draw, 9) for i, lead in enumerate(leads)]
+    texts = [lead + i % 2 * "blorp snik " + chatter(draw, 9) for i, lead in enumerate(leads)]
     marks = [
         (i, i % 2, [{"start": len(lead), "end": len(lead) + 10}] if i % 2 else None)
         for i, lead in enumerate(leads)

@@ -90,11 +90,13 @@ def suggest_rules(hits: DataFrame, rules: Sequence[UrlRule], min_days: int = 2)
     )
     # Patterns have no escape, so a host with a wildcard in its name would stand for others too.
     is_supported = (F.col("n_rows") > 0) & (F.col("n_days") >= min_days)
-    rated = _tried_out(patterns.where(is_supported & ~F.col("domain_like").rlike("[%_]")), hits, rules)
+    candidates = patterns.where(is_supported & ~F.col("domain_like").rlike("[%_]"))
+    rated = _tried_out(candidates, hits, rules)
     likenesses = ("evidence", "page", "domain_like")
     for part in likenesses:
         totals = patterns.groupBy(part).agg(
-            F.expr("sum(n_counted) AS n_alike_counted"), F.expr("sum(n_counted + n_rows) AS n_alike")
+            F.expr("sum(n_counted) AS n_alike_counted"),
+            F.expr("sum(n_counted + n_rows) AS n_alike"),
         )
         share = F.expr("(n_alike_counted + 1) / (n_alike - n_rows + 2)")
         rated = splittable_join(rated, totals, [part]).withColumn(f"by_{part}", share)
@@ -120,7 +122,8 @@ def _tried_out(patterns: DataFrame, hits: DataFrame, rules: Sequence[UrlRule]) -
     unescaped = F.replace("path_like", F.lit("\\"), F.lit("\\\\"))
     return (
         splittable_join(addresses, patterns, ["domain_like"])
-        .where(F.ilike("path", unescaped) & F.expr("params_equals IS NULL OR params = params_equals"))
+        .where("params_equals IS NULL OR params = params_equals")
+        .where(F.ilike("path", unescaped))
         .groupBy(*patterns.columns)
         .agg(F.sum("n_uncounted").alias("n_caught"), F.bool_or(is_denied).alias("is_denied"))
         .where("NOT is_denied")

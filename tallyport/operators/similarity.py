@@ -146,7 +146,8 @@ def candidate_pairs(blocks: DataFrame, threshold: float) -> DataFrame:
     """``content``, ``other`` and their summed ``sizes`` for the pairs that may be similar enough.
 
     Blocks are ordered in tiers, the rarest first. Such a pair shares ``threshold`` of either's
-    lines, so both have that many left from the first tier in which they meet (Bayardo et al., 2007).
+    lines, so both have that many left from the first tier in which they meet. This is the prefix
+    filter of Bayardo et al. (2007), and it loses no pair.
     """
     level = F.ceil(F.log2("n_holders"))
     tiered = blocks.withColumn(

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from tallyport.functions.measures import day_value, measure_total, sum_or_zero
 from tallyport.functions.url_rules import UrlRule
-from tallyport.layout import Layout, layout_of
+from tallyport.layout import Layout, day_column, layout_of
 from tallyport.operators.checkouts import clean_checkouts
 from tallyport.operators.merging import union_feeds
 from tallyport.plans.outcomes import SKIPPED, Outcome, raise_failures
 from tallyport.plans.staging import Load, Staging
-from tallyport.runtime import concurrently, error_text, persisted, stack, unique_token
+from tallyport.runtime import concurrently, error_text, local_frame, persisted, stack, unique_token
 from tallyport.settings import FEEDS
 from tallyport.sinks.database import Database
 from tallyport.sinks.target import Target

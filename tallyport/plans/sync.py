@@ -67,7 +67,7 @@ class SyncedTables:
         is_own = F.col("table_name").isin(*self.tables)
         files = written_out(_compare(record.where(is_own), listed))
         changed = files.where("change != 'kept'")
-        at_stake = changed.select("table_name", "object_key", F.explode("times").alias("modified_at"))
+        at_stake = changed.selectExpr("table_name", "object_key", "explode(times) AS modified_at")
         days = at_stake.withColumn("day", F.to_date("modified_at"))
         touched = days.groupBy("table_name").agg(F.collect_set(period_label("day", self.grain)))
         if periods := dict(collect_bounded(touched, "changed tables")):

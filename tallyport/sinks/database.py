@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from datetime import date
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyport import storage
@@ -21,7 +21,7 @@ from tallyport.sinks.warehouse import physical_name
 
 log = logging.getLogger(__name__)
 
-# Session settings with this prefix are the schema and options of Spark's JDBC source: url, user, ...
+# Session settings with this prefix are the schema and Spark's JDBC options: url, user, ...
 SETTINGS_PREFIX = "spark.tallyport.jdbc."
 
 # The same for one named target alone.
@@ -30,6 +30,9 @@ TARGET_PREFIX = "spark.tallyport.target.{}."
 _DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000"}
 _LOAD_ATTEMPTS = 3
 
+# A column of landing tables only. No layout has a name with a space to clash with.
+_TASK_MARK = "task mark"
+
 # Holds what is recorded with each published table. No published table can get this name.
 _RECORDS = "tallyport____records"
 
@@ -122,33 +125,39 @@ class Database:
         """Publish ``rows`` with the layout's declared types. An overlong value is an error.
 
         Tasks fill a landing table that no reader knows of. One that is lost just after it commits
-        writes its rows again, so a landing table is published only if its count is right. How the
-        rows are arranged is left to the database.
+        writes its rows again, so each marks its first row, and a landing table with a repeated mark
+        isn't published. How the rows are arranged is left to the database.
         """
         layout = tuple(
             Field(name, FALLBACK_TYPE if sql_type == "string" else sql_type)
             for name, sql_type in layout or layout_of(rows)
         )
         checked = within_lengths(conform_projection(rows, layout), layout)
+        # The low 33 bits of this number count a task's rows, and the others name the task.
+        numbered = checked.withColumn(_TASK_MARK, F.monotonically_increasing_id())
+        number = F.col(_TASK_MARK)
+        marked = numbered.withColumn(_TASK_MARK, F.when(number % 2**33 == 0, number))
         for _ in range(_LOAD_ATTEMPTS):
             with self._turn, self._landing_table() as landing:
-                sent = Observation()
-                counted = checked.observe(sent, F.count("*").alias("n_rows"))
-                counted.write.jdbc(self.url, landing, properties=self.options)
+                marked.write.jdbc(self.url, landing, properties=self.options)
                 with self._transaction() as sql:
-                    ((n_landed,),) = _fetch(sql.executeQuery(f"SELECT count(*) FROM {landing}"), 1)
-                    if int(n_landed) == sent.get["n_rows"]:
-                        self._swap(sql, physical_name(name), layout, landing)
+                    if self._swap(sql, physical_name(name), layout, landing):
                         self._record(sql, physical_name(name), {**(properties or {}), "name": name})
                         return
-            log.warning("%s of %s rows of %s have landed", n_landed, sent.get["n_rows"], name)
-        raise RuntimeError(f"{_LOAD_ATTEMPTS} loads of {name} ended with a wrong number of rows")
-
-    def _swap(self, sql: JavaObject, table: str, layout: Layout, landing: str) -> None:
+            log.warning("a task has sent its rows of %s twice", name)
+        raise RuntimeError(f"{_LOAD_ATTEMPTS} loads of {name} ended with repeated rows")
+
+    def _swap(self, sql: JavaObject, table: str, layout: Layout, landing: str) -> bool:
+        mark = _quoted(_TASK_MARK)
+        repeats = sql.executeQuery(f"SELECT count({mark}) - count(DISTINCT {mark}) FROM {landing}")
+        if _fetch(repeats, 1) != [("0",)]:
+            return False
+        names = ", ".join(_quoted(field.name) for field in layout)
         columns = ", ".join(f"{_quoted(field.name)} {field.sql_type}" for field in layout)
         self._drop(sql, table)
         sql.execute(f"CREATE TABLE {self._qualified(table)} ({columns})")
-        sql.execute(f"INSERT INTO {self._qualified(table)} SELECT * FROM {landing}")
+        sql.execute(f"INSERT INTO {self._qualified(table)} SELECT {names} FROM {landing}")
+        return True
 
     def _record(self, sql: JavaObject, table: str, properties: Mapping[str, object]) -> None:
         records = self._qualified(_RECORDS)
@@ -198,11 +207,11 @@ class Database:
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:
         """A JDBC statement whose work is committed if the block ends without an error."""
-        java = self.spark._jvm
-        credentials = getattr(java, "java.util.Properties")()
+        java = self.spark._jvm.java
+        credentials = java.util.Properties()
         credentials.putAll(self.options)
         with self._turn:
-            connection = getattr(java, "java.sql.DriverManager").getConnection(self.url, credentials)
+            connection = java.sql.DriverManager.getConnection(self.url, credentials)
             try:
                 connection.setAutoCommit(False)
                 yield connection.createStatement()

@@ -87,7 +87,7 @@ class Warehouse:
         return self.spark.table(self.sql_name(name))
 
     def read_from(self, name: str, day: str, first: date) -> DataFrame:
-        """The rows whose ``day`` is ``first`` or later. Earlier months' files aren't even listed."""
+        """The rows whose ``day`` is ``first`` or later. Earlier months aren't even listed."""
         rows = self.read(name)
         definition = self.spark.sql(f"SHOW CREATE TABLE {self.sql_name(name)}").first()[0]
         if found := re.search(rf" FROM ({self.database}\.`\w+____v\d+`)\s*\Z", definition):
@@ -218,7 +218,8 @@ class Warehouse:
         if "# Partition Information" in entries[0]:
             for row in self.spark.sql(f"SHOW PARTITIONS {sql_name}").collect():
                 column, value = map(unquote, row.partition.split("="))
-                entries.append(described(f"{sql_name} PARTITION ({column}={string_literal(value)})"))
+                partition = f"PARTITION ({column} = {string_literal(value)})"
+                entries.append(described(f"{sql_name} {partition}"))
         return [entry["Location"] for entry in entries if "Location" in entry]
 
     def _new_version(

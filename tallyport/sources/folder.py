@@ -88,7 +88,7 @@ class FolderBucket:
     def reader_of(
         self, files: DataFrame, datasets: Sequence[Dataset], keep: Sequence[str] = ()
     ) -> LineReader:
-        """The lines of these listed files by dataset, with the text columns of theirs to ``keep``."""
+        """The lines of these listed files by dataset, with their text columns to ``keep``."""
         owned = files.withColumn("dataset_no", keys.dataset_number(datasets))
         pieces = written_out(self.pieces(owned.where("dataset_no >= 0")))
         totals = pieces.groupBy("dataset_no").agg(F.sum("work"), F.max("work"))
@@ -106,7 +106,7 @@ class FolderBucket:
         return self.read_pieces(pieces, pieces.agg(F.sum("work")).first()[0] or 0)
 
     def pieces(self, files: DataFrame) -> DataFrame:
-        """A row per piece of each listed data file, adding ``PIECE_SCHEMA`` and the piece's ``work``.
+        """A row per piece of each listed data file, adding ``PIECE_SCHEMA`` and its ``work``.
 
         Numbering the lines of a split file takes a first pass over it that only counts line feeds.
         """

@@ -58,7 +58,9 @@ def lines_by_dataset(lines_of, datasets):
 
 
 @pytest.mark.parametrize("piece_bytes", [PIECE_BYTES, 20])
-def test_real_files_give_the_lines_of_their_snapshot(snapshot, tree, find, monkeypatch, piece_bytes):
+def test_real_files_give_the_lines_of_their_snapshot(
+    snapshot, tree, find, monkeypatch, piece_bytes
+):
     monkeypatch.setattr(tree, "piece_bytes", piece_bytes)
     monkeypatch.setattr("tallyport.sources.folder._OPEN_BYTES", 0)
     monkeypatch.setattr("tallyport.sources.folder._GZIP_RATIO", 1)
@@ -89,7 +91,7 @@ def test_a_bad_line_is_located_among_any_number_and_size_of_files(
 
 
 @pytest.mark.parametrize("strip_bom, mark", [(False, "\ufeff"), (True, "")])
-def test_files_and_their_snapshot_agree_on_a_byte_order_mark(spark, find, tmp_path, strip_bom, mark):
+def test_files_and_snapshots_agree_on_a_byte_order_mark(spark, find, tmp_path, strip_bom, mark):
     files = {"batch/a/b/.schema": "\ufeffcity", "batch/a/b/d/f.txt": "\ufeffRome\nOslo\r\n"}
     real = FolderBucket(spark, write_files(tmp_path / "bucket", files))
     write_snapshot(real, str(tmp_path))

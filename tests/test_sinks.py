@@ -117,7 +117,8 @@ def test_the_connection_comes_from_the_session(spark):
     database = Database.configured(session)
     assert ("named" in database.url, database.options["numPartitions"]) == (True, "2")
     session.conf.set(TARGET_PREFIX.format("second") + "schema", "feeds")
-    assert [Database.configured(session, each).schema for each in ("main", "second")] == [None, "feeds"]
+    schemas = [Database.configured(session, target).schema for target in ("main", "second")]
+    assert schemas == [None, "feeds"]
 
 
 def test_a_batch_is_appended_once(spark, warehouse):

@@ -107,4 +107,5 @@ def test_a_backlog_is_taken_in_several_batches_with_the_same_result(spark, wareh
     outputs = LineTables(warehouse, [dataset], keep=())
     ingest_new_files(bucket, outputs, str(tmp_path / "progress"), batch_bytes=40_000)
     assert len(outputs.tables["a$b"].labels()) == 3
-    assert_rows(outputs.tables["a$b"].read().groupBy("n").count(), [(n, 1000) for n in range(10, 30)])
+    counts = outputs.tables["a$b"].read().groupBy("n").count()
+    assert_rows(counts, [(n, 1000) for n in range(10, 30)])

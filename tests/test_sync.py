@@ -52,7 +52,7 @@ def test_only_changed_files_are_read_and_only_their_periods_rewritten(update, wa
     assert set(warehouse.read("a$b").inputFiles()) == after
 
 
-def test_a_file_that_is_withdrawn_after_a_broken_update_leaves_no_row(update, warehouse, monkeypatch):
+def test_a_file_withdrawn_after_a_broken_update_leaves_no_row(update, warehouse, monkeypatch):
     def apply_and_fail(*arguments):
         apply(*arguments)
         raise RuntimeError("cut short")

@@ -26,7 +26,8 @@ def views(spark, rows):
 
 
 def traffic(spark, rows):
-    return local_frame(spark, rows, "topic string, date date, countrycode string, uniquevisitors int")
+    schema = "topic string, date date, countrycode string, uniquevisitors int"
+    return local_frame(spark, rows, schema)
 
 
 def test_each_replayed_run_sees_what_had_arrived_by_five_in_the_morning(spark):
@@ -58,7 +59,10 @@ def test_a_return_to_earlier_measures_is_a_new_version_but_a_repeat_is_none(spar
 
 def test_repeats_are_charged_to_the_file_that_arrived_first(spark, tmp_path):
     first, later, sidecar = "batch/a/b/d/z", "batch/a/b/d/a", "batch/a/b/.schema"
-    lines = {first: ["|x|1", "|x|2", "|y|1", "bad"], later: ["\\N|x|3", "|y|1", "|y|1", "|X|1", "bad"]}
+    lines = {
+        first: ["|x|1", "|x|2", "|y|1", "bad"],
+        later: ["\\N|x|3", "|y|1", "|y|1", "|X|1", "bad"],
+    }
     arrivals = {first: at(1), later: at(2), sidecar: at(1)}
     folder = write_tables(
         tmp_path,

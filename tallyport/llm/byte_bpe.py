@@ -16,7 +16,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 
 from tallyport.llm.buffers import as_lists, offsets_of
-from tallyport.llm.frames import Arrays, in_small_batches, per_task, text_or_empty
+from tallyport.llm.frames import Arrays, in_small_batches, per_task, valid_text
 
 Ranks = dict[bytes, int]
 
@@ -44,7 +44,7 @@ def encode(
     ``segment_chars``, which bounds its working memory and changes no id.
     """
     work = partial(_encode_batches, ranks, segment_chars)
-    ids = per_task(work, text_or_empty(column), "array<int>")
+    ids = per_task(work, valid_text(column), "array<int>")
     return in_small_batches(docs).withColumn("token_ids", ids)
 
 

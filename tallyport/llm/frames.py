@@ -55,6 +55,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def valid_text(column: str = "text") -> Column:
+    """For work on characters: Spark's strings may hold bytes that aren't UTF-8, read as U+FFFD."""
+    return F.make_valid_utf8(text_or_empty(column))
+
+
 def identified(docs: DataFrame) -> DataFrame:
     """Only the ``IDENTITY`` and the non-null ``text`` of each document."""
     text = text_or_empty()

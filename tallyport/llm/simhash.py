@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tallyport.functions.quoting import identifier
 from tallyport.llm.buffers import Words, phrases, ranges
 from tallyport.llm.frames import Arrays, finished_step, in_small_batches, per_task, text_or_empty
 from tallyport.llm.pigeonhole import spanning_links
@@ -64,13 +65,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns.
 
-    Rows that share an id are one document and stay or go together. Rows without an id stay.
+    Rows that share an id stay or go together, but each of their texts stays only once. Rows without
+    an id all stay.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     leads = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads")
-    copies = groups.groupBy("doc_id").agg(leads).where("NOT leads").select("doc_id")
-    copies = finished_step(copies)
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+    verdicts = groups.groupBy("doc_id").agg(leads, F.count("*").alias("n_rows"))
+    surplus = finished_step(verdicts.where("NOT leads OR n_rows > 1"))
+    kept = docs.join(surplus.select("doc_id"), "doc_id", "left_anti")
+    if not (repeated := surplus.where("leads").select("doc_id")).isEmpty():
+        once_each = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+        kept = kept.union(once_each)
+    return kept.select(*map(identifier, docs.columns))
 
 
 def _fingerprints(shingle_words: int, batches: Arrays) -> Arrays:

@@ -111,7 +111,7 @@ def _cut(batches: Arrays) -> Arrays:
             bounds = [found.text_starts[i], *(at for span in own for at in span[1:]), text_ends[i]]
             rest[i] = b"".join(found.data[start:end] for start, end in batched(bounds, 2))
         yield as_struct(
-            text=pa.array(rest, pa.string()),
+            text=pa.array(rest, pa.binary()).view(pa.string()),
             n_words=found.counts,
             n_removed=np.bincount(text_of, nexts - firsts, len(rest)).astype(np.int64),
         )

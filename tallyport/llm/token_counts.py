@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tallyport.llm.frames import Arrays, in_small_batches, per_task, text_or_empty, with_fields
+from tallyport.llm.frames import Arrays, in_small_batches, per_task, valid_text, with_fields
 
 # White space and the visible characters after it. No piece reaches across two such runs.
 # Python alone takes U+001C to U+001F for white space.
@@ -64,7 +64,7 @@ def count_tokens(
     A special string inside a text counts as one token, and none is added. Null and empty texts
     have no tokens. Nothing is shuffled, and a word of n bytes takes n log n steps.
     """
-    text = text_or_empty(column)
+    text = valid_text(column)
     n_tokens = per_task(partial(_count_batches, rules), text, "long")
     sizes = F.struct(F.octet_length(text).cast("long").alias("n_bytes"), n_tokens.alias("n_tokens"))
     counted = with_fields(in_small_batches(docs), sizes)

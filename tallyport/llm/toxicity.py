@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyport.llm.buffers import Words, as_lists, as_struct, mix, ranges
 from tallyport.llm.crf import FEATURE_BITS, Chain, Crf, fit_crf
-from tallyport.llm.frames import Arrays, in_small_batches, per_task, text_or_empty, with_fields
+from tallyport.llm.frames import Arrays, in_small_batches, per_task, valid_text, with_fields
 
 _RESULT_TYPE = "score double, toxic_spans array<struct<start:int, end:int, probability:double>>"
 
@@ -83,7 +83,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "text")
     in characters from 0 and its highest ``probability``. A null or empty text has no span and the
     score of a spotless one. Only the text is read, and nothing is shuffled.
     """
-    scored = per_task(partial(_score_batches, model), text_or_empty(column), _RESULT_TYPE)
+    scored = per_task(partial(_score_batches, model), valid_text(column), _RESULT_TYPE)
     return with_fields(in_small_batches(docs), scored)
 
 
@@ -102,7 +102,7 @@ def _sample(
         for is_toxic in (False, True)
     )
     drawn = docs.sparkSession.createDataFrame(clean.union(toxic).toArrow())
-    texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")
+    texts = docs.select("doc_id", valid_text().alias("text")).join(F.broadcast(drawn), "doc_id")
     texts = texts.withColumn("text_hash", F.xxhash64("text", "toxic"))
     sizes = texts.groupBy("toxic", "text_hash", F.octet_length("text")).agg(F.min("lot"))
     room, chosen = [max_bytes, max_bytes], []

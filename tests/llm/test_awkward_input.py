@@ -61,6 +61,8 @@ def test_every_odd_row_gives_one_row(spark, operators, name):
     texts = [*ODD_TEXTS, "same row", "same row", "same id", "no id", None]
     ids = [*range(len(ODD_TEXTS)), 50, 50, 50, None, None]
     extras = {extra: F.lit("mine") for extra in [*INNER_NAMES, column.upper()]}
+    # One text is deliberately corrupted with bytes that aren't UTF-8.
+    extras["text"] = F.expr("if(doc_id = 3, text || string(X'20FFC320E2'), text)")
     result = operators[name](documents(spark, texts, ids).withColumns(extras))
     rows = result.collect()
     assert sorted((row.doc_id for row in rows), key=str) == sorted(ids, key=str)

@@ -88,6 +88,7 @@ def test_correlated_bits_share_a_partition():
 
 def test_one_document_of_each_group_stays(spark):
     rows = [(5, "a b c"), (2, "A  b c"), (7, "other"), (8, None), (9, ""), (None, "a b c")]
+    rows += rows[:3]
     docs = local_frame(spark, rows, "doc_id long, text string").selectExpr("*", "0 AS fingerprint")
     expected = [(2, "A  b c", 0), (7, "other", 0), (8, None, 0), (None, "a b c", 0)]
     assert_rows(simhash.drop_near_duplicates(docs), expected)

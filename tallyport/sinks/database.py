@@ -152,6 +152,8 @@ class Database:
         repeats = sql.executeQuery(f"SELECT count({mark}) - count(DISTINCT {mark}) FROM {landing}")
         if _fetch(repeats, 1) != [("0",)]:
             return False
+        if self.url.startswith("jdbc:derby:"):
+            layout = _with_room_for_surrogates(sql, layout, landing)
         names = ", ".join(_quoted(field.name) for field in layout)
         columns = ", ".join(f"{_quoted(field.name)} {field.sql_type}" for field in layout)
         self._drop(sql, table)
@@ -227,6 +229,18 @@ def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
+def _with_room_for_surrogates(sql: JavaObject, layout: Layout, landing: str) -> Layout:
+    """Derby counts a character beyond U+FFFF twice. Lengthen the columns in which that matters."""
+    lengths = (f"max(length({_quoted(f.name)}))" if f.max_length else "max(0)" for f in layout)
+    (needed,) = _fetch(
+        sql.executeQuery(f"SELECT {', '.join(lengths)} FROM {landing}"), *range(1, len(layout) + 1)
+    )
+    return tuple(
+        Field(field.name, f"varchar({n})") if int(n or 0) > (field.max_length or 0) else field
+        for field, n in zip(layout, needed)
+    )
+
+
 def _prepared(sql: JavaObject, text: str, *values: object) -> JavaObject:
     statement = sql.getConnection().prepareStatement(text)
     for place, value in enumerate(values, start=1):

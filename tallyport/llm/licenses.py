@@ -28,6 +28,7 @@ _SEPARATORS = words.ASCII_PUNCTUATION + "\u00a0©®«»–—‘’“”"
 
 _GRAM_WORDS = 3
 _WINDOW_GRAMS = 16
+_SECTION_WORDS = 128
 
 # The most hash functions that a window is worth, if they buy longer bands and so fewer candidates.
 _HASH_BUDGET = 128
@@ -83,23 +84,21 @@ def scan_licenses(
         raise ValueError(f"there must be templates, each of {_GRAM_WORDS} words or more")
     banding = choose_banding(min(_least_similarity(n, shingle_words) for n in sizes), recall)
     stride = _WINDOW_GRAMS - shingle_words + 1
-    hinted = F.broadcast if sum(sizes) <= max_broadcast_words else lambda side: side
 
     known = _template_rows(docs.sparkSession, templates, shingle_words)
     index = _bands(known, banding, stride).select(
         "band_key", "template", F.col("window").alias("lead"), F.size("words").alias("n_words")
     )
     texts = identified(docs).select(*IDENTITY, _normal_words())
-    windows = _bands(texts, banding, stride)
-    if hinted is F.broadcast:
-        collisions = windows.join(hinted(index), "band_key")
+    windows, known = _bands(texts, banding, stride), known.drop("words")
+    if sum(sizes) <= max_broadcast_words:
+        collisions, known = windows.join(F.broadcast(index), "band_key"), F.broadcast(known)
     else:
         places = windows.drop("words").join(index, "band_key").drop("band_key").distinct()
         collisions = _with_words(places, texts)
-    candidates = _regions(collisions).join(hinted(known.drop("words")), "template")
-    matches = _verified(candidates, shingle_words, min_containment)
-    findings = matches.groupBy(*IDENTITY).agg(F.collect_set("notice").alias("found"))
-    notices = findings.select(*IDENTITY, _unrivalled(F.col("found")).alias("notices"))
+    candidates = _regions(collisions).join(known, "template")
+    standing = _unrivalled(_verified(candidates, shingle_words, min_containment))
+    notices = standing.groupBy(*IDENTITY).agg(F.expr("sort_array(collect_set(notice)) AS notices"))
     licenses = F.sort_array(F.array_distinct(F.col("notices")["license_id"]))
     return with_findings(docs, finished_step(notices)).withColumn("licenses", licenses)
 
@@ -217,18 +216,29 @@ def _verified(candidates: DataFrame, shingle_words: int, min_containment: float)
     )
 
 
-def _unrivalled(found: Column) -> Column:
+def _unrivalled(matches: DataFrame) -> DataFrame:
+    """The matches that no overlapping one beats. Only those that touch one section are compared."""
+
     def looseness(notice: Column) -> Column:
         return F.array(notice["end"] - notice["start"], notice["start"])
 
-    def is_beaten(this: Column) -> Column:
+    def judged(this: Column) -> Column:
         def beats(other: Column) -> Column:
             overlaps = (other["start"] < this["end"]) & (this["start"] < other["end"])
-            is_twin = (other["weight"] == this["weight"]) & (other.license_id == this.license_id)
+            is_twin = (other.weight == this.weight) & (other.license_id == this.license_id)
             is_tighter = is_twin & (looseness(other) < looseness(this))
-            return overlaps & ((other["weight"] > this["weight"]) | is_tighter)
+            return overlaps & ((other.weight > this.weight) | is_tighter)
 
-        return F.exists(found, beats)
+        return F.struct(this.alias("notice"), F.exists("rivals", beats).alias("is_beaten"))
 
-    standing = F.filter(found, lambda notice: ~is_beaten(notice))
-    return F.sort_array(F.transform(standing, lambda notice: notice.dropFields("weight")))
+    first, last = (F.expr(f"notice.{edge} DIV {_SECTION_WORDS}") for edge in ("start", "end"))
+    return (
+        matches.withColumn("section", F.explode(F.sequence(first, last)))
+        .groupBy(*IDENTITY, "section")
+        .agg(F.collect_set("notice").alias("rivals"))
+        .select(*IDENTITY, F.inline(F.transform("rivals", judged)))
+        .groupBy(*IDENTITY, "notice")
+        .agg(F.bool_or("is_beaten").alias("is_beaten"))
+        .where("NOT is_beaten")
+        .select(*IDENTITY, F.col("notice").dropFields("weight").alias("notice"))
+    )

@@ -76,6 +76,12 @@ def test_separate_notices_all_stand_and_near_misses_do_not(spark):
     ]
 
 
+def test_a_text_of_nothing_but_notices_has_them_all(spark):
+    scanned = licenses.scan_licenses(documents(spark, ["All rights reserved.\n" * 5000]))
+    (notices,) = in_id_order(scanned, "notices")
+    assert [notice.start for notice in notices] == list(range(0, 15_000, 3))
+
+
 @pytest.mark.parametrize("similarity", [1 / 16, 0.3, 0.8])
 def test_bands_reach_the_wanted_recall(similarity):
     banding = licenses.choose_banding(similarity, 0.999)

@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyport.llm.buffers import Words, as_lists, as_struct, offsets_of
@@ -83,11 +83,10 @@ def fit_language_model(
     texts = in_small_batches(docs).select(text_or_empty(column).alias("text"))
     counted = texts.mapInArrow(_count_tokens, "word string, n long")
     counts = finished_step(counted.groupBy("word").agg(F.sum("n").alias("n")))
-    # There are fewer distinct counts than the square root of twice the tokens.
-    spectrum = counts.groupBy("n", F.col("word") == "").count().collect()
-    n_tokens = sum(n * n_words for n, _, n_words in spectrum)
-    n_distinct = sum(n_words for _, _, n_words in spectrum)
-    n_texts = sum(n for n, is_end, _ in spectrum if is_end)
+    spectrum = _spectrum(counts)
+    n_tokens = sum(level.n_tokens for level in spectrum)
+    n_distinct = sum(level.n_words for level in spectrum)
+    n_texts = sum(level.n_ends for level in spectrum)
     common = _common_words(counts, spectrum, training.max_common)
     common_counts = common["n"].to_numpy()
     priors = np.concatenate([[n_texts, 0], common_counts[: training.width**2 - _FIRST_WORD]]) + 1.0
@@ -149,12 +148,23 @@ def _count_tokens(batches: Batches) -> Batches:
         yield pa.record_batch({"word": [""], "n": [len(batch)]})
 
 
-def _common_words(counts: DataFrame, spectrum: Sequence[tuple], limit: int) -> pa.Table:
-    """The words above the lowest count that lets no more than ``limit`` through."""
+def _spectrum(counts: DataFrame) -> list[Row]:
+    """Totals per level of frequency. Sixteen levels to a doubling make a thousand at most."""
+    levels = counts.groupBy(F.ceil(16 * F.log2("n"))).agg(
+        F.max("n").alias("top_count"),
+        F.count("*").alias("n_words"),
+        F.sum("n").alias("n_tokens"),
+        F.expr("sum(if(word = '', n, 0)) AS n_ends"),
+    )
+    return sorted(levels.collect(), reverse=True)
+
+
+def _common_words(counts: DataFrame, spectrum: Sequence[Row], limit: int) -> pa.Table:
+    """The words of as many of the highest levels as have no more than ``limit`` together."""
     floor, n_above = 0, 0
-    for n, _, n_words in sorted(spectrum, reverse=True):
-        if (n_above := n_above + n_words) > limit:
-            floor = n
+    for level in spectrum:
+        if (n_above := n_above + level.n_words) > limit:
+            floor = level.top_count
             break
     fits = F.octet_length("word").between(1, _MAX_COMMON_BYTES)
     common = counts.where((F.col("n") > floor) & fits).toArrow()

@@ -104,9 +104,9 @@ def _sample(
     drawn = docs.sparkSession.createDataFrame(clean.union(toxic).toArrow())
     texts = docs.select("doc_id", valid_text().alias("text")).join(F.broadcast(drawn), "doc_id")
     texts = texts.withColumn("text_hash", F.xxhash64("text", "toxic"))
-    sizes = texts.groupBy("toxic", "text_hash", F.octet_length("text")).agg(F.min("lot"))
+    sizes = texts.groupBy("toxic", "text_hash", F.octet_length("text")).agg(F.expr("min(lot) lot"))
     room, chosen = [max_bytes, max_bytes], []
-    for is_toxic, text_hash, n_bytes, _ in sorted(sizes.collect(), key=lambda row: row[::-1]):
+    for is_toxic, text_hash, n_bytes, _ in sizes.orderBy("lot", "text_hash").take(2 * max_texts):
         if n_bytes <= room[is_toxic]:
             room[is_toxic] -= n_bytes
             chosen.append(text_hash)

@@ -26,7 +26,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that earlier documents have, and drop those that lose every word."""
-    trimmed = substrings.remove_repeats(_packed(docs)).where("n_removed = 0 OR text != ''")
+    trimmed = substrings.remove_repeats(_packed(docs)).where("n_words = 0 OR n_removed < n_words")
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         n_chars = F.when(F.col("n_removed") > 0, length).otherwise(F.col("row.n_chars"))

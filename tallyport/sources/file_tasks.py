@@ -104,7 +104,7 @@ def _blocks(system: fs.FileSystem, base: str, piece: dict) -> Iterator[bytes]:
                 place += len(block)
                 yield block
     except OSError as error:
-        raise OSError(f"could not read {key}: {error}") from error
+        raise type(error)(f"could not read {key}: {error}") from error
 
 
 def count_lines(root: str, batches: Batches) -> Batches:
@@ -112,7 +112,11 @@ def count_lines(root: str, batches: Batches) -> Batches:
     system, base = open_path(root)
 
     def n_lines(piece: dict) -> int:
-        return sum(block.count(b"\n") for block in _blocks(system, base, piece))
+        try:
+            return sum(block.count(b"\n") for block in _blocks(system, base, piece))
+        except (FileNotFoundError, PermissionError):
+            # Reading the file will fail too, and then take only its own dataset with it.
+            return 0
 
     for batch in batches:
         counts = [piece["end"] and n_lines(piece) for piece in batch.to_pylist()]

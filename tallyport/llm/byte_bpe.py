@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import hashlib
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -13,10 +12,10 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from tallyport.llm.buffers import as_lists, offsets_of
-from tallyport.llm.frames import Arrays, in_small_batches, per_task, valid_text
+from tallyport.llm.buffers import as_lists, as_struct, offsets_of
+from tallyport.llm.frames import Arrays, in_small_batches, per_task, valid_text, with_fields
 
 Ranks = dict[bytes, int]
 
@@ -28,6 +27,8 @@ _NEXT_CUT = regex.compile(r"\S\s")
 _LAST_CUT = regex.compile(r"\S\s", regex.REVERSE)
 _SPACE_PIECE = regex.compile(r"\s+(?!\S)")
 
+_SEGMENT_CHARS = 50_000
+
 
 def read_ranks(path: str) -> Ranks:
     """Read a rank file: per line, a token in Base64 and its id."""
@@ -36,7 +37,7 @@ def read_ranks(path: str) -> Ranks:
 
 
 def encode(
-    docs: DataFrame, ranks: Ranks, column: str = "text", segment_chars: int = 50_000
+    docs: DataFrame, ranks: Ranks, column: str = "text", segment_chars: int = _SEGMENT_CHARS
 ) -> DataFrame:
     """Add the ``token_ids`` of each whole text; none for a null or empty one.
 
@@ -57,15 +58,16 @@ def decode(rows: DataFrame, ranks: Ranks, column: str = "token_ids") -> DataFram
     return in_small_batches(rows).withColumn("decoded", decoded)
 
 
-def ids_digest(column: str = "token_ids") -> Column:
-    """The SHA-256, in hex, of ids as a training shard holds them: little-endian, 32 bits each."""
-
-    def digests(batches: Arrays) -> Arrays:
-        for lists in batches:
-            found = [hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in _id_lists(lists)]
-            yield pa.array(found, pa.string())
+def round_trip(
+    docs: DataFrame, ranks: Ranks, column: str = "text", segment_chars: int = _SEGMENT_CHARS
+) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python process per task instead of two.
 
-    return per_task(digests, column, "string")
+    It also adds ``packed_ids``: the ids as a training shard holds them, little-endian in 32 bits.
+    """
+    work = partial(_round_trip_batches, ranks, segment_chars)
+    result_type = "token_ids array<int>, packed_ids binary, decoded binary"
+    return with_fields(in_small_batches(docs), per_task(work, valid_text(column), result_type))
 
 
 def segments(text: str, size: int) -> Iterator[str]:
@@ -82,38 +84,50 @@ def segments(text: str, size: int) -> Iterator[str]:
     yield text[start:]
 
 
-def _encoding(ranks: Ranks, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
-    return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-
+class _Codec:
+    """One task's encodings, applied to whole Arrow arrays."""
 
-def _encode_batches(ranks: Ranks, segment_chars: int, batches: Arrays) -> Arrays:
-    # The split pattern overflows the library's stack on a huge run of white space. Such a run is
-    # a single piece, so it needs no splitting.
-    splitting, whole = _encoding(ranks), _encoding(ranks, r"\s+")
-
-    def ids_of(segment: str) -> np.ndarray:
-        encoding = whole if _SPACE_PIECE.fullmatch(segment) else splitting
-        return encoding.encode_to_numpy(segment, disallowed_special=())
+    def __init__(self, ranks: Ranks):
+        build = partial(tiktoken.Encoding, "local", mergeable_ranks=ranks, special_tokens={})
+        # The split pattern overflows the library's stack on a huge run of white space. Such a run
+        # is a single piece, so it needs no splitting.
+        self._splitting, self._whole = build(pat_str=SPLIT_PATTERN), build(pat_str=r"\s+")
 
-    for texts in batches:
+    def encode(self, texts: pa.StringArray, segment_chars: int) -> pa.ListArray:
         lists = [
-            np.concatenate([ids_of(segment) for segment in segments(text, segment_chars)])
+            np.concatenate([self._ids_of(segment) for segment in segments(text, segment_chars)])
             for text in texts.to_pylist()
         ]
-        yield as_lists(np.concatenate(lists).astype(np.int32), [len(ids) for ids in lists])
+        return as_lists(np.concatenate(lists).astype(np.int32), [len(ids) for ids in lists])
 
+    def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
+        return pa.array([self._bytes_of(ids) for ids in _id_lists(lists)], pa.binary())
 
-def _decode_batches(ranks: Ranks, batches: Arrays) -> Arrays:
-    encoding = _encoding(ranks)
+    def _ids_of(self, segment: str) -> np.ndarray:
+        encoding = self._whole if _SPACE_PIECE.fullmatch(segment) else self._splitting
+        return encoding.encode_to_numpy(segment, disallowed_special=())
 
-    def bytes_of(ids: np.ndarray) -> bytes | None:
+    def _bytes_of(self, ids: np.ndarray) -> bytes | None:
         try:
-            return encoding.decode_bytes(ids.tolist())
+            return self._splitting.decode_bytes(ids.tolist())
         except (KeyError, OverflowError):
             return None
 
-    for lists in batches:
-        yield pa.array([bytes_of(ids) for ids in _id_lists(lists)], pa.binary())
+
+def _encode_batches(ranks: Ranks, segment_chars: int, batches: Arrays) -> Arrays:
+    return map(partial(_Codec(ranks).encode, segment_chars=segment_chars), batches)
+
+
+def _decode_batches(ranks: Ranks, batches: Arrays) -> Arrays:
+    return map(_Codec(ranks).decode, batches)
+
+
+def _round_trip_batches(ranks: Ranks, segment_chars: int, batches: Arrays) -> Arrays:
+    codec = _Codec(ranks)
+    for texts in batches:
+        lists = codec.encode(texts, segment_chars)
+        packed = pa.array([ids.astype("<u4").tobytes() for ids in _id_lists(lists)], pa.binary())
+        yield as_struct(token_ids=lists, packed_ids=packed, decoded=codec.decode(lists))
 
 
 def _id_lists(lists: pa.ListArray) -> Iterator[np.ndarray]:

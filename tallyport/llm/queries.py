@@ -258,10 +258,10 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's ids, with digests of them and of the bytes that they decode to."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).select(
+    return byte_bpe.round_trip(docs, ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        byte_bpe.ids_digest().alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )

@@ -10,6 +10,7 @@ least similarity to one of the template's. The bands are chosen to find even tha
 
 from __future__ import annotations
 
+import json
 import math
 import random
 import re
@@ -22,7 +23,6 @@ from pyspark.sql import functions as F
 from tallyport.llm import words
 from tallyport.llm.frames import IDENTITY, finished_step, identified, with_findings
 from tallyport.llm.license_templates import TEMPLATES, Template
-from tallyport.runtime import local_frame
 
 _SEPARATORS = words.ASCII_PUNCTUATION + "\u00a0©®«»–—‘’“”"
 
@@ -116,9 +116,11 @@ def _normal_words() -> Column:
 def _template_rows(
     spark: SparkSession, templates: Sequence[Template], shingle_words: int
 ) -> DataFrame:
-    rows = ((number, *template) for number, template in enumerate(templates))
+    listed = json.dumps([{"template": i, **each._asdict()} for i, each in enumerate(templates)])
+    fields = "template: int, license_id: string, terms: string, text: string"
     return (
-        local_frame(spark, rows, "template int, license_id string, terms string, text string")
+        spark.range(1, numPartitions=1)
+        .select(F.inline(F.from_json(F.lit(listed), f"array<struct<{fields}>>")))
         .select("template", "license_id", "terms", _normal_words())
         .withColumn("shingles", F.array_distinct(words.shingles(F.col("words"), shingle_words)))
     )

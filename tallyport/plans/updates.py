@@ -17,7 +17,7 @@ from tallyport.layout import key_columns
 from tallyport.operators.checkouts import checkout_totals
 from tallyport.operators.merging import latest_rows
 from tallyport.operators.relational import distinct_values, without_keys
-from tallyport.runtime import collect_bounded, persisted, written_out
+from tallyport.runtime import collect_bounded, persisted
 from tallyport.sinks.partitioned import PeriodTable
 
 
@@ -34,7 +34,8 @@ def upsert_latest(table: PeriodTable, load: DataFrame) -> None:
         contested = stored.join(hashes, is_held, "left_semi")
         return stored.join(hashes, is_held, "left_anti"), latest_rows(contested.unionByName(new))
 
-    table.merge(written_out(latest_rows(load)), combine)
+    with persisted(latest_rows(load)) as winners:
+        table.merge(winners, combine)
 
 
 def replace_days(table: PeriodTable, recurring: DataFrame, series: Sequence[str]) -> None:

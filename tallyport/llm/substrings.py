@@ -9,7 +9,8 @@ windows mostly share theirs. The steps are:
    word, as far as the windows of that anchor reach. A passage in a million documents thus makes a
    million pairs, and adaptive execution splits them among tasks.
 3. Where the extension stops short, a window isn't in the first occurrence but may be in a later
-   one. All its occurrences then stop short alike, so grouping these few by their words is exact.
+   one. All its occurrences then stop short alike, so it is exact to compare just those: first by
+   their whole context, which settles copies, and then each distinct context window by window.
 4. Chain each document's overlapping matches into maximal repeats.
 
 Hashes only propose matches; it is always the words that are compared.
@@ -42,7 +43,8 @@ from tallyport.llm.frames import (
     with_fields,
     with_findings,
 )
-from tallyport.operators.skew import splittable_join
+from tallyport.operators.skew import splittable_join, with_group_values
+from tallyport.runtime import union_all
 
 _OCCURRENCE_SCHEMA = """doc_id long, text_hash long, anchor long, is_first boolean, place int,
     n_before int, n_after int, before string, seed string, after string"""
@@ -68,9 +70,11 @@ def find_repeats(docs: DataFrame, min_words: int = 13, seed_words: int = 6) -> D
         )
     )
     extended = finished_step(_extend(occurrences, min_words, seed_words))
-    matches = extended.where("match IS NOT NULL").select(*IDENTITY, "match")
+    retried = finished_step(_match_equal_contexts(extended, min_words))
+    matches = (extended, retried, _match_open_windows(retried, min_words))
     repeats = (
-        matches.unionByName(_later_matches(extended, min_words))
+        union_all(found.select(*IDENTITY, "match") for found in matches)
+        .where("match IS NOT NULL")
         .groupBy(*IDENTITY)
         .agg(words.merge_spans(F.collect_set("match")).alias("repeats"))
     )
@@ -205,7 +209,7 @@ def _occurrences(min_words: int, seed_words: int, batches: Batches) -> Batches:
 
 
 def _extend(occurrences: DataFrame, min_words: int, seed_words: int) -> DataFrame:
-    """Per occurrence, its ``match`` with the anchor's first, and its ``open_windows`` beyond."""
+    """Per occurrence, its ``match`` with the anchor's first, and where it stops ``short``."""
     firsts = occurrences.where("is_first").select(
         "anchor", F.struct("doc_id", "before", "seed", "after").alias("first")
     )
@@ -219,22 +223,13 @@ def _extend(occurrences: DataFrame, min_words: int, seed_words: int) -> DataFram
             "reach": words.span(seed_start - F.col("n_before"), seed_end + F.col("n_after")),
         }
     )
-
-    def open_windows(context: Column) -> Column:
-        def window(at: Column) -> Column:
-            text = words.phrase(context, at - reach["start"], min_words)
-            return F.struct(at.alias("start"), text.alias("window"))
-
-        starts = F.sequence(reach["start"], reach["end"] - min_words)
-        return F.transform(F.filter(starts, lambda at: ~at.between(start, end - min_words)), window)
-
-    context = F.split(F.trim(F.concat_ws(" ", "before", "seed", "after")), " ")
+    matched = words.span(start, end)
+    context = F.trim(F.concat_ws(" ", "before", "seed", "after")).alias("context")
     is_repeat = (end - start >= min_words) & (F.col("first.doc_id") < F.col("doc_id"))
-    stops_short = words.span(start, end) != reach
     return extended.select(
         *IDENTITY,
-        F.when(is_repeat, words.span(start, end)).alias("match"),
-        F.when(stops_short, words.let(context, open_windows)).alias("open_windows"),
+        F.when(is_repeat, matched).alias("match"),
+        F.when(matched != reach, F.struct(context, reach, start, end)).alias("short"),
     )
 
 
@@ -249,9 +244,34 @@ def _agreeing(side: str, backwards: bool) -> Column:
     return F.when(own == first, F.col(f"n_{side}")).otherwise(n_agreeing)
 
 
-def _later_matches(extended: DataFrame, min_words: int) -> DataFrame:
+def _match_equal_contexts(extended: DataFrame, min_words: int) -> DataFrame:
+    """Per occurrence that stopped short, a ``match`` if an earlier document has its whole context.
+
+    Only the first document with a context goes on, with the ``open_windows`` beyond its extension.
+    """
+    reach = F.col("reach")
+
+    def open_windows(context: Column) -> Column:
+        def window(at: Column) -> Column:
+            text = words.phrase(context, at - reach["start"], min_words)
+            return F.struct(at.alias("start"), text.alias("window"))
+
+        starts = F.sequence(reach["start"], reach["end"] - min_words)
+        beyond = F.filter(starts, lambda at: ~at.between(F.col("start"), F.col("end") - min_words))
+        return F.transform(beyond, window)
+
+    short = extended.where("short IS NOT NULL").select(*IDENTITY, "short.*")
+    is_first = F.col("doc_id") == F.col("first_id")
+    return with_group_values(short, ["context"], F.min("doc_id").alias("first_id")).select(
+        *IDENTITY,
+        F.when(~is_first, reach).alias("match"),
+        F.when(is_first, words.let(F.split("context", " "), open_windows)).alias("open_windows"),
+    )
+
+
+def _match_open_windows(retried: DataFrame, min_words: int) -> DataFrame:
     """The open windows that a document with a smaller id has left open too."""
-    windows = extended.select(*IDENTITY, F.inline("open_windows"))
+    windows = retried.select(*IDENTITY, F.inline("open_windows"))
     firsts = (
         windows.groupBy("window")
         .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))

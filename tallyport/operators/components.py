@@ -10,24 +10,27 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyport.operators.skew import with_group_values
-from tallyport.runtime import written_out
+from tallyport.steps import Steps
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Link each ``node`` to the smallest of its component, which is its ``parent`` and has no row.
 
     ``edges`` has the same two columns, with the smaller end of each edge as ``parent``. Every step
-    is written to the shared folder, so that losing an executor costs one step at most.
+    is written to the shared folder, so that losing an executor costs one step at most, and is
+    removed once the next is there.
     """
+    steps = Steps()
     while True:
-        edges, tally = written_out(edges.distinct()), Observation()
-        lowest = written_out(
+        edges, tally = steps.advance(edges.distinct()), Observation()
+        lowest = steps.advance(
             edges.selectExpr("stack(2, node, parent, parent, node) AS (node, neighbour)")
             .groupBy("node")
             .agg(F.min("neighbour").alias("low"), F.max("neighbour").alias("high"))
             .where("low < node")
             .observe(tally, F.expr("count_if(low != high) AS n_unsettled"))
-            .selectExpr("node AS parent", "low")
+            .selectExpr("node AS parent", "low"),
+            keep=[edges],
         )
         if not tally.get["n_unsettled"]:
             return edges

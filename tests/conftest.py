@@ -57,3 +57,10 @@ def any_tables(request) -> str:
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark, "test")
+
+
+@pytest.fixture
+def empty_shared_folder(monkeypatch, tmp_path) -> Path:
+    """Where ``Steps`` writes during one test."""
+    monkeypatch.setattr("tallyport.steps.shared_folder", lambda spark: str(tmp_path))
+    return tmp_path

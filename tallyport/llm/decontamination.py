@@ -38,20 +38,18 @@ def find_contamination(
     """
     hits = _hits(identified(docs), _item_windows(benchmark, window), max_broadcast_bytes)
     place = words.span(F.col("start"), F.col("start") + F.col("length"))
-    findings = hits.groupBy(*IDENTITY).agg(
-        words.merge_spans(F.collect_set(place)).alias("hit_spans"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
-    )
-    counts = {
-        "n_words": F.size(_normal_words()).cast("long"),
-        "n_hit": words.span_words(F.col("hit_spans")),
-    }
-    n_words, n_hit = map(F.col, counts)
-    return (
-        with_findings(docs, finished_step(findings))
-        .withColumns(counts)
-        .withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= min_percent * n_words))
+    findings = (
+        hits.groupBy(*IDENTITY, "n_words")
+        .agg(
+            words.merge_spans(F.collect_set(place)).alias("hit_spans"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+        )
+        .withColumn("n_hit", words.span_words(F.col("hit_spans")))
+        .withColumn("contaminated", 100 * F.col("n_hit") >= min_percent * F.col("n_words"))
+        .drop("n_words")
     )
+    counted = docs.withColumn("n_words", F.size(_normal_words()).cast("long"))
+    return with_findings(counted, finished_step(findings), n_hit=0, contaminated=False)
 
 
 def drop_contaminated(checked: DataFrame) -> DataFrame:
@@ -86,7 +84,7 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _hits(docs: DataFrame, windows: DataFrame, max_broadcast_bytes: int) -> DataFrame:
-    """Every occurrence of a window: the document, ``start``, ``length`` and ``item_ids``.
+    """Each occurrence of a window: its document, ``n_words``, ``start``, ``length``, ``item_ids``.
 
     Each place in a text is looked up once, by the hash of the few words that every window begins
     with. That tells which lengths are worth trying, and those are verified on the words themselves.
@@ -112,4 +110,5 @@ def _hits(docs: DataFrame, windows: DataFrame, max_broadcast_bytes: int) -> Data
     else:
         tries = places.withColumn("length", F.explode(F.lit(lengths)))
     fitting = tries.where(F.col("start") + F.col("length") <= F.size("words"))
-    return fitting.select(*IDENTITY, "start", _window_text()).join(windows, "window")
+    n_words = F.size("words").cast("long").alias("n_words")
+    return fitting.select(*IDENTITY, n_words, "start", _window_text()).join(windows, "window")

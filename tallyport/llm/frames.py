@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyport.functions.barrier import once
-from tallyport.runtime import session_settings, unique_token, written_out
+from tallyport.runtime import unique_token
+from tallyport.steps import Steps
 
 Arrays = Iterator[pa.Array]
 Batches = Iterator[pa.RecordBatch]
@@ -66,16 +67,25 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"))
 
 
-def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Add the array columns that ``findings`` has per ``IDENTITY``; empty for other documents."""
+def with_findings(docs: DataFrame, findings: DataFrame, **defaults: object) -> DataFrame:
+    """Add the columns that ``findings`` has per ``IDENTITY``.
+
+    Documents without findings get a column's value in ``defaults``, or else an empty array. Texts
+    are hashed ahead of the join, so they enter its shuffle only if the caller goes on to use them.
+    """
     token = unique_token()
-    theirs = {name: f"{name}_{token}" for name in findings.columns}
+    own_hash, theirs = f"own_hash_{token}", {name: f"{name}_{token}" for name in findings.columns}
     is_same = F.col("doc_id").eqNullSafe(F.col(theirs["doc_id"])) & (
-        F.xxhash64(text_or_empty()) == F.col(theirs["text_hash"])
+        F.col(own_hash) == F.col(theirs["text_hash"])
     )
-    found = {name: F.coalesce(theirs[name], F.array()) for name in theirs if name not in IDENTITY}
-    joined = docs.join(findings.withColumnsRenamed(theirs), is_same, "left")
-    return joined.withColumns(found).drop(*theirs.values())
+    found = {
+        name: F.coalesce(theirs[name], F.lit(defaults[name]) if name in defaults else F.array())
+        for name in theirs
+        if name not in IDENTITY
+    }
+    hashed = docs.withColumn(own_hash, F.xxhash64(text_or_empty()))
+    joined = hashed.join(findings.withColumnsRenamed(theirs), is_same, "left")
+    return joined.withColumns(found).drop(own_hash, *theirs.values())
 
 
 def finished_step(rows: DataFrame) -> DataFrame:
@@ -83,6 +93,4 @@ def finished_step(rows: DataFrame) -> DataFrame:
 
     A lost executor then costs the running step at most, and local disks hold only that step.
     """
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with session_settings(rows.sparkSession, cleanup):
-        return written_out(rows)
+    return Steps().advance(rows)

@@ -36,7 +36,6 @@ from tallyport.llm.frames import (
     IDENTITY,
     Arrays,
     Batches,
-    finished_step,
     identified,
     in_small_batches,
     per_task,
@@ -45,6 +44,7 @@ from tallyport.llm.frames import (
 )
 from tallyport.operators.skew import splittable_join, with_group_values
 from tallyport.runtime import union_all
+from tallyport.steps import Steps
 
 _OCCURRENCE_SCHEMA = """doc_id long, text_hash long, anchor long, is_first boolean, place int,
     n_before int, n_after int, before string, seed string, after string"""
@@ -63,14 +63,15 @@ def find_repeats(docs: DataFrame, min_words: int = 13, seed_words: int = 6) -> D
     seed_words = min(seed_words, min_words)
     texts = identified(in_small_batches(docs)).where("doc_id IS NOT NULL")
     texts = texts.withColumn("doc_id", F.col("doc_id").cast("long"))
-    shared = finished_step(_shared_anchors(texts, min_words, seed_words))
-    occurrences = finished_step(
+    steps = Steps()
+    shared = steps.advance(_shared_anchors(texts, min_words, seed_words))
+    occurrences = steps.advance(
         texts.join(shared, "doc_id").mapInArrow(
             partial(_occurrences, min_words, seed_words), _OCCURRENCE_SCHEMA
         )
     )
-    extended = finished_step(_extend(occurrences, min_words, seed_words))
-    retried = finished_step(_match_equal_contexts(extended, min_words))
+    extended = steps.advance(_extend(occurrences, min_words, seed_words))
+    retried = steps.advance(_match_equal_contexts(extended, min_words), keep=[extended])
     matches = (extended, retried, _match_open_windows(retried, min_words))
     repeats = (
         union_all(found.select(*IDENTITY, "match") for found in matches)
@@ -78,7 +79,7 @@ def find_repeats(docs: DataFrame, min_words: int = 13, seed_words: int = 6) -> D
         .groupBy(*IDENTITY)
         .agg(words.merge_spans(F.collect_set("match")).alias("repeats"))
     )
-    return with_findings(docs, finished_step(repeats))
+    return with_findings(docs, steps.advance(repeats))
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 13, seed_words: int = 6) -> DataFrame:

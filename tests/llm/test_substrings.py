@@ -63,3 +63,10 @@ def test_repeats_are_maximal_and_the_rest_keeps_its_layout(spark):
         ([(4, 8)], "a b c x "),
         ([], texts[4]),
     ]
+
+
+def test_only_the_repeats_stay_in_the_shared_folder(spark, empty_shared_folder):
+    passage = " ".join(f"w{i}" for i in range(20))
+    trimmed = substrings.remove_repeats(documents(spark, [passage, f"new {passage}"]))
+    assert in_id_order(trimmed, "n_removed") == [0, 20]
+    assert len(list(empty_shared_folder.iterdir())) == 1

@@ -16,6 +16,7 @@ from tallyport.operators.components import connected_components
 from tallyport.operators.duplicates import repeats_by_file
 from tallyport.operators.skew import join_slices, sliced, splittable_join, with_group_values
 from tallyport.runtime import written_out
+from tallyport.steps import Steps
 
 _LINES_PER_BLOCK = 65_536
 
@@ -123,11 +124,13 @@ def contents_and_blocks(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     lines that two files share come to one row for each.
     """
     hashed = lines.where("line != ''").select("object_key", *fingerprint(["line"]))
-    hashed = written_out(hashed.distinct())
-    files = written_out(
+    steps = Steps()
+    hashed = steps.advance(hashed.distinct())
+    files = steps.advance(
         hashed.groupBy("object_key").agg(
             _bag_digest(FINGERPRINT).alias("content"), F.count("*").alias("size")
-        )
+        ),
+        keep=[hashed],
     )
     firsts = files.groupBy("content", "size").agg(F.min("object_key").alias("object_key"))
     held = splittable_join(hashed, firsts.select("object_key"), ["object_key"])
@@ -139,7 +142,7 @@ def contents_and_blocks(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .agg(F.count("*").alias("n_lines"))
         .join(firsts, "object_key")
     )
-    return files, written_out(blocks.drop("object_key"))
+    return files, steps.advance(blocks.drop("object_key"), keep=[files])
 
 
 def candidate_pairs(blocks: DataFrame, threshold: float) -> DataFrame:

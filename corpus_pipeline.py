@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyport.llm import decontamination, queries, simhash, substrings, toxicity
-from tallyport.llm.frames import finished_step
+from tallyport.steps import Steps
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,10 +56,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``. Each result is written to the shared folder and reread.
+
+    It is removed once the next stage has finished, so at most two copies of the corpus lie there.
+    """
+    docs, steps = queries.read_table(spark, sf_dir, "documents"), Steps()
     for _, stage in STAGES:
-        docs = finished_step(stage(spark, docs, sf_dir))
+        docs = steps.advance(stage(spark, docs, sf_dir))
     return docs
 
 

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -47,8 +48,10 @@ def test_a_stage_takes_an_empty_table(spark, sample_tables, stage):
     assert not stage(spark, local_frame(spark, [], COLUMNS), sample_tables).collect()
 
 
-def test_the_whole_run_keeps_most_of_the_sample(spark, sample_tables):
+def test_the_whole_run_keeps_most_of_the_sample(spark, sample_tables, empty_shared_folder):
     kept = in_id_order(corpus_pipeline.run(spark, sample_tables), "doc_id")
     labels = sample_column(sample_tables, "labels", "toxic")
     assert 700 < len(kept) < 900
     assert sum(labels.get(doc_id, 0) for doc_id in kept) <= 0.1 * sum(labels.values())
+    left_behind = [pq.read_schema(file).names for file in empty_shared_folder.rglob("*.parquet")]
+    assert left_behind and not any("text" in columns for columns in left_behind)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyport.llm import words
 from tallyport.llm.frames import IDENTITY, finished_step, identified, text_or_empty, with_findings
+from tallyport.llm.sieve import sifted
 
 MAX_BROADCAST_BYTES = 128 * 2**20
 
@@ -34,7 +35,8 @@ def find_contamination(
     - ``contaminated``: whether there is a hit, and hits make up ``min_percent`` of the words.
 
     The windows are broadcast if they fit ``max_broadcast_bytes``, and only hits are shuffled.
-    A larger benchmark is joined by a shuffle, with the same result.
+    Of a larger benchmark only a bit set of bounded size is broadcast, and the few windows that it
+    lets through are verified in a shuffle, with the same result.
     """
     hits = _hits(identified(docs), _item_windows(benchmark, window), max_broadcast_bytes)
     place = words.span(F.col("start"), F.col("start") + F.col("length"))
@@ -102,13 +104,17 @@ def _hits(docs: DataFrame, windows: DataFrame, max_broadcast_bytes: int) -> Data
     def lead(of: Column, start: Column) -> Column:
         return F.xxhash64(*(F.get(of, start + i) for i in range(n_lead))).alias("lead")
 
+    leads = windows.select(lead(F.split("window", " "), F.lit(0)), "length")
+    places = places.withColumn("lead", lead(F.col("words"), F.col("start")))
     if (n_bytes or 0) <= max_broadcast_bytes:
-        leads = windows.groupBy(lead(F.split("window", " "), F.lit(0)), "length").count()
-        places = places.withColumn("lead", lead(F.col("words"), F.col("start")))
-        tries = places.join(F.broadcast(leads.drop("count")), "lead")
-        windows = F.broadcast(windows)
-    else:
-        tries = places.withColumn("length", F.explode(F.lit(lengths)))
+        tries = places.join(F.broadcast(leads.distinct()), "lead")
+        return _spelled_out(tries).join(F.broadcast(windows), "window")
+    tries = sifted(places, leads, "lead").withColumn("length", F.explode(F.lit(lengths)))
+    return sifted(_spelled_out(tries), windows, "window").join(windows, "window")
+
+
+def _spelled_out(tries: DataFrame) -> DataFrame:
+    """The ``window`` of each ``start`` and ``length`` that lies within its document's words."""
     fitting = tries.where(F.col("start") + F.col("length") <= F.size("words"))
     n_words = F.size("words").cast("long").alias("n_words")
-    return fitting.select(*IDENTITY, n_words, "start", _window_text()).join(windows, "window")
+    return fitting.select(*IDENTITY, n_words, "start", _window_text())

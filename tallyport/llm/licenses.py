@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tallyport.llm import words
 from tallyport.llm.frames import IDENTITY, finished_step, identified, with_findings
 from tallyport.llm.license_templates import TEMPLATES, Template
+from tallyport.llm.sieve import sifted
 
 _SEPARATORS = words.ASCII_PUNCTUATION + "\u00a0©®«»–—‘’“”"
 
@@ -36,7 +37,8 @@ _HASH_BUDGET = 128
 # Hashes have 31 bits, so that the product of two never overflows. An odd factor permutes them.
 _HASH_MASK = 2**31 - 1
 
-# Beyond this many words, the templates are joined by a shuffle rather than broadcast.
+# Beyond this many words, only a bit set of the templates' bands is broadcast, and the bands that it
+# lets through are joined by a shuffle.
 MAX_BROADCAST_WORDS = 250_000
 
 
@@ -94,7 +96,8 @@ def scan_licenses(
     if sum(sizes) <= max_broadcast_words:
         collisions, known = windows.join(F.broadcast(index), "band_key"), F.broadcast(known)
     else:
-        places = windows.drop("words").join(index, "band_key").drop("band_key").distinct()
+        likely = sifted(windows.drop("words"), index, "band_key")
+        places = likely.join(index, "band_key").drop("band_key").distinct()
         collisions = _with_words(places, texts)
     candidates = _regions(collisions).join(known, "template")
     standing = _unrivalled(_verified(candidates, shingle_words, min_containment))

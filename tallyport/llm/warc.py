@@ -23,6 +23,7 @@ from tallyport.llm.frames import Batches, finished_step, in_small_batches, text_
 from tallyport.operators.skew import splittable_join
 from tallyport.runtime import task_count
 from tallyport.sources.file_tasks import open_path
+from tallyport.steps import Steps
 
 # Extension fields that tie a record, and the one that it revisits, to a row of the page table.
 PAGE_ID_FIELD = "page-id"
@@ -31,6 +32,11 @@ REVISITED_ID_FIELD = "refers-to-page-id"
 RECORD_SCHEMA = """path string, offset long, stored_bytes long, headers map<string, string>,
     http_headers map<string, string>, payload binary, error string"""
 
+_LIST_SCHEMA = "path string, n_bytes long, n_records long"
+
+# An archive's name ends in this until Spark has accepted the task that wrote it.
+_OPEN_SUFFIX = ".open"
+
 _ARCHIVE_BYTES = 128 * 2**20
 _BUFFER_BYTES = 2 * 2**20
 
@@ -49,8 +55,9 @@ def write_archives(
     and the others revisit them. A page without an id is always a response, null html is empty,
     and a missing address is ``about:blank``. A file is closed once it has ``archive_bytes``.
 
-    Returns the ``path``, ``n_bytes`` and ``n_records`` of the archives. Keep this list: a task that
-    was lost and repeated may leave other files in the folder.
+    Returns the ``path``, ``n_bytes`` and ``n_records`` of the archives. They get their names only
+    once all are written, so a failed or repeated task leaves no ``*.warc.gz`` file, and the folder
+    holds each record once. What it does leave ends in ``.open`` and can be expired.
     """
     folder = storage.qualified(pages.sparkSession, folder)
     storage.make_folder(pages.sparkSession, folder)
@@ -60,12 +67,10 @@ def write_archives(
     )
     revisits = _revisits(captures.where(F.length("payload") >= min_revisit_bytes))
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    return finished_step(
-        captures.join(revisits, ["page_id", "digest"], "left").mapInArrow(
-            partial(_write, folder, date, archive_bytes, level),
-            "path string, n_bytes long, n_records long",
-        )
-    )
+    records, steps = captures.join(revisits, ["page_id", "digest"], "left"), Steps()
+    write = partial(_write, folder, date, archive_bytes, level)
+    written = steps.advance(records.mapInArrow(write, _LIST_SCHEMA))
+    return steps.advance(written.mapInArrow(_publish, _LIST_SCHEMA))
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +143,8 @@ def _write(folder: str, date: str, archive_bytes: int, level: int, batches: Batc
     members = (_member(page, date, level) for batch in batches for page in batch.to_pylist())
     for first in members:
         name, n_bytes, n_records = f"{uuid.uuid4().hex}.warc.gz", 0, 0
-        with system.open_output_stream(f"{base}/{name}", None, _BUFFER_BYTES) as stream:
+        unfinished = f"{base}/{name}{_OPEN_SUFFIX}"
+        with system.open_output_stream(unfinished, None, _BUFFER_BYTES) as stream:
             for member in chain([first], members):
                 stream.write(member)
                 n_bytes, n_records = n_bytes + len(member), n_records + 1
@@ -148,6 +154,15 @@ def _write(folder: str, date: str, archive_bytes: int, level: int, batches: Batc
         yield pa.RecordBatch.from_pylist([written])
 
 
+def _publish(batches: Batches) -> Batches:
+    """Give the listed archives their names. A repeated task passes over those that have them."""
+    for batch in batches:
+        for system, path in map(open_path, batch["path"].to_pylist()):
+            if not system.get_file_info(path).is_file:
+                system.move(path + _OPEN_SUFFIX, path)
+        yield batch
+
+
 def _read(schema: pa.Schema, max_record_bytes: int, batches: Batches) -> Batches:
     def records_of(path: str) -> Iterator[dict]:
         system, inner = open_path(path)

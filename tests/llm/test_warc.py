@@ -11,6 +11,7 @@ import pytest
 
 from tallyport.llm import queries, warc, warc_records
 from tallyport.runtime import local_frame
+from tallyport.steps import Steps
 from tests.llm.support import ODD_TEXTS, assert_matches_sql
 from tests.support import assert_rows
 
@@ -69,6 +70,21 @@ def test_payloads_round_trip_through_several_files(spark, tmp_path):
         assert gzip.decompress(stored).endswith(row.payload + b"\r\n\r\n")
 
 
+def test_repeated_tasks_leave_each_record_in_the_folder_once(spark, tmp_path, monkeypatch):
+    advance = Steps.advance
+
+    def after_a_lost_attempt(steps, rows, keep=()):
+        rows.collect()
+        return advance(steps, rows, keep)
+
+    monkeypatch.setattr(Steps, "advance", after_a_lost_attempt)
+    pages = local_frame(spark, [(i, None, f"page {i}") for i in range(5)], PAGES)
+    archives = warc.write_archives(pages, str(tmp_path))
+    assert len(list(tmp_path.glob("*.open"))) == archives.count()
+    records = warc.read_archives(warc.list_archives(spark, str(tmp_path))).collect()
+    assert sorted(row.payload.decode() for row in records) == [f"page {i}" for i in range(5)]
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     archives = warc.write_archives(local_frame(spark, [], PAGES), str(tmp_path))
     assert warc.read_archives(archives).isEmpty()

@@ -1,16 +1,30 @@
 """From raw documents to training tokens: drop what is toxic, copied or leaked, then encode.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables.
-All but the last return the columns of ``documents``.
+All but the last return the columns of ``documents``, whatever else these are named.
+
+Null and empty texts pass every filter, but count as copies of each other. Of repeated rows one
+stays. A row without an id can be toxic or contaminated, but has no place in the order of ids, so it
+is never dropped as a copy or cut. An empty table gives an empty table.
+
+Run it as ``spark-submit corpus_pipeline.py --tables FOLDER --output FOLDER``.
 """
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyport.llm import decontamination, queries, simhash, substrings, toxicity
+from tallyport.runtime import session_builder
 from tallyport.steps import Steps
+from tallyport.storage import exists
+
+log = logging.getLogger("tallyport.corpus")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,11 +75,27 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     It is removed once the next stage has finished, so at most two copies of the corpus lie there.
     """
     docs, steps = queries.read_table(spark, sf_dir, "documents"), Steps()
-    for _, stage in STAGES:
+    for name, stage in STAGES:
         docs = steps.advance(stage(spark, docs, sf_dir))
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s left %d documents", name, docs.count())
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write the token ids of the documents that are left, and log how many each stage leaves."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("--tables", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the result, as Parquet")
+    args = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    spark = session_builder("tallyport-corpus").getOrCreate()
+    if exists(spark, args.output):
+        parser.error(f"{args.output} already exists")
+    run(spark, args.tables).write.parquet(args.output)
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and the rest as one ``row``, where no result column can replace them."""
     row = F.struct("*").withField("text", F.lit(""))
@@ -74,3 +104,7 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 def _unpacked(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    main()

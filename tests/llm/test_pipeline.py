@@ -10,6 +10,7 @@ from tallyport.llm import byte_bpe, queries
 from tallyport.llm.frames import finished_step
 from tallyport.runtime import local_frame
 from tests.llm.support import in_id_order, sample_column
+from tests.support import assert_rows
 
 # The last two columns are named like results of the operators.
 COLUMNS = "doc_id long, text string, lang string, n_chars long, score string, n_words string"
@@ -43,6 +44,21 @@ def test_each_stage_removes_its_own_kind(spark, sample_tables):
     assert in_id_order(decoded, "decoded") == [first.encode(), own.encode(), b""]
 
 
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
+def test_a_stage_gives_odd_rows_their_defined_result(spark, sample_tables, name):
+    long = " ".join(f"th{i}" for i in range(30_000))
+    ids_and_texts = [(1, None), (2, ""), (3, long), (None, long), (None, None), (4, "th5 th7")]
+    rows = [(doc_id, text, None, None, None, "b") for doc_id, text in ids_and_texts]
+    docs = local_frame(spark, [*rows, rows[-1]], COLUMNS).withColumnRenamed("lang", "row")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, sample_tables)
+    if name == "byte_bpe_encoding":
+        digests = docs.selectExpr("doc_id", "sha2(coalesce(text, ''), 256)")
+        assert_rows(result.select("doc_id", "decoded_sha256"), digests)
+    else:
+        assert result.columns == docs.columns
+        assert_rows(result, [rows[0], *rows[2:]] if name == "simhash_near_dedup" else docs)
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_a_stage_takes_an_empty_table(spark, sample_tables, stage):
     assert not stage(spark, local_frame(spark, [], COLUMNS), sample_tables).collect()
@@ -55,3 +71,13 @@ def test_the_whole_run_keeps_most_of_the_sample(spark, sample_tables, empty_shar
     assert sum(labels.get(doc_id, 0) for doc_id in kept) <= 0.1 * sum(labels.values())
     left_behind = [pq.read_schema(file).names for file in empty_shared_folder.rglob("*.parquet")]
     assert left_behind and not any("text" in columns for columns in left_behind)
+
+
+def test_the_command_writes_token_ids_and_never_overwrites(spark, data_folder, tmp_path, caplog):
+    arguments = ["--tables", str(data_folder / "sf0.001"), "--output", str(tmp_path / "tokens")]
+    corpus_pipeline.main(arguments)
+    written = pq.read_table(tmp_path / "tokens").to_pylist()
+    assert written and all(len(row["token_ids"]) == row["n_tokens"] for row in written)
+    assert f"byte_bpe_encoding left {len(written)} documents" in caplog.messages
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)

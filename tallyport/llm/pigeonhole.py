@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyport.llm.frames import Batches, in_small_batches
-from tallyport.operators.skew import splittable_join
+from tallyport.operators.skew import shuffled, splittable_join
 
 N_BITS = 64
 
@@ -40,7 +40,8 @@ def spanning_links(values: DataFrame, max_distance: int, n_parts: int | None = N
 
     Every candidate is verified, but each task reduces its links to a forest, so a dense group
     gives about as many edges as it has members. ``n_parts`` sets only the cost, and by default is
-    the cheapest for the number of values. Only bit counts of a fixed size are collected.
+    the cheapest for the number of values. Only bit counts of a fixed size are collected, and no
+    table is broadcast.
     """
     values = in_small_batches(values.toDF("value"))
     n_values, correlation = _bit_correlation(values)
@@ -54,14 +55,14 @@ def spanning_links(values: DataFrame, max_distance: int, n_parts: int | None = N
     bucket = ["part", "key"]
     sizes = members.groupBy(*bucket).agg(F.ceil(F.count("*") / _SLICE_MEMBERS).alias("n_slices"))
     slices = (
-        splittable_join(members, sizes, bucket)
+        splittable_join(members, shuffled(sizes), bucket)
         .groupBy(*bucket, F.pmod(F.xxhash64("value"), "n_slices").alias("slice"))
         .agg(F.collect_list("value").alias("candidates"))
     )
     return (
-        splittable_join(probes, sizes, bucket)
+        splittable_join(probes, shuffled(sizes), bucket)
         .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
-        .transform(splittable_join, slices, [*bucket, "slice"])
+        .transform(splittable_join, shuffled(slices), [*bucket, "slice"])
         .select("value", "candidates")
         .mapInArrow(partial(_verify, max_distance), "node long, parent long")
     )

@@ -17,7 +17,7 @@ from tallyport.llm.buffers import Words, phrases, ranges
 from tallyport.llm.frames import Arrays, finished_step, in_small_batches, per_task, text_or_empty
 from tallyport.llm.pigeonhole import spanning_links
 from tallyport.operators.components import connected_components
-from tallyport.operators.skew import with_group_values
+from tallyport.operators.skew import shuffled, with_group_values
 
 _SEED = 42
 
@@ -53,11 +53,12 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     distinct = finished_step(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     stars = connected_components(spanning_links(distinct.select("fingerprint"), max_distance))
     members = stars.select("parent", F.explode(F.array("node", "parent")).alias("fingerprint"))
-    rooted = distinct.join(members.distinct(), "fingerprint", "left").select(
+    rooted = distinct.join(shuffled(members.distinct()), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("parent", "fingerprint").alias("root")
     )
-    named = with_group_values(rooted, ["root"], F.min("first_id").alias("component_id"))
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = with_group_values(shuffled(rooted), ["root"], F.min("first_id").alias("component_id"))
+    grouped = prints.join(shuffled(named), "fingerprint")
+    return grouped.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyport.operators.skew import with_group_values
+from tallyport.operators.skew import shuffled, with_group_values
 from tallyport.steps import Steps
 
 
@@ -39,11 +39,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Move the smaller end of every edge to that end's lowest neighbour."""
-    return edges.join(lowest, "parent", "left").selectExpr("node", "coalesce(low, parent) parent")
+    joined = edges.join(shuffled(lowest), "parent", "left")
+    return joined.selectExpr("node", "coalesce(low, parent) parent")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and all its parents to the lowest of those parents."""
-    return with_group_values(edges, ["node"], F.min("parent").alias("low")).selectExpr(
+    return with_group_values(shuffled(edges), ["node"], F.min("parent").alias("low")).selectExpr(
         "if(parent = low, node, parent) AS node", "low AS parent"
     )

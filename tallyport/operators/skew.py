@@ -14,6 +14,15 @@ from tallyport.runtime import spread
 _SLICE_MEMBERS = 64
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Have the next join of ``rows`` shuffle both sides and broadcast neither.
+
+    Spark sizes a side by the compressed files it comes from, even if each of their rows has since
+    become dozens, and would gather millions of rows in one process. Heavy keys are still split.
+    """
+    return rows.hint("merge")
+
+
 def splittable_join(
     rows: DataFrame, others: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:

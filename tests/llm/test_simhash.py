@@ -8,7 +8,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tallyport.llm import pigeonhole, queries, simhash
-from tallyport.runtime import local_frame
+from tallyport.runtime import local_frame, session_settings
 from tests.llm.support import (
     ODD_TEXTS,
     ascii_lower,
@@ -67,6 +67,21 @@ def test_chains_dense_groups_and_common_bits_match_brute_force(spark, max_distan
     assert found == plain_components(prints, max_distance)
 
 
+def test_grouping_broadcasts_nothing_however_small_its_tables_look(spark):
+    draw = random.Random(0)
+    chain = [2 ** (3 * i) - 1 for i in range(12)]
+    prints = [*chain, *chain, *(draw.getrandbits(63) for _ in range(500))]
+    rows = local_frame(spark, enumerate(prints), "doc_id long, fingerprint long")
+    no_room_for_broadcasts = {
+        "spark.sql.autoBroadcastJoinThreshold": "10m",
+        "spark.sql.maxBroadcastTableSize": 1,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, no_room_for_broadcasts):
+        found = in_id_order(simhash.group_fingerprints(rows), "component_id")
+    assert found == plain_components(prints, 3)
+
+
 def test_thresholds_are_the_cheapest_that_lose_no_link():
     costs = np.random.default_rng(0).lognormal(0, 2, (3, 4, 200)).cumsum(axis=1)
     allowed = [t for t in product(range(-1, 4), repeat=3) if sum(t) == 3 - 3 + 1]

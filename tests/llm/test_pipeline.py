@@ -8,9 +8,9 @@ import pytest
 import corpus_pipeline
 from tallyport.llm import byte_bpe, queries
 from tallyport.llm.frames import finished_step
-from tallyport.runtime import local_frame
-from tests.llm.support import in_id_order, sample_column
-from tests.support import assert_rows
+from tallyport.runtime import local_frame, session_settings
+from tests.llm.support import documents, in_id_order, sample_column
+from tests.support import assert_rows, physical_plan
 
 # The last two columns are named like results of the operators.
 COLUMNS = "doc_id long, text string, lang string, n_chars long, score string, n_words string"
@@ -64,6 +64,24 @@ def test_a_stage_takes_an_empty_table(spark, sample_tables, stage):
     assert not stage(spark, local_frame(spark, [], COLUMNS), sample_tables).collect()
 
 
+def test_a_few_near_copies_go_without_a_shuffle_of_texts(spark, tmp_path):
+    docs = finished_step(documents(spark, ["a b c", "A b c", "other"]))
+    kept = corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path))
+    assert "hashpartitioning" not in physical_plan(kept)
+    assert_rows(kept, [(0, "a b c"), (2, "other")])
+
+
+def test_the_ids_of_many_near_copies_are_not_broadcast(spark, tmp_path):
+    docs = spark.range(300_000).selectExpr("id AS doc_id", "concat('th', id % 3) AS text")
+    no_room_for_broadcasts = {
+        "spark.sql.autoBroadcastJoinThreshold": "10m",
+        "spark.sql.maxBroadcastTableSize": 1,
+    }
+    with session_settings(spark, no_room_for_broadcasts):
+        kept = corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path))
+        assert_rows(kept, [(0, "th0"), (1, "th1"), (2, "th2")])
+
+
 def test_the_whole_run_keeps_most_of_the_sample(spark, sample_tables, empty_shared_folder):
     kept = in_id_order(corpus_pipeline.run(spark, sample_tables), "doc_id")
     labels = sample_column(sample_tables, "labels", "toxic")

@@ -34,6 +34,16 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def runs_of(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of rows that are equal in all columns starts, and how long it is."""
+    is_head = np.zeros(len(columns[0]), bool)
+    is_head[:1] = True
+    for values in columns:
+        is_head[1:] |= values[1:] != values[:-1]
+    heads = np.flatnonzero(is_head)
+    return heads, np.diff(heads, append=len(is_head))
+
+
 def as_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 

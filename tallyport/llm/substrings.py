@@ -1,16 +1,13 @@
 """Remove passages that an earlier document already holds, by seed and extend.
 
-Winnowing (Schleimer et al., 2003) gives every window of ``min_words`` words an anchor: its seed,
-or short run of words, with the lowest hash. Equal windows have the same anchor, and neighbouring
-windows mostly share theirs. The steps are:
-
-1. Find the anchors that several documents have, and the earliest document of each.
-2. Join every occurrence of those to the anchor's first, and extend the match both ways word by
-   word, as far as the windows of that anchor reach. A passage in a million documents thus makes a
-   million pairs, and adaptive execution splits them among tasks.
+1. Align the anchors that several documents have with their first occurrence, and chain them into
+   stretches, as ``seeds`` describes.
+2. Join every stretch to its section of the first document, and extend its seeds word by word, as
+   far as their windows reach. A passage in a million documents thus makes a million pairs, and
+   adaptive execution splits them among tasks.
 3. Where the extension stops short, a window isn't in the first occurrence but may be in a later
-   one. All its occurrences then stop short alike, so it is exact to compare just those: first by
-   their whole context, which settles copies, and then each distinct context window by window.
+   one. The earliest that has it then stops short too, so it is exact to compare just those: first
+   by their whole context, which settles copies, and then each distinct context window by window.
 4. Chain each document's overlapping matches into maximal repeats.
 
 Hashes only propose matches; it is always the words that are compared.
@@ -19,10 +16,8 @@ Hashes only propose matches; it is always the words that are compared.
 from __future__ import annotations
 
 from functools import partial
-from hashlib import sha256
 from itertools import batched, groupby
 from operator import itemgetter
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +25,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.llm import words
-from tallyport.llm.buffers import SCRAMBLE, Words, as_lists, as_struct, mix, phrases, ranges
+from tallyport.llm import seeds, words
+from tallyport.llm.buffers import Words, as_struct, offsets_of, phrases, ranges, runs_of
 from tallyport.llm.frames import (
     IDENTITY,
     Arrays,
@@ -39,6 +34,7 @@ from tallyport.llm.frames import (
     identified,
     in_small_batches,
     per_task,
+    text_or_empty,
     with_fields,
     with_findings,
 )
@@ -46,8 +42,11 @@ from tallyport.operators.skew import splittable_join, with_group_values
 from tallyport.runtime import union_all
 from tallyport.steps import Steps
 
-_OCCURRENCE_SCHEMA = """doc_id long, text_hash long, anchor long, is_first boolean, place int,
-    n_before int, n_after int, before string, seed string, after string"""
+_SECTION = ["first_id", "first_hash", "section"]
+
+_PASSAGE_SCHEMA = """doc_id long, text_hash long, start int, n_windows int,
+    first_id long, first_hash long, section int, offset int, passage string"""
+_EXTENDED_SCHEMA = "doc_id long, text_hash long, reach struct<start int, end int>, context string"
 
 
 def find_repeats(docs: DataFrame, min_words: int = 13, seed_words: int = 6) -> DataFrame:
@@ -64,20 +63,15 @@ def find_repeats(docs: DataFrame, min_words: int = 13, seed_words: int = 6) -> D
     texts = identified(in_small_batches(docs)).where("doc_id IS NOT NULL")
     texts = texts.withColumn("doc_id", F.col("doc_id").cast("long"))
     steps = Steps()
-    shared = steps.advance(_shared_anchors(texts, min_words, seed_words))
-    occurrences = steps.advance(
-        texts.join(shared, "doc_id").mapInArrow(
-            partial(_occurrences, min_words, seed_words), _OCCURRENCE_SCHEMA
-        )
-    )
-    extended = steps.advance(_extend(occurrences, min_words, seed_words))
-    retried = steps.advance(_match_equal_contexts(extended, min_words), keep=[extended])
-    matches = (extended, retried, _match_open_windows(retried, min_words))
+    stretches = steps.advance(seeds.aligned_stretches(texts, min_words, seed_words))
+    passages = steps.advance(_passages(texts, stretches, min_words))
+    extended = steps.advance(_extend(passages, min_words))
+    retried = steps.advance(_match_equal_contexts(extended), keep=[extended])
+    settled = (found.where("context IS NULL").drop("context") for found in (extended, retried))
     repeats = (
-        union_all(found.select(*IDENTITY, "match") for found in matches)
-        .where("match IS NOT NULL")
+        union_all([*settled, _match_open_windows(retried, min_words)])
         .groupBy(*IDENTITY)
-        .agg(words.merge_spans(F.collect_set("match")).alias("repeats"))
+        .agg(words.merge_spans(F.collect_set("reach")).alias("repeats"))
     )
     return with_findings(docs, steps.advance(repeats))
 
@@ -93,13 +87,13 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, seed_words: int = 6) ->
 
 def words_digest(column: str = "text") -> Column:
     """The SHA-256, in hex, of a text's words joined by one space: the same for any spacing."""
-
-    def digests(batches: Arrays) -> Arrays:
-        for found in map(Words, batches):
-            joined = pc.binary_join(as_lists(found.strings(), found.counts), " ").cast(pa.binary())
-            yield pa.array([sha256(text).hexdigest() for text in joined.to_pylist()], pa.string())
-
-    return per_task(digests, column, "string")
+    text = text_or_empty(column)
+    for space in words.SPACES[1:]:
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    # Tabs are now free to mark the spare spaces. Unlike a pattern, this keeps invalid UTF-8 as is.
+    for old, new in (("  ", " \t"), ("\t ", ""), ("\t", "")):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return F.sha2(F.trim(text), 256)
 
 
 def _cut(batches: Arrays) -> Arrays:
@@ -122,162 +116,93 @@ def _cut(batches: Arrays) -> Arrays:
         )
 
 
-class _Anchors(NamedTuple):
-    """Per anchor: its hash, its first word, and the span of the windows that chose it."""
-
-    hashes: np.ndarray
-    places: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-
-
-def _winnow(found: Words, min_words: int, seed_words: int) -> _Anchors:
-    n_words = len(found)
-    word_hashes = np.pad(mix(found.heads() + found.n_bytes.view(np.uint64)), (0, 2 * min_words))
-    seeds = np.zeros(n_words + min_words, np.uint64)
-    for i in range(seed_words):
-        seeds += word_hashes[i : i + len(seeds)]
-        seeds *= SCRAMBLE
-    # The low bits carry a seed's place in the window, so that the leftmost wins a tie.
-    n_choices = min_words - seed_words + 1
-    low_bits = np.uint64(2 ** n_choices.bit_length() - 1)
-    ranked = seeds & ~low_bits
-    lowest = ranked[:n_words].copy()
-    for i in range(1, n_choices):
-        np.minimum(lowest, ranked[i : i + n_words] | np.uint64(i), out=lowest)
-    windows = ranges(found.offsets[:-1], np.maximum(found.counts - min_words + 1, 0))
-    chosen = windows + (lowest[windows] & low_bits).astype(np.int64)
-    first, last = np.diff(chosen, prepend=-1) != 0, np.diff(chosen, append=-1) != 0
-    places = chosen[first]
-    return _Anchors(seeds[places].view(np.int64), places, windows[first], windows[last] + min_words)
-
-
-def _anchor_rows(min_words: int, seed_words: int, batches: Batches) -> Batches:
-    """The distinct pairs of a document and an anchor of it."""
-    for batch in batches:
-        found = Words(batch["text"])
-        anchors = _winnow(found, min_words, seed_words)
-        doc_ids = batch["doc_id"].take(found.text_of[anchors.places])
-        pairs = pa.table({"anchor": anchors.hashes, "doc_id": doc_ids})
-        yield from pairs.group_by(pairs.column_names, use_threads=False).aggregate([]).to_batches()
-
-
-def _shared_anchors(texts: DataFrame, min_words: int, seed_words: int) -> DataFrame:
-    """Per document, its ``shared`` anchors, each with the first document that has it."""
-    pairs = texts.select("doc_id", "text").mapInArrow(
-        partial(_anchor_rows, min_words, seed_words), "anchor long, doc_id long"
+def _passages(texts: DataFrame, stretches: DataFrame, min_words: int) -> DataFrame:
+    """The ``passage`` of each stretch, and, without an offset, that of each section they name."""
+    sections = stretches.where("section IS NOT NULL").select(*_SECTION).distinct()
+    sections = sections.withColumns(
+        {
+            "doc_id": F.col("first_id"),
+            "text_hash": F.col("first_hash"),
+            "start": F.col("section") * seeds.SECTION_WINDOWS,
+            "n_windows": F.lit(seeds.SECTION_WINDOWS),
+        }
     )
-    firsts = (
-        pairs.groupBy("anchor")
-        .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-        .where("first_id < last_id")
+    wanted = (
+        stretches.unionByName(sections, allowMissingColumns=True)
+        .groupBy(*IDENTITY)
+        .agg(F.collect_list(F.struct("start", "n_windows", *_SECTION, "offset")).alias("wanted"))
     )
-    return (
-        splittable_join(pairs, firsts, ["anchor"])
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("anchor", "first_id")).alias("shared"))
+    return texts.join(wanted, list(IDENTITY)).mapInArrow(
+        partial(_passage_rows, min_words), _PASSAGE_SCHEMA
     )
 
 
-def _occurrences(min_words: int, seed_words: int, batches: Batches) -> Batches:
-    """Each occurrence of a shared anchor, with the words that its windows have on either side."""
+def _passage_rows(min_words: int, batches: Batches) -> Batches:
     for batch in batches:
-        found, shared = Words(batch["text"]), batch["shared"].flatten()
-        anchors = _winnow(found, min_words, seed_words)
-        entries = pc.index_in(anchors.hashes, shared.field("anchor")).fill_null(-1).to_numpy()
-        hashes, places, starts, ends = (values[entries >= 0] for values in anchors)
-        text_of = found.text_of[places]
-        doc_ids = batch["doc_id"].to_numpy()[text_of]
-        first_ids = shared.field("first_id").to_numpy()[entries[entries >= 0]]
-        in_first = np.flatnonzero(doc_ids == first_ids)
-        is_first = np.zeros(len(places), bool)
-        is_first[in_first[np.unique(hashes[in_first], return_index=True)[1]]] = True
-        between = partial(phrases, found.strings())
+        found = Words(batch["text"])
+        wanted = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
+        text_of = pc.list_parent_indices(batch["wanted"]).to_numpy()
+        starts = found.offsets[text_of] + wanted["start"].to_numpy()
+        ends = starts + wanted["n_windows"].to_numpy() + min_words - 1
+        starts, ends = (np.minimum(at, found.offsets[text_of + 1]) for at in (starts, ends))
         yield pa.record_batch(
-            {
-                "doc_id": doc_ids,
-                "text_hash": batch["text_hash"].take(text_of),
-                "anchor": hashes,
-                "is_first": is_first,
-                "place": (places - found.offsets[text_of]).astype(np.int32),
-                "n_before": (places - starts).astype(np.int32),
-                "n_after": (ends - places - seed_words).astype(np.int32),
-                "before": between(starts, places),
-                "seed": between(places, places + seed_words),
-                "after": between(places + seed_words, ends),
-            }
+            {name: batch[name].take(text_of) for name in IDENTITY}
+            | {name: wanted[name] for name in wanted.schema.names}
+            | {"passage": phrases(found.strings(), starts, ends)}
         )
 
 
-def _extend(occurrences: DataFrame, min_words: int, seed_words: int) -> DataFrame:
-    """Per occurrence, its ``match`` with the anchor's first, and where it stops ``short``."""
-    firsts = occurrences.where("is_first").select(
-        "anchor", F.struct("doc_id", "before", "seed", "after").alias("first")
-    )
-    start, end, reach = F.col("start"), F.col("end"), F.col("reach")
-    seed_start, seed_end = F.col("place"), F.col("place") + seed_words
-    is_same_seed = F.col("seed") == F.col("first.seed")
-    extended = occurrences.where("NOT is_first").join(firsts, "anchor").withColumns(
-        {
-            "start": F.when(is_same_seed, seed_start - _agreeing("before", True)).otherwise(0),
-            "end": F.when(is_same_seed, seed_end + _agreeing("after", False)).otherwise(0),
-            "reach": words.span(seed_start - F.col("n_before"), seed_end + F.col("n_after")),
-        }
-    )
-    matched = words.span(start, end)
-    context = F.trim(F.concat_ws(" ", "before", "seed", "after")).alias("context")
-    is_repeat = (end - start >= min_words) & (F.col("first.doc_id") < F.col("doc_id"))
-    return extended.select(
-        *IDENTITY,
-        F.when(is_repeat, matched).alias("match"),
-        F.when(matched != reach, F.struct(context, reach, start, end)).alias("short"),
-    )
-
-
-def _agreeing(side: str, backwards: bool) -> Column:
-    """How many words on one side, counted outwards from the seed, the first occurrence has too."""
-    own, first = F.col(side), F.col(f"first.{side}")
-    outwards = [F.split(flank, " ") for flank in (own, first)]
-    if backwards:
-        outwards = map(F.reverse, outwards)
-    agree = F.zip_with(*outwards, lambda this, that: this.eqNullSafe(that))
-    n_agreeing = (F.array_position(agree, False) - 1).cast("int")
-    return F.when(own == first, F.col(f"n_{side}")).otherwise(n_agreeing)
-
+def _extend(passages: DataFrame, min_words: int) -> DataFrame:
+    """The ``reach`` of each run of windows that match, or that stop short and get a ``context``."""
+    sections = passages.where("offset IS NULL").select(*_SECTION, F.col("passage").alias("first"))
+    pairs = passages.where("offset IS NOT NULL").join(sections, _SECTION, "left")
+    return pairs.mapInArrow(partial(_extended_rows, min_words), _EXTENDED_SCHEMA)
 
-def _match_equal_contexts(extended: DataFrame, min_words: int) -> DataFrame:
-    """Per occurrence that stopped short, a ``match`` if an earlier document has its whole context.
 
-    Only the first document with a context goes on, with the ``open_windows`` beyond its extension.
-    """
-    reach = F.col("reach")
-
-    def open_windows(context: Column) -> Column:
-        def window(at: Column) -> Column:
-            text = words.phrase(context, at - reach["start"], min_words)
-            return F.struct(at.alias("start"), text.alias("window"))
+def _extended_rows(min_words: int, batches: Batches) -> Batches:
+    for batch in batches:
+        own, first = Words(batch["passage"]), Words(batch["first"])
+        strings, places = own.strings(), ranges(batch["offset"].to_numpy(), own.counts)
+        is_beyond = places >= first.counts[own.text_of]
+        facing = first.strings().take(pa.array(first.offsets[own.text_of] + places, mask=is_beyond))
+        agrees = pc.equal(strings, facing).fill_null(False)
+        n_agreeing = offsets_of(agrees.to_numpy(zero_copy_only=False))
+        windows = ranges(own.offsets[:-1], batch["n_windows"].to_numpy())
+        is_short = n_agreeing[windows + min_words] - n_agreeing[windows] < min_words
+        heads, sizes = runs_of(own.text_of[windows], is_short)
+        starts, is_short = windows[heads], is_short[heads]
+        ends, row_of = starts + sizes + min_words - 1, own.text_of[starts]
+        to_text = (batch["start"].to_numpy() - own.offsets[:-1])[row_of]
+        start, end = ((at + to_text).astype(np.int32) for at in (starts, ends))
+        contexts = phrases(strings, starts, np.where(is_short, ends, starts))
+        is_later = batch["first_id"].to_numpy() < batch["doc_id"].to_numpy()
+        yield pa.record_batch(
+            {name: batch[name].take(row_of) for name in IDENTITY}
+            | {"reach": as_struct(start=start, end=end)}
+            | {"context": pc.if_else(is_short, contexts, None)}
+        ).filter(is_short | is_later[row_of])
 
-        starts = F.sequence(reach["start"], reach["end"] - min_words)
-        beyond = F.filter(starts, lambda at: ~at.between(F.col("start"), F.col("end") - min_words))
-        return F.transform(beyond, window)
 
-    short = extended.where("short IS NOT NULL").select(*IDENTITY, "short.*")
-    is_first = F.col("doc_id") == F.col("first_id")
+def _match_equal_contexts(extended: DataFrame) -> DataFrame:
+    """The runs that stopped short. Only the first document with a ``context`` keeps it."""
+    short = extended.where("context IS NOT NULL")
+    context = F.when(F.col("doc_id") == F.col("first_id"), F.col("context"))
     return with_group_values(short, ["context"], F.min("doc_id").alias("first_id")).select(
-        *IDENTITY,
-        F.when(~is_first, reach).alias("match"),
-        F.when(is_first, words.let(F.split("context", " "), open_windows)).alias("open_windows"),
+        *IDENTITY, "reach", context.alias("context")
     )
 
 
 def _match_open_windows(retried: DataFrame, min_words: int) -> DataFrame:
-    """The open windows that a document with a smaller id has left open too."""
-    windows = retried.select(*IDENTITY, F.inline("open_windows"))
+    """The windows of the remaining contexts that a document with a smaller id has left open too."""
+    contexts = retried.where("context IS NOT NULL").withColumn("words", F.split("context", " "))
+    start, reach = F.col("start"), F.col("reach")
+    starts = F.explode(F.sequence(reach["start"], reach["end"] - min_words))
+    window = words.phrase(F.col("words"), start - reach["start"], min_words)
+    windows = contexts.withColumn("start", starts).select(*IDENTITY, start, window.alias("window"))
     firsts = (
         windows.groupBy("window")
         .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
         .where("first_id < last_id")
     )
-    match = words.span(F.col("start"), F.col("start") + min_words)
     later = splittable_join(windows, firsts, ["window"]).where("first_id < doc_id")
-    return later.select(*IDENTITY, match.alias("match"))
+    return later.select(*IDENTITY, words.span(start, start + min_words).alias("reach"))

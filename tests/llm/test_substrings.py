@@ -1,10 +1,14 @@
 """Seed and extend removes exactly the words that comparing all windows would."""
 
 import random
+from hashlib import sha256
+from itertools import product
 
 import pytest
 
 from tallyport.llm import queries, substrings
+from tallyport.runtime import local_frame, union_all
+from tallyport.steps import Steps
 from tests.llm.support import ODD_TEXTS, assert_matches_sql, documents, in_id_order, words_of
 from tests.support import assert_rows
 
@@ -70,3 +74,65 @@ def test_only_the_repeats_stay_in_the_shared_folder(spark, empty_shared_folder):
     trimmed = substrings.remove_repeats(documents(spark, [passage, f"new {passage}"]))
     assert in_id_order(trimmed, "n_removed") == [0, 20]
     assert len(list(empty_shared_folder.iterdir())) == 1
+
+
+def assert_like_brute_force(docs, min_words=13, seed_words=6):
+    found = substrings.remove_repeats(docs, min_words, seed_words).collect()
+    assert_rows(
+        [(row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in found],
+        kept_by_brute_force(*zip(*docs.collect()), min_words),
+    )
+
+
+def test_a_long_copy_takes_far_fewer_rows_than_it_has_anchors(spark, monkeypatch):
+    sizes = []
+
+    class CountedSteps(Steps):
+        def advance(self, rows, keep=()):
+            table = super().advance(rows, keep)
+            sizes.append(table.count())
+            return table
+
+    monkeypatch.setattr(substrings, "Steps", CountedSteps)
+    text = " ".join(f"w{i}" for i in range(10_000))
+    trimmed = substrings.remove_repeats(documents(spark, [text, f"new {text}"]))
+    assert in_id_order(trimmed, "n_removed") == [0, 10_000]
+    assert max(sizes) < 400
+
+
+def test_cutting_and_digesting_take_one_python_process(spark, sample_tables, capsys):
+    queries.repeated_passages(spark, sample_tables).explain()
+    assert capsys.readouterr().out.count("EvalPython") == 1
+
+
+def test_the_digest_ignores_spacing_and_nothing_else(spark):
+    texts = [bytes(chosen) for n in range(7) for chosen in product(b"a \t", repeat=n)]
+    # The last text is made up for the test, with bytes that deliberately aren't UTF-8.
+    texts += [None, "\n\x00é\v\f\r\xa0\x85 \x1f".encode(), b" \xff\xc3  \xe2\n\xf0 b \xe2 "]
+    rows = local_frame(spark, enumerate(texts), "doc_id long, text binary")
+    rows = rows.withColumn("text", rows["text"].cast("string"))
+    digests = in_id_order(rows.withColumn("digest", substrings.words_digest()), "digest")
+    assert digests == [sha256(b" ".join((text or b"").split())).hexdigest() for text in texts]
+
+
+@pytest.mark.parametrize("min_words, seed_words", [(13, 6), (70, 20), (1, 1)])
+def test_long_excerpts_match_brute_force_at_any_shift(spark, min_words, seed_words):
+    draw = random.Random(min_words)
+    source = [f"w{draw.randrange(500)}" for _ in range(300)] * 2
+
+    def excerpt():
+        start, end = sorted(draw.sample(range(len(source)), 2))
+        return " ".join(w if draw.random() > 0.01 else "x y" for w in source[start:end])
+
+    texts = [f"{excerpt()}\n{excerpt()}" for _ in range(25)]
+    assert_like_brute_force(documents(spark, texts), min_words, seed_words)
+
+
+@pytest.mark.parametrize("step", [1, -1], ids=["first alone", "first in a crowd"])
+def test_a_passage_that_crowds_only_some_partitions_matches_brute_force(spark, step):
+    draw = random.Random(step)
+    passage = [f"w{i}" for i in range(150)]
+    texts = [" ".join(w if draw.random() > 0.02 else "x" for w in passage) for _ in range(404)]
+    ids = list(range(len(texts)))[::step]
+    parts = [slice(0, 1), slice(1, 4), slice(4, None)]
+    assert_like_brute_force(union_all(documents(spark, texts[at], ids[at]) for at in parts))

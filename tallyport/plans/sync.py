Group synced files by period before reading them

Symptom: sync_changed_files shuffled 434 MB for 0.04 GB of input.
Evidence: 140 MB of that regrouped every parsed row by period, although the listing already tells each file's period; 286 MB goes into laying out the input files and is left alone.
Fix: Deal each period's files to tasks in proportion to their size, and write the rows from the tasks that read them.
Effect: at 1 GB of input CPU 1274 -> 1218 s, shuffle 4.42 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.28 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 4830 -> 4782 s, shuffle 26.57 -> 18.09 GB, spill 8.02 -> 8.05 GB, read 6.90 -> 6.94 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1208 -> 1266 s, shuffle 4.42 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.28 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -11,7 +11,13 @@ from tallyport.functions import object_keys as keys
 from tallyport.functions.dates import period_label
 from tallyport.layout import Dataset, across_feeds, sound
 from tallyport.operators.parsing import SOURCE_COLUMNS, ParsedLines, parsed_layout
-from tallyport.runtime import collect_bounded, concurrently, local_frame, written_out
+from tallyport.runtime import (
+    collect_bounded,
+    concurrently,
+    local_frame,
+    session_settings,
+    written_out,
+)
 from tallyport.settings import TextFormat
 from tallyport.sinks.partitioned import PeriodTable
 from tallyport.sinks.warehouse import Warehouse
@@ -22,12 +28,16 @@ _RECORD_SCHEMA = "table_name string, object_key string, size_bytes long, modifie
 
 _KEPT = (*SOURCE_COLUMNS, "arrived_on")
 
+# A task writes rows as it reads them, and sorts the rest only once it meets a second period.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": 2}
+
 
 class SyncedTables:
     """The valid lines of some datasets, and a lasting record of the files that they came from.
 
     A row starts with its file's feed, key and day of arrival. Tables are arranged by the ``grain``
     of that day, so a changed file rewrites only the periods in which it came and came again.
+    The listing tells a file's period, so files are grouped by it before they are read.
     A file has changed if its size or its time of modification has.
     """
 
@@ -75,12 +85,14 @@ class SyncedTables:
             due = [dataset for dataset in self.datasets if dataset.name in periods]
             unread = listed.join(changed, "object_key", "left_semi")
             unread = unread.withColumn("arrived_on", F.to_date("modified_at").cast("string"))
-            lines_of = bucket.reader_of(unread, due, keep=["arrived_on"])
-            concurrently(
-                self.spark,
-                lambda each: self._apply(each, lines_of(each), changed, periods[each.name]),
-                due,
-            )
+            period = period_label("arrived_on", self.grain)
+            lines_of = bucket.reader_of(unread, due, keep=["arrived_on"], group_by=period)
+            with session_settings(self.spark, _UNSORTED_WRITES):
+                concurrently(
+                    self.spark,
+                    lambda each: self._apply(each, lines_of(each), changed, periods[each.name]),
+                    due,
+                )
             self.warehouse.replace(_RECORD, record.where(~is_own).unionByName(listed))
         return files.select(keys.feed().alias("feed"), "table_name", "object_key", "change")
 
@@ -96,7 +108,7 @@ class SyncedTables:
         def combine(stored: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
             return stored.join(gone.toDF(new.columns[1]), new.columns[1], "left_anti"), new
 
-        table.merge(rows, combine, periods)
+        table.merge(rows, combine, periods, is_grouped=True)
 
 
 def _compare(recorded: DataFrame, listed: DataFrame) -> DataFrame:

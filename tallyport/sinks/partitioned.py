@@ -118,19 +118,24 @@ class PeriodTable(_PartitionedTable):
         return self._store(self._evened(rows), self.labels() if periods is None else periods)
 
     def merge(
-        self, rows: DataFrame, combine: Combine, periods: Collection[str] | None = None
+        self,
+        rows: DataFrame,
+        combine: Combine,
+        periods: Collection[str] | None = None,
+        is_grouped: bool = False,
     ) -> list[str]:
         """Replace the periods that ``rows`` touch by ``combine(their stored rows, rows)``.
 
         That gives the stored rows that stay, which are copied as they lie, and the new ones.
         A caller that knows those ``periods`` spares a pass over the rows, and may name more.
+        With ``is_grouped``, the new rows already lie in tasks by period and aren't shuffled.
         """
         self._create_for(rows)
         if periods is None:
             periods = self.periods_of(rows) if self.labels() else ()
         staying, new = combine(self.read(periods), rows)
         labelled = staying.withColumn(self._label_for(rows), self.period())
-        return self._store(self._evened(new).unionByName(labelled), periods)
+        return self._store(self._evened(new, is_grouped).unionByName(labelled), periods)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> list[str]:
         """Store ``rows`` in place of those with the same key, which must include the day."""
@@ -139,10 +144,11 @@ class PeriodTable(_PartitionedTable):
     def _label_for(self, rows: DataFrame) -> str:
         return spare_name("period", rows.columns)
 
-    def _evened(self, rows: DataFrame) -> DataFrame:
+    def _evened(self, rows: DataFrame, is_grouped: bool = False) -> DataFrame:
         """The rows with their period as a last column, in pieces that each fill a file."""
         label = self._label_for(rows)
-        return rows.withColumn(label, self.period()).hint("rebalance", label)
+        labelled = rows.withColumn(label, self.period())
+        return labelled if is_grouped else labelled.hint("rebalance", label)
 
     def _store(self, labelled: DataFrame, emptied: Collection[str]) -> list[str]:
         written = self.warehouse.write_folder(self.name, labelled, labelled.columns[-1:])

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyport import storage
 from tallyport.functions import object_keys as keys
+from tallyport.functions.quoting import string_literal
 from tallyport.layout import Dataset
 from tallyport.runtime import collect_bounded, local_frame, spread, task_count, written_out
 from tallyport.settings import FEEDS
@@ -34,6 +36,29 @@ def file_work() -> Column:
     return F.col("size_bytes") * ratio + _OPEN_BYTES
 
 
+class FileGroups(NamedTuple):
+    """Files that are to be read together: the ``label`` that they share, and its ``work``."""
+
+    label: Column
+    work: Mapping[str, int]
+
+    def share_out(self, rows: DataFrame, n_tasks: int, turn: Column) -> DataFrame:
+        """Deal each group's rows by ``turn`` over its own share of ``n_tasks``, rounded up.
+
+        Only groups that are too small to be worth a task have one in common.
+        """
+        task_work = sum(self.work.values()) // n_tasks + 1
+        entries, n_used, room = [], 0, 0
+        for label, work in sorted(self.work.items()):
+            n_own = work // task_work + 1
+            if work >= room:
+                n_used, room = n_used + n_own, min(task_work, _MIN_WORK_PER_TASK)
+            room -= work
+            entries.append(f"{string_literal(label)}, ({n_used - n_own} AS first, {n_own} AS n)")
+        tasks = F.expr(f"map({', '.join(entries)})")[self.label]
+        return rows.repartitionById(n_used, (tasks["first"] + F.pmod(turn, tasks["n"])).cast("int"))
+
+
 class FolderBucket:
     """Reads a bucket's files where they lie, in the same way whatever their names, number and size.
 
@@ -86,17 +111,26 @@ class FolderBucket:
         return self.reader_of(self.objects, [dataset])(dataset)
 
     def reader_of(
-        self, files: DataFrame, datasets: Sequence[Dataset], keep: Sequence[str] = ()
+        self,
+        files: DataFrame,
+        datasets: Sequence[Dataset],
+        keep: Sequence[str] = (),
+        group_by: Column | None = None,
     ) -> LineReader:
-        """The lines of these listed files by dataset, with their text columns to ``keep``."""
+        """The lines of these listed files by dataset, with their text columns to ``keep``.
+
+        Files that agree in ``group_by``, a non-null text made from those columns, share tasks.
+        """
         owned = files.withColumn("dataset_no", keys.dataset_number(datasets))
         pieces = written_out(self.pieces(owned.where("dataset_no >= 0")))
         totals = pieces.groupBy("dataset_no").agg(F.sum("work"), F.max("work"))
         work = {datasets[row[0]]: row[1:] for row in collect_bounded(totals, "datasets")}
+        groups = {} if group_by is None else _groups_by_dataset(pieces, group_by)
 
         def lines_of(dataset: Dataset) -> DataFrame:
-            own = pieces.where(F.col("dataset_no") == datasets.index(dataset))
-            return self.read_pieces(own, *work.get(dataset, (0, 0)), keep)
+            number = datasets.index(dataset)
+            own = pieces.where(F.col("dataset_no") == number)
+            return self.read_pieces(own, *work.get(dataset, (0, 0)), keep, groups.get(number))
 
         return lines_of
 
@@ -127,7 +161,12 @@ class FolderBucket:
         return counted.withColumn("n_lines_before", F.zeroifnull(n_before)).drop("n_lines")
 
     def read_pieces(
-        self, pieces: DataFrame, work: int, most_work: int = 0, keep: Sequence[str] = ()
+        self,
+        pieces: DataFrame,
+        work: int,
+        most_work: int = 0,
+        keep: Sequence[str] = (),
+        groups: FileGroups | None = None,
     ) -> DataFrame:
         """The lines of pieces that come to this much work together, in tasks of equal bytes.
 
@@ -138,15 +177,28 @@ class FolderBucket:
         # A file's pieces go to consecutive tasks, so that no task gets two of them by chance.
         turn = F.hash("object_key") + F.expr(f"start DIV {self.piece_bytes}")
         schema = ", ".join([LINE_SCHEMA, *(f"{name} string" for name in keep)])
-        lines = (
-            pieces.select(*StructType.fromDDL(file_tasks.PIECE_SCHEMA).names, *keep)
-            .repartitionById(n_tasks, F.pmod(turn, n_tasks).cast("int"))
-            .mapInArrow(partial(file_tasks.read_lines, self.root, keep), schema)
-        )
+        pieces = pieces.select(*StructType.fromDDL(file_tasks.PIECE_SCHEMA).names, *keep)
+        if groups:
+            dealt = groups.share_out(pieces, n_tasks, turn)
+        else:
+            dealt = pieces.repartitionById(n_tasks, F.pmod(turn, n_tasks).cast("int"))
+        lines = dealt.mapInArrow(partial(file_tasks.read_lines, self.root, keep), schema)
         is_lopsided = most_work > max(4 * self.piece_bytes, 2 * work // n_cores)
+        if is_lopsided and groups:
+            return groups.share_out(lines, n_tasks, F.hash("object_key") + F.col("line_no"))
         return lines.repartition(n_tasks) if is_lopsided else lines
 
 
+def _groups_by_dataset(pieces: DataFrame, label: Column) -> dict[int, FileGroups]:
+    totals = (
+        pieces.groupBy("dataset_no", label.alias("label"))
+        .agg(F.sum("work").alias("work"))
+        .groupBy("dataset_no")
+        .agg(F.collect_list(F.struct("label", "work")))
+    )
+    return {row[0]: FileGroups(label, dict(row[1])) for row in collect_bounded(totals, "datasets")}
+
+
 def _outermost(folders: Sequence[str]) -> list[str]:
     """The folders that lie inside none of the others."""
     kept: list[str] = []

@@ -3,11 +3,12 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyport.layout import Dataset, Field
 from tallyport.plans.sync import SyncedTables
-from tallyport.sources.folder import FolderBucket
-from tests.support import assert_rows, write_files
+from tallyport.sources.folder import PIECE_BYTES, FolderBucket
+from tests.support import assert_rows, physical_plan, write_files
 
 FOLDER = "batch/a/b/d"
 DATASET = Dataset("batch", "a$b", ("batch/a/b/",), (Field("period", "int"),))
@@ -18,12 +19,13 @@ MONTH = 31 * 24 * 3600
 def update(spark, warehouse, tmp_path_factory):
     """Sync with a bucket of these files, each a text and its month, as a new application would."""
 
-    def run(**files):
+    def run(piece_bytes=PIECE_BYTES, grain="month", **files):
         root = tmp_path_factory.mktemp("bucket")
         for name, (text, month) in files.items():
             write_files(root, {f"{FOLDER}/{name}": text})
             os.utime(root / FOLDER / name, (month * MONTH,) * 2)
-        changes = SyncedTables(warehouse, [DATASET]).update(FolderBucket(spark, str(root)))
+        bucket = FolderBucket(spark, str(root), piece_bytes)
+        changes = SyncedTables(warehouse, [DATASET], grain=grain).update(bucket)
         return {row.object_key.rpartition("/")[2]: row.change for row in changes.collect()}
 
     return run
@@ -65,3 +67,42 @@ def test_a_file_withdrawn_after_a_broken_update_leaves_no_row(update, warehouse,
     assert stored(warehouse).count() == 2
     assert update(stays=("1", 1)) == {"stays": "kept", "fleeting": "removed"}
     assert_rows(stored(warehouse), [("stays", 1)])
+
+
+def rows_per_stored_file(warehouse):
+    files = warehouse.read("a$b").groupBy(F.input_file_name()).count()
+    return sorted(row["count"] for row in files.collect())
+
+
+def test_small_files_fill_one_file_per_period_without_a_shuffle(update, warehouse, monkeypatch):
+    def note_plan_and_write(name, rows, *arguments):
+        plans[name] = physical_plan(rows)
+        return write(name, rows, *arguments)
+
+    plans, write = {}, warehouse.write_folder
+    monkeypatch.setattr(warehouse, "write_folder", note_plan_and_write)
+    update(**{f"f{number}": ("1\n2\n", 1 + number % 3) for number in range(30)})
+    after_reading, _ = plans["a$b"].split("MapInArrow")
+    assert "Exchange" not in after_reading
+    assert rows_per_stored_file(warehouse) == [20, 20, 20]
+
+
+@pytest.mark.parametrize("name", ["huge.txt", "huge.gz"])
+def test_a_heavy_period_is_shared_out_and_light_ones_stay_whole(update, warehouse, name):
+    huge = "".join(f"{number}\n" for number in range(10_000, 50_000))
+    light = {f"f{number}": ("1\n2\n", 1 + number % 2 * 2) for number in range(6)}
+    update(piece_bytes=30_000, **{name: (huge, 2)}, **light)
+    counts = rows_per_stored_file(warehouse)
+    assert counts[:2] == [6, 6] and counts[2] >= 1000 and counts[-1] <= 5000
+    of_light = [(file, number) for file in light for number in (1, 2)]
+    assert_rows(stored(warehouse), [*of_light, *((name, n) for n in range(10_000, 50_000))])
+
+
+@pytest.mark.parametrize("grain", ["day", "month"])
+def test_null_repeated_and_missing_lines_are_synced(update, warehouse, grain):
+    # The line "bad" is made up to be rejected.
+    files = {"empty": ("", 1), "invalid": ("bad\n", 2), "odd": ("\\N\n\n7\n7", 3)}
+    assert update(grain=grain, **files) == dict.fromkeys(files, "added")
+    assert_rows(stored(warehouse), [("odd", None), ("odd", 7)] * 2)
+    assert update(grain=grain) == dict.fromkeys(files, "removed")
+    assert stored(warehouse).isEmpty()

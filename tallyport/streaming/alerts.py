Shuffle the texts of a conflict key as one column

Symptom: stream_feed_conflicts shuffled 88 MB for about 7 MB of input.
Evidence: Nearly every row crosses two shuffles, 42 MB to deduplicate and 46 MB to join, and each of its seven short texts carries its own offset and padding.
Fix: Join the key's texts into one escaped column ahead of both shuffles and split it only for conflicts, so keys are still compared in full; the state's layout changes, so a running stream needs a new checkpoint and output folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 551 -> 519 s, shuffle 0.89 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2722 -> 2244 s, shuffle 5.44 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.73 GB, longest task 57 -> 40 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 589 -> 544 s, shuffle 0.87 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyport.functions.dates import delivery_lag
 from tallyport.functions.fingerprint import FINGERPRINT
+from tallyport.functions.joined_texts import join_texts, split_texts
 from tallyport.functions.measures import in_both_feeds, is_recurring
-from tallyport.layout import key_columns
+from tallyport.layout import key_columns, spare_name
 from tallyport.operators.gaps import fill_calendar
 from tallyport.operators.relational import daily_totals, narrow_keys, outside_band
 from tallyport.operators.skew import distinct_stream
@@ -98,18 +99,24 @@ def watch_conflicts(history: DataFrame, recurring: DataFrame, folder: str) -> St
     """Append the row keys for which the two feeds report different numbers of devices.
 
     Each side passes a key's value on only once, so copies neither fill the join's state nor
-    multiply its output.
+    multiply its output. The key's texts pass through both shuffles and the state as one column.
     """
     key = key_columns(history.columns)
+    texts = [name for name, kind in history.dtypes if name in key and kind == "string"]
+    joined = spare_name("texts", key)
+    short_key = [*(name for name in key if name not in texts), joined]
 
     def reports(rows: DataFrame, name: str) -> DataFrame:
-        values = distinct_stream(rows.select(*key, "uniqueguids"))
-        return values.select(F.struct(*key).alias("key"), F.col("uniqueguids").alias(name))
+        narrow = rows.withColumn(joined, join_texts(texts)).select(*short_key, "uniqueguids")
+        values = distinct_stream(narrow)
+        return values.select(F.struct(*short_key).alias("key"), F.col("uniqueguids").alias(name))
 
     conflicts = (
         reports(history, "batch_guids")
         .join(reports(recurring, "upload_guids"), "key")
         .where("batch_guids IS DISTINCT FROM upload_guids")
         .select("key.*", "batch_guids", "upload_guids")
+        .withColumns(split_texts(joined, texts))
+        .select(*key, "batch_guids", "upload_guids")
     )
     return {"conflicts": appending(conflicts, folder)}

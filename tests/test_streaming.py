@@ -2,6 +2,7 @@
 
 import os
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,7 @@ from tallyport.sinks.partitioned import BatchTable
 from tallyport.sources.folder import FolderBucket
 from tallyport.streaming import alerts, replay
 from tallyport.streaming.deliveries import LineTables, ingest_new_files
-from tallyport.streaming.runner import catch_up
+from tallyport.streaming.runner import catch_up, start
 from tests.support import as_bag, assert_matches_sql, assert_rows, write_files
 
 
@@ -75,6 +76,40 @@ def test_a_late_row_withdraws_alerts_and_closes_a_gap(spark, warehouse, tmp_path
     assert_rows(warehouse.read("gaps"), [("t", may[3], "filled_late", run_start(may[9]))])
 
 
+def conflicts_of(rows, folder):
+    history, recurring = rows.where("feed = 'batch'"), rows.where("feed = 'auto_upload'")
+    return alerts.watch_conflicts(history, recurring, str(folder))
+
+
+def test_conflicts_tell_odd_keys_apart_and_ignore_repeats(spark, tmp_path):
+    schema = "feed string, city binary, date date, texts string, uniqueguids int"
+    # These values are made up to be easily confused. The last two cities aren't valid UTF-8.
+    odd = [None, "", " ", "|", "a", "A", "a|", "|a", "%", "%25", "%7C", "%|", "\\N", "é\0\n"]
+    cities = [*(None if text is None else text.encode() for text in odd), b"\xf0", b"\xff"]
+    keys = list(product(cities, [None, date(2014, 5, 1)], odd))
+    reports = [("batch", 1), ("batch", None), ("auto_upload", 1), ("auto_upload", None)] * 2
+    rows = local_frame(spark, [(feed, *key, n) for key in keys for feed, n in reports], schema)
+    rows = rows.withColumn("city", rows.city.cast("string"))
+    replay.replay(rows, rows.uniqueguids == 1, lambda stream: conflicts_of(stream, tmp_path))
+    found = spark.read.parquet(str(tmp_path))
+    expected = [(*key, *pair) for key in keys for pair in [(1, None), (None, 1)]]
+    assert_rows(found.withColumn("city", found.city.cast("binary")), expected)
+
+
+@pytest.mark.parametrize("texts", [("city", "platform", "gender"), ()])
+def test_the_texts_of_a_key_are_not_shuffled_one_by_one(spark, tmp_path, texts):
+    schema = "feed string, uniqueguids int, date date" + "".join(f", {n} string" for n in texts)
+    inbox, key = str(tmp_path / "inbox"), (date(2014, 5, 1), *texts)
+    local_frame(spark, [("batch", 1, *key), ("auto_upload", 2, *key)], schema).write.parquet(inbox)
+    job = conflicts_of(spark.readStream.schema(schema).parquet(inbox), tmp_path / "found")
+    (query,) = start(spark, job, str(tmp_path / "progress"), 1, availableNow=True)
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False).splitlines()
+    shuffled = [line for line in plan if "Exchange" in line or " AS key#" in line]
+    assert shuffled and not any(name in line for line in shuffled for name in texts)
+    assert_rows(spark.read.parquet(str(tmp_path / "found")), [(*key, 1, 2)])
+
+
 def test_each_delivered_line_is_taken_once_across_failures(spark, warehouse, tmp_path, monkeypatch):
     root, progress = tmp_path / "bucket", str(tmp_path / "progress")
     dataset = Dataset("batch", "a$b", ("batch/a/b/", "auto_upload/a/b/"), (Field("n", "int"),))
